@@ -1,13 +1,11 @@
 """What can be said about a borrower from their own row alone."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import bin_label, first_match, lookup, ordinal
+from lendrisk.functions.categories import bin_label, first_match, literal, lookup, ordinal
 from lendrisk.schemas import (
     AGE,
     BUCKET,
@@ -30,26 +28,26 @@ OUTCOME_NAMES = {0: "Non-default", 1: "Default"}
 
 def in_train() -> Column:
     """The row comes from the labelled file, whether or not its label is filled in."""
-    return F.col(SOURCE) == TRAIN
+    return F.expr(f"{SOURCE} = '{TRAIN}'")
 
 
 def is_labelled() -> Column:
     """The row comes from the labelled file and its outcome is known."""
-    return in_train() & F.col(LABEL).isin(0, 1)
+    return F.expr(f"{SOURCE} = '{TRAIN}' AND {LABEL} IN (0, 1)")
 
 
 def has_valid_key() -> Column:
     """The row names a borrower. Never null, so its negation selects exactly the other rows."""
-    return F.isnotnull(ID) & F.isnotnull(SOURCE) & F.col(SOURCE).isin(*SOURCES)
+    return F.expr(f"{ID} IS NOT NULL AND {SOURCE} IS NOT NULL AND {SOURCE} IN {SOURCES}")
 
 
-def has_late_code(codes: Sequence[int]) -> Column:
+def has_late_code(codes: Sequence[int], late_counts: Sequence[str] = LATE_COUNTS) -> Column:
     """One of the late counts holds a data-entry code. Never null."""
-    return F.coalesce(reduce(or_, (F.col(name).isin(*codes) for name in LATE_COUNTS)), F.lit(False))
+    return F.expr(" OR ".join(f"{name} <=> {code}" for name in late_counts for code in codes) or "false")
 
 
 def default_label(label: str = LABEL) -> Column:
-    return lookup(F.col(label), OUTCOME_NAMES)
+    return lookup(label, OUTCOME_NAMES)
 
 
 def or_unknown(category: Column) -> Column:
@@ -57,40 +55,39 @@ def or_unknown(category: Column) -> Column:
 
 
 def age_bucket(age: str = AGE) -> Column:
-    return bin_label(F.col(age), AGE_BINS)
+    return bin_label(age, AGE_BINS)
 
 
 def age_decade(age: str = AGE) -> Column:
-    return (F.floor(F.col(age) / 10) * 10).cast("int")
+    return F.expr(f"int(floor({age} / 10) * 10)")
 
 
 def payment_to_income(debt_ratio: str = DEBT_RATIO, income: str = INCOME) -> Column:
     """Monthly debt payments over monthly income; null for a borrower without income."""
-    return F.try_divide(F.col(debt_ratio) * F.col(income), income)
+    return F.expr(f"try_divide({debt_ratio} * {income}, {income})")
 
 
 def prior_delinquency(late_counts: Sequence[str] = LATE_COUNTS) -> Column:
     """All late payments together; null if one of the counts is unknown."""
-    return reduce(add, (F.col(name).cast("double") for name in late_counts))
+    return F.expr(" + ".join(f"double({name})" for name in late_counts))
 
 
 def delinquency_bucket(count: str = PRIOR_DELINQUENCY) -> Column:
     """Group a total of late payments. Whatever fits no other group, null too, counts as the worst."""
-    total = F.col(count)
-    conditions = (total == 0, total.between(1, 2), total.between(3, 5))
+    conditions = (f"{count} = 0", f"{count} BETWEEN 1 AND 2", f"{count} BETWEEN 3 AND 5")
     return first_match(zip(conditions, DELINQUENCY_BUCKETS), DELINQUENCY_BUCKETS[-1])
 
 
 def utilization_bucket(utilization: str = UTILIZATION) -> Column:
-    return bin_label(F.col(utilization), UTILIZATION_BINS)
+    return bin_label(utilization, UTILIZATION_BINS)
 
 
 def utilization_ordinal(bucket: str = BUCKET) -> Column:
     """0, 1 or 2 for a low, medium or high utilization bucket; null for anything else."""
-    return ordinal(F.col(bucket), UTILIZATION_BINS.labels).cast("double")
+    return ordinal(bucket, UTILIZATION_BINS.labels).cast("double")
 
 
 def estimated_balance(assumptions: Assumptions = Assumptions()) -> Column:
     """A few months of debt payments; null where the debt ratio is not a believable ratio."""
-    debt_ratio = F.col(DEBT_RATIO)
-    return F.when(debt_ratio < assumptions.debt_ratio_limit, debt_ratio * F.col(INCOME) * assumptions.balance_months)
+    limit, months = literal(assumptions.debt_ratio_limit), literal(assumptions.balance_months)
+    return F.expr(f"if({DEBT_RATIO} < {limit}, {DEBT_RATIO} * {INCOME} * {months}, NULL)")

@@ -1,5 +1,10 @@
-"""Turn values into categories, and categories into values."""
+"""Turn values into categories, and categories into values.
 
+Long ``CASE`` expressions are written as SQL text, because PySpark pays a dozen calls into the JVM for every
+``Column`` operator and only one for a parsed expression.
+"""
+
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -9,32 +14,50 @@ from pyspark.sql import functions as F
 from lendrisk.settings import Bins
 
 
-def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
-    """The result of the first ``(condition, result)`` pair whose condition holds."""
-    chain = None
-    for condition, result in cases:
-        chain = F.when(condition, result) if chain is None else chain.when(condition, result)
-    if chain is None:
-        return F.lit(otherwise)
-    return chain if otherwise is None else chain.otherwise(otherwise)
+def literal(value: Any) -> str:
+    """SQL for a string, number, flag, ``None`` or list of these. Floats become doubles with all their digits."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
+    if isinstance(value, float):
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, Sequence):
+        return f"array({', '.join(map(literal, value))})"
+    return str(value)
+
+
+def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """SQL for the result of the first ``(condition, result)`` pair whose condition holds; all are SQL."""
+    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
+
+
+def first_match(cases: Iterable[tuple[str, Any]], otherwise: Any = None) -> Column:
+    """The value of the first ``(SQL condition, value)`` pair whose condition holds."""
+    return F.expr(case(((condition, literal(value)) for condition, value in cases), literal(otherwise)))
+
+
+def lookup(column: str, mapping: Mapping[Any, Any], otherwise: Any = None) -> Column:
+    """Look a column up in a short mapping, in which ``None`` is a key like any other."""
+    return first_match(((f"{column} <=> {literal(key)}", value) for key, value in mapping.items()), otherwise)
 
 
-def lookup(key: Column, mapping: Mapping[Any, Any], otherwise: Any = None) -> Column:
-    """Look ``key`` up in a short mapping, in which ``None`` is a key like any other."""
-    return first_match(((key.eqNullSafe(known), result) for known, result in mapping.items()), otherwise)
+def bin_value(column: str, bins: Bins, values: Sequence[Any], missing: Any = None) -> Column:
+    """The entry of ``values`` for the bin that the column falls in, or ``missing`` for null."""
+    conditions = [*(f"{column} < {literal(edge)}" for edge in bins.edges), f"{column} IS NOT NULL"]
+    return first_match(zip(conditions, values, strict=True), missing)
 
 
-def bin_label(value: Column, bins: Bins) -> Column:
-    """The label of the bin that holds ``value``; null stays null."""
-    below_edge = [(value < edge, label) for edge, label in zip(bins.edges, bins.labels)]
-    return first_match([*below_edge, (value.isNotNull(), bins.labels[-1])])
+def bin_label(column: str, bins: Bins, missing: str | None = None) -> Column:
+    return bin_value(column, bins, bins.labels, missing)
 
 
-def ordinal(category: Column, order: Sequence[Any]) -> Column:
-    """The place of ``category`` in ``order``, from 0; null if it is not listed."""
-    return lookup(category, {label: place for place, label in enumerate(order)})
+def ordinal(column: str, order: Sequence[Any]) -> Column:
+    """The place of a category in ``order``, from 0; null if it is not listed."""
+    return lookup(column, {label: place for place, label in enumerate(order)})
 
 
-def sort_order(category: Column, order: Sequence[Any]) -> Column:
+def sort_order(column: str, order: Sequence[Any]) -> Column:
     """A sort key from 1 that follows ``order`` and puts unlisted categories last."""
-    return lookup(category, {label: place for place, label in enumerate(order, 1)}, len(order) + 1)
+    return lookup(column, {label: place for place, label in enumerate(order, 1)}, len(order) + 1)

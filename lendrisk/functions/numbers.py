@@ -3,22 +3,19 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from lendrisk.functions.categories import literal
+
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
-def double(value: float | None) -> Column:
-    """A double literal that keeps its type when the value is missing."""
-    return F.lit(None).cast("double") if value is None else F.lit(float(value))
+def double(value: float | None) -> str:
+    """SQL for a double that keeps its type when the value is missing."""
+    return f"double({literal(value)})"
 
 
-def clip(value: Column, low: float | None = None, high: float | None = None) -> Column:
-    """Hold ``value`` within the given limits. Unlike ``least`` and ``greatest``, this leaves null alone."""
-    clipped = value
-    if high is not None:
-        clipped = F.when(value > high, high).otherwise(clipped)
-    if low is not None:
-        clipped = F.when(value < low, low).otherwise(clipped)
-    return clipped
+def clip(column: str, low: float | None = None, high: float | None = None) -> Column:
+    """Hold a column within the given limits. Unlike ``least`` and ``greatest``, this leaves null alone."""
+    return F.expr(f"if({column} IS NULL, NULL, greatest(least({column}, {double(high)}), {double(low)}))")
 
 
 def share(count: str, *within: str) -> Column:
@@ -28,15 +25,15 @@ def share(count: str, *within: str) -> Column:
 
 def rounded_percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, to two places with halves going up."""
-    return F.round(F.try_divide(F.col(part) * 100.0, whole), 2)
+    return F.expr(f"round(try_divide(100D * {part}, {whole}), 2)")
 
 
 def micros_between(start: str, end: str) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)
+    return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
 def utc_date(instant: str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / MICROS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_micros({instant}) / {MICROS_PER_DAY})))")
 
 
 def utc_month(instant: str) -> Column:

@@ -10,9 +10,12 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendrisk.functions import borrower
+from lendrisk.functions.categories import literal
 from lendrisk.operators.quantiles import exact_medians
 from lendrisk.schemas import BUCKET_ORDINAL, MODEL_FEATURES
 
@@ -33,17 +36,20 @@ class Preprocessing:
     deviations: Mapping[str, float] = field(default_factory=dict)
 
     def sql(self, feature: str) -> str:
-        filled = f"coalesce(double({feature}), {self.medians[feature]!r}D)"
+        filled = f"coalesce(double({feature}), {literal(self.medians[feature])})"
         if feature not in self.means:
             return filled
-        return f"({filled} - {self.means[feature]!r}D) / {self.deviations[feature]!r}D"
+        return f"({filled} - {literal(self.means[feature])}) / {literal(self.deviations[feature])}"
 
     def apply(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep``, followed by the features as a model sees them."""
         return df.selectExpr(*keep, *(f"{self.sql(name)} AS {name}" for name in self.medians))
 
+    def vector(self) -> Column:
+        return array_to_vector(F.expr(f"array({', '.join(map(self.sql, self.medians))})"))
+
     def stages(self) -> list[Transformer]:
-        """Pipeline stages that add the feature vector and leave the original columns as they are."""
+        """Pipeline stages that add the same vector and leave the original columns as they are."""
         inputs = {f"_input_{name}": self.sql(name) for name in self.medians}
         columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
         return [

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrisk.functions import borrower
-from lendrisk.functions.categories import lookup
+from lendrisk.functions.categories import bin_value, lookup
 from lendrisk.functions.numbers import double
 from lendrisk.operators.quantiles import Groups, exact_medians, exact_quantiles, grouped_quantiles, most_frequent
 from lendrisk.runtime import in_parallel
@@ -57,22 +57,22 @@ class CleaningStatistics:
 
     def is_defect(self, column: str) -> Column:
         """Whether cleaning replaces the raw value of ``column``. Never null."""
-        value = F.col(column)
-        if column in CAPPED:
-            return F.coalesce(value > double(self.fill_values[column]), F.lit(False))
         if column in LATE_COUNTS:
-            return F.coalesce(value.isin(*self.late_codes), F.lit(False))
-        return value.eqNullSafe(0) if column == AGE else value.isNull()
+            return borrower.has_late_code(self.late_codes, [column])
+        if column in CAPPED:
+            return F.expr(f"({column} > {double(self.fill_values[column])}) IS TRUE")
+        return F.expr(f"{AGE} <=> 0" if column == AGE else f"{column} IS NULL")
 
     def bucket_income(self) -> Column:
         """The median income of the row's age bucket. The age must be repaired already."""
-        return lookup(borrower.or_unknown(borrower.age_bucket()), self.income_by_age).cast("double")
+        medians = [self.income_by_age.get(label) for label in AGE_BINS.labels]
+        return bin_value(AGE, AGE_BINS, medians, self.income_by_age.get(borrower.UNKNOWN))
 
     def repaired(self, column: str) -> Column:
-        fill = double(self.fill_values[column])
+        fill = F.expr(double(self.fill_values[column]))
         if column == INCOME:
             return F.coalesce(INCOME, self.bucket_income(), fill)
-        return F.when(self.is_defect(column), fill).otherwise(F.col(column))
+        return F.when(self.is_defect(column), fill).otherwise(F.expr(column))
 
 
 def _learn_by_age(raw: DataFrame, with_income: bool) -> tuple[float | None, dict[str, float]]:
@@ -81,9 +81,11 @@ def _learn_by_age(raw: DataFrame, with_income: bool) -> tuple[float | None, dict
     if not with_income:
         return median_age, {}
     aged = raw.withColumn(AGE, CleaningStatistics({AGE: median_age}, {}, ()).repaired(AGE))
-    incomes = aged.select(borrower.or_unknown(borrower.age_bucket()).alias("age_bucket"), INCOME)
-    medians = grouped_quantiles(incomes, {INCOME: [0.5]}, Groups("age_bucket", [*AGE_BINS.labels, borrower.UNKNOWN]))
-    return median_age, {bucket: median for (bucket, _), (median,) in medians.items() if median is not None}
+    buckets = [*AGE_BINS.labels, borrower.UNKNOWN]
+    *known, unknown = places = range(len(buckets))
+    incomes = aged.withColumn("age_bucket", bin_value(AGE, AGE_BINS, known, unknown))
+    medians = grouped_quantiles(incomes, {INCOME: [0.5]}, Groups("age_bucket", places))
+    return median_age, {buckets[place]: median for (place, _), (median,) in medians.items() if median is not None}
 
 
 def _learn_quantiles(raw: DataFrame, columns: Collection[str], rules: CleaningRules) -> dict[str, float | None]:
@@ -93,7 +95,9 @@ def _learn_quantiles(raw: DataFrame, columns: Collection[str], rules: CleaningRu
     if not wanted:
         return {}
     real_counts = {
-        name: F.when(~F.col(name).isin(*rules.late_codes), F.col(name)) for name in LATE_COUNTS if name in wanted
+        name: F.when(~borrower.has_late_code(rules.late_codes, [name]), F.expr(name))
+        for name in LATE_COUNTS
+        if name in wanted
     }
     return {name: value for name, (value,) in exact_quantiles(raw.withColumns(real_counts), wanted).items()}
 
@@ -151,15 +155,13 @@ def audit(raw: DataFrame, statistics: CleaningStatistics) -> DataFrame:
     defects[CODE_FLAG] = borrower.has_late_code(statistics.late_codes)
     totals = raw.agg(
         *(F.count_if(defect).alias(name) for name, defect in defects.items()),
-        *(F.max(name).alias(f"max_{name}") for name in CAPPED),
+        F.map_from_arrays(F.lit(list(CAPPED)), F.array(*map(F.max, CAPPED))).alias("maxima"),
     )
-    maxima = {name: F.col(f"max_{name}") for name in CAPPED}
-    rule = F.col("column_name")
-    rows = totals.unpivot(list(maxima.values()), list(defects), "column_name", "rows_changed").select(
-        rule,
+    rows = totals.unpivot("maxima", list(defects), "column_name", "rows_changed").select(
+        "column_name",
         "rows_changed",
-        lookup(rule, statistics.fill_values).cast("double").alias("fill_value"),
-        lookup(rule, maxima).alias("max_before"),
+        lookup("column_name", statistics.fill_values).cast("double").alias("fill_value"),
+        F.expr("maxima[column_name] AS max_before"),
     )
     return rows.withColumn("max_after", F.expr("if(max_before > fill_value, fill_value, max_before)"))
 

@@ -1,57 +1,110 @@
-"""Pearson correlations between columns, each pair using the rows where both of its values are known."""
+"""Pearson correlations between columns, each pair using the rows where both of its values are known.
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+Rows are grouped by which columns they lack. Within such a group all pairs see the same rows, so one set of
+centred products serves them all, and a pair's result pools the groups in which both columns are known.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain, product
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lendrisk.operators.ordering import in_report_order
+from lendrisk.functions.numbers import double
 from lendrisk.operators.quantiles import Groups, grouped_quantiles
-from lendrisk.runtime import small_frame
+from lendrisk.runtime import in_parallel, small_frame
 from lendrisk.schemas import LABEL
 
-# Spark's corr fails on a constant column, and rounding can make a constant's variance look positive, so
-# the extremes decide whether a correlation exists.
-_PEARSON = "if(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
+# This bounds the number of groups, which are collected and broadcast, at 2^16.
+MAX_COLUMNS = 16
+
+
+@dataclass(frozen=True)
+class _GroupMoments:
+    """Figures with one row per group and one column per column or product; NaN where a group lacks the column."""
+
+    counts: np.ndarray
+    centres: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    deviations: np.ndarray
+    products: Mapping[tuple[int, int], np.ndarray]
+
+    def pearson(self, a: int, b: int) -> tuple[int, float | None]:
+        used = ~np.isnan(self.centres[:, a] + self.centres[:, b])
+        rows = int(self.counts[used].sum())
+        # Rounding can make a constant's variance look positive, so the extremes decide.
+        if not rows or any(self.lows[used, side].min() == self.highs[used, side].max() for side in (a, b)):
+            return rows, None
+        spread = np.sqrt(self._comoment(used, a, a) * self._comoment(used, b, b))
+        return rows, float(np.clip(self._comoment(used, a, b) / spread, -1, 1))
+
+    def _comoment(self, used: np.ndarray, a: int, b: int) -> float:
+        """The sum of products around the pooled means: within the groups plus between them."""
+        counts = self.counts[used]
+        slack = self.deviations[used][:, [a, b]] / counts[:, None]
+        means = self.centres[used][:, [a, b]] - self.centres[used][counts.argmax(), [a, b]] + slack
+        between = (means - np.average(means, axis=0, weights=counts)).prod(axis=1)
+        return self.products[a, b][used].sum() + counts @ (between - slack.prod(axis=1))
+
+
+def _each(aggregate: str, values: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'{aggregate}({value})' for value in values)})")
+
 
+def _group_moments(df: DataFrame, columns: Sequence[str], products: Sequence[tuple[int, int]]) -> _GroupMoments:
+    """One scan finds each group's centre, and a second sums the deviations from it and their products."""
+    gaps = " + ".join(f"if({name} IS NULL, {2**place}, 0)" for place, name in enumerate(columns))
+    rows = df.selectExpr(f"{gaps} AS gaps", *(f"double({name}) AS {name}" for name in columns))
+    extents = rows.groupBy("gaps").agg(F.count("*"), *(_each(figure, columns) for figure in ("avg", "min", "max")))
+    extents = sorted(extents.collect())
 
-def _paired_values(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(pair, x, y)`` for each row and listed pair of columns; an aggregate absorbs them in the same task."""
-    entries = ", ".join(f"{number}, double({a}), double({b})" for number, (a, b) in enumerate(pairs))
-    return df.selectExpr(f"stack({len(pairs)}, {entries}) AS (pair, x, y)").where("x IS NOT NULL AND y IS NOT NULL")
+    centres = small_frame(df.sparkSession, ((row[0], row[2]) for row in extents), "gaps int, centre array<double>")
+    deviations = {f"d{place}": f"coalesce({name} - centre[{place}], 0D)" for place, name in enumerate(columns)}
+    sums = (
+        rows.join(F.broadcast(centres), "gaps")
+        .selectExpr("gaps", *(f"{value} AS {name}" for name, value in deviations.items()))
+        .groupBy("gaps")
+        .agg(_each("sum", list(deviations)), _each("sum", [f"d{a} * d{b}" for a, b in products]))
+    )
+    sums = sorted(sums.collect())
+
+    def table(groups: Sequence[Row], field: int, width: int = len(columns)) -> np.ndarray:
+        return np.array([group[field] for group in groups], dtype=float).reshape(len(groups), width)
+
+    return _GroupMoments(
+        np.array([group[1] for group in extents], dtype=np.int64),
+        *(table(extents, field) for field in (2, 3, 4)),
+        table(sums, 1),
+        dict(zip(products, table(sums, 2, len(products)).T)),
+    )
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The correlation of each pair of columns in one scan; null under two rows or for a constant column."""
-    listed = small_frame(
+    """The correlation of each pair of columns; null under two rows or for a constant column."""
+    columns = list(dict.fromkeys(chain(*pairs)))
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"at most {MAX_COLUMNS} columns can be correlated at a time")
+    places = [sorted(map(columns.index, pair)) for pair in pairs]
+    moments = _group_moments(df, columns, sorted({needed for a, b in places for needed in ((a, a), (a, b), (b, b))}))
+    return small_frame(
         df.sparkSession,
-        ((number, *pair) for number, pair in enumerate(pairs)),
-        "pair int, column_a string, column_b string",
-    )
-    measured = _paired_values(df, pairs).groupBy("pair").agg(F.expr("count(*) AS rows"), F.expr(f"{_PEARSON} AS r"))
-    return listed.join(measured, "pair", "left").selectExpr(
-        "column_a",
-        "column_b",
-        "zeroifnull(rows) AS pair_count",
-        "if(column_a = column_b OR abs(r) > 1, signum(r), r) AS correlation",
+        ((*pair, *moments.pearson(*place)) for pair, place in zip(pairs, places)),
+        "column_a string, column_b string, pair_count bigint, correlation double",
     )
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The whole matrix in long form. Only one triangle is computed; the other is its mirror image."""
-    triangle = correlations(df, list(combinations_with_replacement(columns, 2)))
-    mirrored = triangle.selectExpr(
-        "explode(array_distinct(array(array(column_a, column_b), array(column_b, column_a)))) AS names", "*"
-    )
-    return mirrored.selectExpr("names[0] AS column_a", "names[1] AS column_b", "pair_count", "correlation")
+    """The whole symmetric matrix in long form."""
+    return correlations(df, list(product(columns, repeat=2)))
 
 
 def rank_by_correlation(df: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
     """Features by the strength of their correlation with the label, which is shown signed and rounded."""
     strength = [F.abs("correlation").desc_nulls_last(), "column_a"]
-    measured = in_report_order(correlations(df, [(feature, label) for feature in features]), *strength)
-    return measured.select(
+    return correlations(df, [(feature, label) for feature in features]).select(
         F.col("column_a").alias("feature"),
         F.round("correlation", 3).alias("corr_with_default"),
         F.row_number().over(Window.orderBy(*strength)).alias("strength_rank"),
@@ -60,28 +113,18 @@ def rank_by_correlation(df: DataFrame, features: Sequence[str], label: str = LAB
 
 def class_separation(labelled: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
     """How far each feature sets defaulters apart: mean and exact median per class, and the correlation."""
-    found = grouped_quantiles(labelled, dict.fromkeys(features, [0.5]), Groups(label, (0, 1)))
-    medians = small_frame(
+    found, measured = in_parallel(
         labelled.sparkSession,
-        ((number, name, *found[1, name], *found[0, name]) for number, name in enumerate(features)),
-        "pair int, feature string, median_default double, median_non_default double",
-    )
-    measured = (
-        _paired_values(labelled, [(feature, label) for feature in features])
-        .groupBy("pair")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("avg(x) FILTER (WHERE y = 1) AS mean_default"),
-            F.expr("avg(x) FILTER (WHERE y = 0) AS mean_non_default"),
-            F.expr(f"{_PEARSON} AS corr_with_default"),
-        )
+        lambda: grouped_quantiles(labelled, dict.fromkeys(features, [0.5]), Groups(label, (0, 1))),
+        lambda: correlations(labelled, [(feature, label) for feature in features]),
     )
-    return medians.join(measured, "pair", "left").selectExpr(
-        "feature",
-        "zeroifnull(rows) AS borrower_count",
-        "mean_default",
-        "median_default",
-        "mean_non_default",
-        "median_non_default",
-        "corr_with_default",
+
+    def mean_and_median(name: str, outcome: int) -> str:
+        return f"avg(if({label} = {outcome}, {name}, NULL)), {double(*found[outcome, name])}"
+
+    entries = ", ".join(f"'{name}', {mean_and_median(name, 1)}, {mean_and_median(name, 0)}" for name in features)
+    names = ["mean_default", "median_default", "mean_non_default", "median_non_default"]
+    classes = labelled.selectExpr(f"stack({len(features)}, {entries}) AS (column_a, {', '.join(names)})")
+    return measured.join(classes, "column_a").selectExpr(
+        "column_a AS feature", "pair_count AS borrower_count", *names, "correlation AS corr_with_default"
     )

@@ -30,14 +30,14 @@ def kernel_density(df: DataFrame, column: str, by: Groups, points: int = 200) ->
     """
     values = df.select(by.column, F.col(column).alias("x")).where(F.isnotnull("x"))
     extents = (
-        values.where(F.col(by.column).isin(*by.values))
+        by.members(values)
         .groupBy(by.column)
         .agg(F.expr("min(x) AS low"), F.expr("max(x) AS high"), F.expr("stddev_samp(x) * pow(count(*), -0.2D) AS h"))
         .where("low < high AND h > 0")
         .collect()
     )
     of_group = {
-        name: lookup(F.col(by.column), {extent[by.column]: extent[name] for extent in extents}).cast("double")
+        name: lookup(by.column, {extent[by.column]: extent[name] for extent in extents}).cast("double")
         for name in ("low", "high", "h")
     }
     cells = (

@@ -16,11 +16,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendrisk.functions.categories import literal
 from lendrisk.runtime import small_frame
 
 MAX_PERIODS = 10_000
 _MAX_SCANS = 80
-_STEP_TOLERANCE = 1e-7
+# Newton's method squares the error, so a step this small leaves the fit exact to about ten digits.
+_STEP_TOLERANCE = 1e-5
 _FLAT_CURVATURE = 1e-11
 # Risks are summed in bands of this width on the log scale, so that exp() neither overflows nor vanishes.
 _BAND = 200
@@ -75,9 +77,10 @@ def _likelihood(standardized: DataFrame, beta: np.ndarray) -> _Likelihood:
     """The log partial likelihood at ``beta`` with its derivatives, from one scan."""
     size = len(beta)
     pairs = list(combinations_with_replacement(range(size), 2))
-    log_risk = " + ".join(f"{float(weight)!r}D * x{i}" for i, weight in enumerate(beta))
+    # As a generated column rather than as literals, the coefficients leave the compiled plan the same every time.
     sums = (
-        standardized.selectExpr("*", f"{log_risk} AS log_risk")
+        standardized.selectExpr("*", f"explode({literal([beta.tolist()])}) AS beta")
+        .selectExpr("*", " + ".join(f"beta[{i}] * x{i}" for i in range(size)) + " AS log_risk")
         .selectExpr("*", f"rint(log_risk / {_BAND}) * {_BAND} AS band")
         .selectExpr("*", "exp(log_risk - band) AS risk")
         .groupBy("period", "is_event", "band")
@@ -152,7 +155,7 @@ def hazard_ratios(records: DataFrame, covariates: Sequence[str], duration: str,
     beta = None
     if events and all(deviations):
         scaled = (
-            f"({name} - {mean!r}D) / {deviation!r}D AS x{i}"
+            f"({name} - {literal(mean)}) / {literal(deviation)} AS x{i}"
             for i, (name, (mean, deviation)) in enumerate(zip(covariates, moments))
         )
         standardized = complete.selectExpr(f"{duration} AS period", f"{event} = 1 AS is_event", *scaled)

@@ -4,10 +4,10 @@ Deliveries have no quoting, and every file has its own header, so Spark's CSV re
 one schema. Each header is reduced to the positions of the known columns and joined to the file's lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import lookup
+from lendrisk.functions.categories import case, literal
 from lendrisk.operators.joins import BROADCAST_ROWS, join_lookup
 from lendrisk.schemas import ID, RAW, RAW_HEADERS, RECORD, SOURCE
 
@@ -26,15 +26,12 @@ def canonical_name(raw: str) -> str:
     return RAW_HEADERS.get(name, name.lower().replace("-", "_"))
 
 
-def _canonical_name(name: Column) -> Column:
-    return lookup(name, RAW_HEADERS, F.translate(F.lower(name), "-", "_"))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file, its raw and its canonical column names. The first column is the id whatever its name."""
+    renames = ((f"name = {literal(raw)}", literal(name)) for raw, name in RAW_HEADERS.items())
+    canonical = case([("place = 0", literal(ID)), *renames], "replace(lower(name), '-', '_')")
     raw = lines.where("line_no = 1").selectExpr("file_id", f"transform({_FIELDS}, name -> trim(name)) AS raw_name")
-    names = F.transform("raw_name", lambda name, place: F.when(place == 0, ID).otherwise(_canonical_name(name)))
-    return raw.withColumn("column_name", names)
+    return raw.selectExpr("*", f"transform(raw_name, (name, place) -> {canonical}) AS column_name")
 
 
 def header_fields(lines: DataFrame) -> DataFrame:

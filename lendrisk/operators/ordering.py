@@ -8,43 +8,63 @@ and join the ranges up through one summary row each.
 import json
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from lendrisk.functions.categories import literal
+from lendrisk.operators.quantiles import Groups
 
 ROWS_PER_RANGE = 2_000_000
+# This bounds the sample, the boundaries and the summary rows that are broadcast.
 MAX_RANGES = 2**15
-_RANGES_PER_CORE = 4
-_SAMPLES_PER_RANGE = 32
+_SAMPLES_PER_RANGE = 64
 _TOP_ROW_GATHERERS = 64
 _RANGE = "_range"
 
 
-def sort_range(df: DataFrame, order: Sequence[str]) -> Column:
-    """An expression that numbers consecutive ranges of ``order``, which names ascending, non-null columns.
+@dataclass(frozen=True)
+class SortRanges:
+    """Consecutive ranges of an order. ``boundaries`` are the keys, as JSON values, at which a new one begins."""
+
+    order: Sequence[str]
+    key_type: str
+    boundaries: Sequence[Any]
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Number each row's range from 0 by a binary search, one projection per level so that it is compiled."""
+        searching = df.selectExpr("*", f"struct({', '.join(self.order)}) AS _key", f"0 AS {_RANGE}")
+        for level in reversed(range(len(self.boundaries).bit_length())):
+            pivots = literal(json.dumps(self.boundaries[2**level - 1 :: 2 ** (level + 1)]))
+            pivot = f"get(from_json({pivots}, 'array<{self.key_type}>'), {_RANGE})"
+            searching = searching.withColumn(_RANGE, F.expr(f"2 * {_RANGE} + if({pivot} <= _key, 1, 0)"))
+        return searching.drop("_key")
+
+    def distribute(self, assigned: DataFrame) -> DataFrame:
+        """Give every range a task of its own, in order."""
+        return assigned.repartitionById(len(self.boundaries) + 1, _RANGE)
+
+
+def sort_ranges(df: DataFrame, order: Sequence[str]) -> SortRanges:
+    """Cut ``order``, which names ascending, non-null columns, into ranges of about equal size.
 
     The boundaries come from a sample of bounded size and are fixed in the plan, so a retried task assigns
     the same ranges again. They affect how evenly the work is spread, never the result.
     """
     rows = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(math.ceil(rows / ROWS_PER_RANGE), _RANGES_PER_CORE * cores), MAX_RANGES)
-    sample_rows = min(rows, ranges * _SAMPLES_PER_RANGE)
-    keys = df.select(F.struct(*order).alias("key"))
-    sample = keys.sample(sample_rows / max(rows, 1), seed=0).agg(F.expr("sort_array(collect_list(key)) AS keys"))
-    stride = max(sample_rows // ranges, 1)
-    encoded = sample.selectExpr(f"to_json(array_distinct(filter(keys, (key, i) -> i % {stride} = 0)))").first()[0]
-    boundaries = F.from_json(F.lit(encoded), ArrayType(keys.schema["key"].dataType))
-
-    # A binary search for the number of boundaries at or before the row.
-    steps = [2**bit for bit in reversed(range(max(len(json.loads(encoded)).bit_length(), 1)))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.try_element_at(boundaries, passed + step) <= F.struct(*order), passed + step)
-        .otherwise(passed),
+    ranges = min(max(math.ceil(rows / ROWS_PER_RANGE), cores), MAX_RANGES)
+    keys = df.selectExpr(f"struct({', '.join(order)}) AS key")
+    sample = keys.sample(min(ranges * _SAMPLES_PER_RANGE / max(rows, 1), 1.0), seed=0)
+    evenly_spaced = f"transform(sequence(1L, {ranges}), k -> get(keys, int(k * size(keys) div {ranges})))"
+    (encoded,) = (
+        sample.selectExpr("sort_array(collect_list(key)) AS keys")
+        .selectExpr(f"to_json(array_compact({evenly_spaced}))")
+        .first()
     )
+    return SortRanges(order, keys.dtypes[0][1], json.loads(encoded))
 
 
 def running_totals(
@@ -52,32 +72,41 @@ def running_totals(
     order: Sequence[str],
     amounts: Mapping[str, Column],
     *,
-    by: Sequence[str] = (),
-    ranges: Column | None = None,
+    by: Groups | None = None,
+    ranges: SortRanges | None = None,
 ) -> DataFrame:
     """Add, under each name in ``amounts``, the sum of that amount up to and including the row.
 
-    ``by`` restarts the sums for each value of these non-null columns. ``ranges`` may be a ``sort_range``
-    taken from a frame that is cheaper to scan than ``df``, such as the rows before an aggregation.
+    The rows come out in order, unless ``by`` restarts the sums for each group. ``ranges`` may be taken from
+    a frame that is cheaper to scan than ``df``, such as the rows before an aggregation.
     """
-    part = [*by, _RANGE]
-    ranged = df.withColumn(_RANGE, sort_range(df, order) if ranges is None else ranges)
+    ranges = ranges or sort_ranges(df, order)
+    groups = [by.column] if by else []
+    part = [*groups, _RANGE]
+    ranged = ranges.assign(by.members(df) if by else df)
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    within = ranges.distribute(ranged).withColumns(
+        {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    )
 
-    before = {name: f"_{name}_before" for name in amounts}
-    earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*part)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*part, *(F.zeroifnull(F.sum(name).over(earlier)).alias(before[name]) for name in amounts))
+        .select(*part, *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in amounts))
     )
-    totals = within.join(offsets, part).withColumns({name: F.col(name) + F.col(before[name]) for name in amounts})
-    return totals.select(*df.columns, *amounts)
+    totals = (F.expr(f"{name} + zeroifnull(_{name}_before) AS {name}") for name in amounts)
+    return within.join(F.broadcast(offsets), part, "left").select(*df.columns, *totals)
 
 
 def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str, *, ranges: Column | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    name: str,
+    *,
+    ranges: SortRanges | None = None,
 ) -> DataFrame:
     """Add ``name``: the value of ``column`` in the preceding row of the same key, like ``lag``.
 
@@ -85,21 +114,20 @@ def with_previous(
     row of the range before it.
     """
     full_order = [*keys, *order]
-    ranged = df.withColumns(
-        {
-            _RANGE: sort_range(df, full_order) if ranges is None else ranges,
-            "_own": F.struct(F.struct(*keys).alias("key"), F.col(column).alias("value")),
-        }
-    )
+    ranges = ranges or sort_ranges(df, full_order)
+    ranged = ranges.assign(df)
     handed_over = (
         ranged.groupBy(_RANGE)
-        .agg(F.max_by("_own", F.struct(*full_order)).alias("_last"))
-        .select(_RANGE, F.lag("_last").over(Window.orderBy(_RANGE)).alias("_handed_over"))
+        .agg(F.max(F.struct(*full_order, F.col(column).alias("_value"))).alias("_last"))
+        .select(_RANGE, F.lag("_last").over(Window.orderBy(_RANGE)).alias("_before"))
+    )
+    history = Window.partitionBy(*keys, _RANGE).orderBy(*order)
+    within = ranges.distribute(ranged).withColumns(
+        {"_neighbour": F.lag(column).over(history), "_place": F.row_number().over(history)}
     )
-    within = ranged.withColumn("_neighbour", F.lag("_own").over(Window.partitionBy(_RANGE).orderBy(*full_order)))
-    previous = F.coalesce("_neighbour", "_handed_over")
-    value = F.when(previous["key"] == F.col("_own.key"), previous["value"])
-    return within.join(handed_over, _RANGE).select(*df.columns, value.alias(name))
+    same_key = " AND ".join(f"_before.{key} = {key}" for key in keys)
+    previous = f"CASE WHEN _place > 1 THEN _neighbour WHEN {same_key} THEN _before._value END AS {name}"
+    return within.join(F.broadcast(handed_over), _RANGE, "left").select(*df.columns, F.expr(previous))
 
 
 def head_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], rows: int, name: str) -> DataFrame:

@@ -12,14 +12,14 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import ordinal
+from lendrisk.functions.categories import case, literal, ordinal
 
 # A histogram has at most this many cells, plus one at either end.
 CELLS = 4096
@@ -32,6 +32,9 @@ class Groups(NamedTuple):
     column: str
     values: Sequence[Any]
 
+    def members(self, df: DataFrame) -> DataFrame:
+        return df.where(" OR ".join(f"{self.column} <=> {literal(value)}" for value in self.values))
+
 
 class Tie(NamedTuple):
     """A value and the ranks, from 0, that it occupies: ``first_rank`` and the ``rows - 1`` after it."""
@@ -42,29 +45,47 @@ class Tie(NamedTuple):
 
 
 class _Cell(NamedTuple):
-    series: int
     first_rank: int
     rows: int
     low: Any
     high: Any
 
 
-def _literal(value: int | float) -> str:
-    return f"CAST('{value!r}' AS {'BIGINT' if isinstance(value, int) else 'DOUBLE'})"
-
-
-def _coarse_cell() -> str:
-    """SQL that squeezes all numbers into the cells in order, finest where everyday magnitudes lie."""
-    return f"floor({CELLS // 2} * signum(value) * (1 - 1 / (1 + sqrt(sqrt(abs(double(value)))))))"
+_Series = tuple[Any, str]
+_Bar = tuple[Any, Any, int]
+_NO_CELL = _Cell(0, 0, None, None)
+
+# Both expressions number cells in the order of their values. The first squeezes all numbers into the cells,
+# most finely where everyday magnitudes lie, and keeps zero and the two signs apart.
+_COARSE_CELL = f"bigint(signum(value) * (1 + floor({CELLS // 2 - 1} * (1 - 1 / (1 + sqrt(sqrt(abs(double(value)))))))))"
+# The second divides a cell: into single values if it has few rows, by magnitude if it spans many, else
+# evenly. Its two ends get cells of their own, so that every scan makes progress.
+_FINER_CELL = f"""
+    CASE WHEN rows <= {CELLS} THEN value WHEN value = low THEN -1 WHEN value = high THEN {CELLS}
+         WHEN abs(ln(abs(double(high))) - ln(abs(double(low)))) > 8
+         THEN floor({CELLS - 1} * (ln(abs(value)) - ln(abs(low))) / (ln(abs(high)) - ln(abs(low))))
+         ELSE floor({CELLS - 1} * ((value - low) / (high - low))) END"""
+
+
+def _histograms(values: DataFrame, owner: str, cell: str) -> dict[int, list[_Bar]]:
+    """The ``(low, high, rows)`` bars of one histogram per ``owner``. Only bars leave the scanning tasks."""
+    histograms = (
+        values.where(f"value IS NOT NULL AND NOT isnan(value) AND {owner} IS NOT NULL")
+        .groupBy(F.expr(owner), F.expr(cell))
+        .agg(F.expr("min(value)"), F.expr("max(value)"), F.expr("count(*)"))
+    )
+    bars = defaultdict(list)
+    for number, _, low, high, rows in histograms.collect():
+        bars[number].append((low, high, rows))
+    return bars
 
 
-def _finer_cell(cell: _Cell) -> str:
-    """SQL that divides ``cell`` in order. Both ends get cells of their own, so every scan makes progress."""
-    if cell.rows <= CELLS:
-        return "value"
-    low, high = _literal(cell.low), _literal(cell.high)
-    inner = f"floor((value - {low}) / ({high} - {low}) * {CELLS - 1})"
-    return f"CASE value WHEN {low} THEN -1 WHEN {high} THEN {CELLS} ELSE {inner} END"
+def _rank_cells(first_rank: int, bars: Iterable[_Bar]) -> list[_Cell]:
+    cells = []
+    for low, high, rows in sorted(bars):
+        cells.append(_Cell(first_rank, rows, low, high))
+        first_rank += rows
+    return cells
 
 
 def _holder(cells: Sequence[_Cell], rank: int) -> _Cell:
@@ -78,73 +99,54 @@ class OrderStatistics:
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str], by: Groups | None = None) -> None:
-        pairs = [(group, column) for group in (by.values if by else [None]) for column in columns]
-        self._series = {pair: number for number, pair in enumerate(pairs)}
-        self._values = self._long_form(df, columns, by)
+        self._columns, self._groups = list(columns), list(by.values) if by else [None]
+        self._rows = df.select((ordinal(*by) if by else F.lit(0)).alias("_group"), *columns)
         self._histograms = {
-            series: self._rank_cells(series, 0, bars)
-            for series, bars in self._scan("series", _coarse_cell()).items()
+            self._series(self._columns)[number]: _rank_cells(0, bars)
+            for number, bars in _histograms(self._values(self._columns), "series", _COARSE_CELL).items()
         }
 
     def count(self, group: Any, column: str) -> int:
-        return sum(cell.rows for cell in self._histograms.get(self._series[group, column], ()))
+        return sum(cell.rows for cell in self._histograms.get((group, column), ()))
 
     def find(self, wanted: Iterable[tuple[Any, str, int]]) -> dict[tuple[Any, str, int], Tie]:
         """The value at each ``(group, column, rank)``. All the searches share their scans."""
-        holders = {
-            (group, column, rank): _holder(self._histograms[self._series[group, column]], rank)
-            for group, column, rank in wanted
-        }
-        while mixed := sorted({cell for cell in holders.values() if cell.low != cell.high}):
-            finer = self._divide(mixed)
-            holders = {key: _holder(finer.get(cell, [cell]), key[2]) for key, cell in holders.items()}
-        return {key: Tie(cell.low, cell.first_rank, cell.rows) for key, cell in holders.items()}
-
-    def _divide(self, cells: Sequence[_Cell]) -> dict[_Cell, list[_Cell]]:
-        parent = " ".join(
-            f"WHEN series = {cell.series} AND value >= {_literal(cell.low)} AND value <= {_literal(cell.high)} "
-            f"THEN {number}"
-            for number, cell in enumerate(cells)
+        holders = {search: _holder(self._histograms[search[:2]], search[2]) for search in wanted}
+        while mixed := {search: cell for search, cell in holders.items() if cell.low != cell.high}:
+            finer = self._divide({(search[:2], cell) for search, cell in mixed.items()})
+            holders |= {search: _holder(finer[search[:2], cell], search[2]) for search, cell in mixed.items()}
+        return {search: Tie(cell.low, cell.first_rank, cell.rows) for search, cell in holders.items()}
+
+    def _series(self, columns: Sequence[str]) -> list[_Series]:
+        return [(group, column) for group in self._groups for column in columns]
+
+    def _values(self, columns: Sequence[str]) -> DataFrame:
+        """``(series, value)`` rows, where ``series`` is a place in the list that ``_series`` gives."""
+        return self._rows.selectExpr("_group", f"posexplode(array({', '.join(columns)})) AS (place, value)").selectExpr(
+            f"_group * {len(columns)} + place AS series", "value"
         )
-        part = " ".join(f"WHEN {number} THEN {_finer_cell(cell)}" for number, cell in enumerate(cells))
-        bars = self._scan(f"CASE {parent} END", f"CASE parent {part} END")
-        if any(sum(rows for _, _, rows in bars[number]) != cell.rows for number, cell in enumerate(cells)):
-            raise RuntimeError("the rows changed between two scans; exact ranks need a stable input")
-        return {cell: self._rank_cells(cell.series, cell.first_rank, bars[number]) for number, cell in enumerate(cells)}
-
-    def _scan(self, parent: str, cell: str) -> dict[int, list[tuple[Any, Any, int]]]:
-        """One histogram of ``(low, high, rows)`` bars per parent. Only the bars leave the tasks."""
-        histogram = (
-            self._values.selectExpr(f"{parent} AS parent", "value")
-            .where("parent IS NOT NULL")
-            .groupBy(F.expr("parent"), F.expr(cell))
-            .agg(F.expr("min(value)"), F.expr("max(value)"), F.expr("count(*)"))
-        )
-        bars = defaultdict(list)
-        for number, _, low, high, rows in histogram.collect():
-            bars[number].append((low, high, rows))
-        return bars
-
-    @staticmethod
-    def _rank_cells(series: int, first_rank: int, bars: Iterable[tuple[Any, Any, int]]) -> list[_Cell]:
-        cells = []
-        for low, high, rows in sorted(bars):
-            cells.append(_Cell(series, first_rank, rows, low, high))
-            first_rank += rows
-        return cells
-
-    @staticmethod
-    def _long_form(df: DataFrame, columns: Sequence[str], by: Groups | None) -> DataFrame:
-        group = ordinal(F.col(by.column), by.values) if by else F.lit(0)
-        if len(columns) == 1:
-            values = [F.expr("0 AS place"), F.col(columns[0]).alias("value")]
-        else:
-            values = [F.posexplode(F.array(*columns)).alias("place", "value")]
-        return (
-            df.select(group.alias("member"), *values)
-            .where("member IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)")
-            .selectExpr(f"member * {len(columns)} + place AS series", "value")
+
+    def _divide(self, cells: Collection[tuple[_Series, _Cell]]) -> dict[tuple[_Series, _Cell], list[_Cell]]:
+        """Split the given cells into finer ones in one scan, which reads only the columns they belong to."""
+        columns = sorted({column for (_, column), _ in cells})
+        of_series = {series: sorted(cell for own, cell in cells if own == series) for series in self._series(columns)}
+        # Every series gets the same number of slots in a few literal arrays, so that a value is compared
+        # only with the cells of its own series.
+        width = max(map(len, of_series.values()))
+        slots = [(series, cell) for series, own in of_series.items() for cell in (own + [_NO_CELL] * width)[:width]]
+        _, rows, lows, highs = map(literal, zip(*(cell for _, cell in slots)))
+        candidates = [f"series * {width} + {slot}" for slot in range(width)]
+        parent = case((f"value >= get({lows}, {slot}) AND value <= get({highs}, {slot})", slot) for slot in candidates)
+        placed = (
+            self._values(columns)
+            .selectExpr("value", f"{parent} AS slot")
+            .selectExpr("*", f"get({rows}, slot) AS rows", f"get({lows}, slot) AS low", f"get({highs}, slot) AS high")
         )
+        bars = _histograms(placed, "slot", _FINER_CELL)
+        finer = {slots[slot]: _rank_cells(slots[slot][1].first_rank, bars[slot]) for slot in bars}
+        if any(sum(part.rows for part in finer.get((series, cell), ())) != cell.rows for series, cell in cells):
+            raise RuntimeError("the rows changed between two scans; exact ranks need a stable input")
+        return finer
 
 
 def grouped_quantiles(
@@ -193,9 +195,9 @@ def most_frequent(df: DataFrame, column: str) -> Any:
     return winner[column] if winner else None
 
 
-def sketched_quantiles(value: str, quantiles: Sequence[float], rank_error: float) -> Column:
+def sketched_quantiles(value: str, quantiles: float | list[float], rank_error: float) -> Column:
     """An aggregate that estimates quantiles in one scan, off by at most ``rank_error`` of the rows."""
-    return F.percentile_approx(value, list(quantiles), math.ceil(2 / rank_error))
+    return F.percentile_approx(value, quantiles, math.ceil(2 / rank_error))
 
 
 def for_sketching(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ class KeyViolation(ValueError):
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only way of being missing. Spark would otherwise rank NaN above every number."""
     floating = [name for name, kind in df.dtypes if kind in ("double", "float")]
-    return df.withColumns({name: F.nanvl(name, F.lit(None)) for name in floating})
+    return df.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in floating})
 
 
 def stack_sources(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,9 +45,9 @@ def key_violations(records: DataFrame) -> DataFrame:
     """The keys that a table of one row per borrower cannot take, each with its first fault and its rows."""
     violation = first_match(
         [
-            (F.isnull(SOURCE) | F.isnull(ID), "null_key"),
-            (~F.col(SOURCE).isin(*SOURCES), "unknown_source"),
-            (F.col("row_count") > 1, "duplicate_key"),
+            (f"{SOURCE} IS NULL OR {ID} IS NULL", "null_key"),
+            (f"{SOURCE} NOT IN {SOURCES}", "unknown_source"),
+            ("row_count > 1", "duplicate_key"),
         ]
     )
     counts = records.groupBy(*KEY).agg(F.count("*").alias("row_count"))

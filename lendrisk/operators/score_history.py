@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from lendrisk.functions.categories import ordinal, sort_order
 from lendrisk.functions.numbers import MICROS_PER_DAY, micros_between, share
-from lendrisk.operators.ordering import in_report_order, sort_range, with_previous
+from lendrisk.operators.ordering import in_report_order, sort_ranges, with_previous
 from lendrisk.operators.records import newest_per_key
 from lendrisk.operators.survival import life_table
 from lendrisk.operators.tiers import TierCuts
-from lendrisk.schemas import ID, KEY, LABEL, MAIN, MODEL_NAME, SCORE, TIER
+from lendrisk.schemas import ID, KEY, LABEL, MAIN, MODEL_NAME, SCORE, SOURCE, TIER
 from lendrisk.settings import HIGH, TIERS
 
 # What makes one scoring call later than another.
@@ -68,18 +68,20 @@ def tier_migration(book: DataFrame, log: DataFrame, cuts: TierCuts, model: str =
         .groupBy("from_tier", "to_tier")
         .agg(F.count("*").alias("borrower_count"))
     )
-    ordered = in_report_order(moves, sort_order(F.col("to_tier"), TIERS))
+    ordered = in_report_order(moves, sort_order("to_tier", TIERS))
     return ordered.withColumn("share", share("borrower_count", "from_tier"))
 
 
 def escalations(log: DataFrame, cuts: TierCuts, model: str = MAIN) -> DataFrame:
     """The calls that put a borrower in a higher tier than their call before. Everyone starts out as Low."""
     calls = model_scores(log, model)
-    ranges = sort_range(calls, [*KEY, *CALL_ORDER])
-    steps = with_previous(calls.distinct(), KEY, CALL_ORDER, SCORE, "previous_score", ranges=ranges).select(
-        "score_id", *KEY, "scored_at", SCORE, cuts.tier("previous_score").alias("previous_tier"), cuts.tier().alias(TIER)
-    )
-    return steps.where(ordinal(F.col(TIER), TIERS) > F.zeroifnull(ordinal(F.col("previous_tier"), TIERS)))
+    # The id leads because Spark sorts fastest on a first column with many values.
+    borrower = [ID, SOURCE]
+    ranges = sort_ranges(calls, [*borrower, *CALL_ORDER])
+    steps = with_previous(calls.distinct(), borrower, CALL_ORDER, SCORE, "previous_score", ranges=ranges)
+    tiers = [cuts.tier("previous_score").alias("previous_tier"), cuts.tier().alias(TIER)]
+    moves = steps.select("score_id", *KEY, "scored_at", SCORE, *tiers)
+    return moves.where(ordinal(TIER, TIERS) > F.zeroifnull(ordinal("previous_tier", TIERS)))
 
 
 def time_to_high_tier(log: DataFrame, cuts: TierCuts, model: str = MAIN) -> DataFrame:

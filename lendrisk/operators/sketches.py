@@ -30,28 +30,18 @@ def cleaning_estimates(raw: DataFrame, rank_error: float, rules: CleaningRules =
         *((name, "all", rules.cap_quantile, F.col(name)) for name in CAPPED),
         *((INCOME, label, 0.5, F.when(F.col("age_bucket") == label, F.col(INCOME))) for label in AGE_BINS.labels),
     ]
-    sketches = (
-        for_sketching(aged)
-        .select(F.posexplode(F.array(*(value for *_, value in statistics))).alias("statistic", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("statistic")
-        .agg(
-            F.count("*").alias("rows"),
-            sketched_quantiles("value", [0.5, rules.cap_quantile], rank_error).alias("estimates"),
+    entries = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(segment).alias("segment"),
+            F.lit(quantile).alias("quantile"),
+            F.count(f"value{number}").alias("value_count"),
+            sketched_quantiles(f"value{number}", quantile, rank_error).alias("estimate"),
         )
+        for number, (name, segment, quantile, _) in enumerate(statistics)
     )
-    listed = small_frame(
-        raw.sparkSession,
-        ((number, *statistic[:3]) for number, statistic in enumerate(statistics)),
-        "statistic int, column_name string, segment string, quantile double",
-    )
-    return listed.join(sketches, "statistic", "left").selectExpr(
-        "column_name",
-        "segment",
-        "quantile",
-        "zeroifnull(rows) AS value_count",
-        "estimates[if(quantile = 0.5, 0, 1)] AS estimate",
-    )
+    values = aged.select(*(value.cast("double").alias(f"value{n}") for n, (*_, value) in enumerate(statistics)))
+    return for_sketching(values).select(F.inline(F.array(*entries)))
 
 
 def monthly_tier_cuts(log: DataFrame, rank_error: float, policy: TierPolicy = TierPolicy()) -> DataFrame:

@@ -5,15 +5,12 @@ then finds its slice by comparing itself with these few keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import first_match, lookup
+from lendrisk.functions.categories import first_match, literal
 from lendrisk.operators.quantiles import Groups, OrderStatistics, Tie
 
 SliceEnds = Callable[[Mapping[Any, int]], Mapping[Any, Sequence[int]]]
@@ -26,7 +23,7 @@ class _Cut:
     group: Any
     slice_no: int
     rank: int
-    key: tuple = field(default=())
+    key: tuple = ()
     splits_tie: bool = True
 
     def extend(self, tie: Tie) -> None:
@@ -35,10 +32,16 @@ class _Cut:
         self.splits_tie = self.rank < tie.rows - 1
 
 
-def _up_to(order: Sequence[Column], key: tuple) -> Column:
+def _up_to(order: Sequence[str], key: tuple) -> str:
+    """SQL that holds for the rows whose order columns begin with ``key`` or come before it."""
+    column, value = order[0], literal(key[0])
     if len(key) == 1:
-        return order[0] <= key[0]
-    return (order[0] < key[0]) | ((order[0] == key[0]) & _up_to(order[1:], key[1:]))
+        return f"{column} <= {value}"
+    return f"({column} < {value} OR {column} = {value} AND {_up_to(order[1:], key[1:])})"
+
+
+def _in_group(by: Groups | None, group: Any) -> str:
+    return f"{by.column} <=> {literal(group)}" if by else "true"
 
 
 def _break_ties(df: DataFrame, order: Sequence[str], by: Groups | None, cuts: Sequence[_Cut]) -> None:
@@ -46,9 +49,8 @@ def _break_ties(df: DataFrame, order: Sequence[str], by: Groups | None, cuts: Se
     column = order[len(cuts[0].key)]
     ties = list(dict.fromkeys((cut.group, cut.key) for cut in cuts))
 
-    def is_member(group: Any, key: tuple) -> Column:
-        in_group = [F.col(by.column).eqNullSafe(group)] if by else []
-        return reduce(and_, [*in_group, *(F.col(name) == value for name, value in zip(order, key))])
+    def is_member(group: Any, key: tuple) -> str:
+        return " AND ".join([_in_group(by, group), *(f"{name} = {literal(value)}" for name, value in zip(order, key))])
 
     tie_no = first_match((is_member(*tie), number) for number, tie in enumerate(ties))
     ranked = OrderStatistics(df.select(tie_no.alias("_tie"), column), [column], Groups("_tie", range(len(ties))))
@@ -85,15 +87,9 @@ def slice_number(
     if any(cut.splits_tie for cut in cuts):
         raise ValueError(f"a slice ends among rows that are equal in {list(order)}")
 
-    columns = [F.col(name) for name in order]
-    per_group = {
-        group: first_match(
-            ((_up_to(columns, cut.key), cut.slice_no) for cut in cuts if cut.group == group),
-            len(positions[group]) + 1,
-        )
-        for group in sizes
-    }
-    return (lookup(F.col(by.column), per_group) if by else per_group[None]), sizes
+    earlier_slices = [(f"{_in_group(by, cut.group)} AND {_up_to(order, cut.key)}", cut.slice_no) for cut in cuts]
+    last_slices = [(_in_group(by, group), len(positions[group]) + 1) for group in sizes]
+    return first_match([*earlier_slices, *last_slices]), sizes
 
 
 def equal_slices(parts: int) -> SliceEnds:

@@ -27,15 +27,14 @@ class TierCuts:
     high: float | None
 
     def is_high(self, score: str = SCORE) -> Column:
-        return F.col(score) >= double(self.high)
+        return F.expr(f"{score} >= {double(self.high)}")
 
     def is_medium_or_high(self, score: str = SCORE) -> Column:
-        return F.col(score) >= double(self.medium)
+        return F.expr(f"{score} >= {double(self.medium)}")
 
     def tier(self, score: str = SCORE) -> Column:
-        return first_match(
-            [(self.is_high(score), HIGH), (self.is_medium_or_high(score), MEDIUM), (F.isnotnull(score), LOW)]
-        )
+        reached = [(f"{score} >= {double(cut)}", tier) for cut, tier in ((self.high, HIGH), (self.medium, MEDIUM))]
+        return first_match([*reached, (f"{score} IS NOT NULL", LOW)])
 
     def assign(self, scored: DataFrame) -> DataFrame:
         return scored.withColumn(TIER, self.tier())
@@ -67,4 +66,4 @@ def tier_summary(tiered: DataFrame) -> DataFrame:
         F.count(outcome).alias("labelled_count"),
         F.avg(outcome).alias("observed_default_rate"),
     )
-    return in_report_order(summary, sort_order(F.col(TIER), TIERS))
+    return in_report_order(summary, sort_order(TIER, TIERS))

@@ -46,12 +46,9 @@ def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_borrowers(spark, data_dir)
     statistics = learn_statistics(raw, columns=[INCOME])
     repaired = cleaning.clean(raw.withColumn("reported", F.isnotnull(INCOME)), statistics)
-    origins = [(F.col("reported"), "reported"), (statistics.bucket_income().isNotNull(), "bucket_median")]
-    return repaired.select(
-        *KEY,
-        borrower.age_bucket().alias("age_bucket"),
-        INCOME,
-        first_match(origins, "global_median").alias("fill_source"),
+    origin = first_match([("reported", "reported"), ("bucket_income IS NOT NULL", "bucket_median")], "global_median")
+    return repaired.withColumn("bucket_income", statistics.bucket_income()).select(
+        *KEY, borrower.age_bucket().alias("age_bucket"), INCOME, origin.alias("fill_source")
     )
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendrisk.operators import calibration, metrics, score_history
 from lendrisk.operators.quantiles import Groups
 from lendrisk.plans.inputs import labelled_book
-from lendrisk.runtime import checkpointed
 from lendrisk.schemas import MODEL_NAME, MODEL_NAMES
-from lendrisk.sources.store import Store
+from lendrisk.sources.store import Store, materialized
 from lendrisk.sources.tables import SCORE_LOG
 
 CALIBRATION = "calibration"
@@ -36,7 +35,7 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest logged scores of the baseline and the main model on the borrowers both have scored."""
     scores = score_history.common_scores(labelled_book(spark, data_dir), SCORE_LOG.read(spark, data_dir), MODEL_NAMES)
-    return metrics.scorecards(checkpointed(scores), Groups(MODEL_NAME, MODEL_NAMES))
+    return metrics.scorecards(materialized(scores), Groups(MODEL_NAME, MODEL_NAMES))
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

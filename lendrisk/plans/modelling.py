@@ -4,7 +4,7 @@ Models live in an output folder. A job that needs one takes the stored model if
 files with the same settings, and trains it only otherwise.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
@@ -16,14 +16,15 @@ from lendrisk.models import classifiers, validation
 from lendrisk.models.features import learn_scaling, with_model_features
 from lendrisk.models.scorer import SCORER, Scorer
 from lendrisk.operators import metrics, profiling, splitting, tiers
+from lendrisk.operators.quantiles import Groups
 from lendrisk.operators.splitting import FIT, HOLDOUT
 from lendrisk.plans import deliveries
 from lendrisk.plans.inputs import prepared_borrowers
 from lendrisk.plans.preparation import BORROWERS, build_borrowers, stored_statistics
-from lendrisk.runtime import checkpointed, in_parallel, persisted
+from lendrisk.runtime import in_parallel, persisted
 from lendrisk.schemas import BASELINE, ID, INCOME, KEY, LABEL, MAIN, PRIOR_DELINQUENCY, SCORE, SOURCE, TEST, TIER, TRAIN
 from lendrisk.settings import CleaningRules, TierPolicy, Training
-from lendrisk.sources.store import Store
+from lendrisk.sources.store import Store, materialized
 from lendrisk.sources.tables import SCORED_BORROWERS, raw_borrowers
 
 SCORED_STAGE = "scored_stage"
@@ -31,6 +32,13 @@ SCORED_DELIVERIES = "scored_deliveries"
 OUT_OF_FOLD_SCORES = "out_of_fold_scores"
 FEATURE_SCALING = "feature_scaling"
 _FITTERS = {BASELINE: classifiers.fit_logistic, MAIN: classifiers.fit_boosted_trees}
+# The total of late payments nearly equals the sum of three other features, so only the penalty pins their
+# coefficients down. They settle long after the scores have.
+_COEFFICIENT_TOLERANCE = 1e-12
+
+
+def _model_output(name: str) -> str:
+    return f"models/{name}"
 
 
 class Experiment:
@@ -49,16 +57,24 @@ class Experiment:
     def side(self, name: str) -> DataFrame:
         return self.split.where(f"split = '{name}'")
 
-    def model(self, name: str) -> PipelineModel:
-        """The stored model, fitted on the fit side first if it is missing or outdated."""
-        output = f"models/{name}"
-        if self.store.is_done(output):
-            return PipelineModel.load(self.store.current(output))
+    def train(self, name: str) -> PipelineModel:
         model = _FITTERS[name](self.side(FIT), self.training)
-        with self.store.new_version(output) as folder:
+        with self.store.new_version(_model_output(name)) as folder:
             model.save(folder)
         return model
 
+    def model_folder(self, name: str) -> str:
+        """Where the model is stored. It is trained first if it is missing or outdated."""
+        if not self.store.is_done(_model_output(name)):
+            self.train(name)
+        return self.store.current(_model_output(name))
+
+    def model(self, name: str) -> PipelineModel:
+        """The stored model if it is up to date, else a newly trained one."""
+        if self.store.is_done(_model_output(name)):
+            return PipelineModel.load(self.store.current(_model_output(name)))
+        return self.train(name)
+
     def models(self) -> dict[str, PipelineModel]:
         return dict(zip(_FITTERS, in_parallel(self.store.spark, *(partial(self.model, name) for name in _FITTERS))))
 
@@ -72,7 +88,7 @@ class Experiment:
             with persisted(classifiers.score(model or self.model(MAIN), self.borrowers)) as scores:
                 cuts = tiers.learn_cuts(scores, policy)
                 stage.write(SCORED_BORROWERS, cuts.assign(scores), partition_by=[SOURCE])
-            Scorer.publish(stage, stored_statistics(stage), stage.current(f"models/{MAIN}"), cuts)
+            Scorer.publish(stage, stored_statistics(stage), stage.current(_model_output(MAIN)), cuts)
         return stage
 
 
@@ -99,7 +115,7 @@ def train_and_score(
     stage.write_reports(
         {
             "model_comparison": lambda: validation.compare_on_holdout(models, holdout),
-            "feature_importance": lambda: classifiers.importances(spark, models[MAIN]),
+            "feature_importance": lambda: classifiers.importances(spark, stage.current(_model_output(MAIN))),
             "training_class_balance": lambda: profiling.class_balance(scored),
             "split_summary": lambda: splitting.split_summary(experiment.split),
             "tier_counts": lambda: tiers.tier_counts(scored),
@@ -154,7 +170,7 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the features by their share of the trees' gain, and show how the engineered ones fare."""
     experiment = Experiment(Store.for_models(spark, data_dir, output_dir), data_dir, rules, training)
-    return classifiers.importances(spark, experiment.model(MAIN))
+    return classifiers.importances(spark, experiment.model_folder(MAIN))
 
 
 def scorer_store(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Store:
@@ -212,8 +228,9 @@ def logistic_coefficients(
 
     There are no effects to report, and so no rows, unless both outcomes occur.
     """
+    labelled = prepared_borrowers(spark, data_dir, rules).where(is_labelled())
     try:
-        model = classifiers.fit_logistic(prepared_borrowers(spark, data_dir, rules).where(is_labelled()), training)
+        model = classifiers.fit_logistic(labelled, replace(training, logistic_tolerance=_COEFFICIENT_TOLERANCE))
     except classifiers.MissingClass:
         model = None
     return classifiers.coefficients(spark, model)
@@ -234,10 +251,11 @@ def out_of_fold_scores(
     """
     store = Store.open(spark, output_dir)
     labelled = prepared_borrowers(spark, data_dir, rules).where(is_labelled())
-    scores = checkpointed(validation.out_of_fold_scores(labelled, folds, training).select(ID, LABEL, "fold", SCORE))
+    scores = materialized(validation.out_of_fold_scores(labelled, folds, training).select(ID, LABEL, "fold", SCORE))
+    by_fold = Groups("fold", range(1, folds + 1))
     tiered, _ = in_parallel(
         spark,
         lambda: store.write(OUT_OF_FOLD_SCORES, tiers.learn_cuts(scores, policy).assign(scores)),
-        lambda: store.write_reports({"fold_metrics": lambda: metrics.ranking_metrics(scores, ["fold"])}),
+        lambda: store.write_reports({"fold_metrics": lambda: metrics.ranking_metrics(scores, by_fold)}),
     )
     return tiered

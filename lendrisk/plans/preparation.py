@@ -47,10 +47,9 @@ def build_borrowers(store: Store, data_dir: str, rules: CleaningRules = Cleaning
     """
     stage = store.derived_from(raw_fingerprint(store.spark, data_dir), rules)
     if not stage.is_done(CLEANING_STATISTICS, CLEANED_STAGE):
-        raw = raw_borrowers(store.spark, data_dir)
-        statistics = cleaning.learn_statistics(raw, rules)
+        statistics = cleaning.learn_statistics(raw_borrowers(store.spark, data_dir), rules)
         stage.write_json(CLEANING_STATISTICS, statistics.to_json())
-        stage.write_csv(CLEANED_STAGE, cleaning.prepare(raw, statistics))
+        stage.write_csv(CLEANED_STAGE, cleaning.prepare(raw_borrowers(store.spark, data_dir, spread=True), statistics))
     if not stage.is_done(BORROWERS):
         cleaned = stage.read_csv(CLEANED_STAGE, schemas.BORROWERS)
         return stage.write(BORROWERS, cleaned, partition_by=[schemas.SOURCE], check=require_valid_keys)
@@ -80,7 +79,7 @@ def prepare_borrowers(
 
 def combine_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the labelled and unlabelled borrowers, tagged by source, into a CSV stage that loses nothing."""
-    return Store.open(spark, output_dir).write_csv(COMBINED_STAGE, raw_borrowers(spark, data_dir))
+    return Store.open(spark, output_dir).write_csv(COMBINED_STAGE, raw_borrowers(spark, data_dir, spread=True))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,7 @@ class Training:
     holdout_share: float = 0.20
     seed: int = 42
     logistic_iterations: int = 1000
+    logistic_tolerance: float = 1e-6
     trees: int = 300
     depth: int = 4
     learning_rate: float = 0.05

@@ -178,3 +178,8 @@ class Store:
         # Spark moves partition columns to the end; the select puts them back.
         table = self.spark.read.schema(schema).parquet(folder)
         return table if table.columns == schema.names else table.select(*schema.names)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute a costly frame once, into a table in the shared folder, for several scans to read by column."""
+    return Store.open(df.sparkSession).write("scratch", df)

@@ -12,6 +12,7 @@ from lendrisk.sources.store import Store
 
 # The output in which the modelling job leaves its scored borrowers.
 SCORED_BORROWERS = "scored_borrowers"
+_WORTH_SPREADING = 2**20
 _BYTES_PER_TASK = 128 * 2**20
 
 
@@ -31,7 +32,8 @@ class Table:
         cores = spark.sparkContext.defaultParallelism
         files, size = filesystem.usage(spark, self.path(spark, data_dir))
         table = self.read(spark, data_dir)
-        return table.repartition(cores) if files < cores and size < cores * _BYTES_PER_TASK else table
+        leaves_cores_idle = files < cores and _WORTH_SPREADING < size < cores * _BYTES_PER_TASK
+        return table.repartition(cores) if leaves_cores_idle else table
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         path = self.path(spark, data_dir)
@@ -76,9 +78,10 @@ OUTREACH_OPTIONS = Table("outreach_options", schemas.OUTREACH_OPTIONS)
 _BORROWER_FILES = {schemas.TRAIN: CREDIT_TRAIN, schemas.TEST: CREDIT_TEST}
 
 
-def raw_borrowers(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+def raw_borrowers(spark: SparkSession, data_dir: str, *sources: str, spread: bool = False) -> DataFrame:
     """The raw borrowers of the given sources, by default of both, tagged and with NaN turned into null."""
-    return stack_sources({name: _BORROWER_FILES[name].read(spark, data_dir) for name in sources or schemas.SOURCES})
+    read = BorrowerFile.read_spread if spread else BorrowerFile.read
+    return stack_sources({name: read(_BORROWER_FILES[name], spark, data_dir) for name in sources or schemas.SOURCES})
 
 
 def raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
