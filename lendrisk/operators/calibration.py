@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from lendrisk.operators.metrics import score_counts
 from lendrisk.schemas import SCORE
 
+CALIBRATED = "calibrated_proba"
 _TASKS_PER_MERGE = 256
+_SCORE_CELLS = 4096
 
 
 def _pooling() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -70,5 +72,22 @@ def isotonic_blocks(labelled: DataFrame, tasks_per_merge: int = _TASKS_PER_MERGE
         "max_score",
         "borrower_count",
         "defaults",
-        "defaults / borrower_count AS calibrated_proba",
+        f"defaults / borrower_count AS {CALIBRATED}",
     )
+
+
+def apply_calibration(scored: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the rate of the last block that begins at or below each score; the first block also covers lower ones.
+
+    A join on ranges alone would compare every score with every block. Each block is therefore listed under
+    the cells of [0, 1] that it touches, and a score meets only the blocks of its own cell.
+    """
+    spans = blocks.selectExpr(
+        CALIBRATED,
+        "if(block_no = 1, 0D, min_score) AS span_start",
+        "lead(min_score) OVER (ORDER BY block_no) AS span_end",
+    )
+    touched = f"sequence(floor(span_start * {_SCORE_CELLS}), floor(coalesce(span_end, 1D) * {_SCORE_CELLS}))"
+    cells = spans.selectExpr("*", f"explode({touched}) AS cell")
+    in_span = f"cell = floor({SCORE} * {_SCORE_CELLS}) AND {SCORE} >= span_start AND ({SCORE} < span_end) IS NOT FALSE"
+    return scored.join(cells, F.expr(in_span), "left").select(*scored.columns, CALIBRATED)

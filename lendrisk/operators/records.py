@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrisk.functions.categories import first_match
-from lendrisk.schemas import ID, KEY, LABEL, RECORD, SOURCE, SOURCES, TEST, TRAIN
+from lendrisk.schemas import ID, JOIN_KEY, KEY, LABEL, RECORD, SOURCE, SOURCES, TEST, TRAIN
 
 # What makes one revision of a borrower newer than another.
 UPDATE_ORDER = ("updated_at", "update_id")
@@ -61,7 +61,8 @@ def require_valid_keys(records: DataFrame) -> None:
 
 def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    picked = df.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+    return picked.selectExpr(*(name if name in keys else f"_row.{name}" for name in df.columns))
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -92,11 +93,11 @@ def merge_updates(merged: DataFrame, updates: DataFrame) -> DataFrame:
     """
     payload = [*RECORD.names, "update_id", "updated_at"]
     revision = F.struct(*UPDATE_ORDER).alias("revision")
-    newest = newest_per_key(updates.select(*KEY, *payload), KEY, UPDATE_ORDER)
+    newest = newest_per_key(updates.select(*KEY, *payload), JOIN_KEY, UPDATE_ORDER)
     stored = merged.select(*KEY, F.struct(revision, *payload).alias("stored"), "action")
     offered = newest.select(*KEY, F.struct(revision, *payload).alias("offered"))
     is_newer = "stored IS NULL OR offered.revision > stored.revision"
-    chosen = stored.join(offered, list(KEY), "full").selectExpr(
+    chosen = stored.join(offered, JOIN_KEY, "full").selectExpr(
         *KEY,
         f"if({is_newer}, offered, stored) AS chosen",
         "CASE WHEN stored IS NULL THEN 'inserted' "

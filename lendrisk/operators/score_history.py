@@ -15,7 +15,7 @@ from lendrisk.operators.ordering import in_report_order, sort_ranges, with_previ
 from lendrisk.operators.records import newest_per_key
 from lendrisk.operators.survival import life_table
 from lendrisk.operators.tiers import TierCuts
-from lendrisk.schemas import ID, KEY, LABEL, MAIN, MODEL_NAME, SCORE, SOURCE, TIER
+from lendrisk.schemas import ID, JOIN_KEY, KEY, LABEL, MAIN, MODEL_NAME, SCORE, TIER
 from lendrisk.settings import HIGH, TIERS
 
 # What makes one scoring call later than another.
@@ -29,19 +29,19 @@ def model_scores(log: DataFrame, model: str = MAIN) -> DataFrame:
 
 
 def newest_scores(log: DataFrame, model: str = MAIN) -> DataFrame:
-    return newest_per_key(model_scores(log, model), KEY, CALL_ORDER)
+    return newest_per_key(model_scores(log, model), JOIN_KEY, CALL_ORDER)
 
 
 def newest_scores_per_model(log: DataFrame) -> DataFrame:
     """Each borrower's newest score from each model. A failed call never replaces a score."""
     scores = log.where(F.isnotnull(SCORE)).select(*KEY, MODEL_NAME, *CALL_COLUMNS)
-    return newest_per_key(scores, [*KEY, MODEL_NAME], CALL_ORDER)
+    return newest_per_key(scores, [*JOIN_KEY, MODEL_NAME], CALL_ORDER)
 
 
 def refresh_scores(book: DataFrame, log: DataFrame, model: str = MAIN) -> DataFrame:
     """Every borrower of the book or the log with their newest score; ``in_book`` tells the two apart."""
     stored = book.select(*KEY, F.col(SCORE).alias("book_score"))
-    return stored.join(newest_scores(log, model), list(KEY), "full").selectExpr(
+    return stored.join(newest_scores(log, model), JOIN_KEY, "full").selectExpr(
         *KEY, f"coalesce({SCORE}, book_score) AS {SCORE}", "score_id", "scored_at", "book_score IS NOT NULL AS in_book"
     )
 
@@ -51,11 +51,11 @@ def common_scores(labelled: DataFrame, log: DataFrame, models: Sequence[str]) ->
     call = F.struct(*CALL_ORDER)
     newest = (
         log.where(F.col(MODEL_NAME).isin(*models) & F.isnotnull(SCORE))
-        .groupBy(*KEY)
+        .groupBy(*JOIN_KEY)
         .agg(*(F.max_by(SCORE, F.when(F.col(MODEL_NAME) == model, call)).alias(model) for model in models))
         .dropna(subset=list(models))
     )
-    return newest.join(labelled.select(*KEY, LABEL), list(KEY)).unpivot([ID, LABEL], list(models), MODEL_NAME, SCORE)
+    return newest.join(labelled.select(*KEY, LABEL), JOIN_KEY).unpivot([ID, LABEL], list(models), MODEL_NAME, SCORE)
 
 
 def tier_migration(book: DataFrame, log: DataFrame, cuts: TierCuts, model: str = MAIN) -> DataFrame:
@@ -63,7 +63,7 @@ def tier_migration(book: DataFrame, log: DataFrame, cuts: TierCuts, model: str =
     then = book.select(*KEY, cuts.tier().alias("from_tier"))
     now = newest_scores(log, model).select(*KEY, cuts.tier().alias("to_tier"))
     moves = (
-        then.join(now, list(KEY), "left")
+        then.join(now, JOIN_KEY, "left")
         .fillna("Unscored", ["to_tier"])
         .groupBy("from_tier", "to_tier")
         .agg(F.count("*").alias("borrower_count"))
@@ -75,10 +75,8 @@ def tier_migration(book: DataFrame, log: DataFrame, cuts: TierCuts, model: str =
 def escalations(log: DataFrame, cuts: TierCuts, model: str = MAIN) -> DataFrame:
     """The calls that put a borrower in a higher tier than their call before. Everyone starts out as Low."""
     calls = model_scores(log, model)
-    # The id leads because Spark sorts fastest on a first column with many values.
-    borrower = [ID, SOURCE]
-    ranges = sort_ranges(calls, [*borrower, *CALL_ORDER])
-    steps = with_previous(calls.distinct(), borrower, CALL_ORDER, SCORE, "previous_score", ranges=ranges)
+    ranges = sort_ranges(calls, [*JOIN_KEY, *CALL_ORDER])
+    steps = with_previous(calls.distinct(), JOIN_KEY, CALL_ORDER, SCORE, "previous_score", ranges=ranges)
     tiers = [cuts.tier("previous_score").alias("previous_tier"), cuts.tier().alias(TIER)]
     moves = steps.select("score_id", *KEY, "scored_at", SCORE, *tiers)
     return moves.where(ordinal(TIER, TIERS) > F.zeroifnull(ordinal("previous_tier", TIERS)))
@@ -91,7 +89,7 @@ def time_to_high_tier(log: DataFrame, cuts: TierCuts, model: str = MAIN) -> Data
     """
     histories = (
         model_scores(log, model)
-        .groupBy(*KEY)
+        .groupBy(*JOIN_KEY)
         .agg(
             F.min_by(SCORE, F.struct(*CALL_ORDER)).alias("first_score"),
             F.min("scored_at").alias("first_at"),

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendrisk.operators import calibration, metrics, score_history
 from lendrisk.operators.quantiles import Groups
 from lendrisk.plans.inputs import labelled_book
-from lendrisk.schemas import MODEL_NAME, MODEL_NAMES
+from lendrisk.schemas import KEY, MODEL_NAME, MODEL_NAMES, SCORE
 from lendrisk.sources.store import Store, materialized
-from lendrisk.sources.tables import SCORE_LOG
+from lendrisk.sources.tables import SCORE_LOG, SCORED_BOOK
 
 CALIBRATION = "calibration"
 
@@ -41,3 +41,16 @@ def compare_logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store the mapping from the inflated scores to the default rates observed at them."""
     return Store.open(spark, output_dir).write(CALIBRATION, calibration.isotonic_blocks(labelled_book(spark, data_dir)))
+
+
+def calibrated_portfolio(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mapping_dir: str | None = None
+) -> DataFrame:
+    """Give every borrower, labelled or not, a default probability that can be taken at face value.
+
+    The mapping is the one that ``calibrate_scores`` stored in ``mapping_dir``, or else is learned first.
+    """
+    scores = SCORED_BOOK.read(spark, data_dir).select(*KEY, SCORE)
+    if mapping_dir:
+        return calibration.apply_calibration(scores, Store.open(spark, mapping_dir).read(CALIBRATION))
+    return calibration.apply_calibration(scores, calibrate_scores(spark, data_dir, output_dir))

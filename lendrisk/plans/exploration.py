@@ -13,7 +13,7 @@ from lendrisk.operators import cleaning, correlation, default_rates, profiling
 from lendrisk.operators.density import kernel_density
 from lendrisk.operators.quantiles import Groups
 from lendrisk.plans.inputs import prepared_borrowers
-from lendrisk.plans.preparation import BORROWERS, STANDING_REPORTS, build_borrowers
+from lendrisk.plans.preparation import STANDING_REPORTS, build_borrowers, typed_raw
 from lendrisk.schemas import (
     AGE,
     DEBT_RATIO,
@@ -58,8 +58,7 @@ def explore_borrowers(
 
     The cleaned stage in ``output_dir`` is used if it is up to date, and built first if not.
     """
-    store = Store.open(spark, output_dir)
-    borrowers = build_borrowers(store, data_dir, rules)
+    borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
     reports = {
         "signal_separation": lambda rows: correlation.class_separation(rows.where(is_labelled()), RISK_SIGNALS),
         "correlation_matrix": _correlation_matrix,
@@ -68,10 +67,9 @@ def explore_borrowers(
         "delinquency_histogram": profiling.delinquency_histogram,
         "utilization_crosstab": profiling.utilization_crosstab,
         "class_balance": profiling.class_balance,
-        "missingness": lambda rows: cleaning.missing_values(raw_borrowers(spark, data_dir), rows),
+        "missingness": lambda rows: cleaning.missing_values(typed_raw(stage, data_dir), rows),
         **STANDING_REPORTS,
     }
-    stage = store.derived_from(store.signature_of(BORROWERS))
     stored = stage.write_reports({name: partial(report, borrowers) for name, report in reports.items()})
     return stored["signal_separation"]
 

@@ -20,7 +20,7 @@ from lendrisk.operators.quantiles import Groups
 from lendrisk.operators.splitting import FIT, HOLDOUT
 from lendrisk.plans import deliveries
 from lendrisk.plans.inputs import prepared_borrowers
-from lendrisk.plans.preparation import BORROWERS, build_borrowers, stored_statistics
+from lendrisk.plans.preparation import build_borrowers, stored_statistics
 from lendrisk.runtime import in_parallel, persisted
 from lendrisk.schemas import BASELINE, ID, INCOME, KEY, LABEL, MAIN, PRIOR_DELINQUENCY, SCORE, SOURCE, TEST, TIER, TRAIN
 from lendrisk.settings import CleaningRules, TierPolicy, Training
@@ -46,8 +46,8 @@ class Experiment:
 
     def __init__(self, store: Store, data_dir: str, rules: CleaningRules, training: Training) -> None:
         self.training = training
-        self.borrowers = build_borrowers(store, data_dir, rules)
-        self.store = store.derived_from(store.signature_of(BORROWERS), training)
+        self.borrowers, stage = build_borrowers(store, data_dir, rules)
+        self.store = store.derived_from(stage.signature, training)
 
     @cached_property
     def split(self) -> DataFrame:
@@ -211,6 +211,12 @@ def stratified_split(
     return split
 
 
+def select_features(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Give the label and the fourteen model inputs of each labelled borrower, unfilled, for any other learner."""
+    labelled = with_model_features(prepared_borrowers(spark, data_dir, rules)).where(is_labelled())
+    return labelled.selectExpr(ID, LABEL, *(f"double({name}) AS {name}" for name in schemas.MODEL_FEATURES))
+
+
 def standardized_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:

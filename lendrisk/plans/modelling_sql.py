@@ -1,4 +1,4 @@
-"""The one result of ``modelling`` that involves no fitted classifier or random draw, restated in DuckDB SQL."""
+"""The results of ``modelling`` that involve no fitted classifier or random draw, restated in DuckDB SQL."""
 
 from lendrisk.plans.inputs_sql import BORROWERS, IS_LABELLED
 from lendrisk.schemas import MODEL_FEATURES
@@ -13,11 +13,17 @@ _SCALED = ", ".join(
     for name in MODEL_FEATURES
 )
 
-STANDARDIZED_FEATURES = f"""{BORROWERS},
+_ENCODED = f"""{BORROWERS},
 encoded AS (
     SELECT *, {IS_LABELLED} AS learns,
         (revolving_utilization >= 0.30::DOUBLE)::INT + (revolving_utilization >= 0.70::DOUBLE)::INT
             AS revolving_utilization_bucket_ord
     FROM borrowers
-)
+)"""
+
+MODEL_INPUTS = f"""{_ENCODED}
+SELECT id, serious_dlq_2yrs, {", ".join(f"{name}::DOUBLE AS {name}" for name in MODEL_FEATURES)}
+FROM encoded WHERE learns"""
+
+STANDARDIZED_FEATURES = f"""{_ENCODED}
 SELECT source_flag, id, {_SCALED} FROM (SELECT source_flag, id, learns, {_FILLED} FROM encoded)"""

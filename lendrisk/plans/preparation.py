@@ -10,8 +10,9 @@ from lendrisk.operators.cleaning import CleaningStatistics
 from lendrisk.operators.records import load_counts, require_valid_keys
 from lendrisk.settings import CleaningRules
 from lendrisk.sources.store import Store
-from lendrisk.sources.tables import raw_borrowers, raw_fingerprint
+from lendrisk.sources.tables import raw_borrowers, raw_fingerprint, raw_paths
 
+TYPED_RAW = "typed_raw"
 COMBINED_STAGE = "combined_stage"
 CLEANED_STAGE = "cleaned_stage"
 CLEANING_STATISTICS = "cleaning_statistics"
@@ -39,21 +40,30 @@ def stored_statistics(store: Store, name: str = CLEANING_STATISTICS) -> Cleaning
     return CleaningStatistics.from_json(store.read_json(name))
 
 
-def build_borrowers(store: Store, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Bring the cleaned CSV stage and the borrowers table up to date, and return the table.
+def typed_raw(stage: Store, data_dir: str, spread: bool = False) -> DataFrame:
+    """The raw borrowers for a job that scans them often. CSV files are parsed once, into a table of ``stage``."""
+    if not any(path.endswith(".csv") for path in raw_paths(stage.spark, data_dir)):
+        return raw_borrowers(stage.spark, data_dir, spread=spread)
+    if not stage.is_done(TYPED_RAW):
+        stage.write(TYPED_RAW, raw_borrowers(stage.spark, data_dir))
+    return stage.read(TYPED_RAW, schemas.COMBINED)
+
+
+def build_borrowers(store: Store, data_dir: str, rules: CleaningRules = CleaningRules()) -> tuple[DataFrame, Store]:
+    """Bring the cleaned CSV stage and the borrowers table up to date; return the table and its signed store.
 
     A step is skipped if its output is complete and came from the same files and rules. The table is
     checked after it is written and before it becomes current, so bad keys never replace a good table.
     """
     stage = store.derived_from(raw_fingerprint(store.spark, data_dir), rules)
     if not stage.is_done(CLEANING_STATISTICS, CLEANED_STAGE):
-        statistics = cleaning.learn_statistics(raw_borrowers(store.spark, data_dir), rules)
+        statistics = cleaning.learn_statistics(typed_raw(stage, data_dir), rules)
         stage.write_json(CLEANING_STATISTICS, statistics.to_json())
-        stage.write_csv(CLEANED_STAGE, cleaning.prepare(raw_borrowers(store.spark, data_dir, spread=True), statistics))
+        stage.write_csv(CLEANED_STAGE, cleaning.prepare(typed_raw(stage, data_dir, spread=True), statistics))
     if not stage.is_done(BORROWERS):
         cleaned = stage.read_csv(CLEANED_STAGE, schemas.BORROWERS)
-        return stage.write(BORROWERS, cleaned, partition_by=[schemas.SOURCE], check=require_valid_keys)
-    return stage.read(BORROWERS, schemas.BORROWERS)
+        stage.write(BORROWERS, cleaned, partition_by=[schemas.SOURCE], check=require_valid_keys)
+    return stage.read(BORROWERS, schemas.BORROWERS), stage
 
 
 def prepare_borrowers(
@@ -65,12 +75,11 @@ def prepare_borrowers(
     cleaning statistics, audits of the load and of the cleaning, and the standing default-rate reports.
     It raises ``KeyViolation`` if a borrower has no id or occurs twice.
     """
-    store = Store.open(spark, output_dir)
-    borrowers = build_borrowers(store, data_dir, rules)
+    borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
     reports = {"load_audit": load_counts, "feature_summary": profiling.feature_summary, **STANDING_REPORTS}
-    store.derived_from(store.signature_of(BORROWERS)).write_reports(
+    stage.write_reports(
         {
-            "cleaning_audit": lambda: cleaning.audit(raw_borrowers(spark, data_dir), stored_statistics(store)),
+            "cleaning_audit": lambda: cleaning.audit(typed_raw(stage, data_dir), stored_statistics(stage)),
             **{name: partial(report, borrowers) for name, report in reports.items()},
         }
     )
@@ -99,5 +108,6 @@ def run_user_sql(
     The table is built first unless ``output_dir`` already holds it. The default statement gives default
     rates by household size and property ownership.
     """
-    build_borrowers(Store.open(spark, output_dir), data_dir, rules).createOrReplaceTempView(BORROWERS)
+    borrowers, _ = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
+    borrowers.createOrReplaceTempView(BORROWERS)
     return spark.sql(statement)

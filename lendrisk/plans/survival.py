@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendrisk.operators import hazards, score_history, survival
 from lendrisk.operators.survival import DURATION, DURATION_SOURCE, EVENT
 from lendrisk.plans.inputs import book_cuts, featured_book, tiered_book
-from lendrisk.schemas import AGE, DEBT_RATIO, ID, PRIOR_DELINQUENCY, UTILIZATION
+from lendrisk.schemas import AGE, DEBT_RATIO, ID, PRIOR_DELINQUENCY, TIER, UTILIZATION
 from lendrisk.settings import OBSERVATION_MONTHS, TierPolicy
 from lendrisk.sources.tables import SCORE_LOG
 
@@ -36,6 +36,18 @@ def survival_milestones(spark: SparkSession, data_dir: str, policy: TierPolicy =
     return survival.milestones(survival_by_tier(spark, data_dir, policy=policy))
 
 
+def survival_confidence_bands(
+    spark: SparkSession,
+    data_dir: str,
+    level: float = 0.95,
+    months: int = OBSERVATION_MONTHS,
+    policy: TierPolicy = TierPolicy(),
+) -> DataFrame:
+    """Give each tier's life table with confidence limits, to show whether the curves really differ."""
+    table = survival.constructed_life_table(tiered_book(spark, data_dir, policy), [TIER], months)
+    return survival.with_confidence_band(table, "time_months", [TIER], level)
+
+
 def time_to_high_tier(spark: SparkSession, data_dir: str, policy: TierPolicy = TierPolicy()) -> DataFrame:
     """Estimate from the score log how many days Low and Medium borrowers take to reach the High tier."""
     return score_history.time_to_high_tier(SCORE_LOG.read(spark, data_dir), book_cuts(spark, data_dir, policy))

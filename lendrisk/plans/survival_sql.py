@@ -39,6 +39,18 @@ SELECT cohort AS risk_tier, min(survival_probability) FILTER (time_months <= 6)
     min(survival_probability) AS survival_24, duration_source
 FROM life_tables GROUP BY cohort, duration_source"""
 
+SURVIVAL_WITH_CONFIDENCE_BANDS = f"""{_life_tables("risk_tier")},
+log_log AS (
+    SELECT *, if(survival_probability IN (0, 1), NULL, survival_probability) AS s,
+        sqrt(sum(events / nullif(at_risk * (at_risk - events), 0)) OVER (PARTITION BY cohort ORDER BY time_months))
+            AS error
+    FROM life_tables
+)
+SELECT cohort AS risk_tier, * EXCLUDE (cohort, s, error),
+    coalesce(exp(-exp(ln(-ln(s)) - 1.959963984540054 * error / ln(s))), survival_probability) AS survival_lower,
+    coalesce(exp(-exp(ln(-ln(s)) + 1.959963984540054 * error / ln(s))), survival_probability) AS survival_upper
+FROM log_log"""
+
 TIME_TO_HIGH_TIER = f"""{MAIN_CALLS},
 spells AS (
     SELECT first(risk_tier ORDER BY scored_at, score_id) AS start_tier, bool_or(risk_tier = 'High') AS reached,

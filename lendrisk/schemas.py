@@ -31,6 +31,8 @@ MODEL_NAME = "model_name"
 
 # The labelled and the unlabelled file reuse the same ids, so a borrower is identified by both columns.
 KEY = (SOURCE, ID)
+# The same key for joining and grouping. Spark sorts much faster when the first column has many values.
+JOIN_KEY = [ID, SOURCE]
 TRAIN, TEST = SOURCES = ("train", "test")
 BASELINE, MAIN = MODEL_NAMES = ("baseline", "main")
 

@@ -1,5 +1,7 @@
 """CSV at the edges: stage files, the two raw borrower files and folders of loosely formatted deliveries."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,6 +12,7 @@ from lendrisk.schemas import ID, RAW, SOURCE
 
 # Quotes are doubled, as spreadsheets expect, and no white space is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RAW_DIALECT = {"nullValue": "NA", "mode": "FAILFAST", "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -26,17 +29,18 @@ def read_raw_borrowers(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw borrower file, or a folder of files that share one header, into the raw schema.
 
     The first column is the id whatever its name. The others may come in any order; unknown ones are
-    ignored and absent ones are null, as are ``NA`` and empty cells. A malformed row fails the read.
+    ignored and absent ones are null, as are ``NA`` and empty cells. A malformed row fails the read, and so
+    does a file with another header.
     """
-    header = spark.read.csv(path).first() or (ID,)
-    names = [ID, *(canonical_name(raw or "") for raw in header[1:])]
+    lines = spark.read.text(path).where("value != ''")
+    (header,) = lines.first() or (ID,)
+    names = [ID, *map(canonical_name, next(csv.reader([header]))[1:])]
     fields = [
         RAW[name] if name in RAW.names and name not in names[:place] else StructField(f"_unused{place}", StringType())
         for place, name in enumerate(names)
     ]
-    rows = spark.read.schema(StructType(fields)).csv(
-        path, header=True, nullValue="NA", mode="FAILFAST", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
-    )
+    parsed = F.from_csv("value", StructType(fields).toDDL(), _RAW_DIALECT)
+    rows = lines.where(F.col("value") != header).select(F.inline(F.array(parsed)))
     absent = {field.name: F.lit(None).cast(field.dataType) for field in RAW if field.name not in names}
     return rows.withColumns(absent).select(*RAW.names)
 

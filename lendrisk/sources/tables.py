@@ -84,6 +84,10 @@ def raw_borrowers(spark: SparkSession, data_dir: str, *sources: str, spread: boo
     return stack_sources({name: read(_BORROWER_FILES[name], spark, data_dir) for name in sources or schemas.SOURCES})
 
 
+def raw_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    return [table.path(spark, data_dir) for table in _BORROWER_FILES.values()]
+
+
 def raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A value that changes whenever one of the two raw borrower files does."""
-    return filesystem.fingerprint(spark, [table.path(spark, data_dir) for table in _BORROWER_FILES.values()])
+    return filesystem.fingerprint(spark, raw_paths(spark, data_dir))

@@ -1,12 +1,14 @@
 """A stored table with one row per key, which a stream can update without rewriting it every time.
 
-A micro-batch is stored as a small version of its own, and reading lays those over the last full copy. Once
-they have piled up they are folded into a new full copy. Storing the same batch twice changes nothing.
+A micro-batch is stored as a small version of its own, and reading lays those over the last full copy. When
+they pile up they are merged with each other, and into a new full copy only once they amount to a good part
+of the old one. Storing the same batch twice changes nothing.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from lendrisk.operators.records import newest_per_key
 from lendrisk.sources import filesystem
 from lendrisk.sources.store import Store
 
-_CHANGES_ONLY = "_CHANGES_ONLY"
+# A version that holds only changes has this file, which names the version beneath it.
+_LIES_ON = "_LIES_ON"
 
 
 @dataclass(frozen=True)
@@ -26,42 +29,56 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     max_pending_batches: int = 16
+    max_pending_share: float = 0.25
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those whose keys occur in it."""
-        layers = [self.store.spark.read.schema(self.schema).parquet(folder) for folder in self._layers()]
+        layers = list(map(self._read_layer, self._layers()))
+        if not layers:
+            return self.store.read_or_empty(self.name, self.schema)
         if only is not None:
             layers = [layer.join(only, list(self.keys), "left_semi") for layer in layers]
-        return self._overlay(layers) if layers else self.store.read_or_empty(self.name, self.schema)
+        *batches, full_copy = layers
+        if batches:
+            changes = self._merged(batches)
+            full_copy = full_copy.join(changes, list(self.keys), "left_anti").unionByName(changes)
+        return full_copy.select(*self.schema.names)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace the rows of ``changes``, which must have one row per key."""
-        layers = self._layers()
-        with self.store.new_version(self.name) as folder:
-            changes.write.parquet(folder)
-            if layers:
-                filesystem.write_text(self.store.spark, f"{folder}/{_CHANGES_ONLY}", "")
-        if len(layers) >= self.max_pending_batches:
+        if not self.store.exists(self.name):
+            self.store.write(self.name, changes)
+            return
+        self._add_layer(changes, self.store.current(self.name))
+        *batches, full_copy = self._layers()
+        if len(batches) < self.max_pending_batches:
+            return
+        *pending_bytes, full_bytes = (filesystem.usage(self.store.spark, layer)[1] for layer in [*batches, full_copy])
+        if sum(pending_bytes) > self.max_pending_share * full_bytes:
             self.compact()
+        else:
+            self._add_layer(self._merged(list(map(self._read_layer, batches))), full_copy)
 
     def compact(self) -> None:
         """Fold the pending batches into a full copy, which any Parquet reader can use as it is."""
         if len(self._layers()) > 1:
             self.store.write(self.name, self.read())
 
+    def _add_layer(self, changes: DataFrame, below: str) -> None:
+        with self.store.new_version(self.name) as folder:
+            changes.write.parquet(folder)
+            filesystem.write_text(self.store.spark, f"{folder}/{_LIES_ON}", below.rpartition("/")[2])
+
     def _layers(self) -> list[str]:
         """The folders that make up the table: pending batches, newest first, and then the full copy."""
-        layers = []
-        for folder in self.store.versions(self.name):
-            layers.append(folder)
-            if not filesystem.exists(self.store.spark, f"{folder}/{_CHANGES_ONLY}"):
-                break
+        layers = list(islice(self.store.versions(self.name), 1))
+        while layers and filesystem.exists(self.store.spark, link := f"{layers[-1]}/{_LIES_ON}"):
+            layers.append(self.store.path(f"{self.name}/{filesystem.read_text(self.store.spark, link)}"))
         return layers
 
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        *batches, full_copy = layers
-        if not batches:
-            return full_copy
+    def _read_layer(self, folder: str) -> DataFrame:
+        return self.store.spark.read.schema(self.schema).parquet(folder)
+
+    def _merged(self, batches: Sequence[DataFrame]) -> DataFrame:
         numbered = (batch.withColumn("_recency", F.lit(-age)) for age, batch in enumerate(batches))
-        changed = newest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_recency"]).drop("_recency")
-        return full_copy.join(changed, list(self.keys), "left_anti").unionByName(changed).select(*self.schema.names)
+        return newest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_recency"]).drop("_recency")

@@ -8,6 +8,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendrisk.functions.numbers import utc_date
 from lendrisk.operators.records import oldest_per_key
@@ -15,7 +16,7 @@ from lendrisk.operators.score_history import CALL_ORDER, model_scores, newest_sc
 from lendrisk.operators.tiers import TierCuts
 from lendrisk.plans.inputs import book_cuts
 from lendrisk.plans.tiering import TIER_CUTS
-from lendrisk.schemas import KEY, MODEL_NAME, SCORE, TIER
+from lendrisk.schemas import JOIN_KEY, KEY, MODEL_NAME, SCORE, TIER
 from lendrisk.settings import TierPolicy
 from lendrisk.sources.tables import SCORE_LOG, SCORED_BOOK
 from lendrisk.streaming.keyed_table import KeyedTable
@@ -38,7 +39,7 @@ def stream_latest_scores(
     job = StreamJob(spark, "stream_latest_scores", data_dir, output_dir, pace)
     calls = job.read(SCORE_LOG)
     newest = newest_scores_per_model(calls)
-    latest = KeyedTable(job.store, "latest_scores", newest.schema, [*KEY, MODEL_NAME])
+    latest = KeyedTable(job.store, "latest_scores", newest.schema, [*JOIN_KEY, MODEL_NAME])
     job.each_batch(latest.name, newest, "update", lambda changed, _: latest.upsert(changed))
     job.append(FAILED_CALLS, calls.where(F.isnull(SCORE)))
     job.run()
@@ -59,13 +60,14 @@ def stream_high_tier_alerts(
     job = StreamJob(spark, "stream_high_tier_alerts", data_dir, output_dir, pace)
     cuts = _frozen_cuts(job, data_dir, policy)
     book = SCORED_BOOK.read(spark, data_dir).select(*KEY, cuts.is_high().alias("high_in_book"))
-    first_highs = oldest_per_key(model_scores(job.read(SCORE_LOG)).where(cuts.is_high()), KEY, CALL_ORDER)
-    alerts = KeyedTable(job.store, "alerts", first_highs.join(book, list(KEY), "left").schema, KEY)
+    first_highs = oldest_per_key(model_scores(job.read(SCORE_LOG)).where(cuts.is_high()), JOIN_KEY, CALL_ORDER)
+    schema = StructType([*first_highs.schema, book.schema["high_in_book"]])
+    alerts = KeyedTable(job.store, "alerts", schema, JOIN_KEY)
 
     def open_alerts(batch: DataFrame, _: int) -> None:
         highs = job.stage(batch)
         # The semi join can broadcast a small batch, which spares the portfolio a shuffle every time.
-        alerts.upsert(highs.join(book.join(highs, list(KEY), "left_semi"), list(KEY), "left"))
+        alerts.upsert(highs.join(book.join(highs, JOIN_KEY, "left_semi"), JOIN_KEY, "left").select(*schema.names))
 
     job.each_batch(alerts.name, first_highs, "update", open_alerts)
     job.run()

@@ -30,6 +30,7 @@ from lendrisk.plans import (
     tiering_sql,
 )
 from lendrisk.settings import TIERS, UTILIZATION_BINS, Assumptions, CleaningRules
+from lendrisk.sources.csv_files import read_raw_borrowers
 from lendrisk.sources.store import Store
 from lendrisk.sources.tables import INTAKE_LINES
 from tests import samples
@@ -88,7 +89,19 @@ def test_the_borrower_files_may_be_csv(spark, awkward_tables, records, store, tm
     layouts = {"credit_train": (schemas.RAW.names, "NA"), "credit_test": (["id", "Extra", *schemas.RECORD.names[::-1]], "")}
     for name, layout in layouts.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(samples.csv_lines(records[name], *layout)))
-    assert_matches_sql(preparation.build_borrowers(store, tmp_path), preparation_sql.PREPARED_BORROWERS, awkward_tables)
+    borrowers = preparation.prepare_borrowers(spark, tmp_path, store.root)
+    assert_matches_sql(borrowers, preparation_sql.PREPARED_BORROWERS, awkward_tables)
+    assert_matches_sql(cleaning.cleaning_audit(spark, tmp_path), cleaning_sql.CLEANING_AUDIT, awkward_tables)
+
+
+@pytest.mark.parametrize("second_file", ["Id,DebtRatio,age\n2,7,30", "Id,age,DebtRatio\n2,old,7", "Id,age,DebtRatio\n2,30"])
+def test_raw_csv_with_another_header_or_a_damaged_row_fails(spark, tmp_path, second_file):
+    # The damage is made up for the test.
+    (tmp_path / "a.csv").write_text("Id,age,DebtRatio\n1,40,\n")
+    assert rows(read_raw_borrowers(spark, str(tmp_path)), "id", "age", "debt_ratio", "monthly_income") == [(1, 40, None, None)]
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_raw_borrowers(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("bad_id", [None, 1], ids=["null id", "repeated id"])

@@ -114,9 +114,10 @@ def test_a_feed_that_has_not_started_gives_no_rows(spark, tmp_path, job):
     assert rows(job(spark, tmp_path)) == []
 
 
-def test_a_keyed_table_keeps_one_row_per_key_through_compaction(spark, tmp_path):
+@pytest.mark.parametrize("share", [0, 100], ids=["folded into the full copy", "merged with each other"])
+def test_a_keyed_table_keeps_one_row_per_key_when_batches_pile_up(spark, tmp_path, share):
     store, ddl = Store.open(spark, tmp_path), "key int, value int"
-    table = KeyedTable(store, "t", small_frame(spark, [], ddl).schema, ["key"], max_pending_batches=3)
+    table = KeyedTable(store, "t", small_frame(spark, [], ddl).schema, ["key"], max_pending_batches=3, max_pending_share=share)
     expected = {}
     for batch in ({1: 1, 2: 2}, {2: None, 3: 3}, {2: 4}, {}, {1: 5, 4: 6}):
         table.upsert(small_frame(spark, batch.items(), ddl))
