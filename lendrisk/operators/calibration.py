@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendrisk.operators.joins import join_lookup
 from lendrisk.operators.metrics import score_counts
-from lendrisk.schemas import SCORE
+from lendrisk.schemas import ID, SCORE
 
 CALIBRATED = "calibrated_proba"
 _TASKS_PER_MERGE = 256
@@ -89,5 +90,6 @@ def apply_calibration(scored: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     touched = f"sequence(floor(span_start * {_SCORE_CELLS}), floor(coalesce(span_end, 1D) * {_SCORE_CELLS}))"
     cells = spans.selectExpr("*", f"explode({touched}) AS cell")
-    in_span = f"cell = floor({SCORE} * {_SCORE_CELLS}) AND {SCORE} >= span_start AND ({SCORE} < span_end) IS NOT FALSE"
-    return scored.join(cells, F.expr(in_span), "left").select(*scored.columns, CALIBRATED)
+    candidates = join_lookup(scored.selectExpr("*", f"floor({SCORE} * {_SCORE_CELLS}) AS cell"), cells, ["cell"], ID)
+    outside = f"{SCORE} < span_start OR {SCORE} >= span_end"
+    return candidates.where(f"({outside}) IS NOT TRUE").select(*scored.columns, CALIBRATED)

@@ -6,6 +6,7 @@ everything else is a projection, so the same rules serve the stored table, new f
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from lendrisk.functions import borrower
 from lendrisk.functions.categories import bin_value, lookup
 from lendrisk.functions.numbers import double
-from lendrisk.operators.quantiles import Groups, exact_medians, exact_quantiles, grouped_quantiles, most_frequent
+from lendrisk.operators.quantiles import OrderStatistics, exact_quantiles, most_frequent
 from lendrisk.runtime import in_parallel
 from lendrisk.schemas import (
     AGE,
@@ -75,31 +76,36 @@ class CleaningStatistics:
         return F.when(self.is_defect(column), fill).otherwise(F.expr(column))
 
 
-def _learn_by_age(raw: DataFrame, with_income: bool) -> tuple[float | None, dict[str, float]]:
-    """The median age, then the median income per bucket of the ages repaired with it."""
-    median_age = exact_medians(raw.where(f"{AGE} != 0"), [AGE])[AGE]
-    if not with_income:
-        return median_age, {}
-    aged = raw.withColumn(AGE, CleaningStatistics({AGE: median_age}, {}, ()).repaired(AGE))
+def _learn_by_age(raw: DataFrame) -> tuple[float | None, dict[str, float]]:
+    """The median age, and the median income per bucket of the ages repaired with it.
+
+    Ages of 0 end up in the bucket of the median, which is not known beforehand. Each bucket's incomes are
+    therefore ranked both without and with them, in the same scan as the ages.
+    """
     buckets = [*AGE_BINS.labels, borrower.UNKNOWN]
     *known, unknown = places = range(len(buckets))
-    incomes = aged.withColumn("age_bucket", bin_value(AGE, AGE_BINS, known, unknown))
-    medians = grouped_quantiles(incomes, {INCOME: [0.5]}, Groups("age_bucket", places))
-    return median_age, {buckets[place]: median for (place, _), (median,) in medians.items() if median is not None}
+    series = raw.withColumn("place", bin_value(AGE, AGE_BINS, known, unknown)).selectExpr(
+        f"nullifzero({AGE}) AS {AGE}",
+        *(f"if(place = {place} AND NOT {AGE} <=> 0, {INCOME}, NULL) AS without_zeros{place}" for place in places),
+        *(f"if(place = {place} OR {AGE} <=> 0, {INCOME}, NULL) AS with_zeros{place}" for place in places),
+    )
+    ranked = OrderStatistics(series, series.columns)
+    (median_age,) = ranked.quantiles({AGE: [0.5]})[None, AGE]
+    joined = unknown if median_age is None else bisect_right(AGE_BINS.edges, median_age)
+    chosen = [f"with_zeros{place}" if place == joined else f"without_zeros{place}" for place in places]
+    medians = ranked.quantiles(dict.fromkeys(chosen, [0.5])).values()
+    return median_age, {bucket: median for bucket, (median,) in zip(buckets, medians) if median is not None}
+
+
+def usable_values(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Blank out what must not count towards a median: ages of 0 and the codes among the late counts."""
+    codes = {name: ", ".join(map(str, rules.late_codes)) for name in LATE_COUNTS if rules.late_codes} | {AGE: "0"}
+    return raw.withColumns({name: F.expr(f"if({name} IN ({codes[name]}), NULL, {name})") for name in codes})
 
 
-def _learn_quantiles(raw: DataFrame, columns: Collection[str], rules: CleaningRules) -> dict[str, float | None]:
-    """The caps, the late-count medians and the overall median income, in shared scans."""
-    quantiles = {**dict.fromkeys(CAPPED, rules.cap_quantile), **dict.fromkeys((INCOME, *LATE_COUNTS), 0.5)}
-    wanted = {name: [quantile] for name, quantile in quantiles.items() if name in columns}
-    if not wanted:
-        return {}
-    real_counts = {
-        name: F.when(~borrower.has_late_code(rules.late_codes, [name]), F.expr(name))
-        for name in LATE_COUNTS
-        if name in wanted
-    }
-    return {name: value for name, (value,) in exact_quantiles(raw.withColumns(real_counts), wanted).items()}
+def fill_quantiles(rules: CleaningRules) -> dict[str, float]:
+    """The quantile that each column is filled or capped with."""
+    return dict.fromkeys((AGE, INCOME, *LATE_COUNTS), 0.5) | dict.fromkeys(CAPPED, rules.cap_quantile)
 
 
 def learn_statistics(
@@ -109,14 +115,16 @@ def learn_statistics(
 
     A report on one or two columns names them and is spared the scans for the others.
     """
-    needs_age = AGE in columns or INCOME in columns
-    fill_values, (median_age, income_by_age), usual_dependents = in_parallel(
+    by_age = INCOME in columns
+    wanted = {name: [q] for name, q in fill_quantiles(rules).items() if name in columns and (name != AGE or not by_age)}
+    quantiles, (median_age, income_by_age), usual_dependents = in_parallel(
         raw.sparkSession,
-        lambda: _learn_quantiles(raw, columns, rules),
-        lambda: _learn_by_age(raw, INCOME in columns) if needs_age else (None, {}),
+        lambda: exact_quantiles(usable_values(raw, rules), wanted) if wanted else {},
+        lambda: _learn_by_age(raw) if by_age else (None, {}),
         lambda: most_frequent(raw, DEPENDENTS) if DEPENDENTS in columns else None,
     )
-    if needs_age:
+    fill_values = {name: value for name, (value,) in quantiles.items()}
+    if by_age:
         fill_values[AGE] = median_age
     if DEPENDENTS in columns:
         fill_values[DEPENDENTS] = usual_dependents

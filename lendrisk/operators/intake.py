@@ -50,7 +50,7 @@ def judge_lines(lines: DataFrame, broadcast_files: int = BROADCAST_ROWS) -> Data
     )
     body = lines.where(r"line_no != 1 AND line_text NOT IN ('', '\r')")
     cells = (
-        join_lookup(body, layouts, "file_id", "line_no", broadcast_files)
+        join_lookup(body, layouts, ["file_id"], "line_no", broadcast_files)
         .selectExpr("*", f"{_FIELDS} AS fields")
         .selectExpr(
             "*", f"trim(fields[0]) AS {ID}", *(f"trim(get(fields, at_{name})) AS {name}" for name in RECORD.names)
@@ -67,9 +67,11 @@ def judge_lines(lines: DataFrame, broadcast_files: int = BROADCAST_ROWS) -> Data
                        WHEN first_fault IS NOT NULL THEN 'bad_number' END"""
     # Exploding a one-element array keeps a later filter on the reason from being pushed below the split,
     # where it would split the line again for every field.
-    judged = cells.selectExpr("*", f"least({faults}) AS first_fault").selectExpr(
-        "*", f"{reason} AS verdict"
-    ).selectExpr("*", "explode_outer(array(verdict)) AS reason")
+    judged = (
+        cells.selectExpr("*", f"least({faults}) AS first_fault")
+        .selectExpr("*", f"{reason} AS verdict")
+        .selectExpr("*", "explode_outer(array(verdict)) AS reason")
+    )
     faulty_name = " ".join(f"WHEN at_{name} THEN '{name}'" for name in RECORD.names)
     return judged.selectExpr(
         "file_id",

@@ -1,22 +1,25 @@
 """A join that stays balanced when a few keys hold most of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 250_000
-_SALTS = 256
+_MIN_SALTS = 256
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_rows: int = BROADCAST_ROWS
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Left-join ``facts`` to ``lookup``, which has one row of fixed width per ``key``.
+    """Left-join ``facts`` to ``lookup``, whose rows are narrow and few per key.
 
     The lookup is counted first and broadcast only if it is small. Otherwise the facts of each key are
     spread over many tasks by ``spread_by``, and each lookup row is sent to those that its facts reach.
     """
     if lookup.count() <= broadcast_rows:
-        return facts.join(F.broadcast(lookup), key, "left")
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        return facts.join(F.broadcast(lookup), list(keys), "left")
+    salts = max(facts.sparkSession.sparkContext.defaultParallelism, _MIN_SALTS)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

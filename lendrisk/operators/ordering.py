@@ -14,7 +14,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import literal
 from lendrisk.operators.quantiles import Groups
 
 ROWS_PER_RANGE = 2_000_000
@@ -36,10 +35,11 @@ class SortRanges:
     def assign(self, df: DataFrame) -> DataFrame:
         """Number each row's range from 0 by a binary search, one projection per level so that it is compiled."""
         searching = df.selectExpr("*", f"struct({', '.join(self.order)}) AS _key", f"0 AS {_RANGE}")
+        lower_half, upper_half = F.expr(f"2 * {_RANGE}"), F.expr(f"2 * {_RANGE} + 1")
         for level in reversed(range(len(self.boundaries).bit_length())):
-            pivots = literal(json.dumps(self.boundaries[2**level - 1 :: 2 ** (level + 1)]))
-            pivot = f"get(from_json({pivots}, 'array<{self.key_type}>'), {_RANGE})"
-            searching = searching.withColumn(_RANGE, F.expr(f"2 * {_RANGE} + if({pivot} <= _key, 1, 0)"))
+            pivots = F.lit(json.dumps(self.boundaries[2**level - 1 :: 2 ** (level + 1)]))
+            passed = F.get(F.from_json(pivots, f"array<{self.key_type}>"), _RANGE) <= F.expr("_key")
+            searching = searching.withColumn(_RANGE, F.when(passed, upper_half).otherwise(lower_half))
         return searching.drop("_key")
 
     def distribute(self, assigned: DataFrame) -> DataFrame:

@@ -117,6 +117,30 @@ class OrderStatistics:
             holders |= {search: _holder(finer[search[:2], cell], search[2]) for search, cell in mixed.items()}
         return {search: Tie(cell.low, cell.first_rank, cell.rows) for search, cell in holders.items()}
 
+    def quantiles(self, wanted: Mapping[str, Sequence[float]]) -> dict[_Series, list[float | None]]:
+        """The quantiles wanted of each column by ``(group, column)``; ``None`` where there are no values.
+
+        The quantile ``q`` of ``n`` values lies at rank ``q * (n - 1)``, linearly between its two neighbours.
+        """
+        places = {
+            series: [Fraction(str(q)) * (self.count(*series) - 1) for q in wanted[series[1]]]
+            for series in self._series(list(wanted))
+            if self.count(*series)
+        }
+        found = self.find(
+            (*series, neighbour(place))
+            for series in places
+            for place in places[series]
+            for neighbour in (math.floor, math.ceil)
+        )
+
+        def interpolate(series: _Series, place: Fraction) -> float:
+            below, above = found[*series, math.floor(place)].value, found[*series, math.ceil(place)].value
+            return float(below if below == above else below + (above - below) * float(place % 1))
+
+        empty = {series: [None] * len(wanted[series[1]]) for series in self._series(list(wanted))}
+        return empty | {series: [interpolate(series, place) for place in places[series]] for series in places}
+
     def _series(self, columns: Sequence[str]) -> list[_Series]:
         return [(group, column) for group in self._groups for column in columns]
 
@@ -152,31 +176,8 @@ class OrderStatistics:
 def grouped_quantiles(
     df: DataFrame, wanted: Mapping[str, Sequence[float]], by: Groups | None
 ) -> dict[tuple[Any, str], list[float | None]]:
-    """Exact quantiles by ``(group, column)``, ``None`` where there are no values.
-
-    The quantile ``q`` of ``n`` values lies at rank ``q * (n - 1)``, linearly between its two neighbours.
-    """
-    ranked = OrderStatistics(df, list(wanted), by)
-    places = {
-        (group, column): [Fraction(str(q)) * (ranked.count(group, column) - 1) for q in quantiles]
-        for group in (by.values if by else [None])
-        for column, quantiles in wanted.items()
-    }
-    found = ranked.find(
-        (*series, neighbour(place))
-        for series in places
-        if ranked.count(*series)
-        for place in places[series]
-        for neighbour in (math.floor, math.ceil)
-    )
-
-    def interpolate(series: tuple[Any, str], place: Fraction) -> float | None:
-        if not ranked.count(*series):
-            return None
-        below, above = found[*series, math.floor(place)].value, found[*series, math.ceil(place)].value
-        return float(below if below == above else below + (above - below) * float(place % 1))
-
-    return {series: [interpolate(series, place) for place in places[series]] for series in places}
+    """Exact, linearly interpolated quantiles by ``(group, column)``."""
+    return OrderStatistics(df, list(wanted), by).quantiles(wanted)
 
 
 def exact_quantiles(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> dict[str, list[float | None]]:

@@ -55,7 +55,7 @@ def key_violations(records: DataFrame) -> DataFrame:
 
 
 def require_valid_keys(records: DataFrame) -> None:
-    if examples := key_violations(records).take(_VIOLATIONS_SHOWN):
+    if examples := key_violations(records).orderBy(*JOIN_KEY).take(_VIOLATIONS_SHOWN):
         raise KeyViolation(f"the load has invalid keys, among them {[tuple(row) for row in examples]}")
 
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from lendrisk.functions import borrower
 from lendrisk.functions.numbers import utc_month
-from lendrisk.operators.cleaning import CAPPED
+from lendrisk.operators.cleaning import fill_quantiles, usable_values
 from lendrisk.operators.quantiles import for_sketching, sketched_quantiles
 from lendrisk.operators.score_history import model_scores
 from lendrisk.operators.tiers import TierCuts
-from lendrisk.runtime import small_frame
-from lendrisk.schemas import AGE, INCOME, KEY, LATE_COUNTS, MAIN, MODEL_NAME, SCORE
+from lendrisk.schemas import INCOME, KEY, MAIN, MODEL_NAME, SCORE
 from lendrisk.settings import AGE_BINS, CleaningRules, TierPolicy
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -22,14 +21,13 @@ def cleaning_estimates(raw: DataFrame, rank_error: float, rules: CleaningRules =
 
     Incomes are segmented by the age as entered, so that one scan suffices; an age of 0 has no segment.
     """
-    aged = raw.withColumn(AGE, F.nullifzero(AGE)).withColumn("age_bucket", borrower.age_bucket())
-    statistics = [
-        (AGE, "all", 0.5, F.col(AGE)),
-        (INCOME, "all", 0.5, F.col(INCOME)),
-        *((name, "all", 0.5, F.when(~F.col(name).isin(*rules.late_codes), F.col(name))) for name in LATE_COUNTS),
-        *((name, "all", rules.cap_quantile, F.col(name)) for name in CAPPED),
-        *((INCOME, label, 0.5, F.when(F.col("age_bucket") == label, F.col(INCOME))) for label in AGE_BINS.labels),
-    ]
+    statistics = [(name, "all", quantile, name) for name, quantile in fill_quantiles(rules).items()]
+    statistics += [(INCOME, label, 0.5, f"if(age_bucket = '{label}', {INCOME}, NULL)") for label in AGE_BINS.labels]
+    values = (
+        usable_values(raw, rules)
+        .withColumn("age_bucket", borrower.age_bucket())
+        .selectExpr(*(f"double({value}) AS value{number}" for number, (*_, value) in enumerate(statistics)))
+    )
     entries = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -40,7 +38,6 @@ def cleaning_estimates(raw: DataFrame, rank_error: float, rules: CleaningRules =
         )
         for number, (name, segment, quantile, _) in enumerate(statistics)
     )
-    values = aged.select(*(value.cast("double").alias(f"value{n}") for n, (*_, value) in enumerate(statistics)))
     return for_sketching(values).select(F.inline(F.array(*entries)))
 
 

@@ -36,7 +36,8 @@ judged AS (
     FROM lines
     LEFT JOIN (SELECT file_id, count(*) AS width FROM headers GROUP BY ALL) USING (file_id)
     LEFT JOIN (
-        SELECT file_id, line_no, arg_min(column_name, field_no) AS faulty FROM numbers WHERE NOT well_formed GROUP BY ALL
+        SELECT file_id, line_no, arg_min(column_name, field_no) AS faulty
+        FROM numbers WHERE NOT well_formed GROUP BY ALL
     ) USING (file_id, line_no)
     WHERE line_no <> 1 AND line_text NOT IN ('', chr(13))
 )"""

@@ -23,7 +23,8 @@ def approx_risk_tiers(
     """Tier the portfolio with estimated cuts, which are shown beside every borrower."""
     scores = SCORED_BOOK.read(spark, data_dir).select(*KEY, SCORE)
     cuts = tiers.estimate_cuts(scores, rank_error, policy)
-    return cuts.assign(scores.selectExpr("*", f"{double(cuts.medium)} AS medium_cut", f"{double(cuts.high)} AS high_cut"))
+    with_cuts = scores.selectExpr("*", f"{double(cuts.medium)} AS medium_cut", f"{double(cuts.high)} AS high_cut")
+    return cuts.assign(with_cuts)
 
 
 def approx_ranking_metrics(

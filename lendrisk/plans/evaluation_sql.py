@@ -17,7 +17,8 @@ WITH ranked AS (
 
 
 _BOOK = _ranked(
-    f"SELECT '' AS model_name, id, serious_dlq_2yrs AS label, default_proba AS score FROM scored_book WHERE {IS_LABELLED}"
+    f"""SELECT '' AS model_name, id, serious_dlq_2yrs AS label, default_proba AS score
+    FROM scored_book WHERE {IS_LABELLED}"""
 )
 # The Mann-Whitney form: the defaulters' mean rank, ties sharing theirs, against the lowest possible one.
 _ROC_AUC = """(avg(n - flagged + (ties + 1) / 2) FILTER (label = 1) - (sum(label) + 1) / 2)

@@ -56,7 +56,7 @@ def explore_borrowers(
 ) -> DataFrame:
     """Store every exploratory report, and return how well each engineered signal separates defaulters.
 
-    The cleaned stage in ``output_dir`` is used if it is up to date, and built first if not.
+    The cleaned table in ``output_dir`` is used if it is up to date, and built first if not.
     """
     borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
     reports = {

@@ -8,6 +8,7 @@ from lendrisk import schemas
 from lendrisk.operators import cleaning, default_rates, profiling
 from lendrisk.operators.cleaning import CleaningStatistics
 from lendrisk.operators.records import load_counts, require_valid_keys
+from lendrisk.runtime import in_parallel
 from lendrisk.settings import CleaningRules
 from lendrisk.sources.store import Store
 from lendrisk.sources.tables import raw_borrowers, raw_fingerprint, raw_paths
@@ -49,23 +50,33 @@ def typed_raw(stage: Store, data_dir: str, spread: bool = False) -> DataFrame:
     return stage.read(TYPED_RAW, schemas.COMBINED)
 
 
-def build_borrowers(store: Store, data_dir: str, rules: CleaningRules = CleaningRules()) -> tuple[DataFrame, Store]:
-    """Bring the cleaned CSV stage and the borrowers table up to date; return the table and its signed store.
+def build_borrowers(
+    store: Store, data_dir: str, rules: CleaningRules = CleaningRules(), *, with_csv: bool = False
+) -> tuple[DataFrame, Store]:
+    """Bring the borrowers table, and if asked its CSV stage, up to date. Returns it and its signed store.
 
     A step is skipped if its output is complete and came from the same files and rules. The table is
     checked after it is written and before it becomes current, so bad keys never replace a good table.
     """
     stage = store.derived_from(raw_fingerprint(store.spark, data_dir), rules)
-    if not stage.is_done(CLEANING_STATISTICS, CLEANED_STAGE):
-        statistics = cleaning.learn_statistics(typed_raw(stage, data_dir), rules)
-        stage.write_json(CLEANING_STATISTICS, statistics.to_json())
-        stage.write_csv(CLEANED_STAGE, cleaning.prepare(typed_raw(stage, data_dir, spread=True), statistics))
-    if not stage.is_done(BORROWERS):
-        cleaned = stage.read_csv(CLEANED_STAGE, schemas.BORROWERS)
-        stage.write(BORROWERS, cleaned, partition_by=[schemas.SOURCE], check=require_valid_keys)
+    writers = {BORROWERS: partial(stage.write, partition_by=[schemas.SOURCE], check=require_valid_keys)}
+    if with_csv:
+        writers[CLEANED_STAGE] = stage.write_csv
+    if not stage.is_done(CLEANING_STATISTICS):
+        stage.write_json(CLEANING_STATISTICS, cleaning.learn_statistics(typed_raw(stage, data_dir), rules).to_json())
+    if missing := [name for name in writers if not stage.is_done(name)]:
+        cleaned = _cleaned(stage, data_dir)
+        in_parallel(store.spark, *(partial(writers[name], name, cleaned) for name in missing))
     return stage.read(BORROWERS, schemas.BORROWERS), stage
 
 
+def _cleaned(stage: Store, data_dir: str) -> DataFrame:
+    """The cleaned stage as an earlier run completed it, or else computed from the raw files."""
+    if stage.is_done(CLEANED_STAGE):
+        return stage.read_csv(CLEANED_STAGE, schemas.BORROWERS)
+    return cleaning.prepare(typed_raw(stage, data_dir, spread=True), stored_statistics(stage))
+
+
 def prepare_borrowers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
@@ -75,7 +86,7 @@ def prepare_borrowers(
     cleaning statistics, audits of the load and of the cleaning, and the standing default-rate reports.
     It raises ``KeyViolation`` if a borrower has no id or occurs twice.
     """
-    borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
+    borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules, with_csv=True)
     reports = {"load_audit": load_counts, "feature_summary": profiling.feature_summary, **STANDING_REPORTS}
     stage.write_reports(
         {

@@ -1,18 +1,22 @@
-"""CSV at the edges: stage files, the two raw borrower files and folders of loosely formatted deliveries."""
+"""CSV at the edges: the files that stages hand on, and the two raw borrower files."""
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendrisk.operators.intake import canonical_name
-from lendrisk.operators.ordering import running_totals
-from lendrisk.schemas import ID, RAW, SOURCE
+from lendrisk.schemas import ID, RAW
 
 # Quotes are doubled, as spreadsheets expect, and no white space is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_RAW_DIALECT = {"nullValue": "NA", "mode": "FAILFAST", "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+_RAW_DIALECT = {
+    "nullValue": "NA",
+    "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": True,
+    "ignoreTrailingWhiteSpace": True,
+}
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -43,37 +47,3 @@ def read_raw_borrowers(spark: SparkSession, path: str) -> DataFrame:
     rows = lines.where(F.col("value") != header).select(F.inline(F.array(parsed)))
     absent = {field.name: F.lit(None).cast(field.dataType) for field in RAW if field.name not in names}
     return rows.withColumns(absent).select(*RAW.names)
-
-
-def read_delivered_lines(spark: SparkSession, folder: str, source: str) -> tuple[DataFrame, DataFrame]:
-    """Read a folder of deliveries line by line, and return ``(lines, files)``.
-
-    ``lines`` has the columns of the intake table; ``files`` says which path each ``file_id`` stands for.
-    A large file is read in blocks by many tasks: lines are numbered within their block and shifted by
-    the number of lines in the blocks before it.
-    """
-    block = ["path", "block_start"]
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
-    blocks = text.groupBy(*block).agg(F.count("*").alias("block_lines"))
-    opens_file = (F.col("block_start") == 0).cast("long")
-    earlier_blocks = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = running_totals(blocks, block, {"file_id": opens_file}).withColumn(
-        "lines_before", F.coalesce(F.sum("block_lines").over(earlier_blocks), F.lit(0))
-    )
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
-    lines = (
-        text.withColumn("in_block", in_block)
-        .join(blocks, block)
-        .select(
-            "file_id",
-            (F.col("lines_before") + F.col("in_block")).alias("line_no"),
-            F.lit(source).alias(SOURCE),
-            "line_text",
-        )
-    )
-    return lines, blocks.where("block_start = 0").select("file_id", "path")

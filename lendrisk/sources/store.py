@@ -149,16 +149,16 @@ class Store:
         return csv_files.read_csv(self.spark, self.current(name), schema)
 
     def write_extract(self, name: str, report: DataFrame) -> DataFrame:
-        """Publish a report of a few rows as the single file ``<name>.csv``, a path a dashboard can rely on."""
-        with self.new_version(name) as folder:
-            csv_files.write_csv(report.coalesce(1), folder)
-            (part,) = (file for file in filesystem.list_names(self.spark, folder) if file.endswith(".csv"))
-            content = filesystem.read_text(self.spark, f"{folder}/{part}")
-            filesystem.write_text(self.spark, self.path(f"{name}.csv"), content)
-        return self.read_extract(name, report.schema)
-
-    def read_extract(self, name: str, schema: StructType | str) -> DataFrame:
-        return csv_files.read_csv(self.spark, self.path(f"{name}.csv"), schema)
+        """Publish a report of a few rows as the single file ``<name>.csv``, a path a dashboard can rely on.
+
+        Returns the file as read back. A signed store does not compute a report again that is already done.
+        """
+        if not self.is_done(name):
+            self.write_csv(name, report.coalesce(1))
+        folder, published = self.current(name), self.path(f"{name}.csv")
+        (part,) = (file for file in filesystem.list_names(self.spark, folder) if file.endswith(".csv"))
+        filesystem.write_text(self.spark, published, filesystem.read_text(self.spark, f"{folder}/{part}"))
+        return csv_files.read_csv(self.spark, published, report.schema)
 
     def write_json(self, name: str, document: Mapping[str, Any]) -> None:
         with self.new_version(name) as folder:

@@ -94,4 +94,5 @@ class StreamJob:
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
-        self._writers.append(writer.option("checkpointLocation", self.store.path(f"progress/{name}")).trigger(**trigger))
+        checkpoint = self.store.path(f"progress/{name}")
+        self._writers.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger))

@@ -1,6 +1,7 @@
 """Ways to look at results and to compare them."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -32,6 +33,12 @@ def column(df: DataFrame, name: str) -> list[Any]:
     return [value for (value,) in rows(df, name)]
 
 
+def busiest_task_share(df: DataFrame) -> float:
+    """The largest share of the rows that one task of the last stage produces."""
+    tasks = Counter(df.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in table.columns)))
 

@@ -86,7 +86,10 @@ def test_preparation_and_exploration_deliver_their_reports_from_one_stage(spark,
 
 
 def test_the_borrower_files_may_be_csv(spark, awkward_tables, records, store, tmp_path):
-    layouts = {"credit_train": (schemas.RAW.names, "NA"), "credit_test": (["id", "Extra", *schemas.RECORD.names[::-1]], "")}
+    layouts = {
+        "credit_train": (schemas.RAW.names, "NA"),
+        "credit_test": (["id", "Extra", *schemas.RECORD.names[::-1]], ""),
+    }
     for name, layout in layouts.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(samples.csv_lines(records[name], *layout)))
     borrowers = preparation.prepare_borrowers(spark, tmp_path, store.root)
@@ -94,11 +97,14 @@ def test_the_borrower_files_may_be_csv(spark, awkward_tables, records, store, tm
     assert_matches_sql(cleaning.cleaning_audit(spark, tmp_path), cleaning_sql.CLEANING_AUDIT, awkward_tables)
 
 
-@pytest.mark.parametrize("second_file", ["Id,DebtRatio,age\n2,7,30", "Id,age,DebtRatio\n2,old,7", "Id,age,DebtRatio\n2,30"])
+@pytest.mark.parametrize(
+    "second_file", ["Id,DebtRatio,age\n2,7,30", "Id,age,DebtRatio\n2,old,7", "Id,age,DebtRatio\n2,30"]
+)
 def test_raw_csv_with_another_header_or_a_damaged_row_fails(spark, tmp_path, second_file):
     # The damage is made up for the test.
     (tmp_path / "a.csv").write_text("Id,age,DebtRatio\n1,40,\n")
-    assert rows(read_raw_borrowers(spark, str(tmp_path)), "id", "age", "debt_ratio", "monthly_income") == [(1, 40, None, None)]
+    sound = read_raw_borrowers(spark, str(tmp_path))
+    assert rows(sound, "id", "age", "debt_ratio", "monthly_income") == [(1, 40, None, None)]
     (tmp_path / "b.csv").write_text(second_file)
     with pytest.raises(Exception, match="MALFORMED"):
         read_raw_borrowers(spark, str(tmp_path)).collect()
@@ -126,7 +132,7 @@ def test_the_cleaned_stage_is_redone_when_the_files_or_the_rules_change(spark, s
     assert debt_ratios(CleaningRules(cap_quantile=0.5)) == [1, 51]
 
 
-def test_stored_statistics_clean_new_borrowers_without_the_labelled_file(spark, awkward_tables, records, store, tmp_path):
+def test_stored_statistics_work_without_the_labelled_file(spark, awkward_tables, records, store, tmp_path):
     cleaning.clean_with_train_statistics(spark, awkward_tables, store.root)
     only_new = samples.write_tables(tmp_path / "new", {"credit_test": records["credit_test"]})
     cleaned = cleaning.clean_with_stored_statistics(spark, only_new, store.root)

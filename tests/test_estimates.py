@@ -33,7 +33,8 @@ def test_cleaning_statistics(spark, data_dir):
 
 def test_risk_tiers(spark, data_dir):
     found = sorted(rows(estimates.approx_risk_tiers(spark, data_dir)))
-    assert [row[:3] for row in found] == sorted(exact("SELECT source_flag, id, default_proba FROM scored_book", data_dir))
+    book = exact("SELECT source_flag, id, default_proba FROM scored_book", data_dir)
+    assert [row[:3] for row in found] == sorted(book)
     scores, cuts = [row[2] for row in found], {row[3:5] for row in found}
     assert len(cuts) <= 1
     for medium, high in cuts:
@@ -50,7 +51,8 @@ def test_ranking_metrics(spark, data_dir):
 def test_monthly_tier_cuts(spark, data_dir):
     sql = f"SELECT model_name, {MONTH}, list(default_proba) FROM score_log WHERE default_proba IS NOT NULL GROUP BY ALL"
     found = sorted(rows(estimates.approx_monthly_tier_cuts(spark, data_dir)))
-    for (*group, count, medium, high), (*expected_group, scores) in zip(found, sorted(exact(sql, data_dir)), strict=True):
+    months = sorted(exact(sql, data_dir))
+    for (*group, count, medium, high), (*expected_group, scores) in zip(found, months, strict=True):
         assert (group, count) == (expected_group, len(scores)) and medium <= high
         assert is_within_rank_error(medium, scores, 0.7, 0.005) and is_within_rank_error(high, scores, 0.9, 0.005)
 

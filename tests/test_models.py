@@ -84,7 +84,8 @@ def test_both_models_rank_the_holdout_well_and_are_measured_on_it(spark, trained
 
 
 def test_late_payments_and_utilization_carry_the_trees(spark, trained, medium_tables):
-    features, shares, ranks, in_top, watched = zip(*rows(modelling.feature_importance(spark, medium_tables, trained.root)))
+    importance = modelling.feature_importance(spark, medium_tables, trained.root)
+    features, shares, ranks, in_top, watched = zip(*rows(importance))
     assert sorted(features) == sorted(MODEL_FEATURES) and ranks == tuple(range(1, 15))
     assert sum(shares) == pytest.approx(1) and list(shares) == sorted(shares, reverse=True) and min(shares) >= 0
     assert {"prior_delinquency_count", "revolving_utilization"} <= set(features[:5])
@@ -106,7 +107,7 @@ def test_deliveries_are_scored_without_training_again(spark, trained, medium_tab
     assert roc_auc(scored) > 0.78
 
 
-def test_a_record_gets_the_same_score_in_a_batch_a_file_and_a_restarted_stream(spark, trained, awkward_tables, tmp_path):
+def test_a_record_scores_alike_in_a_batch_a_file_and_a_restarted_stream(spark, trained, awkward_tables, tmp_path):
     records = samples.awkward_tables(seed=7)["credit_train"]
     expected = rows(Scorer.load(trained).apply(raw_borrowers(spark, awkward_tables, "train")), "id", SCORE, TIER)
 
@@ -115,7 +116,8 @@ def test_a_record_gets_the_same_score_in_a_batch_a_file_and_a_restarted_stream(s
     from_file = modelling.score_new_files(spark, "", model_dir=trained.root, csv_dir=str(tmp_path / "files"))
     assert_same_rows(rows(from_file, "id", SCORE, TIER), expected, tolerance=0)
 
-    updates = [dict(row, update_id=row["id"], source_flag="test", updated_at=START, received_at=START) for row in records]
+    envelope = dict(source_flag="test", updated_at=START, received_at=START)
+    updates = [dict(row, update_id=row["id"], **envelope) for row in records]
     for number, (part, model_dir) in enumerate([(updates[:90], trained.root), (updates[40:], None)]):
         samples.write_parquet(tmp_path / "borrower_updates.parquet" / f"{number}.parquet", "borrower_updates", part)
         from_stream = stream_score_updates(spark, tmp_path, tmp_path / "out", model_dir)
@@ -174,7 +176,8 @@ def test_filling_and_scaling_worked_by_hand(spark):
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 def test_logistic_coefficients_minimize_the_penalized_loss(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    inputs = f"""SELECT {LABEL}, scaled.* EXCLUDE (source_flag, id) FROM ({modelling_sql.STANDARDIZED_FEATURES}) AS scaled
+    inputs = f"""SELECT {LABEL}, scaled.* EXCLUDE (source_flag, id)
+        FROM ({modelling_sql.STANDARDIZED_FEATURES}) AS scaled
         JOIN credit_train USING (id) WHERE source_flag = 'train' AND {LABEL} IS NOT NULL"""
     table = run_sql(inputs, data_dir).to_pandas().to_numpy()
     terms = brute_force.balanced_logistic_fit(table[:, 1:], table[:, 0].astype(int))

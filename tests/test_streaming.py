@@ -1,6 +1,8 @@
 """Streams give the batch answer however the rows are batched, and across stops and restarts."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -29,7 +31,11 @@ QUARANTINES = {
         "update_id, source_flag, id",
         f"FROM borrower_updates WHERE NOT {HAS_VALID_KEY}",
     ),
-    scores.stream_latest_scores: (scores.FAILED_CALLS, "score_id, error_text", "FROM score_log WHERE default_proba IS NULL"),
+    scores.stream_latest_scores: (
+        scores.FAILED_CALLS,
+        "score_id, error_text",
+        "FROM score_log WHERE default_proba IS NULL",
+    ),
 }
 PARTS = 3
 
@@ -45,7 +51,8 @@ class Feed:
     def deliver(self, *parts: int) -> None:
         for part in parts:
             path = self.folder / f"{self.table}.parquet" / f"part{part}.parquet"
-            samples.write_parquet(path, self.table, self.records[part::PARTS])
+            samples.write_parquet(unfinished := path.with_name(f"_{path.name}"), self.table, self.records[part::PARTS])
+            unfinished.rename(path)
 
 
 def forget_last_commits(output_dir: Path) -> None:
@@ -99,6 +106,27 @@ def test_cuts_stay_frozen_when_the_portfolio_changes(spark, tmp_path):
     assert_matches_sql(counts, scores_sql.DAILY_TIER_COUNTS, Feed(feed.folder, "score_log").folder)
 
 
+def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    feed, store = Feed(tmp_path / "data", "borrower_updates"), Store.open(spark, tmp_path / "out" / "stream_load_audit")
+
+    def wait_for_reports(count):
+        deadline = time.monotonic() + 120
+        while len(list(store.versions("daily_audit"))) < count and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    feed.deliver(0)
+    pace = Pace(interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(updates.stream_load_audit, spark, feed.folder, tmp_path / "out", pace=pace)
+        wait_for_reports(1)
+        feed.deliver(1)
+        wait_for_reports(2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_matches_sql(job.result(), updates_sql.DAILY_LOAD_AUDIT, feed.folder)
+
+
 def test_state_lies_in_rocksdb_and_the_session_is_left_as_it_was(spark, awkward_tables, tmp_path):
     before = spark.conf.getAll
     updates.stream_clean_updates(spark, awkward_tables, tmp_path)
@@ -117,7 +145,8 @@ def test_a_feed_that_has_not_started_gives_no_rows(spark, tmp_path, job):
 @pytest.mark.parametrize("share", [0, 100], ids=["folded into the full copy", "merged with each other"])
 def test_a_keyed_table_keeps_one_row_per_key_when_batches_pile_up(spark, tmp_path, share):
     store, ddl = Store.open(spark, tmp_path), "key int, value int"
-    table = KeyedTable(store, "t", small_frame(spark, [], ddl).schema, ["key"], max_pending_batches=3, max_pending_share=share)
+    schema = small_frame(spark, [], ddl).schema
+    table = KeyedTable(store, "t", schema, ["key"], max_pending_batches=3, max_pending_share=share)
     expected = {}
     for batch in ({1: 1, 2: 2}, {2: None, 3: 3}, {2: 4}, {}, {1: 5, 4: 6}):
         table.upsert(small_frame(spark, batch.items(), ddl))

@@ -17,7 +17,8 @@ def test_severity_brings_a_constructed_default_forward(spark):
     cases = [(1, 0, "Low (<30%)"), (1, 3, "Medium (30-70%)"), (1, 10, "High (>70%)"), (0, 10, "High (>70%)")]
     ddl = f"{LABEL} int, {PRIOR_DELINQUENCY} double, {BUCKET} string"
     df = small_frame(spark, [*cases, (1, None, None), (None, 2, None)], ddl).selectExpr("*", "'train' AS source_flag")
-    assert rows(survival.construct_durations(df), EVENT, DURATION) == [(1, 23), (1, 14), (1, 1), (0, 24), (1, 23), (0, 24)]
+    records = survival.construct_durations(df)
+    assert rows(records, EVENT, DURATION) == [(1, 23), (1, 14), (1, 1), (0, 24), (1, 23), (0, 24)]
     assert column(survival.construct_durations(df, months=12), DURATION) == [11, 2, 1, 12, 11, 12]
 
 
