@@ -23,6 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lendrisk import __version__
 from lendrisk.runtime import in_parallel, shared_folder, small_frame
 from lendrisk.sources import csv_files, filesystem
 
@@ -64,8 +65,8 @@ class Store:
         return cls(spark, f"{_application_folder(spark)}/models-{_digest(str(data_dir))}", resume=not retrain)
 
     def derived_from(self, *ingredients: Any) -> Store:
-        """The same folder, signing what it writes as the product of ``ingredients``."""
-        return replace(self, signature=_digest(*ingredients))
+        """The same folder, signing what it writes as this release's product of ``ingredients``."""
+        return replace(self, signature=_digest(__version__, *ingredients))
 
     def is_done(self, *names: str) -> bool:
         """Whether all these outputs are complete and signed as made from the same ingredients as now."""

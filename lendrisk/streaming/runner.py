@@ -4,6 +4,7 @@ The feeds promise no limit on lateness or redelivery, so no query here has a wat
 State that therefore grows with the keys is kept in RocksDB, on disk, rather than on the executors' heaps.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 _POLL_SECONDS = 1
 
 
@@ -38,14 +40,15 @@ class Pace:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started in this block keep their state in RocksDB, unless the session has chosen otherwise."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class StreamJob:
