@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import bin_label, first_match, literal, lookup, ordinal
+from lendrisk.functions.categories import bin_label, first_match, lookup, ordinal
+from lendrisk.functions.sql_text import literal
 from lendrisk.schemas import (
     AGE,
     BUCKET,

@@ -1,38 +1,15 @@
-"""Turn values into categories, and categories into values.
+"""Turn values into categories, and categories into values."""
 
-Long ``CASE`` expressions are written as SQL text, because PySpark pays a dozen calls into the JVM for every
-``Column`` operator and only one for a parsed expression.
-"""
-
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendrisk.functions.sql_text import case, literal
 from lendrisk.settings import Bins
 
 
-def literal(value: Any) -> str:
-    """SQL for a string, number, flag, ``None`` or list of these. Floats become doubles with all their digits."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))
-    if isinstance(value, float):
-        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
-    if isinstance(value, Sequence):
-        return f"array({', '.join(map(literal, value))})"
-    return str(value)
-
-
-def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
-    """SQL for the result of the first ``(condition, result)`` pair whose condition holds; all are SQL."""
-    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
-    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
-
-
 def first_match(cases: Iterable[tuple[str, Any]], otherwise: Any = None) -> Column:
     """The value of the first ``(SQL condition, value)`` pair whose condition holds."""
     return F.expr(case(((condition, literal(value)) for condition, value in cases), literal(otherwise)))

@@ -3,16 +3,11 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import literal
+from lendrisk.functions.sql_text import double
 
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
-def double(value: float | None) -> str:
-    """SQL for a double that keeps its type when the value is missing."""
-    return f"double({literal(value)})"
-
-
 def clip(column: str, low: float | None = None, high: float | None = None) -> Column:
     """Hold a column within the given limits. Unlike ``least`` and ``greatest``, this leaves null alone."""
     return F.expr(f"if({column} IS NULL, NULL, greatest(least({column}, {double(high)}), {double(low)}))")

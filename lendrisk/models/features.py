@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrisk.functions import borrower
-from lendrisk.functions.categories import literal
+from lendrisk.functions.sql_text import literal
 from lendrisk.operators.quantiles import exact_medians
 from lendrisk.schemas import BUCKET_ORDINAL, MODEL_FEATURES
 

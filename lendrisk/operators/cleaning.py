@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendrisk.functions import borrower
 from lendrisk.functions.categories import bin_value, lookup
-from lendrisk.functions.numbers import double
+from lendrisk.functions.sql_text import double
 from lendrisk.operators.quantiles import OrderStatistics, exact_quantiles, most_frequent
 from lendrisk.runtime import in_parallel
 from lendrisk.schemas import (

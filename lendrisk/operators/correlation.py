@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lendrisk.functions.numbers import double
-from lendrisk.operators.quantiles import Groups, grouped_quantiles
+from lendrisk.functions.sql_text import double
+from lendrisk.operators.groups import Groups
+from lendrisk.operators.quantiles import grouped_quantiles
 from lendrisk.runtime import in_parallel, small_frame
 from lendrisk.schemas import LABEL
 

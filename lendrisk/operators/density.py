@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendrisk.functions.categories import lookup
-from lendrisk.operators.quantiles import Groups
+from lendrisk.operators.groups import Groups
 
 # With |u| <= 1/8, the terms after the twelfth add less than 1e-15 to a kernel.
 _CELLS_PER_BANDWIDTH = 4

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import literal
+from lendrisk.functions.sql_text import literal
 from lendrisk.runtime import small_frame
 
 MAX_PERIODS = 10_000

@@ -4,10 +4,12 @@ Deliveries have no quoting, and every file has its own header, so Spark's CSV re
 one schema. Each header is reduced to the positions of the known columns and joined to the file's lines.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import case, literal
+from lendrisk.functions.sql_text import case, literal
 from lendrisk.operators.joins import BROADCAST_ROWS, join_lookup
 from lendrisk.schemas import ID, RAW, RAW_HEADERS, RECORD, SOURCE
 
@@ -18,6 +20,10 @@ _NUMBER_FORMATS = {
     "double": r"-?[0-9]{1,18}(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?",
 }
 _FIELDS = r"split(if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text), ',')"
+# The first call of lower() spends seconds on loading Unicode tables, which ASCII names can do without.
+_LOWER_CASE = (
+    f"if(octet_length(name) = length(name), translate(name, '{ascii_uppercase}', '{ascii_lowercase}'), lower(name))"
+)
 
 
 def canonical_name(raw: str) -> str:
@@ -29,7 +35,7 @@ def canonical_name(raw: str) -> str:
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file, its raw and its canonical column names. The first column is the id whatever its name."""
     renames = ((f"name = {literal(raw)}", literal(name)) for raw, name in RAW_HEADERS.items())
-    canonical = case([("place = 0", literal(ID)), *renames], "replace(lower(name), '-', '_')")
+    canonical = case([("place = 0", literal(ID)), *renames], f"replace({_LOWER_CASE}, '-', '_')")
     raw = lines.where("line_no = 1").selectExpr("file_id", f"transform({_FIELDS}, name -> trim(name)) AS raw_name")
     return raw.selectExpr("*", f"transform(raw_name, (name, place) -> {canonical}) AS column_name")
 

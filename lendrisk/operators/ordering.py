@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendrisk.operators.quantiles import Groups
+from lendrisk.operators.groups import Groups
 
 ROWS_PER_RANGE = 2_000_000
 # This bounds the sample, the boundaries and the summary rows that are broadcast.
@@ -143,8 +143,3 @@ def head_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
 
     gathered = df.withColumn("_gatherer", F.spark_partition_id() % _TOP_ROW_GATHERERS)
     return best(best(gathered, *by, "_gatherer"), *by).drop("_gatherer")
-
-
-def in_report_order(report: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort an aggregate of a few rows. Unlike ``orderBy``, this needs no sampling job and no shuffle."""
-    return report.coalesce(1).sortWithinPartitions(*order)

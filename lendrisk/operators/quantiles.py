@@ -19,21 +19,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.functions.categories import case, literal, ordinal
+from lendrisk.functions.categories import ordinal
+from lendrisk.functions.sql_text import case, literal
+from lendrisk.operators.groups import Groups
 
 # A histogram has at most this many cells, plus one at either end.
 CELLS = 4096
-_SKETCHES_PER_CORE = 4
-
-
-class Groups(NamedTuple):
-    """A column and the few values of it that get statistics of their own. Other rows are left out."""
-
-    column: str
-    values: Sequence[Any]
-
-    def members(self, df: DataFrame) -> DataFrame:
-        return df.where(" OR ".join(f"{self.column} <=> {literal(value)}" for value in self.values))
+_MAX_SKETCHES = 2**14
 
 
 class Tie(NamedTuple):
@@ -146,9 +138,8 @@ class OrderStatistics:
 
     def _values(self, columns: Sequence[str]) -> DataFrame:
         """``(series, value)`` rows, where ``series`` is a place in the list that ``_series`` gives."""
-        return self._rows.selectExpr("_group", f"posexplode(array({', '.join(columns)})) AS (place, value)").selectExpr(
-            f"_group * {len(columns)} + place AS series", "value"
-        )
+        values = self._rows.selectExpr("_group", f"posexplode(array({', '.join(columns)})) AS (place, value)")
+        return values.selectExpr(f"_group * {len(columns)} + place AS series", "value")
 
     def _divide(self, cells: Collection[tuple[_Series, _Cell]]) -> dict[tuple[_Series, _Cell], list[_Cell]]:
         """Split the given cells into finer ones in one scan, which reads only the columns they belong to."""
@@ -202,5 +193,5 @@ def sketched_quantiles(value: str, quantiles: float | list[float], rank_error: f
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
-    """Tie the number of scan tasks to the cluster's size, since one task must merge a sketch from each."""
-    return df.coalesce(_SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
+    """Limit the number of scan tasks, since one task must merge a sketch from each."""
+    return df.coalesce(_MAX_SKETCHES)

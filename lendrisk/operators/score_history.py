@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lendrisk.functions.categories import ordinal, sort_order
 from lendrisk.functions.numbers import MICROS_PER_DAY, micros_between, share
-from lendrisk.operators.ordering import in_report_order, sort_ranges, with_previous
+from lendrisk.operators.ordering import sort_ranges, with_previous
 from lendrisk.operators.records import newest_per_key
+from lendrisk.operators.reports import in_report_order
 from lendrisk.operators.survival import life_table
 from lendrisk.operators.tiers import TierCuts
 from lendrisk.schemas import ID, JOIN_KEY, KEY, LABEL, MAIN, MODEL_NAME, SCORE, TIER
@@ -68,8 +69,8 @@ def tier_migration(book: DataFrame, log: DataFrame, cuts: TierCuts, model: str =
         .groupBy("from_tier", "to_tier")
         .agg(F.count("*").alias("borrower_count"))
     )
-    ordered = in_report_order(moves, sort_order("to_tier", TIERS))
-    return ordered.withColumn("share", share("borrower_count", "from_tier"))
+    shares = moves.coalesce(1).withColumn("share", share("borrower_count", "from_tier"))
+    return in_report_order(shares, sort_order("from_tier", TIERS), sort_order("to_tier", TIERS))
 
 
 def escalations(log: DataFrame, cuts: TierCuts, model: str = MAIN) -> DataFrame:

@@ -10,8 +10,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
-from lendrisk.functions.categories import first_match, literal
-from lendrisk.operators.quantiles import Groups, OrderStatistics, Tie
+from lendrisk.functions.categories import first_match
+from lendrisk.functions.sql_text import literal
+from lendrisk.operators.groups import Groups
+from lendrisk.operators.quantiles import OrderStatistics, Tie
 
 SliceEnds = Callable[[Mapping[Any, int]], Mapping[Any, Sequence[int]]]
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lendrisk.functions import borrower
 from lendrisk.functions.categories import first_match, sort_order
-from lendrisk.functions.numbers import double, share
-from lendrisk.operators.ordering import in_report_order
-from lendrisk.operators.profiling import with_all_categories
+from lendrisk.functions.numbers import share
+from lendrisk.functions.sql_text import double
 from lendrisk.operators.quantiles import exact_quantiles, for_sketching, sketched_quantiles
+from lendrisk.operators.reports import in_report_order, with_all_categories
 from lendrisk.schemas import LABEL, SCORE, TIER
 from lendrisk.settings import HIGH, LOW, MEDIUM, TIERS, TierPolicy
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendrisk.functions.numbers import double
+from lendrisk.functions.sql_text import double
 from lendrisk.operators import metrics, sketches, tiers
 from lendrisk.plans.inputs import book_cuts, labelled_book
 from lendrisk.schemas import KEY, SCORE

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendrisk.operators import calibration, metrics, score_history
-from lendrisk.operators.quantiles import Groups
+from lendrisk.operators.groups import Groups
 from lendrisk.plans.inputs import labelled_book
 from lendrisk.schemas import KEY, MODEL_NAME, MODEL_NAMES, SCORE
 from lendrisk.sources.store import Store, materialized

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendrisk.functions.borrower import OUTCOME_NAMES, in_train, is_labelled
 from lendrisk.operators import cleaning, correlation, default_rates, profiling
 from lendrisk.operators.density import kernel_density
-from lendrisk.operators.quantiles import Groups
+from lendrisk.operators.groups import Groups
 from lendrisk.plans.inputs import prepared_borrowers
 from lendrisk.plans.preparation import STANDING_REPORTS, build_borrowers, typed_raw
 from lendrisk.schemas import (

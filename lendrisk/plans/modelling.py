@@ -16,7 +16,7 @@ from lendrisk.models import classifiers, validation
 from lendrisk.models.features import learn_scaling, with_model_features
 from lendrisk.models.scorer import SCORER, Scorer
 from lendrisk.operators import metrics, profiling, splitting, tiers
-from lendrisk.operators.quantiles import Groups
+from lendrisk.operators.groups import Groups
 from lendrisk.operators.splitting import FIT, HOLDOUT
 from lendrisk.plans import deliveries
 from lendrisk.plans.inputs import prepared_borrowers

@@ -117,7 +117,7 @@ def run_user_sql(
     """Run a Spark SQL statement over the stored table, which it sees as the view ``borrowers``.
 
     The table is built first unless ``output_dir`` already holds it. The default statement gives default
-    rates by household size and property ownership.
+    rates by household size and property ownership. Mind that ``/`` never truncates in Spark; ``div`` does.
     """
     borrowers, _ = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
     borrowers.createOrReplaceTempView(BORROWERS)

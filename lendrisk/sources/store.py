@@ -64,9 +64,12 @@ class Store:
             return cls.open(spark, folder)
         return cls(spark, f"{_application_folder(spark)}/models-{_digest(str(data_dir))}", resume=not retrain)
 
+    def signed(self, signature: str) -> Store:
+        return replace(self, signature=signature)
+
     def derived_from(self, *ingredients: Any) -> Store:
         """The same folder, signing what it writes as this release's product of ``ingredients``."""
-        return replace(self, signature=_digest(__version__, *ingredients))
+        return self.signed(_digest(__version__, *ingredients))
 
     def is_done(self, *names: str) -> bool:
         """Whether all these outputs are complete and signed as made from the same ingredients as now."""

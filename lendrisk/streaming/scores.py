@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lendrisk.functions.numbers import utc_date
 from lendrisk.operators.records import oldest_per_key
-from lendrisk.operators.score_history import CALL_ORDER, model_scores, newest_scores_per_model
+from lendrisk.operators.score_history import CALL_COLUMNS, CALL_ORDER, model_scores, newest_scores_per_model
 from lendrisk.operators.tiers import TierCuts
 from lendrisk.plans.inputs import book_cuts
 from lendrisk.plans.tiering import TIER_CUTS
@@ -20,6 +20,7 @@ from lendrisk.schemas import JOIN_KEY, KEY, MODEL_NAME, SCORE, TIER
 from lendrisk.settings import TierPolicy
 from lendrisk.sources.tables import SCORE_LOG, SCORED_BOOK
 from lendrisk.streaming.keyed_table import KeyedTable
+from lendrisk.streaming.redeliveries import once_each
 from lendrisk.streaming.runner import Pace, StreamJob
 
 FAILED_CALLS = "quarantine/failed_calls"
@@ -85,8 +86,7 @@ def stream_daily_tier_counts(
     job = StreamJob(spark, "stream_daily_tier_counts", data_dir, output_dir, pace)
     cuts = _frozen_cuts(job, data_dir, policy)
     days = (
-        model_scores(job.read(SCORE_LOG))
-        .dropDuplicates(["score_id"])
+        once_each(model_scores(job.read(SCORE_LOG)).select(*CALL_COLUMNS), "score_id")
         .groupBy(utc_date("scored_at").alias("score_day"), cuts.tier().alias(TIER))
         .agg(F.count("*").alias("score_count"), F.avg(SCORE).alias("mean_default_proba"))
     )
