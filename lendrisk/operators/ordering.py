@@ -33,13 +33,18 @@ class SortRanges:
     boundaries: Sequence[Any]
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Number each row's range from 0 by a binary search, one projection per level so that it is compiled."""
+        """Number each row's range from 0 by a binary search, one compiled step per level.
+
+        Each step passes its result through ``explode``. As a plain alias, the optimizer would substitute it
+        into the next step three times, and the plan would grow exponentially with the levels.
+        """
         searching = df.selectExpr("*", f"struct({', '.join(self.order)}) AS _key", f"0 AS {_RANGE}")
         lower_half, upper_half = F.expr(f"2 * {_RANGE}"), F.expr(f"2 * {_RANGE} + 1")
         for level in reversed(range(len(self.boundaries).bit_length())):
             pivots = F.lit(json.dumps(self.boundaries[2**level - 1 :: 2 ** (level + 1)]))
             passed = F.get(F.from_json(pivots, f"array<{self.key_type}>"), _RANGE) <= F.expr("_key")
-            searching = searching.withColumn(_RANGE, F.when(passed, upper_half).otherwise(lower_half))
+            half = F.when(passed, upper_half).otherwise(lower_half)
+            searching = searching.withColumn(_RANGE, F.explode(F.array(half)))
         return searching.drop("_key")
 
     def distribute(self, assigned: DataFrame) -> DataFrame:

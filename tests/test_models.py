@@ -173,6 +173,13 @@ def test_filling_and_scaling_worked_by_hand(spark):
     assert rows(scaling.apply(df, [])) == [(x, 0, 0) for x in (-1.5, -0.5, 0.5, 1.5, 0)]
 
 
+def test_stored_scaling_serves_later_rows(spark, awkward_tables, tmp_path):
+    scaled = modelling.standardized_features(spark, awkward_tables, tmp_path).where("source_flag = 'train'")
+    scaling = Preprocessing(**Store.open(spark, tmp_path).read_json(modelling.FEATURE_SCALING))
+    later = rows(scaling.apply(modelling.select_features(spark, awkward_tables), ["id"]))
+    assert later and set(later) <= set(rows(scaled.drop("source_flag")))
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 def test_logistic_coefficients_minimize_the_penalized_loss(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendrisk.functions.borrower import in_train
 from lendrisk.operators import intake, ordering, quantiles
 from lendrisk.operators.joins import join_lookup
-from lendrisk.operators.ordering import MAX_RANGES, SortRanges, running_totals
+from lendrisk.operators.ordering import MAX_RANGES, SortRanges, running_totals, with_previous
 from lendrisk.plans import cleaning, evaluation, exploration, modelling, outreach, preparation, survival, tiering
 from lendrisk.runtime import shared_folder
 from lendrisk.sources.store import Store
@@ -96,11 +96,16 @@ def test_a_scan_returns_a_bounded_histogram_however_many_values_there_are(spark,
     assert len(sizes) <= 4 and max(sizes) <= quantiles.CELLS + 2
 
 
-def test_the_most_ranges_still_make_a_plan_that_runs(spark):
+def test_the_most_ranges_still_make_plans_of_a_workable_size(spark, plan):
     starts = range(5, 3 * MAX_RANGES, 3)
     ranges = SortRanges(["id"], "struct<id:bigint>", [{"id": start} for start in starts])
     assert all(number == bisect_right(starts, id) for id, number in rows(ranges.assign(spark.range(100_000))))
 
+    df = spark.range(100).selectExpr("id", "id % 2 AS key")
+    positions = running_totals(df, ["id"], {"position": F.lit(1)}, ranges=ranges).where("position > 5")
+    steps = with_previous(df, ["key"], ["id"], "id", "previous", ranges=ranges).where("previous > 5")
+    assert "BroadcastHashJoin" in plan(positions) and "BroadcastHashJoin" in plan(steps)
+
 
 def test_ranges_multiply_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 1000)
