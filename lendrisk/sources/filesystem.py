@@ -1,8 +1,9 @@
 """File operations through Hadoop's API, so that they work wherever Spark itself can read and write."""
 
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent`` and remove it, with what was written there, after the ``with`` block."""
+    folder = f"{parent}/work-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A value that changes when a file under ``paths`` is added, removed or rewritten. Reads no content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
