@@ -1,12 +1,18 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins for lopsided inputs: a few keys with most of the rows, or a few rows against a large table."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendrisk.schemas import ID
+
 BROADCAST_ROWS = 250_000
 _MIN_SALTS = 256
+_MAX_PUSHED_IDS = 500
+# Spark hands an IN list of up to this length to Parquet value by value, and of a longer one only the range.
+_IDS_PER_LIST = 10
 
 
 def join_lookup(
@@ -19,7 +25,25 @@ def join_lookup(
     """
     if lookup.count() <= broadcast_rows:
         return facts.join(F.broadcast(lookup), list(keys), "left")
+    return salted_join(facts, lookup, keys, spread_by)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The shuffling way of ``join_lookup``, for a lookup of any size."""
     salts = max(facts.sparkSession.sparkContext.defaultParallelism, _MIN_SALTS)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def rows_with_ids(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose id occurs in ``wanted``.
+
+    A few ids are pushed into the scan, which skips the other row groups and pages of a table stored in id order.
+    Many would touch most of those anyway, and are joined.
+    """
+    ids = wanted.select(ID).dropna()
+    few = [str(id) for (id,) in ids.take(_MAX_PUSHED_IDS + 1)]
+    if len(few) > _MAX_PUSHED_IDS:
+        return table.join(ids, ID, "left_semi")
+    return table.where(" OR ".join(f"{ID} IN ({', '.join(some)})" for some in batched(few, _IDS_PER_LIST)) or "false")
