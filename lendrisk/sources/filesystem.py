@@ -53,6 +53,32 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def beside(path: str, purpose: str) -> str:
+    """An unused name next to ``path`` that Spark and Hadoop readers of the parent folder pass over."""
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{separator}_{name}.{purpose}-{uuid4().hex}"
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file whole under another name and then put it in place, so that no reader sees it cut short."""
+    draft = beside(path, "draft")
+    write_text(spark, draft, text)
+    (system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    # Some file systems replace an existing file only when asked to, which takes Hadoop's other interface.
+    if not system.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
+
+
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under ``parent`` and remove it, with what was written there, after the ``with`` block."""

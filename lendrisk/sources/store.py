@@ -2,7 +2,7 @@
 
 Replacing an output never touches its earlier files. Each write goes to a new numbered folder, such as
 ``borrowers/v000002``, and a marker file completes it; readers take the newest complete one. A job that
-stops half-way therefore leaves the previous output readable, and nothing here ever deletes anything.
+stops half-way therefore leaves the previous output readable, and no output is ever deleted.
 
 The marker holds a signature of the inputs and settings that produced the output, which is how a
 restarted job tells finished work from missing, half-written or outdated work.
@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,8 @@ from lendrisk.runtime import in_parallel, shared_folder, small_frame
 from lendrisk.sources import csv_files, filesystem
 
 MARKER = "_COMPLETE"
+# Holds the number of a recent version, so that finding the newest needs no listing of them all.
+_POINTER = "_LATEST"
 _VERSION = re.compile(r"v(\d+)")
 
 
@@ -87,7 +90,7 @@ class Store:
 
     def versions(self, name: str) -> Iterator[str]:
         """The folders of the complete versions, newest first."""
-        for number in sorted(self._numbers(name), reverse=True):
+        for number in range(self._last_number(name), 0, -1):
             folder = self._folder(name, number)
             if filesystem.exists(self.spark, f"{folder}/{MARKER}"):
                 yield folder
@@ -104,9 +107,12 @@ class Store:
     @contextmanager
     def new_version(self, name: str) -> Iterator[str]:
         """Yield an unused folder, which becomes the current version only if the block succeeds."""
-        folder = self._folder(name, max(self._numbers(name), default=0) + 1)
+        number = self._last_number(name) + 1
+        folder = self._folder(name, number)
         yield folder
         filesystem.write_text(self.spark, f"{folder}/{MARKER}", self.signature)
+        if number > 1:
+            filesystem.replace_text(self.spark, self.path(f"{name}/{_POINTER}"), str(number))
 
     def write(
         self,
@@ -161,7 +167,7 @@ class Store:
             self.write_csv(name, report.coalesce(1))
         folder, published = self.current(name), self.path(f"{name}.csv")
         (part,) = (file for file in filesystem.list_names(self.spark, folder) if file.endswith(".csv"))
-        filesystem.write_text(self.spark, published, filesystem.read_text(self.spark, f"{folder}/{part}"))
+        filesystem.replace_text(self.spark, published, filesystem.read_text(self.spark, f"{folder}/{part}"))
         return csv_files.read_csv(self.spark, published, report.schema)
 
     def write_json(self, name: str, document: Mapping[str, Any]) -> None:
@@ -171,9 +177,22 @@ class Store:
     def read_json(self, name: str) -> dict[str, Any]:
         return json.loads(filesystem.read_text(self.spark, f"{self.current(name)}/values.json"))
 
-    def _numbers(self, name: str) -> list[int]:
-        matches = map(_VERSION.fullmatch, filesystem.list_names(self.spark, self.path(name)))
-        return [int(match[1]) for match in matches if match]
+    def _last_number(self, name: str) -> int:
+        """The highest number in use, complete or not; 0 if there is none."""
+        if (number := self._pointed_to(name)) is None:
+            matches = map(_VERSION.fullmatch, filesystem.list_names(self.spark, self.path(name)))
+            return max((int(match[1]) for match in matches if match), default=0)
+        while filesystem.exists(self.spark, self._folder(name, number + 1)):
+            number += 1
+        return number
+
+    def _pointed_to(self, name: str) -> int | None:
+        pointer = self.path(f"{name}/{_POINTER}")
+        try:
+            return int(filesystem.read_text(self.spark, pointer)) if filesystem.exists(self.spark, pointer) else None
+        except Py4JJavaError:
+            # A running stream was just replacing it. The pointer is only a shortcut, so the caller can list instead.
+            return None
 
     def _folder(self, name: str, number: int) -> str:
         return f"{self.path(name)}/v{number:06d}"
@@ -187,3 +206,12 @@ class Store:
 def materialized(df: DataFrame) -> DataFrame:
     """Compute a costly frame once, into a table in the shared folder, for several scans to read by column."""
     return Store.open(df.sparkSession).write("scratch", df)
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, for the length of a ``with`` block. Unlike a cache, it survives lost executors."""
+    spark = df.sparkSession
+    with filesystem.working_folder(spark, _application_folder(spark)) as folder:
+        df.write.parquet(f"{folder}/table")
+        yield spark.read.schema(df.schema).parquet(f"{folder}/table")

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from lendrisk.runtime import shared_folder, small_frame
-from lendrisk.sources.store import Store
+from lendrisk.sources import filesystem
+from lendrisk.sources.store import Store, temporary_table
 from tests.support import assert_same_rows, column, rows
 
 
@@ -66,6 +67,40 @@ def test_an_extract_is_one_file_at_a_fixed_path(spark, store, tmp_path):
     assert list(csv.reader((tmp_path / "e.csv").read_text().splitlines())) == [["id"], ["0"], ["1"]]
 
 
+def test_a_stop_while_an_extract_is_published_leaves_the_old_file_whole(spark, store, tmp_path, monkeypatch):
+    def write_half(_, path, text):
+        Path(path).write_text(text[:3])
+        if ".csv" in path:
+            raise OSError("the disk went away")
+
+    store.write_extract("e", spark.range(1))
+    monkeypatch.setattr(filesystem, "write_text", write_half)
+    with pytest.raises(OSError, match="went away"):
+        store.write_extract("e", spark.range(5))
+    assert (tmp_path / "e.csv").read_text().split() == ["id", "0"]
+
+
+def test_the_current_version_is_found_without_listing_the_history(store, monkeypatch):
+    for value in range(3):
+        store.write_json("doc", {"x": value})
+    monkeypatch.setattr(filesystem, "list_names", None)
+    assert store.read_json("doc") == {"x": 2}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "replace_text", lambda *_: None)
+        store.write_json("doc", {"x": "complete, but stopped before the pointer moved"})
+    Path(store.path("doc/v000005")).mkdir()
+    assert store.current("doc").endswith("v000004")
+    store.write_json("doc", {"x": 6})
+    assert store.current("doc").endswith("v000006")
+
+
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3)) as table:
+        assert table.count() == 3
+    assert not any(filesystem.exists(spark, file) for file in table.inputFiles())
+
+
 def test_unnamed_output_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = Store.open(spark), Store.open(spark)
     assert first.root != second.root
