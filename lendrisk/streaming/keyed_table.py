@@ -1,84 +1,65 @@
-"""A stored table with one row per key, which a stream can update without rewriting it every time.
+"""A stored table with one row per key, which a stream can update without rewriting it for every micro-batch.
 
-A micro-batch is stored as a small version of its own, and reading lays those over the last full copy. When
-they pile up they are merged with each other, and into a new full copy only once they amount to a good part
-of the old one. Storing the same batch twice changes nothing.
+Every version of the table is whole. Micro-batches are appended to a log of pending changes that lies apart from it,
+and are folded into a new version once they amount to a good part of the table, and when the job ends.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from lendrisk.operators.joins import rows_with_ids
 from lendrisk.operators.records import newest_per_key
+from lendrisk.schemas import ID
 from lendrisk.sources import filesystem
 from lendrisk.sources.store import Store
 
-# A version that holds only changes has this file, which names the version beneath it.
-_LIES_ON = "_LIES_ON"
+_BATCH = "_batch"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
+    """The ``keys`` include the borrower's id, by which the files are sorted."""
+
     store: Store
     name: str
     schema: StructType
     keys: Sequence[str]
-    max_pending_batches: int = 16
     max_pending_share: float = 0.25
+    max_pending_files: int = 1000
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those whose keys occur in it."""
-        layers = list(map(self._read_layer, self._layers()))
-        if not layers:
-            return self.store.read_or_empty(self.name, self.schema)
-        if only is not None:
-            layers = [layer.join(only, list(self.keys), "left_semi") for layer in layers]
-        *batches, full_copy = layers
-        if batches:
-            changes = self._merged(batches)
-            full_copy = full_copy.join(changes, list(self.keys), "left_anti").unionByName(changes)
-        return full_copy.select(*self.schema.names)
+        """The rows with all pending changes applied; with ``only``, just those of its ids."""
+        table = self.store.read_or_empty(self.name, self.schema)
+        if self._has_pending():
+            logged = self.store.spark.read.schema(StructType([*self.schema, StructField(_BATCH, LongType())]))
+            changes = newest_per_key(logged.parquet(self._log()), self.keys, [_BATCH]).drop(_BATCH)
+            table = table.join(changes, list(self.keys), "left_anti").unionByName(changes)
+        return (table if only is None else rows_with_ids(table, only)).select(*self.schema.names)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace the rows of ``changes``, which must have one row per key."""
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or replace ``changes``, which have one row per key. Storing a batch twice changes nothing."""
         if not self.store.exists(self.name):
-            self.store.write(self.name, changes)
-            return
-        self._add_layer(changes, self.store.current(self.name))
-        *batches, full_copy = self._layers()
-        if len(batches) < self.max_pending_batches:
+            self.store.write(self.name, changes.sortWithinPartitions(ID))
             return
-        *pending_bytes, full_bytes = (filesystem.usage(self.store.spark, layer)[1] for layer in [*batches, full_copy])
-        if sum(pending_bytes) > self.max_pending_share * full_bytes:
-            self.compact()
-        else:
-            self._add_layer(self._merged(list(map(self._read_layer, batches))), full_copy)
-
-    def compact(self) -> None:
-        """Fold the pending batches into a full copy, which any Parquet reader can use as it is."""
-        if len(self._layers()) > 1:
-            self.store.write(self.name, self.read())
-
-    def _add_layer(self, changes: DataFrame, below: str) -> None:
-        with self.store.new_version(self.name) as folder:
-            changes.write.parquet(folder)
-            filesystem.write_text(self.store.spark, f"{folder}/{_LIES_ON}", below.rpartition("/")[2])
+        changes.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.parquet(self._log(), mode="append")
+        files, pending_bytes = filesystem.usage(self.store.spark, self._log())
+        table_files, table_bytes = filesystem.usage(self.store.spark, self.store.current(self.name))
+        if pending_bytes > self.max_pending_share * table_bytes or files > max(self.max_pending_files, table_files):
+            self.settle()
 
-    def _layers(self) -> list[str]:
-        """The folders that make up the table: pending batches, newest first, and then the full copy."""
-        layers = list(islice(self.store.versions(self.name), 1))
-        while layers and filesystem.exists(self.store.spark, link := f"{layers[-1]}/{_LIES_ON}"):
-            layers.append(self.store.path(f"{self.name}/{filesystem.read_text(self.store.spark, link)}"))
-        return layers
+    def settle(self) -> DataFrame:
+        """Fold the pending changes into a new version, and return the table as any reader now finds it."""
+        if self._has_pending():
+            return self.store.write(self.name, self.read().sortWithinPartitions(ID))
+        return self.read()
 
-    def _read_layer(self, folder: str) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(folder)
+    def _log(self) -> str:
+        """The folder of the changes to the current version. A new version thus starts with none."""
+        return self.store.path(f"pending/{self.name}/{self.store.current(self.name).rpartition('/')[2]}")
 
-    def _merged(self, batches: Sequence[DataFrame]) -> DataFrame:
-        numbered = (batch.withColumn("_recency", F.lit(-age)) for age, batch in enumerate(batches))
-        return newest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_recency"]).drop("_recency")
+    def _has_pending(self) -> bool:
+        return self.store.exists(self.name) and filesystem.exists(self.store.spark, self._log())

@@ -72,10 +72,6 @@ class StreamJob:
         """Hand every micro-batch to ``action``, which must tolerate seeing the last one again after a restart."""
         self._add(name, rows.writeStream.outputMode(mode).foreachBatch(action))
 
-    def stage(self, batch: DataFrame) -> DataFrame:
-        """Store a micro-batch that is needed more than once. Spark then also knows if it is fit to broadcast."""
-        return self.store.write("staged_batches", batch)
-
     def keep_report(self, name: str, aggregate: DataFrame) -> Callable[[], DataFrame]:
         """Replace a small stored report after every micro-batch. Returns a function that reads the report."""
         self.each_batch(name, aggregate, "complete", lambda report, _: self.store.write(name, report))

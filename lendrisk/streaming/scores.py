@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendrisk.functions.numbers import utc_date
+from lendrisk.operators.joins import rows_with_ids
 from lendrisk.operators.records import oldest_per_key
 from lendrisk.operators.score_history import CALL_COLUMNS, CALL_ORDER, model_scores, newest_scores_per_model
 from lendrisk.operators.tiers import TierCuts
 from lendrisk.plans.inputs import book_cuts
 from lendrisk.plans.tiering import TIER_CUTS
-from lendrisk.schemas import JOIN_KEY, KEY, MODEL_NAME, SCORE, TIER
+from lendrisk.schemas import ID, JOIN_KEY, KEY, MODEL_NAME, SCORE, TIER
 from lendrisk.settings import TierPolicy
+from lendrisk.sources.store import temporary_table
 from lendrisk.sources.tables import SCORE_LOG, SCORED_BOOK
 from lendrisk.streaming.keyed_table import KeyedTable
 from lendrisk.streaming.redeliveries import once_each
 from lendrisk.streaming.runner import Pace, StreamJob
 
 FAILED_CALLS = "quarantine/failed_calls"
+BOOK_FLAGS = "book_flags"
 
 
 def _frozen_cuts(job: StreamJob, data_dir: str, policy: TierPolicy) -> TierCuts:
@@ -41,10 +44,10 @@ def stream_latest_scores(
     calls = job.read(SCORE_LOG)
     newest = newest_scores_per_model(calls)
     latest = KeyedTable(job.store, "latest_scores", newest.schema, [*JOIN_KEY, MODEL_NAME])
-    job.each_batch(latest.name, newest, "update", lambda changed, _: latest.upsert(changed))
+    job.each_batch(latest.name, newest, "update", latest.upsert)
     job.append(FAILED_CALLS, calls.where(F.isnull(SCORE)))
     job.run()
-    return latest.read()
+    return latest.settle()
 
 
 def stream_high_tier_alerts(
@@ -56,23 +59,25 @@ def stream_high_tier_alerts(
 ) -> DataFrame:
     """Open one alert per borrower at their first High score; an earlier one that arrives late corrects it.
 
-    ``high_in_book`` tells whether the portfolio already had them as High, and is null if it lacks them.
+    ``high_in_book`` tells whether the portfolio of the job's first start had them as High; null if it lacked them.
     """
     job = StreamJob(spark, "stream_high_tier_alerts", data_dir, output_dir, pace)
     cuts = _frozen_cuts(job, data_dir, policy)
-    book = SCORED_BOOK.read(spark, data_dir).select(*KEY, cuts.is_high().alias("high_in_book"))
+    flags = SCORED_BOOK.read(spark, data_dir).select(*KEY, cuts.is_high().alias("high_in_book"))
+    if not job.store.exists(BOOK_FLAGS):
+        job.store.write(BOOK_FLAGS, flags.orderBy(ID))
+    book = job.store.read(BOOK_FLAGS, flags.schema)
     first_highs = oldest_per_key(model_scores(job.read(SCORE_LOG)).where(cuts.is_high()), JOIN_KEY, CALL_ORDER)
     schema = StructType([*first_highs.schema, book.schema["high_in_book"]])
     alerts = KeyedTable(job.store, "alerts", schema, JOIN_KEY)
 
-    def open_alerts(batch: DataFrame, _: int) -> None:
-        highs = job.stage(batch)
-        # The semi join can broadcast a small batch, which spares the portfolio a shuffle every time.
-        alerts.upsert(highs.join(book.join(highs, JOIN_KEY, "left_semi"), JOIN_KEY, "left").select(*schema.names))
+    def open_alerts(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch) as highs:
+            alerts.upsert(highs.join(rows_with_ids(book, highs), JOIN_KEY, "left").select(*schema.names), batch_id)
 
     job.each_batch(alerts.name, first_highs, "update", open_alerts)
     job.run()
-    return alerts.read()
+    return alerts.settle()
 
 
 def stream_daily_tier_counts(

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lendrisk.operators.joins import rows_with_ids
 from lendrisk.plans.inputs_sql import HAS_VALID_KEY
 from lendrisk.runtime import small_frame
 from lendrisk.sources.store import Store
@@ -37,6 +38,7 @@ QUARANTINES = {
         "FROM score_log WHERE default_proba IS NULL",
     ),
 }
+STORED_TABLES = {scores.stream_latest_scores: "latest_scores", scores.stream_high_tier_alerts: "alerts"}
 PARTS = 3
 
 
@@ -74,6 +76,8 @@ def test_a_restart_that_replays_a_batch_loses_and_repeats_nothing(spark, tmp_pat
     feed.deliver(2)
     assert_matches_sql(job(spark, feed.folder, output_dir), sql, feed.folder)
 
+    if job in STORED_TABLES:
+        assert_matches_sql(Store.open(spark, output_dir / job.__name__).read(STORED_TABLES[job]), sql, feed.folder)
     if job in QUARANTINES:
         name, columns, selection = QUARANTINES[job]
         set_aside = spark.read.parquet(str(output_dir / job.__name__ / name)).select(*columns.split(", "))
@@ -142,16 +146,27 @@ def test_a_feed_that_has_not_started_gives_no_rows(spark, tmp_path, job):
     assert rows(job(spark, tmp_path)) == []
 
 
-@pytest.mark.parametrize("share", [0, 100], ids=["folded into the full copy", "merged with each other"])
-def test_a_keyed_table_keeps_one_row_per_key_when_batches_pile_up(spark, tmp_path, share):
-    store, ddl = Store.open(spark, tmp_path), "key int, value int"
-    schema = small_frame(spark, [], ddl).schema
-    table = KeyedTable(store, "t", schema, ["key"], max_pending_batches=3, max_pending_share=share)
-    expected = {}
-    for batch in ({1: 1, 2: 2}, {2: None, 3: 3}, {2: 4}, {}, {1: 5, 4: 6}):
-        table.upsert(small_frame(spark, batch.items(), ddl))
-        expected |= batch
+@pytest.mark.parametrize("share", [0, 100], ids=["folded at once", "left pending"])
+def test_a_keyed_table_is_whole_for_any_reader_and_current_once_settled(spark, tmp_path, share):
+    store, ddl = Store.open(spark, tmp_path), "id int, value int"
+    table = KeyedTable(store, "t", small_frame(spark, [], ddl).schema, ["id"], max_pending_share=share)
+    batches, expected = [{1: 1, 2: 2}, {2: None, 3: 3}, {2: 4}, {}, {1: 5, 4: 6}], {}
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        table.upsert(small_frame(spark, batches[batch_id].items(), ddl), batch_id)
+        expected |= batches[batch_id]
         assert Counter(rows(table.read())) == Counter(expected.items())
-    assert rows(table.read(only=small_frame(spark, [(2,), (9,)], "key int"))) == [(2, 4)]
-    table.compact()
+        assert Counter(rows(store.read("t"))) == Counter((batches[0] if share else expected).items())
+    assert rows(table.read(only=small_frame(spark, [(2,), (9,)], "id int"))) == [(2, 4)]
+    table.settle()
     assert Counter(rows(store.read("t"))) == Counter(expected.items())
+
+
+def test_a_few_ids_are_looked_up_without_reading_the_whole_table(spark, tmp_path):
+    table = Store.open(spark, tmp_path).write("t", spark.range(2_000_000, numPartitions=2))
+    ids = [*range(15), 999_999, 1_999_999]
+    found = rows_with_ids(table, small_frame(spark, zip(ids), "id bigint"))
+    assert sorted(row.id for row in found.collect()) == ids
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+    assert rows_with_ids(table, spark.range(0, 3_000_000, 1000)).count() == 2000
+    assert rows_with_ids(table, spark.range(0)).count() == 0
