@@ -20,7 +20,7 @@ from lendrisk.functions.sql_text import literal
 from lendrisk.runtime import small_frame
 
 MAX_PERIODS = 10_000
-_MAX_SCANS = 80
+_MAX_SCANS = 500
 # Newton's method squares the error, so a step this small leaves the fit exact to about ten digits.
 _STEP_TOLERANCE = 1e-5
 _FLAT_CURVATURE = 1e-11
@@ -29,6 +29,10 @@ _BAND = 200
 _TIES_SUMMED_DIRECTLY = 10_000
 
 
+class NotConverged(ArithmeticError):
+    """The fit neither reached a maximum nor showed that there is none."""
+
+
 @dataclass(frozen=True)
 class _RiskPool:
     """A set of records by its total risk, and the risk-weighted first and second moments of its covariates."""
@@ -120,7 +124,10 @@ def _likelihood(standardized: DataFrame, beta: np.ndarray) -> _Likelihood:
 
 
 def _maximize(standardized: DataFrame, size: int, events: int) -> np.ndarray | None:
-    """Newton's method with step halving. ``None`` if the likelihood is flat or rises without end somewhere."""
+    """Newton's method with step halving.
+
+    Gives ``None`` only where the curvature vanishes: the likelihood is flat there, or rises without end.
+    """
     beta, step, best = np.zeros(size), np.zeros(size), None
     for _ in range(_MAX_SCANS):
         trial = _likelihood(standardized, beta + step)
@@ -135,7 +142,7 @@ def _maximize(standardized: DataFrame, size: int, events: int) -> np.ndarray | N
             return beta + step
         # Far from the maximum the curvature is a poor guide, so a step may at most triple the coefficients.
         step *= min(1, 2 * max(1, np.abs(beta).max()) / np.abs(step).max())
-    return None
+    raise NotConverged(f"the Cox fit has not converged after {_MAX_SCANS} scans")
 
 
 def hazard_ratios(records: DataFrame, covariates: Sequence[str], duration: str, event: str) -> DataFrame:

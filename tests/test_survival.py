@@ -64,6 +64,14 @@ def test_cox_fit_without_a_unique_finite_maximum_is_null(spark, second, event):
     assert column(hazards.hazard_ratios(records, ["a", "b"], "t", "e"), "hazard_ratio") == [None, None]
 
 
+def test_an_unfinished_cox_fit_does_not_pass_for_one_without_a_maximum(spark, monkeypatch):
+    records = spark.range(60).selectExpr("id % 7 + id div 20 AS a", "id div 6 AS t", "id % 2 AS e")
+    assert None not in column(hazards.hazard_ratios(records, ["a"], "t", "e"), "hazard_ratio")
+    monkeypatch.setattr(hazards, "_MAX_SCANS", 1)
+    with pytest.raises(hazards.NotConverged):
+        hazards.hazard_ratios(records, ["a"], "t", "e")
+
+
 def test_cox_fit_needs_whole_periods(spark):
     with pytest.raises(ValueError, match="whole periods"):
         hazards.hazard_ratios(spark.range(5).selectExpr("id AS a", "id / 3 AS t", "1 AS e"), ["a"], "t", "e")
