@@ -14,7 +14,7 @@ from lendrisk.operators.joins import BROADCAST_ROWS, join_lookup
 from lendrisk.schemas import ID, RAW, RAW_HEADERS, RECORD, SOURCE
 
 # What a field must look like, in full, to be loaded as an id or as a number of each type.
-_ID_FORMAT = r"[0-9]{1,18}"
+ID_FORMAT = r"[0-9]{1,18}"
 _NUMBER_FORMATS = {
     "int": r"-?[0-9]{1,9}",
     "double": r"-?[0-9]{1,18}(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?",
@@ -69,7 +69,7 @@ def judge_lines(lines: DataFrame, broadcast_files: int = BROADCAST_ROWS) -> Data
     )
     reason = rf"""CASE WHEN field_count IS NULL THEN 'no_header'
                        WHEN size(fields) != field_count THEN 'field_count'
-                       WHEN {ID} NOT RLIKE r'\A{_ID_FORMAT}\z' THEN 'bad_id'
+                       WHEN {ID} NOT RLIKE r'\A{ID_FORMAT}\z' THEN 'bad_id'
                        WHEN first_fault IS NOT NULL THEN 'bad_number' END"""
     # Exploding a one-element array keeps a later filter on the reason from being pushed below the split,
     # where it would split the line again for every field.

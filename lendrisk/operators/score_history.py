@@ -39,10 +39,10 @@ def newest_scores_per_model(log: DataFrame) -> DataFrame:
     return newest_per_key(scores, [*JOIN_KEY, MODEL_NAME], CALL_ORDER)
 
 
-def refresh_scores(book: DataFrame, log: DataFrame, model: str = MAIN) -> DataFrame:
-    """Every borrower of the book or the log with their newest score; ``in_book`` tells the two apart."""
+def refresh_scores(book: DataFrame, calls: DataFrame) -> DataFrame:
+    """Every borrower of the book or of one model's calls with their newest score; ``in_book`` tells the two apart."""
     stored = book.select(*KEY, F.col(SCORE).alias("book_score"))
-    return stored.join(newest_scores(log, model), JOIN_KEY, "full").selectExpr(
+    return stored.join(newest_per_key(calls, JOIN_KEY, CALL_ORDER), JOIN_KEY, "full").selectExpr(
         *KEY, f"coalesce({SCORE}, book_score) AS {SCORE}", "score_id", "scored_at", "book_score IS NOT NULL AS in_book"
     )
 

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendrisk.functions.borrower import has_valid_key
-from lendrisk.operators.records import as_unrevised, key_violations, merge_updates, nan_to_null
+from lendrisk.functions.numbers import utc_month
+from lendrisk.operators.drift import population_stability
+from lendrisk.operators.records import (
+    UPDATE_ORDER,
+    as_unrevised,
+    key_violations,
+    merge_updates,
+    nan_to_null,
+    newest_per_key,
+)
 from lendrisk.runtime import in_parallel
+from lendrisk.schemas import ATTRIBUTES, JOIN_KEY, TRAIN
 from lendrisk.sources.store import Store
 from lendrisk.sources.tables import BORROWER_UPDATES, raw_borrowers, raw_fingerprint
 
@@ -32,15 +42,33 @@ def upsert_borrowers(spark: SparkSession, data_dir: str, output_dir: str | None
     """Merge each borrower's newest revision into the stored raw borrowers; quarantine unusable keys.
 
     The first merge starts from the two borrower files and later ones from the stored table, so the feed
-    need only hold what is new. If the files themselves change, merging starts over from them.
+    need only hold what is new. If the files themselves change, the revisions merged so far are applied to
+    them again. The quarantine keeps every invalid update of every feed, once.
     """
     store = Store.open(spark, output_dir).derived_from(raw_fingerprint(spark, data_dir))
-    original = as_unrevised(raw_borrowers(spark, data_dir))
-    merged = store.read(MERGED_BORROWERS, original.schema) if store.is_done(MERGED_BORROWERS) else original
     updates = BORROWER_UPDATES.read(spark, data_dir)
+    base = as_unrevised(raw_borrowers(spark, data_dir))
+    offered = nan_to_null(updates.where(has_valid_key()))
+    if store.is_done(MERGED_BORROWERS):
+        base = store.read(MERGED_BORROWERS, base.schema)
+    elif store.exists(MERGED_BORROWERS):
+        earlier = store.read(MERGED_BORROWERS, base.schema).where("update_id IS NOT NULL")
+        offered = offered.unionByName(earlier, allowMissingColumns=True)
+    invalid = updates.where(~has_valid_key()).unionByName(store.read_or_empty(INVALID_UPDATES, updates.schema))
     table, _ = in_parallel(
         spark,
-        lambda: store.write(MERGED_BORROWERS, merge_updates(merged, nan_to_null(updates.where(has_valid_key())))),
-        lambda: store.write(INVALID_UPDATES, updates.where(~has_valid_key())),
+        lambda: store.write(MERGED_BORROWERS, merge_updates(base, offered)),
+        lambda: store.write(INVALID_UPDATES, invalid.dropDuplicates(["update_id"])),
     )
     return table
+
+
+def monitor_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per UTC month how far each raw attribute of the revised records has drifted from the training file.
+
+    A borrower counts once a month, with their newest revision of that month.
+    """
+    updates = nan_to_null(BORROWER_UPDATES.read(spark, data_dir).where(has_valid_key()))
+    dated = updates.select(*JOIN_KEY, *UPDATE_ORDER, *ATTRIBUTES, utc_month("updated_at").alias("month_start"))
+    monthly = newest_per_key(dated, [*JOIN_KEY, "month_start"], UPDATE_ORDER)
+    return population_stability(raw_borrowers(spark, data_dir, TRAIN), monthly, ATTRIBUTES, "month_start")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendrisk.operators import default_rates, economics, score_history, tiers
 from lendrisk.plans.inputs import book_cuts, tiered_book
-from lendrisk.runtime import in_parallel, persisted
+from lendrisk.runtime import in_parallel
 from lendrisk.schemas import KEY, SCORE
 from lendrisk.settings import Assumptions, TierPolicy
-from lendrisk.sources.store import Store
+from lendrisk.sources.store import Store, temporary_table
 from lendrisk.sources.tables import SCORE_LOG, SCORED_BOOK
 
 TIER_CUTS = "tier_cuts"
@@ -58,11 +58,14 @@ def merge_latest_scores(
 ) -> DataFrame:
     """Store the portfolio with each borrower's newest main-model score, and cut its tiers afresh.
 
-    The newest scores of borrowers whom the portfolio does not know are set aside.
+    The newest scores of borrowers whom the portfolio does not know are set aside. The scores that earlier
+    merges into ``output_dir`` stored or set aside take part again, so the log need only hold what is new.
     """
     store = Store.open(spark, output_dir)
-    refreshed = score_history.refresh_scores(SCORED_BOOK.read(spark, data_dir), SCORE_LOG.read(spark, data_dir))
-    with persisted(refreshed):
+    calls = score_history.model_scores(SCORE_LOG.read(spark, data_dir))
+    for earlier in filter(store.exists, (MERGED_SCORES, UNKNOWN_BORROWERS)):
+        calls = calls.unionByName(store.read(earlier, calls.schema).where("score_id IS NOT NULL"))
+    with temporary_table(score_history.refresh_scores(SCORED_BOOK.read(spark, data_dir), calls)) as refreshed:
         known, unknown = (refreshed.where(side).drop("in_book") for side in ("in_book", "NOT in_book"))
         cuts = tiers.learn_cuts(known, policy)
         merged, _ = in_parallel(

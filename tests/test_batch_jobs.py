@@ -140,10 +140,10 @@ def test_stored_statistics_work_without_the_labelled_file(spark, awkward_tables,
 
 
 def test_a_folder_of_deliveries_loads_like_the_intake_table(spark, records, store, tmp_path):
-    lines = [line | {"file_id": line["file_id"] + 1} for line in records["intake_lines"] if line["file_id"] < 4]
+    lines = [line | {"file_id": line["file_id"] + 1} for line in records["intake_lines"]]
     as_table = samples.write_tables(tmp_path / "table", {"intake_lines": lines})
     (folder := tmp_path / "files").mkdir()
-    for file_id in range(1, 5):
+    for file_id in range(1, 6):
         text = "".join(line["line_text"] + "\n" for line in lines if line["file_id"] == file_id)
         (folder / f"delivery{file_id}.csv").write_bytes(text.encode())
 
@@ -153,8 +153,10 @@ def test_a_folder_of_deliveries_loads_like_the_intake_table(spark, records, stor
 
     assert_matches_sql(loaded, deliveries_sql.TYPED_LINES, as_table)
     assert_matches_sql(store.read(deliveries.BAD_LINES), deliveries_sql.BAD_LINES, as_table)
+    assert set(column(store.read(deliveries.BAD_LINES).where("file_id = 5"), "reason")) == {"no_header"}
+    assert 5 not in column(loaded, "file_id")
     files = sorted(rows(store.read(deliveries.DELIVERED_FILES)))
-    assert [(file_id, Path(path).name) for file_id, path in files] == [(n, f"delivery{n}.csv") for n in range(1, 5)]
+    assert [(file_id, Path(path).name) for file_id, path in files] == [(n, f"delivery{n}.csv") for n in range(1, 6)]
 
 
 def test_too_many_headers_to_broadcast_change_nothing(spark, awkward_tables):
@@ -172,20 +174,31 @@ def test_appending_is_refused_on_any_key_violation(spark, store, tmp_path):
     assert sorted(column(store.read(revisions.APPENDED_BORROWERS), "id")) == [1, 1, 2]
 
 
-def test_updates_can_be_merged_in_parts_and_again(spark, awkward_tables, records, store, tmp_path):
+def test_updates_merged_in_parts_survive_touched_files_and_a_new_release(
+    spark, awkward_tables, records, store, tmp_path, monkeypatch
+):
     data_dir = samples.write_tables(tmp_path / "data", records)
     feed = records["borrower_updates"]
-    for part in (feed[120:], feed[:120], feed[60:180]):
+
+    def merge(part):
         samples.write_tables(tmp_path / "data", {"borrower_updates": part})
-        merged = revisions.upsert_borrowers(spark, data_dir, store.root)
-    assert_matches_sql(merged, revisions_sql.MERGED_BORROWERS, awkward_tables)
-    invalid = [row["update_id"] for row in part if row["id"] is None or row["source_flag"] not in schemas.SOURCES]
+        return revisions.upsert_borrowers(spark, data_dir, store.root)
+
+    merge(feed[180:])
+    merge(feed[:60])
+    Path(data_dir, "credit_train.parquet").touch()
+    merge(feed[40:120])
+    monkeypatch.setattr("lendrisk.sources.store.__version__", "next")
+    assert_matches_sql(merge(feed[100:180]), revisions_sql.MERGED_BORROWERS, awkward_tables)
+    invalid = {row["update_id"] for row in feed if row["id"] is None or row["source_flag"] not in schemas.SOURCES}
     assert sorted(column(store.read(revisions.INVALID_UPDATES), "update_id")) == sorted(invalid)
 
 
-def test_merging_scores_sets_unknown_borrowers_aside_and_can_be_repeated(spark, awkward_tables, store):
-    tiering.merge_latest_scores(spark, awkward_tables, store.root)
-    tiering.merge_latest_scores(spark, awkward_tables, store.root)
+def test_scores_can_be_merged_in_parts_and_unknown_borrowers_stay_aside(spark, awkward_tables, records, store, tmp_path):
+    log = records["score_log"]
+    for part in (log[700:], log[:700], log[600:800]):
+        data_dir = samples.write_tables(tmp_path / "data", {"scored_book": records["scored_book"], "score_log": part})
+        tiering.merge_latest_scores(spark, data_dir, store.root)
     assert_matches_sql(store.read(tiering.MERGED_SCORES), tiering_sql.MERGED_SCORES, awkward_tables)
     strangers = """SELECT DISTINCT source_flag, id FROM score_log ANTI JOIN scored_book USING (source_flag, id)
                    WHERE model_name = 'main' AND default_proba IS NOT NULL"""
