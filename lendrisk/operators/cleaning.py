@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from lendrisk.functions import borrower
 from lendrisk.functions.categories import bin_value, lookup
 from lendrisk.functions.sql_text import double
-from lendrisk.operators.quantiles import OrderStatistics, exact_quantiles, most_frequent
-from lendrisk.runtime import in_parallel
+from lendrisk.operators.quantiles import OrderStatistics, most_frequent
 from lendrisk.schemas import (
     AGE,
     BUCKET,
@@ -35,6 +34,7 @@ from lendrisk.settings import AGE_BINS, CleaningRules
 
 CAPPED = (DEBT_RATIO, UTILIZATION)
 CLEANED = (AGE, INCOME, DEPENDENTS, *CAPPED, *LATE_COUNTS)
+_AGE_BUCKETS = (*AGE_BINS.labels, borrower.UNKNOWN)
 
 
 @dataclass(frozen=True)
@@ -76,25 +76,25 @@ class CleaningStatistics:
         return F.when(self.is_defect(column), fill).otherwise(F.expr(column))
 
 
-def _learn_by_age(raw: DataFrame) -> tuple[float | None, dict[str, float]]:
-    """The median age, and the median income per bucket of the ages repaired with it.
+def _incomes_by_age() -> dict[str, Column]:
+    """Two columns per age bucket: its incomes without and with those of the borrowers whose age is 0.
 
-    Ages of 0 end up in the bucket of the median, which is not known beforehand. Each bucket's incomes are
-    therefore ranked both without and with them, in the same scan as the ages.
+    These end up in the bucket of the median age, which is not known until the same scans have found it.
     """
-    buckets = [*AGE_BINS.labels, borrower.UNKNOWN]
-    *known, unknown = places = range(len(buckets))
-    series = raw.withColumn("place", bin_value(AGE, AGE_BINS, known, unknown)).selectExpr(
-        f"nullifzero({AGE}) AS {AGE}",
-        *(f"if(place = {place} AND NOT {AGE} <=> 0, {INCOME}, NULL) AS without_zeros{place}" for place in places),
-        *(f"if(place = {place} OR {AGE} <=> 0, {INCOME}, NULL) AS with_zeros{place}" for place in places),
-    )
-    ranked = OrderStatistics(series, series.columns)
-    (median_age,) = ranked.quantiles({AGE: [0.5]})[None, AGE]
-    joined = unknown if median_age is None else bisect_right(AGE_BINS.edges, median_age)
-    chosen = [f"with_zeros{place}" if place == joined else f"without_zeros{place}" for place in places]
-    medians = ranked.quantiles(dict.fromkeys(chosen, [0.5])).values()
-    return median_age, {bucket: median for bucket, (median,) in zip(buckets, medians) if median is not None}
+    *known, unknown = places = range(len(_AGE_BUCKETS))
+    bucket, is_zero = bin_value(AGE, AGE_BINS, known, unknown), F.expr(f"{AGE} <=> 0")
+    members = {f"without_zeros{place}": (bucket == place) & ~is_zero for place in places}
+    members |= {f"with_zeros{place}": (bucket == place) | is_zero for place in places}
+    return {name: F.when(is_member, F.col(INCOME)) for name, is_member in members.items()}
+
+
+def _income_columns(median_age: float | None) -> dict[str, str]:
+    """For each age bucket, the column of ``_incomes_by_age`` that holds its incomes once the ages are repaired."""
+    joined = len(_AGE_BUCKETS) - 1 if median_age is None else bisect_right(AGE_BINS.edges, median_age)
+    return {
+        bucket: f"with_zeros{place}" if place == joined else f"without_zeros{place}"
+        for place, bucket in enumerate(_AGE_BUCKETS)
+    }
 
 
 def usable_values(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -113,21 +113,24 @@ def learn_statistics(
 ) -> CleaningStatistics:
     """Learn the exact statistics for cleaning ``columns``; incomes bring the age along.
 
-    A report on one or two columns names them and is spared the scans for the others.
+    All of them share one search. A report on one or two columns names them, and the scans read no others.
     """
-    by_age = INCOME in columns
-    wanted = {name: [q] for name, q in fill_quantiles(rules).items() if name in columns and (name != AGE or not by_age)}
-    quantiles, (median_age, income_by_age), usual_dependents = in_parallel(
-        raw.sparkSession,
-        lambda: exact_quantiles(usable_values(raw, rules), wanted) if wanted else {},
-        lambda: _learn_by_age(raw) if by_age else (None, {}),
-        lambda: most_frequent(raw, DEPENDENTS) if DEPENDENTS in columns else None,
-    )
-    fill_values = {name: value for name, (value,) in quantiles.items()}
+    by_age = _incomes_by_age() if INCOME in columns else {}
+    learned = [name for name in CLEANED if name in columns or (name == AGE and by_age)]
+    ranked = OrderStatistics(usable_values(raw.withColumns(by_age), rules), [*learned, *by_age])
+    wanted = {name: [q] for name, q in fill_quantiles(rules).items() if name in learned}
+
+    fill_values, income_columns = {}, {}
     if by_age:
-        fill_values[AGE] = median_age
+        (fill_values[AGE],) = ranked.quantiles({AGE: wanted.pop(AGE)})[None, AGE]
+        income_columns = _income_columns(fill_values[AGE])
+    quantiles = ranked.quantiles(wanted | dict.fromkeys(income_columns.values(), [0.5]))
+    found = {name: value for (_, name), (value,) in quantiles.items()}
+    fill_values |= {name: found[name] for name in wanted}
+    income_by_age = {bucket: found[name] for bucket, name in income_columns.items() if found[name] is not None}
     if DEPENDENTS in columns:
-        fill_values[DEPENDENTS] = usual_dependents
+        usual = ranked.evident_mode(None, DEPENDENTS)
+        fill_values[DEPENDENTS] = most_frequent(raw, DEPENDENTS) if usual is None else usual
     return CleaningStatistics(fill_values, income_by_age, tuple(rules.late_codes))
 
 

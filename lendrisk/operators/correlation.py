@@ -4,22 +4,22 @@ Rows are grouped by which columns they lack. Within such a group all pairs see t
 centred products serves them all, and a pair's result pools the groups in which both columns are known.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, product
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lendrisk.functions.sql_text import double
-from lendrisk.operators.groups import Groups
-from lendrisk.operators.quantiles import grouped_quantiles
-from lendrisk.runtime import in_parallel, small_frame
+from lendrisk.runtime import small_frame
 from lendrisk.schemas import LABEL
 
-# This bounds the number of groups, which are collected and broadcast, at 2^16.
-MAX_COLUMNS = 16
+# More columns than this are taken in blocks. That bounds the groups, which are collected and broadcast, at 2^16.
+_COLUMNS_PER_SCAN = 16
 
 
 @dataclass(frozen=True)
@@ -83,16 +83,24 @@ def _group_moments(df: DataFrame, columns: Sequence[str], products: Sequence[tup
     )
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The correlation of each pair of columns; null under two rows or for a constant column."""
+def _pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple[str, str], tuple[int, float | None]]:
     columns = list(dict.fromkeys(chain(*pairs)))
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"at most {MAX_COLUMNS} columns can be correlated at a time")
     places = [sorted(map(columns.index, pair)) for pair in pairs]
     moments = _group_moments(df, columns, sorted({needed for a, b in places for needed in ((a, a), (a, b), (b, b))}))
+    return {pair: moments.pearson(*place) for pair, place in zip(pairs, places)}
+
+
+def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """The correlation of each pair of columns; null under two rows or for a constant column."""
+    columns = list(dict.fromkeys(chain(*pairs)))
+    block_width = _COLUMNS_PER_SCAN if len(columns) <= _COLUMNS_PER_SCAN else _COLUMNS_PER_SCAN // 2
+    by_blocks = defaultdict(list)
+    for pair in pairs:
+        by_blocks[frozenset(columns.index(name) // block_width for name in pair)].append(pair)
+    found = dict(chain.from_iterable(_pearson(df, some).items() for some in by_blocks.values()))
     return small_frame(
         df.sparkSession,
-        ((*pair, *moments.pearson(*place)) for pair, place in zip(pairs, places)),
+        ((*pair, *found[pair]) for pair in pairs),
         "column_a string, column_b string, pair_count bigint, correlation double",
     )
 
@@ -102,30 +110,31 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return correlations(df, list(product(columns, repeat=2)))
 
 
-def rank_by_correlation(df: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
-    """Features by the strength of their correlation with the label, which is shown signed and rounded."""
+def rank_by_correlation(with_label: DataFrame) -> DataFrame:
+    """Features by the strength of their ``correlations`` with the label, which are shown signed and rounded."""
     strength = [F.abs("correlation").desc_nulls_last(), "column_a"]
-    return correlations(df, [(feature, label) for feature in features]).select(
+    return with_label.select(
         F.col("column_a").alias("feature"),
         F.round("correlation", 3).alias("corr_with_default"),
         F.row_number().over(Window.orderBy(*strength)).alias("strength_rank"),
     )
 
 
-def class_separation(labelled: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
-    """How far each feature sets defaulters apart: mean and exact median per class, and the correlation."""
-    found, measured = in_parallel(
-        labelled.sparkSession,
-        lambda: grouped_quantiles(labelled, dict.fromkeys(features, [0.5]), Groups(label, (0, 1))),
-        lambda: correlations(labelled, [(feature, label) for feature in features]),
-    )
+def class_separation(
+    labelled: DataFrame, medians: Mapping[tuple[Any, str], Sequence[float | None]], with_label: DataFrame
+) -> DataFrame:
+    """How far each feature sets defaulters apart: its mean per class beside its median and its correlation.
+
+    ``medians`` are the features' ``grouped_quantiles`` by label, and ``with_label`` their ``correlations`` with it.
+    """
+    features = list(dict.fromkeys(name for _, name in medians))
 
     def mean_and_median(name: str, outcome: int) -> str:
-        return f"avg(if({label} = {outcome}, {name}, NULL)), {double(*found[outcome, name])}"
+        return f"avg(if({LABEL} = {outcome}, {name}, NULL)), {double(*medians[outcome, name])}"
 
     entries = ", ".join(f"'{name}', {mean_and_median(name, 1)}, {mean_and_median(name, 0)}" for name in features)
     names = ["mean_default", "median_default", "mean_non_default", "median_non_default"]
     classes = labelled.selectExpr(f"stack({len(features)}, {entries}) AS (column_a, {', '.join(names)})")
-    return measured.join(classes, "column_a").selectExpr(
+    return with_label.join(classes, "column_a").selectExpr(
         "column_a AS feature", "pair_count AS borrower_count", *names, "correlation AS corr_with_default"
     )

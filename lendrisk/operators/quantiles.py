@@ -26,6 +26,8 @@ from lendrisk.operators.groups import Groups
 # A histogram has at most this many cells, plus one at either end.
 CELLS = 4096
 _MAX_SKETCHES = 2**14
+# With more cells than this, testing a row against each costs more than passing it on.
+_MAX_CELLS_TO_FILTER = 32
 
 
 class Tie(NamedTuple):
@@ -101,6 +103,11 @@ class OrderStatistics:
     def count(self, group: Any, column: str) -> int:
         return sum(cell.rows for cell in self._histograms.get((group, column), ()))
 
+    def evident_mode(self, group: Any, column: str) -> Any:
+        """The most frequent value, the smallest on a tie, if the first scan settles it; else ``None``."""
+        fullest = max(self._histograms.get((group, column), ()), key=lambda cell: cell.rows, default=_NO_CELL)
+        return fullest.low if fullest.low == fullest.high else None
+
     def find(self, wanted: Iterable[tuple[Any, str, int]]) -> dict[tuple[Any, str, int], Tie]:
         """The value at each ``(group, column, rank)``. All the searches share their scans."""
         holders = {search: _holder(self._histograms[search[:2]], search[2]) for search in wanted}
@@ -136,9 +143,10 @@ class OrderStatistics:
     def _series(self, columns: Sequence[str]) -> list[_Series]:
         return [(group, column) for group in self._groups for column in columns]
 
-    def _values(self, columns: Sequence[str]) -> DataFrame:
+    def _values(self, columns: Sequence[str], condition: str = "true") -> DataFrame:
         """``(series, value)`` rows, where ``series`` is a place in the list that ``_series`` gives."""
-        values = self._rows.selectExpr("_group", f"posexplode(array({', '.join(columns)})) AS (place, value)")
+        rows = self._rows.where(condition)
+        values = rows.selectExpr("_group", f"posexplode(array({', '.join(columns)})) AS (place, value)")
         return values.selectExpr(f"_group * {len(columns)} + place AS series", "value")
 
     def _divide(self, cells: Collection[tuple[_Series, _Cell]]) -> dict[tuple[_Series, _Cell], list[_Cell]]:
@@ -152,8 +160,11 @@ class OrderStatistics:
         _, rows, lows, highs = map(literal, zip(*(cell for _, cell in slots)))
         candidates = [f"series * {width} + {slot}" for slot in range(width)]
         parent = case((f"value >= get({lows}, {slot}) AND value <= get({highs}, {slot})", slot) for slot in candidates)
+        # Hardly any row has a value in one of the cells, so the others are dropped before they are exploded.
+        spans = sorted({(name, literal(cell.low), literal(cell.high)) for (_, name), cell in cells})
+        within = [f"{name} >= {low} AND {name} <= {high}" for name, low, high in spans]
         placed = (
-            self._values(columns)
+            self._values(columns, " OR ".join(within) if len(within) <= _MAX_CELLS_TO_FILTER else "true")
             .selectExpr("value", f"{parent} AS slot")
             .selectExpr("*", f"get({rows}, slot) AS rows", f"get({lows}, slot) AS low", f"get({highs}, slot) AS high")
         )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendrisk.functions.categories import first_match
+from lendrisk.operators.tallies import headcount
 from lendrisk.schemas import ID, JOIN_KEY, KEY, LABEL, RECORD, SOURCE, SOURCES, TEST, TRAIN
 
 # What makes one revision of a borrower newer than another.
@@ -32,13 +33,14 @@ def stack_sources(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def load_counts(borrowers: DataFrame) -> DataFrame:
     """One row that reconciles a load: rows in all, per source, and unlabelled rows without a label."""
-    return borrowers.selectExpr(
-        "count(*) AS total_rows",
-        f"count_if({SOURCE} = '{TRAIN}') AS train_rows",
-        f"count_if({SOURCE} = '{TEST}') AS test_rows",
-        f"count_if({SOURCE} = '{TEST}' AND {LABEL} IS NULL) AS test_null_labels",
-        "count(*) >= 200000 AS at_least_200k",
-    )
+    counted = {
+        "total_rows": "true",
+        "train_rows": f"{SOURCE} = '{TRAIN}'",
+        "test_rows": f"{SOURCE} = '{TEST}'",
+        "test_null_labels": f"{SOURCE} = '{TEST}' AND {LABEL} IS NULL",
+    }
+    counts = borrowers.selectExpr(*(f"{headcount(borrowers, rows)} AS {name}" for name, rows in counted.items()))
+    return counts.selectExpr("*", "total_rows >= 200000 AS at_least_200k")
 
 
 def key_violations(records: DataFrame) -> DataFrame:
@@ -54,8 +56,12 @@ def key_violations(records: DataFrame) -> DataFrame:
     return counts.select(*KEY, violation.alias("violation"), "row_count").where("violation IS NOT NULL")
 
 
-def require_valid_keys(records: DataFrame) -> None:
-    if examples := key_violations(records).orderBy(*JOIN_KEY).take(_VIOLATIONS_SHOWN):
+def require_valid_keys(records: DataFrame, *, any_source: bool = False) -> None:
+    """Raise on a key violation. With ``any_source``, keys need only be present and unique."""
+    violations = key_violations(records)
+    if any_source:
+        violations = violations.where("violation != 'unknown_source' OR row_count > 1")
+    if examples := violations.orderBy(*JOIN_KEY).take(_VIOLATIONS_SHOWN):
         raise KeyViolation(f"the load has invalid keys, among them {[tuple(row) for row in examples]}")
 
 

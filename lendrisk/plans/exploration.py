@@ -12,8 +12,10 @@ from lendrisk.functions.borrower import OUTCOME_NAMES, in_train, is_labelled
 from lendrisk.operators import cleaning, correlation, default_rates, profiling
 from lendrisk.operators.density import kernel_density
 from lendrisk.operators.groups import Groups
+from lendrisk.operators.tallies import tally
 from lendrisk.plans.inputs import prepared_borrowers
-from lendrisk.plans.preparation import STANDING_REPORTS, build_borrowers, typed_raw
+from lendrisk.plans.preparation import RATE_REPORTS, build_borrowers, typed_raw
+from lendrisk.runtime import once, persisted
 from lendrisk.schemas import (
     AGE,
     DEBT_RATIO,
@@ -29,7 +31,7 @@ from lendrisk.schemas import (
 )
 from lendrisk.settings import CleaningRules
 from lendrisk.sources.store import Store
-from lendrisk.sources.tables import raw_borrowers
+from lendrisk.sources.tables import has_raw_files, raw_borrowers
 
 RISK_SIGNALS = (PAYMENT_RATIO, PRIOR_DELINQUENCY, UTILIZATION)
 CORRELATED_FEATURES = (*RISK_SIGNALS, DEBT_RATIO, INCOME, AGE, *LATE_COUNTS, "num_open_credit_lines", DEPENDENTS)
@@ -47,31 +49,40 @@ def _correlation_matrix(borrowers: DataFrame) -> DataFrame:
     return correlation.correlation_matrix(borrowers.where(in_train()), [LABEL, *CORRELATED_FEATURES])
 
 
-def _target_correlation(borrowers: DataFrame) -> DataFrame:
-    return correlation.rank_by_correlation(borrowers.where(in_train()), CORRELATED_FEATURES)
-
-
 def explore_borrowers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Store every exploratory report, and return how well each engineered signal separates defaulters.
 
-    The cleaned table in ``output_dir`` is used if it is up to date, and built first if not.
+    The cleaned table in ``output_dir`` is used if it is up to date, and built first if not. Without raw files
+    it is used as it is, and there is no report on missing values.
     """
     borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
-    reports = {
-        "signal_separation": lambda rows: correlation.class_separation(rows.where(is_labelled()), RISK_SIGNALS),
-        "correlation_matrix": _correlation_matrix,
-        "target_correlation": _target_correlation,
-        "ratio_density": _ratio_density,
+    matrix = once(lambda: _correlation_matrix(borrowers))
+    medians = once(lambda: profiling.medians_by_label(borrowers, RISK_SIGNALS))
+
+    def with_label() -> DataFrame:
+        return matrix().where(f"column_b = '{LABEL}' AND column_a != column_b")
+
+    from_counts = {
         "delinquency_histogram": profiling.delinquency_histogram,
         "utilization_crosstab": profiling.utilization_crosstab,
         "class_balance": profiling.class_balance,
-        "missingness": lambda rows: cleaning.missing_values(typed_raw(stage, data_dir), rows),
-        **STANDING_REPORTS,
+        "payment_ratio_by_status": lambda counts: profiling.payment_ratio_by_status(counts, medians()),
+        **RATE_REPORTS,
+    }
+    labelled = borrowers.where(is_labelled())
+    reports = {
+        "signal_separation": lambda: correlation.class_separation(labelled, medians(), with_label()),
+        "correlation_matrix": matrix,
+        "target_correlation": lambda: correlation.rank_by_correlation(with_label()),
+        "ratio_density": lambda: _ratio_density(borrowers),
     }
-    stored = stage.write_reports({name: partial(report, borrowers) for name, report in reports.items()})
-    return stored["signal_separation"]
+    if has_raw_files(spark, data_dir):
+        reports["missingness"] = lambda: cleaning.missing_values(typed_raw(stage, data_dir), borrowers)
+    with persisted(tally(borrowers).coalesce(1)) as counts:
+        reports |= {name: partial(report, counts) for name, report in from_counts.items()}
+        return stage.write_reports(reports)["signal_separation"]
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +166,6 @@ def correlation_matrix(spark: SparkSession, data_dir: str, rules: CleaningRules
 
 def target_correlation(spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Rank the risk features by how strongly they correlate with default."""
-    return _target_correlation(prepared_borrowers(spark, data_dir, rules))
+    train = prepared_borrowers(spark, data_dir, rules).where(in_train())
+    pairs = [(feature, LABEL) for feature in CORRELATED_FEATURES]
+    return correlation.rank_by_correlation(correlation.correlations(train, pairs))

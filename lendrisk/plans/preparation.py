@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendrisk import schemas
 from lendrisk.operators import cleaning, default_rates, profiling
 from lendrisk.operators.cleaning import CleaningStatistics
-from lendrisk.operators.records import load_counts, require_valid_keys
-from lendrisk.runtime import in_parallel
+from lendrisk.operators.records import load_counts, nan_to_null, require_valid_keys
+from lendrisk.operators.tallies import tally
+from lendrisk.runtime import in_parallel, persisted
 from lendrisk.settings import CleaningRules
+from lendrisk.sources import filesystem
+from lendrisk.sources.stages import locate_stage, read_stage
 from lendrisk.sources.store import Store
-from lendrisk.sources.tables import raw_borrowers, raw_fingerprint, raw_paths
+from lendrisk.sources.tables import has_raw_files, raw_borrowers, raw_fingerprint, raw_paths
 
 TYPED_RAW = "typed_raw"
 COMBINED_STAGE = "combined_stage"
@@ -19,13 +22,12 @@ CLEANED_STAGE = "cleaned_stage"
 CLEANING_STATISTICS = "cleaning_statistics"
 BORROWERS = "borrowers"
 
-# The standing reports on the labelled borrowers, delivered by both preparation and exploration.
-STANDING_REPORTS = {
+# The default rates that both preparation and exploration deliver, from a tally of the borrowers.
+RATE_REPORTS = {
     "default_rate_overall": default_rates.default_rate,
     "default_rate_by_utilization": default_rates.by_utilization,
     "default_rate_by_delinquency": default_rates.by_delinquency,
     "default_rate_by_age_decade": default_rates.by_age_decade,
-    "payment_ratio_by_status": profiling.payment_ratio_by_status,
 }
 
 DEFAULTS_BY_HOUSEHOLD = """
@@ -50,26 +52,30 @@ def typed_raw(stage: Store, data_dir: str, spread: bool = False) -> DataFrame:
     return stage.read(TYPED_RAW, schemas.COMBINED)
 
 
-def build_borrowers(
-    store: Store, data_dir: str, rules: CleaningRules = CleaningRules(), *, with_csv: bool = False
-) -> tuple[DataFrame, Store]:
-    """Bring the borrowers table, and if asked its CSV stage, up to date. Returns it and its signed store.
+def build_borrowers(store: Store, data_dir: str, rules: CleaningRules = CleaningRules()) -> tuple[DataFrame, Store]:
+    """Bring the borrowers table up to date. Returns it and its signed store.
 
     A step is skipped if its output is complete and came from the same files and rules. The table is
     checked after it is written and before it becomes current, so bad keys never replace a good table.
+    If ``data_dir`` has no raw files, a table that is already stored is taken as it is, whatever the rules.
     """
+    if store.exists(BORROWERS) and not has_raw_files(store.spark, data_dir):
+        return store.read(BORROWERS, schemas.BORROWERS), store.signed(store.signature_of(BORROWERS))
     stage = store.derived_from(raw_fingerprint(store.spark, data_dir), rules)
-    writers = {BORROWERS: partial(stage.write, partition_by=[schemas.SOURCE], check=require_valid_keys)}
-    if with_csv:
-        writers[CLEANED_STAGE] = stage.write_csv
     if not stage.is_done(CLEANING_STATISTICS):
         stage.write_json(CLEANING_STATISTICS, cleaning.learn_statistics(typed_raw(stage, data_dir), rules).to_json())
-    if missing := [name for name in writers if not stage.is_done(name)]:
-        cleaned = _cleaned(stage, data_dir)
-        in_parallel(store.spark, *(partial(writers[name], name, cleaned) for name in missing))
+    if not stage.is_done(BORROWERS):
+        stage.write(BORROWERS, _cleaned(stage, data_dir), partition_by=[schemas.SOURCE], check=require_valid_keys)
     return stage.read(BORROWERS, schemas.BORROWERS), stage
 
 
+def statistics_behind_borrowers(store: Store) -> CleaningStatistics | None:
+    """The statistics that the stored borrowers were cleaned with; ``None`` if they were cleaned elsewhere."""
+    if store.exists(CLEANING_STATISTICS) and store.signature_of(CLEANING_STATISTICS) == store.signature_of(BORROWERS):
+        return stored_statistics(store)
+    return None
+
+
 def _cleaned(stage: Store, data_dir: str) -> DataFrame:
     """The cleaned stage as an earlier run completed it, or else computed from the raw files."""
     if stage.is_done(CLEANED_STAGE):
@@ -86,17 +92,40 @@ def prepare_borrowers(
     cleaning statistics, audits of the load and of the cleaning, and the standing default-rate reports.
     It raises ``KeyViolation`` if a borrower has no id or occurs twice.
     """
-    borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules, with_csv=True)
-    reports = {"load_audit": load_counts, "feature_summary": profiling.feature_summary, **STANDING_REPORTS}
-    stage.write_reports(
-        {
+    borrowers, stage = build_borrowers(Store.open(spark, output_dir), data_dir, rules)
+    with persisted(tally(borrowers).coalesce(1)) as counts:
+        reports = {
             "cleaning_audit": lambda: cleaning.audit(typed_raw(stage, data_dir), stored_statistics(stage)),
-            **{name: partial(report, borrowers) for name, report in reports.items()},
+            "feature_summary": lambda: profiling.feature_summary(borrowers),
+            "payment_ratio_by_status": lambda: profiling.payment_ratio_by_status(
+                counts, profiling.medians_by_label(borrowers)
+            ),
+            **{name: partial(report, counts) for name, report in {"load_audit": load_counts, **RATE_REPORTS}.items()},
         }
-    )
+        in_parallel(
+            spark,
+            lambda: stage.write_reports(reports),
+            lambda: stage.is_done(CLEANED_STAGE) or stage.write_csv(CLEANED_STAGE, borrowers),
+        )
     return borrowers
 
 
+def load_cleaned_stage(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Make a cleaned stage the borrowers table of an output folder, without cleaning it again.
+
+    ``data_dir`` is the stage: a Parquet table, headed CSV, or the output folder of ``prepare_borrowers``. Jobs that
+    explore, query or train then work from it if they are given ``output_dir`` as both their folders.
+    """
+    store = Store.open(spark, output_dir)
+    path = locate_stage(spark, data_dir, BORROWERS, CLEANED_STAGE)
+    if not (store.exists(BORROWERS) and path == store.current(BORROWERS)):
+        stage = store.derived_from(filesystem.fingerprint(spark, [path]))
+        if not stage.is_done(BORROWERS):
+            borrowers = nan_to_null(read_stage(spark, path, schemas.BORROWERS))
+            stage.write(BORROWERS, borrowers, check=partial(require_valid_keys, any_source=True))
+    return store.read(BORROWERS, schemas.BORROWERS)
+
+
 def combine_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the labelled and unlabelled borrowers, tagged by source, into a CSV stage that loses nothing."""
     return Store.open(spark, output_dir).write_csv(COMBINED_STAGE, raw_borrowers(spark, data_dir, spread=True))

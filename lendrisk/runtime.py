@@ -1,9 +1,11 @@
 """Small helpers around the Spark session: the shared folder, caching and running jobs side by side."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -35,7 +37,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for the length of a ``with`` block."""
+    """Keep a small frame cached for the length of a ``with`` block."""
     df.persist()
     try:
         yield df
@@ -52,6 +54,17 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def once[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """Compute a value when it is first asked for, however many threads ask at the same time."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def value() -> T:
+        with lock:
+            return remembered()
+
+    return value
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A DataFrame of a few fitted figures. Going through Arrow spares Spark from starting Python workers."""
     schema = StructType.fromDDL(ddl)

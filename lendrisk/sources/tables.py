@@ -88,6 +88,10 @@ def raw_paths(spark: SparkSession, data_dir: str) -> list[str]:
     return [table.path(spark, data_dir) for table in _BORROWER_FILES.values()]
 
 
+def has_raw_files(spark: SparkSession, data_dir: str) -> bool:
+    return any(filesystem.exists(spark, path) for path in raw_paths(spark, data_dir))
+
+
 def raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A value that changes whenever one of the two raw borrower files does."""
     return filesystem.fingerprint(spark, raw_paths(spark, data_dir))
