@@ -63,9 +63,11 @@ def learn_filling(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
     return Preprocessing({name: median or 0.0 for name, median in exact_medians(rows, features).items()})
 
 
-def learn_scaling(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Preprocessing:
-    """Medians, then the mean and population deviation of the filled values. Constants are only centred."""
-    filling = learn_filling(rows, features)
+def learn_scaling(
+    rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, filling: Preprocessing | None = None
+) -> Preprocessing:
+    """Medians, unless given, then mean and population deviation of the filled values. Constants are only centred."""
+    filling = filling or learn_filling(rows, features)
     moments = (
         filling.apply(rows, [])
         .selectExpr(

@@ -5,14 +5,15 @@ files with the same settings, and trains it only otherwise.
 """
 
 from dataclasses import asdict, replace
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendrisk import schemas
 from lendrisk.functions.borrower import is_labelled
-from lendrisk.models import classifiers, validation
+from lendrisk.models import classifiers, explanations, validation
+from lendrisk.models.classifiers import Examples
 from lendrisk.models.features import learn_scaling, with_model_features
 from lendrisk.models.scorer import SCORER, Scorer
 from lendrisk.operators import metrics, profiling, splitting, tiers
@@ -20,11 +21,11 @@ from lendrisk.operators.groups import Groups
 from lendrisk.operators.splitting import FIT, HOLDOUT
 from lendrisk.plans import deliveries
 from lendrisk.plans.inputs import prepared_borrowers
-from lendrisk.plans.preparation import build_borrowers, stored_statistics
-from lendrisk.runtime import in_parallel, persisted
+from lendrisk.plans.preparation import build_borrowers, statistics_behind_borrowers
+from lendrisk.runtime import in_parallel, once
 from lendrisk.schemas import BASELINE, ID, INCOME, KEY, LABEL, MAIN, PRIOR_DELINQUENCY, SCORE, SOURCE, TEST, TIER, TRAIN
 from lendrisk.settings import CleaningRules, TierPolicy, Training
-from lendrisk.sources.store import Store, materialized
+from lendrisk.sources.store import Store, materialized, temporary_table
 from lendrisk.sources.tables import SCORED_BORROWERS, raw_borrowers
 
 SCORED_STAGE = "scored_stage"
@@ -48,17 +49,19 @@ class Experiment:
         self.training = training
         self.borrowers, stage = build_borrowers(store, data_dir, rules)
         self.store = store.derived_from(stage.signature, training)
-
-    @cached_property
-    def split(self) -> DataFrame:
         labelled = self.borrowers.where(is_labelled())
-        return splitting.stratified_split(labelled, self.training.holdout_share, self.training.seed)
+        self._holdout = once(lambda: splitting.learn_split(labelled, training.holdout_share, training.seed))
+        self._examples = once(lambda: Examples.of(self.side(FIT)))
+
+    def split(self, borrowers: DataFrame | None = None) -> DataFrame:
+        """The labelled borrowers with their side, from the borrowers table or from one made of it."""
+        return self._holdout()((self.borrowers if borrowers is None else borrowers).where(is_labelled()))
 
-    def side(self, name: str) -> DataFrame:
-        return self.split.where(f"split = '{name}'")
+    def side(self, name: str, borrowers: DataFrame | None = None) -> DataFrame:
+        return self.split(borrowers).where(f"split = '{name}'")
 
     def train(self, name: str) -> PipelineModel:
-        model = _FITTERS[name](self.side(FIT), self.training)
+        model = _FITTERS[name](self._examples(), self.training)
         with self.store.new_version(_model_output(name)) as folder:
             model.save(folder)
         return model
@@ -79,18 +82,26 @@ class Experiment:
         return dict(zip(_FITTERS, in_parallel(self.store.spark, *(partial(self.model, name) for name in _FITTERS))))
 
     def labelled_scores(self, name: str) -> DataFrame:
-        return classifiers.score(self.model(name), self.split).select(ID, LABEL, "split", SCORE)
+        return classifiers.score(self.model(name), self.split()).select(ID, LABEL, "split", SCORE)
 
     def score_everyone(self, policy: TierPolicy, model: PipelineModel | None = None) -> Store:
-        """Bring the scored table and the scorer up to date, and return the store that signs for them."""
+        """Bring the scored table and the scorer up to date, and return the store that signs for them.
+
+        Borrowers that were cleaned elsewhere give no scorer, since it would not know how to clean raw records.
+        """
         stage = self.store.derived_from(self.store.signature, policy)
-        if not stage.is_done(SCORED_BORROWERS, SCORER):
-            with persisted(classifiers.score(model or self.model(MAIN), self.borrowers)) as scores:
+        statistics = statistics_behind_borrowers(stage)
+        if not stage.is_done(SCORED_BORROWERS, *([SCORER] if statistics else [])):
+            with temporary_table(classifiers.score(model or self.model(MAIN), self.borrowers)) as scores:
                 cuts = tiers.learn_cuts(scores, policy)
                 stage.write(SCORED_BORROWERS, cuts.assign(scores), partition_by=[SOURCE])
-            Scorer.publish(stage, stored_statistics(stage), stage.current(_model_output(MAIN)), cuts)
+            if statistics:
+                Scorer.publish(stage, statistics, stage.current(_model_output(MAIN)), cuts)
         return stage
 
+    def scored(self, policy: TierPolicy) -> DataFrame:
+        return self.score_everyone(policy).read(SCORED_BORROWERS, schemas.SCORED)
+
 
 def train_and_score(
     spark: SparkSession,
@@ -104,22 +115,26 @@ def train_and_score(
 
     The job stores both models, the scored table as Parquet and as CSV, the scorer for later records, and
     reports on class balance, the split, the holdout, feature importance and tier sizes. The trees are not
-    refitted, so four fifths of the labelled borrowers are scored by a model that has seen them.
+    refitted, so four fifths of the labelled borrowers are scored by a model that has seen them. Once the raw
+    files are gone, the job works from the borrowers table in ``output_dir``.
     """
     experiment = Experiment(Store.for_models(spark, data_dir, output_dir, retrain=True), data_dir, rules, training)
-    holdout, models = experiment.side(HOLDOUT), experiment.models()
+    models = experiment.models()
     stage = experiment.score_everyone(policy, models[MAIN])
     scored = stage.read(SCORED_BORROWERS, schemas.SCORED)
-    if not stage.is_done(SCORED_STAGE):
-        stage.write_csv(SCORED_STAGE, scored)
-    stage.write_reports(
-        {
-            "model_comparison": lambda: validation.compare_on_holdout(models, holdout),
-            "feature_importance": lambda: classifiers.importances(spark, stage.current(_model_output(MAIN))),
-            "training_class_balance": lambda: profiling.class_balance(scored),
-            "split_summary": lambda: splitting.split_summary(experiment.split),
-            "tier_counts": lambda: tiers.tier_counts(scored),
-        }
+    holdout = partial(experiment.side, HOLDOUT, scored.withColumnRenamed(SCORE, MAIN))
+    nodes = partial(explanations.tree_nodes, spark, stage.current(_model_output(MAIN)))
+    reports = {
+        "model_comparison": lambda: validation.compare_on_holdout(models, holdout()),
+        "feature_importance": lambda: explanations.importances(nodes()),
+        "training_class_balance": lambda: profiling.class_balance(scored),
+        "split_summary": lambda: splitting.split_summary(experiment.split()),
+        "tier_counts": lambda: tiers.tier_counts(scored),
+    }
+    in_parallel(
+        spark,
+        lambda: stage.write_reports(reports),
+        lambda: stage.is_done(SCORED_STAGE) or stage.write_csv(SCORED_STAGE, scored),
     )
     return scored
 
@@ -170,7 +185,39 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the features by their share of the trees' gain, and show how the engineered ones fare."""
     experiment = Experiment(Store.for_models(spark, data_dir, output_dir), data_dir, rules, training)
-    return classifiers.importances(spark, experiment.model_folder(MAIN))
+    return explanations.importances(explanations.tree_nodes(spark, experiment.model_folder(MAIN)))
+
+
+def holdout_tier_rates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: CleaningRules = CleaningRules(),
+    training: Training = Training(),
+    policy: TierPolicy = TierPolicy(),
+) -> DataFrame:
+    """Give each tier's default rate on the fit side and on the holdout, to show how optimistic in-sample rates are.
+
+    The tiers are those of the stored scored table, cut over all borrowers.
+    """
+    experiment = Experiment(Store.for_models(spark, data_dir, output_dir), data_dir, rules, training)
+    return validation.tier_rates_by_side(experiment.split(experiment.scored(policy)))
+
+
+def explain_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: CleaningRules = CleaningRules(),
+    training: Training = Training(),
+    policy: TierPolicy = TierPolicy(),
+) -> DataFrame:
+    """Show what each feature adds to each borrower's log-odds under the stored trees, and the main reason."""
+    experiment = Experiment(Store.for_models(spark, data_dir, output_dir), data_dir, rules, training)
+    model = experiment.model(MAIN)
+    scored = experiment.score_everyone(policy, model).read(SCORED_BORROWERS, schemas.SCORED)
+    nodes = explanations.tree_nodes(spark, experiment.model_folder(MAIN))
+    return explanations.explain(model, nodes, scored, [*KEY, SCORE, TIER])
 
 
 def scorer_store(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Store:
@@ -235,10 +282,8 @@ def logistic_coefficients(
     There are no effects to report, and so no rows, unless both outcomes occur.
     """
     labelled = prepared_borrowers(spark, data_dir, rules).where(is_labelled())
-    try:
-        model = classifiers.fit_logistic(labelled, replace(training, logistic_tolerance=_COEFFICIENT_TOLERANCE))
-    except classifiers.MissingClass:
-        model = None
+    precise = replace(training, logistic_tolerance=_COEFFICIENT_TOLERANCE)
+    model = classifiers.fit_logistic(Examples.of(labelled), precise)
     return classifiers.coefficients(spark, model)
 
 

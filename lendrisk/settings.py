@@ -75,6 +75,7 @@ class Training:
     row_share: float = 0.9
     feature_share: float = 0.9
     min_leaf_weight: float = 5.0
+    max_bins: int = 32
 
     def __post_init__(self) -> None:
         _require_shares(self, "holdout_share", "learning_rate", "row_share", "feature_share")

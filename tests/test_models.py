@@ -5,11 +5,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from lendrisk import schemas
-from lendrisk.models import classifiers
+from lendrisk.models import classifiers, explanations
+from lendrisk.models.classifiers import Examples
 from lendrisk.models.features import Preprocessing, learn_scaling
 from lendrisk.models.scorer import Scorer
+from lendrisk.operators import splitting
+from lendrisk.operators.cleaning import add_features
 from lendrisk.operators.records import KeyViolation
 from lendrisk.plans import dashboard, deliveries, deliveries_sql, modelling, modelling_sql, preparation_sql, tiering
 from lendrisk.plans.full_run import run_all_stages
@@ -21,7 +26,7 @@ from lendrisk.sources.tables import SCORED_BORROWERS, raw_borrowers
 from lendrisk.streaming.updates import stream_score_updates
 from tests import brute_force, samples
 from tests.samples import START, borrower
-from tests.support import assert_matches_sql, assert_rows, assert_same_rows, column, rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, assert_same_rows, column, rows, run_sql, spark_settings
 
 FEW_TREES = Training(trees=3)
 
@@ -92,6 +97,50 @@ def test_late_payments_and_utilization_carry_the_trees(spark, trained, medium_ta
     assert (sum(in_top), sum(watched)) == (10, 4)
 
 
+def test_the_models_are_built_and_weighted_as_set(spark, trained, medium_tables):
+    trees = Scorer.load(trained).model.stages[-1]
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getLossType(), trees.getSeed()) == (300, 4, "logistic", 42)
+    assert (trees.getSubsamplingRate(), trees.getFeatureSubsetStrategy(), trees.treeWeights[1]) == (0.9, "0.9", 0.05)
+
+    fit_side = modelling.train_logistic(spark, medium_tables, trained.root).where("split = 'fit'")
+    labels, scores = np.array(rows(fit_side, LABEL, SCORE)).T
+    assert trees.getMinWeightFractionPerNode() * 2 * (labels == 0).sum() == pytest.approx(5)
+    assert scores[labels == 0].mean() + scores[labels == 1].mean() == pytest.approx(1, abs=0.01)
+    default_rate, mean_score = trained.read(SCORED_BORROWERS).agg(F.avg(LABEL), F.avg(SCORE)).first()
+    assert mean_score > 2 * default_rate
+
+
+def test_tier_rates_by_side_equal_a_direct_count(spark, trained, medium_tables):
+    before = version_counts(trained.root)
+    rates = rows(modelling.holdout_tier_rates(spark, medium_tables, trained.root))
+    assert version_counts(trained.root) == before
+    tier_of = dict(rows(trained.read(SCORED_BORROWERS).where("source_flag = 'train'"), "id", TIER))
+    split = rows(modelling.stratified_split(spark, medium_tables), "id", "split", LABEL)
+
+    def figures(tier, side):
+        labels = [label for id, own_side, label in split if (tier_of[id], own_side) == (tier, side)]
+        return len(labels), sum(labels), np.mean(labels)
+
+    expected = [(tier, *figures(tier, "fit"), *figures(tier, "holdout")) for tier in ("Low", "Medium", "High")]
+    assert_rows(rates, [(*row, row[3] - row[6]) for row in expected])
+    assert rates[2][-1] > 0 and rates[2][6] >= 5 * rates[0][6]
+
+
+def test_effects_add_up_to_each_stored_score_and_average_zero(spark, trained, medium_tables):
+    explained = modelling.explain_scores(spark, medium_tables, trained.root)
+    table = explained.join(trained.read(SCORED_BORROWERS), [*schemas.KEY, SCORE, TIER]).toArrow().to_pandas()
+    assert len(table) == trained.read(SCORED_BORROWERS).count()
+    effects = table[[f"{name}_effect" for name in MODEL_FEATURES]]
+    assert np.abs(1 / (1 + np.exp(-table.base_log_odds - effects.sum(axis=1))) - table[SCORE]).max() < 1e-9
+    assert effects.mean().abs().max() < 1e-9
+    strongest = effects.idxmax(axis=1).str.removesuffix("_effect").where(effects.max(axis=1) > 0, "")
+    assert table.top_reason.fillna("").tolist() == strongest.tolist()
+    by_bucket = effects.filter(like="utilization").sum(axis=1).groupby(table[schemas.BUCKET]).mean()
+    assert by_bucket["High (>70%)"] - by_bucket["Low (<30%)"] >= 1
+    late, count = effects.filter(regex="times_|prior_").sum(axis=1), table[schemas.PRIOR_DELINQUENCY]
+    assert late[count > 0].mean() - late[count == 0].mean() >= 1
+
+
 def test_the_stored_scorer_repeats_the_batch_scores(spark, trained, medium_tables):
     again = Scorer.load(trained).apply(raw_borrowers(spark, medium_tables))
     assert_same_rows(rows(again), rows(trained.read(SCORED_BORROWERS, schemas.SCORED)), tolerance=0)
@@ -192,11 +241,75 @@ def test_logistic_coefficients_minimize_the_penalized_loss(spark, request, table
     assert_rows(rows(modelling.logistic_coefficients(spark, data_dir)), expected, tolerance=1e-3)
 
 
-def test_one_outcome_alone_gives_no_model(spark, tmp_path):
-    data_dir = samples.write_tables(tmp_path, {"credit_train": [borrower(1), borrower(2)], "credit_test": []})
-    assert rows(modelling.logistic_coefficients(spark, data_dir)) == []
-    with pytest.raises(classifiers.MissingClass):
-        modelling.train_boosted_trees(spark, data_dir)
+@pytest.mark.parametrize(("outcome", "size", "score"), [(0, 5, 1 / 6), (1, 5, 5 / 6), (1, 1, 1 / 2)])
+def test_a_fit_side_without_both_outcomes_gives_everyone_the_same_score(spark, tmp_path, outcome, size, score):
+    train = [borrower(id, serious_dlq_2yrs=outcome, age=30 + id) for id in range(size)]
+    data_dir = samples.write_tables(tmp_path, {"credit_train": train, "credit_test": []})
+    assert column(modelling.train_boosted_trees(spark, data_dir), SCORE) == [score] * size
+
+
+def test_the_jobs_around_a_model_cope_with_a_single_defaulter_or_none(spark, tmp_path):
+    train = [borrower(id, age=30 + id) for id in range(10)]
+    none = samples.write_tables(tmp_path / "none", {"credit_train": train, "credit_test": []})
+    assert rows(modelling.logistic_coefficients(spark, none)) == []
+    assert set(rows(modelling.train_and_score(spark, none), SCORE, TIER)) == {(0.1, "High")}
+    explained = rows(modelling.explain_scores(spark, none), "base_log_odds", "age_effect", "top_reason")
+    assert_rows(explained, [(-np.log(9), 0, None)] * 10)
+    one = {"credit_train": [*train, borrower(10, serious_dlq_2yrs=1)], "credit_test": []}
+    assert len(rows(modelling.out_of_fold_scores(spark, samples.write_tables(tmp_path / "one", one)))) == 11
+
+
+def test_the_trees_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    drawn = {name: F.expr(f"pmod(xxhash64(id, '{name}'), 100) / 100") for name in MODEL_FEATURES[:-3]}
+    label = F.expr("int(age * debt_ratio > 0.3 + pmod(xxhash64(id), 100) / 200)")
+    labelled = add_features(spark.range(70_000).withColumns(drawn).withColumn(LABEL, label))
+    runs = []
+    for cores in (2, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            model = classifiers.fit_boosted_trees(Examples.of(labelled.repartition(cores)), FEW_TREES)
+        runs.append(rows(classifiers.score(model, labelled.where("id < 2000")), "id", SCORE))
+    assert_same_rows(*runs, tolerance=1e-12)
+
+
+def test_class_weights_importances_and_effects_of_one_tree_worked_by_hand(spark, tmp_path):
+    """Ten young borrowers in debt default. Ten young ones without debt and thirty older ones in debt do not."""
+    profiles = [(25, 0.9, 1)] * 10 + [(25, 0.1, 0)] * 10 + [(60, 0.9, 0)] * 30
+    records = [
+        borrower(id, age=age, debt_ratio=debt, monthly_income=0.0, serious_dlq_2yrs=label)
+        for id, (age, debt, label) in enumerate(profiles)
+    ]
+    data_dir = samples.write_tables(tmp_path, {"credit_train": records, "credit_test": []})
+    labelled = modelling.prepared_borrowers(spark, data_dir)
+    model = classifiers.fit_boosted_trees(Examples.of(labelled), Training(trees=1, row_share=1, feature_share=1))
+    model.save(f"{tmp_path}/model")
+    nodes = explanations.tree_nodes(spark, f"{tmp_path}/model")
+
+    # Defaulters weigh 4, so with labels of -1 and 1 the root has weight 80, mean 0 and squared error 80. The split on
+    # age leaves the young with weight 50, mean 0.6 and error 32, which the split on debt removes.
+    shares = dict(rows(explanations.importances(nodes), "feature", "importance"))
+    assert shares == pytest.approx(dict.fromkeys(MODEL_FEATURES, 0) | {"age": 48 / 80, "debt_ratio": 32 / 80})
+
+    # Age adds 1.2 or -2 to the log-odds, -0.72 on average. Debt adds 0.8 or -3.2 for the young, -0.48 on average.
+    explained = explanations.explain(model, nodes, classifiers.score(model, labelled), ["id", SCORE])
+    first_of_each = explained.where("id IN (0, 10, 20)")
+    assert_same_rows(
+        rows(first_of_each, "id", "base_log_odds", "age_effect", "debt_ratio_effect", "top_reason"),
+        [(0, -1.2, 1.92, 1.28, "age"), (10, -1.2, 1.92, -2.72, "age"), (20, -1.2, -1.28, 0.48, "debt_ratio")],
+    )
+
+
+@pytest.mark.parametrize("job", [modelling.train_logistic, modelling.train_boosted_trees], ids=lambda job: job.__name__)
+def test_holdout_labels_never_influence_a_model(spark, awkward_tables, monkeypatch, job):
+    honest, learn_split = rows(job(spark, awkward_tables, training=FEW_TREES)), splitting.learn_split
+
+    def with_flipped_holdout(*arguments):
+        split = learn_split(*arguments)
+        return lambda df: split(df).withColumn(LABEL, F.expr(f"if(split = 'holdout', 1 - {LABEL}, {LABEL})"))
+
+    monkeypatch.setattr(splitting, "learn_split", with_flipped_holdout)
+    expected = [(id, label if side == "fit" else 1 - label, side, score) for id, label, side, score in honest]
+    assert_same_rows(rows(job(spark, awkward_tables, training=FEW_TREES)), expected, tolerance=1e-8)
 
 
 def test_out_of_fold_scores_come_from_models_that_did_not_see_the_fold(spark, medium_tables, tmp_path):
@@ -207,6 +320,6 @@ def test_out_of_fold_scores_come_from_models_that_did_not_see_the_fold(spark, me
 
     folded = modelling.prepared_borrowers(spark, medium_tables).where("source_flag = 'train'")
     folded = folded.join(scores.select("id", "fold"), "id")
-    without_second = classifiers.fit_logistic(folded.where("fold != 2"))
+    without_second = classifiers.fit_logistic(Examples.of(folded.where("fold != 2")))
     expected = classifiers.score(without_second, folded.where("fold = 2"))
     assert_same_rows(rows(scores.where("fold = 2"), "id", SCORE), rows(expected, "id", SCORE), tolerance=1e-6)
