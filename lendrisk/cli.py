@@ -25,6 +25,7 @@ from lendrisk.plans import (
     outreach,
     preparation,
     revisions,
+    stage_files,
     survival,
     tiering,
 )
@@ -46,6 +47,7 @@ _JOB_MODULES = (
     survival,
     outreach,
     dashboard,
+    stage_files,
     estimates,
     updates,
     scores,
