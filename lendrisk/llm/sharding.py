@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from lendrisk.operators.ordering import running_totals
 
 # What a shard spends on a document besides its text.
 ROW_OVERHEAD_BYTES = 8
-# Requests are granted in lots, by origin, destination, gain per byte and a hash. No more lots than this are collected.
-_MAX_LOTS = 2**20
-_GRADES, _LOTS_PER_GRADE = 16, 16
+# Requests are granted in lots, by origin, destination, merit and a hash. No more lots than this are collected.
+_MAX_LOTS = 2**21
+_MAX_SHARDS = 1024
+_GRADES, _LOTS_PER_GRADE = 32, 32
 # Propagation ends when two rounds in a row heal less than this share of the links.
 _SETTLED = 0.002
 
@@ -34,8 +36,8 @@ class Sharding:
     max_rounds: int = 10
 
     def __post_init__(self) -> None:
-        if self.shards < 1 or self.shards**2 > _MAX_LOTS:
-            raise ValueError(f"the number of shards must lie between 1 and {_MAX_LOTS**0.5:.0f}")
+        if not 1 <= self.shards <= _MAX_SHARDS:
+            raise ValueError(f"the number of shards must lie between 1 and {_MAX_SHARDS}")
 
 
 def size_in_shard(text: Column | str) -> Column:
@@ -44,11 +46,13 @@ def size_in_shard(text: Column | str) -> Column:
 
 def link_equal_texts(docs: DataFrame) -> DataFrame:
     """Links (``doc_id``, ``linked_id``) from each document to the first with the same non-null text."""
-    texts = stored(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"))).dropna()
-    groups = texts.groupBy("digest").agg(F.min("doc_id").alias("linked_id"), F.max("doc_id").alias("last_id"))
-    firsts = stored(groups.where("linked_id < last_id").drop("last_id"))
-    linked = join_lookup(texts, firsts, ["digest"], spread_by="doc_id")
-    return linked.where("doc_id > linked_id").select("doc_id", "linked_id")
+    return _link_to_first(docs.select("doc_id", docs["text"].alias("shared")))
+
+
+def link_shared_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+    """Links from each document to the first that has the same long line, one per such line."""
+    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("shared"))
+    return _link_to_first(lines.where(F.octet_length("shared") >= min_bytes))
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding, *, drop_text: bool = False) -> DataFrame:
@@ -76,7 +80,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding, *, drop
             rows.groupBy("node")
             .agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
             .join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left")
-            .select("node", "size", "n_rows", F.col("degree").isNull().alias("loose"), F.xxhash64("node").alias("draw"))
+            .withColumns({"loose": F.col("degree").isNull(), "draw": F.xxhash64("node")})
         )
         places = stored(_with_first_slots(scratch.save(_place(nodes, edges, sharding, scratch)), sharding.shards))
     repeat = F.row_number().over(Window.partitionBy("node").orderBy("text_hash")) - 1
@@ -90,6 +94,15 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _link_to_first(holders: DataFrame) -> DataFrame:
+    """Join the documents that hold the same ``shared`` string by a star of links, rather than by all pairs."""
+    digests = stored(holders.select("doc_id", F.unhex(F.md5("shared")).alias("digest"))).dropna()
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("linked_id"), F.max("doc_id").alias("last_id"))
+    firsts = stored(groups.where("linked_id < last_id").drop("last_id"))
+    linked = join_lookup(digests, firsts, ["digest"], spread_by="doc_id")
+    return linked.where("doc_id > linked_id").select("doc_id", "linked_id")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     ends = links.select(F.col("doc_id").cast("long").alias("node"), F.col("linked_id").cast("long").alias("neighbour"))
     return ends.union(ends.select("neighbour", "node")).where("node != neighbour")
@@ -103,7 +116,7 @@ def _place(nodes: DataFrame, edges: DataFrame, sharding: Sharding, scratch: Scra
     middle = F.col("end") - F.col("size") / 2
 
     even = np.full(sharding.shards, linked_bytes / sharding.shards)
-    linked = line.where("NOT loose").select("node", "size", "n_rows", _pour(middle, even).alias("shard"))
+    linked = line.where("NOT loose").select("node", "size", "n_rows", "degree", _pour(middle, even).alias("shard"))
     linked, loads = _propagate(linked, edges, _quotas(linked_bytes, loose_bytes, sharding), sharding, scratch)
     loose = line.where("loose").withColumn("shard", _pour(middle - linked_bytes, _room_to_level(loads, loose_bytes)))
     return linked.select("node", "n_rows", "shard").union(loose.select("node", "n_rows", "shard"))
@@ -143,15 +156,15 @@ def _propagate(
         requests = scratch.save(_requests(nodes, edges, round_number, sharding.shards))
         if requests.isEmpty():
             break
-        due, lot = requests.where("due"), ["shard", "destination", "lot"]
+        due, lot = requests.where("due"), ["shard", "destination", "lot", "stranded"]
         lots = due.groupBy(*lot).agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).toArrow()
         granted, loads = grant(lots, loads, *quotas)
         if len(granted):
-            permits = F.broadcast(nodes.sparkSession.createDataFrame(granted.select(lot)))
-            moves = broadcast_if_small(due.join(permits, lot, "left_semi").select("node", "destination"))
-            moved = nodes.join(moves, "node", "left").withColumn("shard", F.coalesce("destination", "shard"))
-            nodes = scratch.save(moved.drop("destination"))
-        gained = granted["gain"].to_numpy().sum()
+            permits = F.broadcast(nodes.sparkSession.createDataFrame(granted.select([*lot, "target"])))
+            moves = broadcast_if_small(due.join(permits, lot).select("node", "target"))
+            moved = nodes.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
+            nodes = scratch.save(moved.drop("target"))
+        gained = granted.filter(pc.field("target") == pc.field("destination"))["gain"].to_numpy().sum()
         if gained + gained_before <= _SETTLED * n_links:
             break
         gained_before = gained
@@ -163,23 +176,27 @@ def _requests(nodes: DataFrame, edges: DataFrame, round_number: int, shards: int
 
     Neighbours that follow each other at once would only trade places. So a request is ``due`` in even rounds if it
     follows a neighbour with a smaller id, and in odd rounds if it follows one with a larger id.
+
+    Lots rank requests by the bytes moved per link gained. Following a hub ranks low, since its many neighbours may
+    never fit in one shard and should not crowd out the small groups that do.
     """
 
     def seniority(column: str) -> Column:
         return F.col(column) if round_number % 2 else F.bitwise_not(column)
 
-    current = broadcast_if_small(nodes.select("node", "size", "shard"))
+    current = broadcast_if_small(nodes.select("node", "size", "degree", "shard"))
     pulls = (
-        edges.join(current.select(F.col("node").alias("neighbour"), F.col("shard").alias("destination")), "neighbour")
+        edges.join(current.selectExpr("node AS neighbour", "shard AS destination", "degree"), "neighbour")
         .groupBy("node", "destination")
-        .agg(F.count("*").alias("links"), F.max(seniority("neighbour")).alias("senior"))
+        .agg(F.count("*").alias("links"), F.max(seniority("neighbour")).alias("senior"), F.min("degree").alias("crowd"))
         .groupBy("node")
-        .agg(F.collect_list(F.struct("links", "senior", "destination")).alias("pulls"))
+        .agg(F.collect_list(F.struct("links", "senior", "destination", "crowd")).alias("pulls"))
     )
     best = F.array_max("pulls")
     at_home = F.get(F.filter("pulls", lambda pull: pull["destination"] == F.col("shard")), 0)
-    lots = min(_MAX_LOTS // shards**2, _GRADES * _LOTS_PER_GRADE)
-    grade = F.least(F.greatest(F.floor(F.log2(F.col("size") / F.col("gain"))), F.lit(0)), F.lit(_GRADES - 1))
+    lots = min(_MAX_LOTS // (2 * shards**2), _GRADES * _LOTS_PER_GRADE)
+    price = F.col("size") / F.col("gain") * best["crowd"]
+    grade = F.least(F.greatest(F.floor(F.log2(price)), F.lit(0)), F.lit(_GRADES - 1))
     rank = grade * _LOTS_PER_GRADE + F.pmod(F.xxhash64("node", F.lit(round_number)), F.lit(_LOTS_PER_GRADE))
     return (
         pulls.join(current, "node")
@@ -192,34 +209,39 @@ def _requests(nodes: DataFrame, edges: DataFrame, round_number: int, shards: int
             "gain",
             best["destination"].alias("destination"),
             (best["senior"] > seniority("node")).alias("due"),
+            at_home.isNull().alias("stranded"),
             F.floor(rank * lots / (_GRADES * _LOTS_PER_GRADE)).alias("lot"),
         )
     )
 
 
 def grant(lots: pa.Table, loads: np.ndarray, least: float, most: float) -> tuple[pa.Table, np.ndarray]:
-    """The lots of moves that can all be made within the quotas, and the loads after them.
+    """The lots of moves that can all be made within the quotas, each with its ``target``, and the loads after them.
 
     All are granted at first, so moves in opposite directions make room for each other. Then a shard that would end too
     full refuses its worst arrivals, and one too empty its worst departures, until none is further out than it began.
+    A refused lot that is ``stranded``, with no link at home to lose, goes to the lightest shard to make room instead.
     """
-    lots = lots.sort_by([("lot", "descending"), ("shard", "ascending"), ("destination", "ascending")])
-    origin, destination, size = (lots[name].to_numpy() for name in ("shard", "destination", "size"))
+    lots = lots.sort_by([(name, "descending") for name in ("lot", "stranded", "shard", "destination")])
+    origin, size = lots["shard"].to_numpy(), lots["size"].to_numpy()
+    target, stranded = lots["destination"].to_numpy().copy(), lots["stranded"].to_numpy().copy()
     floor, ceiling = np.minimum(loads, least), np.maximum(loads, most)
-    granted = np.ones(len(lots), bool)
-
-    def net_inflow(chosen: np.ndarray) -> np.ndarray:
-        arriving, leaving = (np.bincount(end[chosen], size[chosen], len(loads)) for end in (destination, origin))
-        return arriving - leaving
-
-    after = loads + net_inflow(granted)
-    while (excess := np.maximum(after - ceiling, floor - after)).max() > 0:
-        shard = excess.argmax()
-        culprits = np.flatnonzero(granted & ((destination if after[shard] > ceiling[shard] else origin) == shard))
-        refused = culprits[: np.searchsorted(np.cumsum(size[culprits]), excess[shard]) + 1]
-        granted[refused] = False
-        after -= net_inflow(refused)
-    return lots.filter(granted), after
+    after = loads + np.bincount(target, size, len(loads)) - np.bincount(origin, size, len(loads))
+
+    def send(lot: int, shard: int) -> None:
+        after[target[lot]] -= size[lot]
+        after[shard] += size[lot]
+        target[lot] = shard
+
+    while (too_full := (after > ceiling).any()) or (after < floor).any():
+        excess, end = (after - ceiling, target) if too_full else (floor - after, origin)
+        culprits = np.flatnonzero((target != origin) & (end == excess.argmax()))
+        for lot in culprits[: np.searchsorted(np.cumsum(size[culprits]), excess.max()) + 1]:
+            send(lot, origin[lot])
+            if stranded[lot] and after.min() + size[lot] < after[origin[lot]]:
+                send(lot, after.argmin())
+            stranded[lot] = False
+    return lots.append_column("target", pa.array(target)).filter(target != origin), after
 
 
 def _with_first_slots(nodes: DataFrame, shards: int) -> DataFrame:
