@@ -12,7 +12,7 @@ from lendrisk.llm.decontamination import drop_contaminated
 from lendrisk.llm.frames import scratch_space, stored
 from lendrisk.llm.mixing import mix
 from lendrisk.llm.near_duplicates import drop_near_duplicates
-from lendrisk.llm.sharding import assign_shards, link_equal_texts
+from lendrisk.llm.sharding import assign_shards, link_shared_passages
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``shard`` and ``slot``. The repeats of a document share a shard, each in its own slot."""
-    return assign_shards(docs, link_equal_texts(docs), jobs.SHARDING)
+    """Add or replace ``shard`` and ``slot``, drawing documents with a passage in common to the same shard.
+
+    The repeats of a document always share a shard, each in a slot of its own.
+    """
+    return assign_shards(docs, link_shared_passages(docs), jobs.SHARDING)
 
 
 STAGES = [
