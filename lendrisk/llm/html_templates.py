@@ -30,7 +30,7 @@ _TALLY = pa.schema(
 # Shares are summed as whole millionths, which is exact in any order.
 _WHOLE = 1_000_000
 # The anchors of an outermost class and of a class that is out of order on a page.
-_TOP, _BROKEN = -1, -2
+TOP, BROKEN = -1, -2
 # Text in repeated boxes, as comments and teasers are, weighs this many times less than other text.
 _LIST_DISCOUNT = 4
 
@@ -75,8 +75,8 @@ def deduce_templates(pages: DataFrame, deduction: Deduction, scratch: Scratch) -
         .agg(F.sum("pages").alias("pages"), F.sum("share").alias("share"))
         .groupBy("host", "token")
         .agg(
-            F.max(F.when(F.col("anchor") != _BROKEN, F.struct("pages", "anchor")))["anchor"].alias("anchor"),
-            (F.sum(F.when(F.col("anchor") != _BROKEN, F.col("pages"))) / F.sum("pages")).alias("valid"),
+            F.max(F.when(F.col("anchor") != BROKEN, F.struct("pages", "anchor")))["anchor"].alias("anchor"),
+            (F.sum(F.when(F.col("anchor") != BROKEN, F.col("pages"))) / F.sum("pages")).alias("valid"),
             (F.sum("share") / F.sum("pages") / _WHOLE).alias("share"),
         )
     )
@@ -126,21 +126,21 @@ def nest_classes(tokens: list[int], members: dict[int, Member]) -> dict[int, int
     stack: list[tuple[Member, int]] = []
     for token in tokens:
         member = members.get(token)
-        if member is None or anchors.get(member.head) == _BROKEN:
+        if member is None or anchors.get(member.head) == BROKEN:
             continue
         if member.rank == 0:
-            anchors.setdefault(member.head, stack[-1][1] if stack else _TOP)
+            anchors.setdefault(member.head, stack[-1][1] if stack else TOP)
         else:
             while stack and (top := stack[-1][0]).head != member.head and _yields_to(top, member, stack):
-                anchors[stack.pop()[0].head] = _BROKEN
+                anchors[stack.pop()[0].head] = BROKEN
             if not stack or stack[-1][0][:2] != (member.head, member.rank - 1):
-                anchors[member.head] = _BROKEN
+                anchors[member.head] = BROKEN
                 stack = [entry for entry in stack if entry[0].head != member.head]
                 continue
             stack.pop()
         if member.rank + 1 < member.size:
             stack.append((member, token))
-    return anchors | {member.head: _BROKEN for member, _ in stack}
+    return anchors | {member.head: BROKEN for member, _ in stack}
 
 
 def _yields_to(inner: Member, outer: Member, stack: list[tuple[Member, int]]) -> bool:
@@ -209,7 +209,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens, kinds, _, prose = (values.to_numpy().tolist() for values in page.values.flatten())
             anchors = nest_classes(tokens, members)
             placed = {token: anchors[members[token].head] for token in members.keys() & tokens}
-            in_slots = [weight if placed.get(token, _BROKEN) == _BROKEN else 0 for token, weight in zip(tokens, prose)]
+            in_slots = [weight if placed.get(token, BROKEN) == BROKEN else 0 for token, weight in zip(tokens, prose)]
             shares = slot_shares(tokens, kinds, in_slots)
             for token, anchor in placed.items():
                 tally = tallies[host, token, anchor]
