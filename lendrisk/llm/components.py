@@ -6,8 +6,7 @@ Both steps are a minimum per node and a join, so no node's neighbours are ever g
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.llm.frames import Scratch
-from lendrisk.operators.joins import join_lookup
+from lendrisk.llm.frames import Scratch, join_summary
 
 
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -15,21 +14,32 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     ends = links.select(F.greatest("node", "partner").alias("high"), F.least("node", "partner").alias("low"))
     edges = scratch.save(ends.where("high != low").distinct())
     while True:
-        lowest = scratch.save(_lowest_neighbours(edges))
-        lifted = join_lookup(edges, lowest.withColumnRenamed("high", "low"), ["low"], spread_by="high")
-        n_edges, n_lifted = lifted.agg(F.count("*"), F.count("lowest")).first()
-        if n_lifted == 0 and n_edges == lowest.count():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        large_star = lifted.select("high", F.coalesce("lowest", "low").alias("low"))
-        edges = scratch.save(_small_star(large_star, scratch))
+        n_edges, n_unsettled = _progress(edges)
+        if not n_unsettled:
+            return edges.toDF("node", "root")
+        edges = scratch.save(_small_star(_large_star(edges, n_edges), n_edges))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _progress(edges: DataFrame) -> tuple[int, int]:
+    """The number of edges, and of nodes that are neither the root of a star nor one of its leaves."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.sum("is_high").alias("downward"), F.count("*").alias("degree"))
+    return degrees.selectExpr("zeroifnull(sum(downward))", "count_if(downward > 0 AND degree > 1)").first()
 
 
-def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_lowest_neighbour(edges: DataFrame, end: str, other_end: str, n_edges: int) -> DataFrame:
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_summary(edges, lowest, end, spread_by=other_end, max_rows=n_edges)
+
+
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Attach each node's larger neighbours to its smallest one."""
+    joined = _with_lowest_neighbour(edges, "low", "high", n_edges)
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = join_lookup(edges, scratch.save(_lowest_neighbours(edges)), ["high"], spread_by="low")
+    joined = _with_lowest_neighbour(edges, "high", "low", n_edges)
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendrisk.operators.joins import BROADCAST_ROWS
+from lendrisk.operators.joins import BROADCAST_ROWS, salted_join
 from lendrisk.runtime import shared_folder
 from lendrisk.sources.filesystem import working_folder
 
@@ -43,6 +43,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str, max_rows: int) -> DataFrame:
+    """Left-join a summary known to have at most ``max_rows`` rows: by broadcast if that is few, else salted."""
+    if max_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), key, "left")
+    return salted_join(rows, summary, [key], spread_by)
+
+
 def identity(docs: DataFrame) -> Column:
     """A join key that tells documents apart even if ids are missing or reused. It sorts by id, missing ones last."""
     return F.struct(
@@ -59,8 +66,8 @@ def having_identity(docs: DataFrame, listed: DataFrame, *, keep: bool) -> DataFr
 
 
 def part_of(key: Column | str, parts: Column | int) -> Column:
-    """A number from 0 to ``parts`` - 1 that depends on ``key`` alone."""
-    return F.pmod(F.xxhash64(key), F.lit(parts))
+    """A number from 0 to ``parts`` - 1 that depends on ``key`` alone. Parts are ranges of its hash."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64(key), 33) * parts, 31)
 
 
 def host_of(url: Column | str) -> Column:

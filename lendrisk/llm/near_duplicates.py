@@ -3,17 +3,20 @@
 Every pair that shares a band is accounted for, yet the pairs of a bucket are never listed:
 
 1. Documents with equal sets become one *node*.
-2. Each node is compared with the *pivot*, the first node, of each of its buckets. The nodes linked to the same
-   pivot form a *family*. However many near copies a text has, this joins them in linear work.
+2. Each node is compared with the *pivot*, the first node, of each of its buckets. The nodes that this connects form
+   a *family*. However many near copies a text has, they are joined in linear work. While that keeps thinning out
+   huge buckets, it is repeated with new pivots.
 3. Pairs within a family need no comparison. The other pairs of a bucket are screened by signature, in tiles of
    bounded size.
-4. A node that resembles a member of another family *visits* the *site*, a bounded part of that family, where the
-   member lives. There it is compared with all residents at once.
+4. Nodes that resemble the same pivot live together at *sites* of bounded size. A node that passes the screening
+   with another *visits* that one's site, where it is compared with all residents at once.
 
-A comparison first counts signature bits, and only a plausible pair has its texts fetched.
+So a comparison first counts signature bits, and only for a plausible pair are the texts fetched.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -24,15 +27,25 @@ from pyspark.sql import functions as F
 
 from lendrisk.llm.arrays import offsets_of, portions, ranges, run_offsets, sorted_distinct
 from lendrisk.llm.components import component_roots
-from lendrisk.llm.frames import Scratch, broadcast_if_small, having_identity, identity, part_of, scratch_space, stored
+from lendrisk.llm.frames import (
+    Scratch,
+    broadcast_if_small,
+    having_identity,
+    identity,
+    join_summary,
+    part_of,
+    scratch_space,
+    stored,
+)
 from lendrisk.llm.minhash import MinHash
 from lendrisk.llm.words import text_slices
 from lendrisk.operators.joins import join_lookup
 
 # These size the units of work. They change how comparisons are spread over tasks and skip none.
-TILE_NODES = 4096
+TILE_NODES = 1024
 SITE_SHINGLES = 250_000
 VISITORS_PER_LANE = 1000
+PAIRS_WORTH_NEW_PIVOTS = 10**9
 _PAIRS_AT_ONCE = 100_000
 
 
@@ -86,31 +99,41 @@ def _with_leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
         roots = component_roots(_links(docs, nodes, minhash, scratch), scratch)
         rooted = nodes.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
         groups = rooted.groupBy("root").agg(F.min("identity").alias("leader"), F.sum("n_rows").alias("n_rows"))
-        leaders = scratch.save(groups.where("n_rows > 1").drop("n_rows"))
-        led = scratch.save(rooted.join(broadcast_if_small(leaders), "root").select("digest", "leader"))
+        grouped = join_summary(rooted.select("root", "digest"), groups, "root", "digest", max_rows=nodes.count())
+        led = scratch.save(grouped.where("n_rows > 1").select("digest", "leader"))
         rows = join_lookup(sketches.select("identity", "n_shingles", "digest"), led, ["digest"], spread_by="identity")
         return stored(rows.select("identity", "n_shingles", F.coalesce("leader", "identity").alias("leader")))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """Enough confirmed links (``node``, ``partner``) to connect all similar nodes that share a band."""
-    members = _bucket_members(nodes, scratch)
-    colliding = scratch.save(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
-    candidates = scratch.save(nodes.drop("bands").join(broadcast_if_small(colliding), "node", "left_semi"))
+    members = _behind_pivots(nodes.select("node", F.explode("bands").alias("bucket")), scratch)
+    colliding = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    candidates = scratch.save(nodes.drop("bands").join(colliding, "node", "left_semi"))
     texts = scratch.save(_texts_of(candidates, docs))
-
-    visits = scratch.save(_visits_to_pivots(members, candidates, minhash))
-    pivots = candidates.select("node", F.col("node").alias("site"))
-    to_pivots = scratch.save(_confirm(visits, pivots, texts, minhash, scratch))
-
-    settled = scratch.save(_with_families(candidates, to_pivots, scratch))
-    visits = scratch.save(_visits_across_families(members, settled, minhash, scratch))
-    return to_pivots.union(_confirm(visits, settled.select("node", "site"), texts, minhash, scratch))
-
-
-def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    pivots = candidates.selectExpr("node", "node AS family", "node AS site")
+
+    visits, links, pairs_before = [], [], math.inf
+    while True:
+        visits.append(scratch.save(_visits_to_pivots(members, candidates, minhash)))
+        links.append(_confirm(visits[-1], pivots, texts, minhash))
+        roots = component_roots(reduce(DataFrame.union, links), scratch)
+        links = [roots.toDF("node", "partner")]
+        settled = scratch.save(_settle(candidates, roots, reduce(DataFrame.union, visits)))
+        crowd = members.where("bucket_size > 2").select("bucket", "node").join(broadcast_if_small(settled), "node")
+        mixed = scratch.save(_mixed_buckets(crowd))
+        (pairs,) = mixed.selectExpr("zeroifnull(sum(double(strays) * total))").first()
+        if not PAIRS_WORTH_NEW_PIVOTS < pairs < 0.75 * pairs_before:
+            break
+        members = _behind_pivots(members.select("bucket", "node").join(mixed, "bucket", "left_semi"), scratch)
+        pairs_before = pairs
+
+    plausible = scratch.save(_visits_across_families(crowd.join(broadcast_if_small(mixed), "bucket"), minhash))
+    return links[0].union(_confirm(plausible, settled.select("node", "family", "site"), texts, minhash))
+
+
+def _behind_pivots(postings: DataFrame, scratch: Scratch) -> DataFrame:
     """``bucket``, ``pivot``, ``bucket_size`` and ``node``, for all nodes of a bucket but its pivot."""
-    postings = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("bucket_size"))
     # Once saved, the buckets meet the postings in a plain join, whose hot keys adaptive execution splits.
     shared = broadcast_if_small(scratch.save(buckets.where("bucket_size > 1")))
@@ -131,63 +154,60 @@ def _visits_to_pivots(members: DataFrame, candidates: DataFrame, minhash: MinHas
         .join(signatures, "node")
         .join(signatures.toDF("site", "pivot_signature"), "site")
         .where(minhash.estimate("signature", "pivot_signature") >= minhash.lowest_plausible_estimate)
-        .select("node", "site")
+        .selectExpr("node", "node AS family", "site")
     )
 
 
-def _with_families(candidates: DataFrame, to_pivots: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add each node's ``family``, the ``weight`` of that in shingles, and the node's ``site`` in it."""
-    heads = to_pivots.groupBy("node").agg(F.min("partner").alias("head"))
-    kin = scratch.save(
-        candidates.join(heads, "node", "left").select(
-            "node", "n_shingles", "signature", F.coalesce("head", "node").alias("family")
-        )
+def _settle(candidates: DataFrame, roots: DataFrame, pivot_visits: DataFrame) -> DataFrame:
+    """Add each node's ``family``, and its ``site`` within the neighbourhood of the first pivot that it resembles.
+
+    ``weight`` is the number of shingles in that neighbourhood.
+    """
+    homes = pivot_visits.groupBy("node").agg(F.min("site").alias("home"))
+    placed = (
+        candidates.join(roots, "node", "left")
+        .join(homes, "node", "left")
+        .selectExpr("node", "n_shingles", "signature", "coalesce(root, node) AS family", "coalesce(home, node) AS home")
     )
-    weights = scratch.save(kin.groupBy("family").agg(F.sum("n_shingles").alias("weight")))
-    site = F.xxhash64("family", part_of("node", F.ceil(F.col("weight") / SITE_SHINGLES)))
-    return join_lookup(kin, weights, ["family"], spread_by="node").withColumn("site", site)
+    weights = placed.groupBy("home").agg(F.sum("n_shingles").alias("weight"))
+    site = F.xxhash64("home", part_of("node", F.ceil(F.col("weight") / SITE_SHINGLES)))
+    return join_summary(placed, weights, "home", "node", max_rows=candidates.count()).withColumn("site", site)
 
 
-def _visits_across_families(members: DataFrame, settled: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
-    """Screen the strays of each bucket, those outside its largest family, against all its members."""
-    crowd = members.where("bucket_size > 2").select("bucket", "node").join(broadcast_if_small(settled), "node")
-    mixed = scratch.save(
+def _mixed_buckets(crowd: DataFrame) -> DataFrame:
+    """The buckets with ``strays``: members outside their ``largest_family``."""
+    return (
         crowd.groupBy("bucket", "family")
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("total"), F.max(F.struct("count", "family")).alias("largest"))
-        .where("total > largest.count")
-        .select(
-            "bucket",
-            F.col("largest.family").alias("largest_family"),
-            F.ceil((F.col("total") - F.col("largest.count")) / TILE_NODES).alias("tile_rows"),
-            F.ceil(F.col("total") / TILE_NODES).alias("tile_columns"),
-        )
+        .selectExpr("bucket", "total", "total - largest.count AS strays", "largest.family AS largest_family")
+        .where("strays > 0")
     )
 
-    def seats(count: str, row: Column | None, column: Column | None) -> Column:
-        """A seat in each tile of one row, as a seeker, or of one column."""
-        return F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col(count) - 1),
-            lambda step: F.struct(
-                F.xxhash64("bucket", *((step, column) if row is None else (row, step))).alias("tile"),
-                F.lit(row is not None).alias("seeking"),
-            ),
-        )
 
-    seeking = seats("tile_columns", part_of("node", F.col("tile_rows")), None)
-    sought = seats("tile_rows", None, part_of("node", F.col("tile_columns")))
+def _visits_across_families(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Screen the strays of each bucket against all its members.
+
+    A bucket is a grid of tiles. Each stray seeks in the tiles of one row, and each member is sought in one column.
+    """
+    rows, columns = (F.ceil(F.col(count) / TILE_NODES) for count in ("strays", "total"))
+
+    def seat(row: Column, column: Column, seeking: bool) -> Column:
+        return F.struct(F.xxhash64("bucket", row, column).alias("tile"), F.lit(seeking).alias("seeking"))
+
+    seeking = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: seat(part_of("node", rows), column, True))
+    sought = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: seat(row, part_of("node", columns), False))
     stray = F.col("family") != F.col("largest_family")
-    seated = crowd.join(broadcast_if_small(mixed), "bucket").select(
-        F.inline(F.when(stray, F.concat(seeking, sought)).otherwise(sought)), stray.alias("stray"), *settled.columns
-    )
+    seats = F.inline(F.when(stray, F.concat(seeking, sought)).otherwise(sought))
+    seated = crowd.select(seats, stray.alias("stray"), "node", "n_shingles", "signature", "family", "weight", "site")
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             yield from _screen_tiles(tiles, minhash)
 
     tiled = seated.repartition("tile").sortWithinPartitions("tile", "seeking")
-    return tiled.mapInArrow(screen, "node bigint, site bigint").distinct()
+    return tiled.mapInArrow(screen, "node bigint, family bigint, site bigint").distinct()
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +229,8 @@ def _screen_tiles(tiles: pa.RecordBatch, minhash: MinHash) -> Iterator[pa.Record
     )
     signatures = minhash.unpack(tiles["signature"])
     sites, site_number = np.unique(site, return_inverse=True)
-    # Two strays meet twice. Only the one of lower standing, from the lighter family, visits the other.
-    standing = np.unique(np.column_stack((weight, family)), axis=0, return_inverse=True)[1].ravel()
+    # Two strays meet twice. Only the one of lower standing, from the lighter neighbourhood, visits the other.
+    standing = np.argsort(np.lexsort((node, weight)))
     standing[~stray] = len(tile)
 
     seekers, sought = np.flatnonzero(seeking), np.flatnonzero(~seeking)
@@ -219,36 +239,36 @@ def _screen_tiles(tiles: pa.RecordBatch, minhash: MinHash) -> Iterator[pa.Record
         left = np.repeat(seekers[start:end], last[start:end] - first[start:end])
         right = sought[ranges(first[start:end], last[start:end])]
         smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-        possible = (standing[left] < standing[right]) & (100 * smaller >= minhash.threshold_percent * larger)
+        possible = (standing[left] < standing[right]) & (family[left] != family[right])
+        possible &= 100 * smaller >= minhash.threshold_percent * larger
         left, right = left[possible], right[possible]
         plausible = minhash.similarity(signatures[left], signatures[right]) >= minhash.lowest_plausible_estimate
         visits = sorted_distinct(left[plausible] << 32 | site_number[right[plausible]])
-        yield pa.record_batch({"node": node[visits >> 32], "site": sites[visits & 0xFFFFFFFF]})
+        visitors = visits >> 32
+        yield pa.record_batch({"node": node[visitors], "family": family[visitors], "site": sites[visits & 0xFFFFFFFF]})
 
 
-def _confirm(
-    visits: DataFrame, residents: DataFrame, texts: DataFrame, minhash: MinHash, scratch: Scratch
-) -> DataFrame:
-    """Link each visiting ``node`` with one resident of the ``site`` whose full set is similar enough, if any is.
+def _confirm(visits: DataFrame, residents: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Link the families of visitors and residents of a ``site`` whose full sets are similar enough.
 
-    The residents of a site are connected already, so one link says it all. A much visited site is copied to several
-    lanes that share the visitors.
+    A much visited site is copied to several lanes that share the visitors.
     """
-    lanes = scratch.save(visits.groupBy("site").agg(F.ceil(F.count("*") / VISITORS_PER_LANE).alias("lanes")))
+    lanes = visits.groupBy("site").agg(F.ceil(F.count("*") / VISITORS_PER_LANE).alias("lanes"))
     everyone = visits.withColumn("visiting", F.lit(True)).unionByName(residents.withColumn("visiting", F.lit(False)))
     own_lane, all_lanes = F.array(part_of("node", F.col("lanes"))), F.sequence(F.lit(0), F.col("lanes") - 1)
     meetings = (
-        everyone.join(broadcast_if_small(lanes), "site")
+        join_summary(everyone, lanes, "site", "node", max_rows=visits.count())
+        .where("lanes IS NOT NULL")
         .withColumn("lane", F.explode(F.when(F.col("visiting"), own_lane).otherwise(all_lanes)))
         .join(texts, "node")
-        .select("site", "lane", "visiting", "node", "text")
+        .select("site", "lane", "visiting", "family", "text")
     )
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             sliced = map(minhash.shingle_sets, text_slices(batch["text"]))
             sets = (shingles[start:end].copy() for shingles, offsets in sliced for start, end in pairwise(offsets))
-            yield from zip(*(batch[name].to_pylist() for name in ("site", "lane", "visiting", "node")), sets)
+            yield from zip(*(batch[name].to_pylist() for name in ("site", "lane", "visiting", "family")), sets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links: list[tuple[int, int]] = []
@@ -259,7 +279,7 @@ def _confirm(
                 links = []
         yield _as_batch(links)
 
-    ordered = meetings.repartition("site", "lane").sortWithinPartitions("site", "lane", "visiting", "node")
+    ordered = meetings.repartition("site", "lane").sortWithinPartitions("site", "lane", "visiting", "family")
     return ordered.mapInArrow(compare, "node bigint, partner bigint")
 
 
@@ -269,16 +289,20 @@ def _as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _links_at_site(rows: Iterator[tuple[bool, int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
-    """Index the residents, who come first, and stream the visitors past them."""
+    """Index the residents, who come first, and stream the visitors past them. Only links that connect are given."""
     sides = groupby(rows, itemgetter(0))
-    _, residents, sets = zip(*next(sides)[1])
-    sizes = np.array([len(shingles) for shingles in sets])
+    _, families, sets = zip(*next(sides)[1])
+    groups, sizes = np.array(families), np.array([len(shingles) for shingles in sets])
     starts = offsets_of(sizes)[:-1]
     vocabulary, entries = np.unique(np.concatenate(sets), return_inverse=True)
-    for _, visitors in sides:
-        for _, node, shingles in visitors:
-            held = shingles[np.searchsorted(shingles[:-1], vocabulary)] == vocabulary
-            common = np.add.reduceat(held[entries], starts, dtype=np.int64)
-            similar = 100 * common >= percent * (sizes + len(shingles) - common)
-            if similar.any():
-                yield node, residents[similar.argmax()]
+    merged_into: dict[int, int] = {}
+    for _, group, shingles in next(sides, (True, ()))[1]:
+        while group in merged_into:
+            group = merged_into[group]
+        held = shingles[np.searchsorted(shingles[:-1], vocabulary)] == vocabulary
+        common = np.add.reduceat(held[entries], starts, dtype=np.int64)
+        similar = 100 * common >= percent * (sizes + len(shingles) - common)
+        first, *others = sorted({group, *groups[similar].tolist()})
+        for other in others:
+            yield other, first
+            merged_into[other] = groups[groups == other] = first
