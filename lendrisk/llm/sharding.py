@@ -1,8 +1,8 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013).
 
-Linked documents start on shards of equal size. In each round every one of them asks for the shard where most of its
-links lead, and the requests are granted, best first, as far as the shards' quotas allow. Documents without links cut
-nothing wherever they lie, so they are placed last, to level the shards.
+Linked documents start on shards of equal size. Again and again, every one of them asks for the shard where most of its
+links lead, and the requests are granted, best first, as far as the shards' quotas allow. Loose documents, which have
+no links, cut nothing wherever they lie, so they are placed last, to level the shards.
 """
 
 from dataclasses import dataclass
@@ -23,8 +23,10 @@ ROW_OVERHEAD_BYTES = 8
 _MAX_LOTS = 2**21
 _MAX_SHARDS = 1024
 _GRADES, _LOTS_PER_GRADE = 32, 32
-# Propagation ends when two rounds in a row heal less than this share of the links.
+# Propagation ends when two iterations in a row heal less than this share of the links.
 _SETTLED = 0.002
+# The order in which nodes are placed. The small loose ones come last, because they level the shards most finely.
+_LINKED, _LARGE, _SMALL = range(3)
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Sharding:
 
     shards: int
     tolerance: float = 0.02
-    max_rounds: int = 10
+    max_iterations: int = 10
 
     def __post_init__(self) -> None:
         if not 1 <= self.shards <= _MAX_SHARDS:
@@ -80,7 +82,6 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding, *, drop
             rows.groupBy("node")
             .agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
             .join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left")
-            .withColumns({"loose": F.col("degree").isNull(), "draw": F.xxhash64("node")})
         )
         places = stored(_with_first_slots(scratch.save(_place(nodes, edges, sharding, scratch)), sharding.shards))
     repeat = F.row_number().over(Window.partitionBy("node").orderBy("text_hash")) - 1
@@ -110,16 +111,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _place(nodes: DataFrame, edges: DataFrame, sharding: Sharding, scratch: Scratch) -> DataFrame:
     """``node``, ``n_rows`` and the final ``shard`` of linked and loose nodes."""
-    sums = (F.zeroifnull(F.sum(F.when(F.col("loose") == loose, F.col("size")))) for loose in (False, True))
-    linked_bytes, loose_bytes = nodes.agg(*sums).first()
-    line = scratch.save(running_totals(nodes, ["loose", "draw", "node"], {"end": F.col("size")}))
-    middle = F.col("end") - F.col("size") / 2
+    (mean_size,) = nodes.agg(F.zeroifnull(F.avg("size"))).first()
+    tier = F.when(F.col("degree") > 0, _LINKED).when(F.col("size") > mean_size, _LARGE).otherwise(_SMALL)
+    tiered = nodes.withColumns({"tier": tier, "draw": F.xxhash64("node")})
+    line = scratch.save(running_totals(tiered, ["tier", "draw", "node"], {"end": F.col("size")}))
+    tier_bytes = _totals(line, "tier", "size", _SMALL + 1)
 
-    even = np.full(sharding.shards, linked_bytes / sharding.shards)
-    linked = line.where("NOT loose").select("node", "size", "n_rows", "degree", _pour(middle, even).alias("shard"))
-    linked, loads = _propagate(linked, edges, _quotas(linked_bytes, loose_bytes, sharding), sharding, scratch)
-    loose = line.where("loose").withColumn("shard", _pour(middle - linked_bytes, _room_to_level(loads, loose_bytes)))
-    return linked.select("node", "n_rows", "shard").union(loose.select("node", "n_rows", "shard"))
+    def poured(tier: int, loads: np.ndarray) -> DataFrame:
+        middle = F.col("end") - F.col("size") / 2 - int(tier_bytes[:tier].sum())
+        shard = _pour(middle, _room_to_level(loads, tier_bytes[tier]))
+        return line.where(F.col("tier") == tier).select("node", "size", "n_rows", "degree", shard.alias("shard"))
+
+    quotas = _quotas(tier_bytes[_LINKED], tier_bytes[_LARGE:].sum(), sharding)
+    linked, loads = _propagate(poured(_LINKED, np.zeros(sharding.shards)), edges, quotas, sharding, scratch)
+    large = poured(_LARGE, loads)
+    return linked.union(large).union(poured(_SMALL, loads + _totals(large, "shard", "size", sharding.shards)))
 
 
 def _pour(position: Column, room: np.ndarray) -> Column:
@@ -141,19 +147,19 @@ def _room_to_level(loads: np.ndarray, extra: int) -> np.ndarray:
     return np.maximum(level - loads, 0)
 
 
-def _per_shard(nodes: DataFrame, column: str, shards: int) -> np.ndarray:
-    totals = dict(nodes.groupBy("shard").sum(column).collect())
-    return np.array([totals.get(shard, 0) for shard in range(shards)])
+def _totals(nodes: DataFrame, by: str, column: str, groups: int) -> np.ndarray:
+    totals = dict(nodes.groupBy(by).sum(column).collect())
+    return np.array([totals.get(group, 0) for group in range(groups)])
 
 
 def _propagate(
     nodes: DataFrame, edges: DataFrame, quotas: tuple[float, float], sharding: Sharding, scratch: Scratch
 ) -> tuple[DataFrame, np.ndarray]:
-    """Move nodes towards their neighbours for some rounds. Returns them and the bytes on each shard."""
-    loads = _per_shard(nodes, "size", sharding.shards).astype(float)
+    """Move nodes towards their neighbours until they settle. Returns them and the bytes on each shard."""
+    loads = _totals(nodes, "shard", "size", sharding.shards).astype(float)
     n_links, gained_before = edges.count() / 2, float("inf")
-    for round_number in range(sharding.max_rounds):
-        requests = scratch.save(_requests(nodes, edges, round_number, sharding.shards))
+    for iteration in range(sharding.max_iterations):
+        requests = scratch.save(_requests(nodes, edges, iteration, sharding.shards))
         if requests.isEmpty():
             break
         due, lot = requests.where("due"), ["shard", "destination", "lot", "stranded"]
@@ -171,18 +177,18 @@ def _propagate(
     return nodes, loads
 
 
-def _requests(nodes: DataFrame, edges: DataFrame, round_number: int, shards: int) -> DataFrame:
+def _requests(nodes: DataFrame, edges: DataFrame, iteration: int, shards: int) -> DataFrame:
     """For each node with more links into another shard than into its own: the destination, the gain and the lot.
 
-    Neighbours that follow each other at once would only trade places. So a request is ``due`` in even rounds if it
-    follows a neighbour with a smaller id, and in odd rounds if it follows one with a larger id.
+    Neighbours that follow each other at once would only trade places. So a request is ``due`` in even iterations if
+    it follows a neighbour with a smaller id, and in odd ones if it follows one with a larger id.
 
     Lots rank requests by the bytes moved per link gained. Following a hub ranks low, since its many neighbours may
     never fit in one shard and should not crowd out the small groups that do.
     """
 
     def seniority(column: str) -> Column:
-        return F.col(column) if round_number % 2 else F.bitwise_not(column)
+        return F.col(column) if iteration % 2 else F.bitwise_not(column)
 
     current = broadcast_if_small(nodes.select("node", "size", "degree", "shard"))
     pulls = (
@@ -197,7 +203,7 @@ def _requests(nodes: DataFrame, edges: DataFrame, round_number: int, shards: int
     lots = min(_MAX_LOTS // (2 * shards**2), _GRADES * _LOTS_PER_GRADE)
     price = F.col("size") / F.col("gain") * best["crowd"]
     grade = F.least(F.greatest(F.floor(F.log2(price)), F.lit(0)), F.lit(_GRADES - 1))
-    rank = grade * _LOTS_PER_GRADE + F.pmod(F.xxhash64("node", F.lit(round_number)), F.lit(_LOTS_PER_GRADE))
+    rank = grade * _LOTS_PER_GRADE + F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(_LOTS_PER_GRADE))
     return (
         pulls.join(current, "node")
         .withColumn("gain", best["links"] - F.zeroifnull(at_home["links"]))
@@ -245,7 +251,7 @@ def grant(lots: pa.Table, loads: np.ndarray, least: float, most: float) -> tuple
 
 
 def _with_first_slots(nodes: DataFrame, shards: int) -> DataFrame:
-    rows = _per_shard(nodes, "n_rows", shards)
+    rows = _totals(nodes, "shard", "n_rows", shards)
     shard_start = F.from_json(F.lit(str((np.cumsum(rows) - rows).tolist())), "array<bigint>")[F.col("shard")]
     shuffled = nodes.withColumn("draw", F.xxhash64(F.lit("slot"), "node"))
     counted = running_totals(shuffled, ["shard", "draw", "node"], {"end": F.col("n_rows")})

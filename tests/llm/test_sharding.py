@@ -102,5 +102,5 @@ def test_the_job_keeps_equal_texts_together_in_even_shards(spark, medium_tables)
     for doc_id, size, _, shard, _ in manifest:
         loads[shard] += size
         shards_of_text[texts[doc_id]].add(shard)
-    assert np.abs(loads - loads.mean()).max() <= max(row[1] for row in manifest)
+    assert np.abs(loads / loads.mean() - 1).max() <= 0.03
     assert all(len(shards) == 1 for shards in shards_of_text.values())
