@@ -1,5 +1,6 @@
 """The main text of web pages: what fills the slots of the part of the host's template where articles go."""
 
+from bisect import bisect_left
 from itertools import groupby
 
 import pyarrow as pa
@@ -51,13 +52,13 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
 def main_text(page: Outline, template: dict[int, float]) -> str:
     """The article of one page. ``template`` maps the tokens of the host's template to their slot shares."""
     weights = [0 if token in template else weight for token, weight in zip(page.tokens, prose_weights(page))]
-    own_shares = slot_shares(page.tokens, page.kinds, weights)
-    main = _main_container(page, own_shares | template)
+    shares = slot_shares(page.tokens, page.kinds, weights) | template
+    main = _main_container(page, shares)
     boxes = [element for element in page.elements if element.role == main.role]
     slots = [block for block in page.blocks if not (block.element.furniture or page.tokens[block.position] in template)]
     start = _headline_before(boxes[0], slots)
     article = [block for block in slots if start <= block.position < boxes[-1].end]
-    return "\n\n".join(block.text for block in _without_menus(article))
+    return "\n\n".join(block.text for block in _without_menus(_without_widgets(page, article, shares, template)))
 
 
 def _main_container(page: Outline, shares: dict[int, float]) -> Element:
@@ -84,10 +85,34 @@ def _headline_before(main: Element, slots: list[Block]) -> int:
     return max((position for position in headlines if main.parent.start < position < main.start), default=main.start)
 
 
+def _without_widgets(
+    page: Outline, article: list[Block], shares: dict[int, float], template: dict[int, float]
+) -> list[Block]:
+    """Leave out the template's own boxes within the article: those with a fixed label and those after the body."""
+    body_role = max((block.element.role for block in article), key=shares.get, default=None)
+    body = [block.position for block in article if block.element.role == body_role]
+    labels = [block.position for block in page.blocks if page.tokens[block.position] in template]
+
+    def holds_any(box: Element, positions: list[int]) -> bool:
+        return bisect_left(positions, box.start) < bisect_left(positions, box.end)
+
+    def is_widget(box: Element) -> bool:
+        if box.tag not in ("div", "section") or box.role not in template or box.holds_headline or holds_any(box, body):
+            return False
+        return holds_any(box, labels) or (box.start > body[-1] and shares[box.role] < shares[body_role])
+
+    widgets = set()
+    for element in page.elements[1:] if body else ():
+        if element.parent.start in widgets or is_widget(element):
+            widgets.add(element.start)
+    return [block for block in article if block.element.start not in widgets]
+
+
 def _without_menus(blocks: list[Block]) -> list[Block]:
+    """Leave out runs of links, and a lone link unless it is a paragraph, a heading or the like."""
     kept: list[Block] = []
     for linked, run in groupby(blocks, lambda block: block.link_chars >= _MENU_LINK_SHARE * len(block.text)):
         neighbours = list(run)
-        if not linked or len(neighbours) < _MENU_BLOCKS:
+        if not linked or (len(neighbours) < _MENU_BLOCKS and neighbours[0].element.tag != "div"):
             kept += neighbours
     return kept
