@@ -39,7 +39,7 @@ class Bootstrapping:
     conflict_weight: float = 2.0
     unknown_weight: float = 0.25
     doubt: float = 2.0
-    max_rounds: int = 5
+    max_iterations: int = 5
 
 
 def find_personal_data(
@@ -119,7 +119,7 @@ def score_values(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrappin
     known = scratch.save(_most_confident(certain))
     sizes = scratch.save(graph.groupBy("pattern").agg(F.count("*").alias("n_values")).where("n_values > 1"))
     n_known = known.count()
-    for _ in range(bootstrapping.max_rounds):
+    for _ in range(bootstrapping.max_iterations):
         trusted = scratch.save(trusted_patterns(graph, sizes, known, bootstrapping))
         extracted = join_lookup(graph, trusted, ["pattern"], spread_by="value").dropna().select(*known.columns)
         known = scratch.save(_most_confident(known.union(extracted)))

@@ -139,7 +139,7 @@ def _normal_equations(examples: DataFrame, features: FourierMap, folds: int) ->
 
 
 def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
-    """Ridge weights. The constant is all but unpenalized, so that unfamiliar texts score near the base rate."""
+    """Ridge weights. The constant is penalized only enough to keep the system solvable without examples."""
     penalty = np.append(np.full(len(equations) - 1, ridge), 1e-9)
     return np.linalg.solve(equations[:, :-1] + np.diag(penalty), equations[:, -1])
 

@@ -60,7 +60,7 @@ def test_patterns_of_seeds_find_unseen_formats_and_those_find_further_patterns(s
     assert found[0] == [("phone", "+1 555 010 0000")]
     assert found[30] == found[42] == [("likely_phone", "020 7946 0000")]
     assert found[-3:] == [[("likely_phone", "01632/960001")], [], [("credential", "hunter22")]]
-    assert found_values(spark, texts, bootstrapping=Bootstrapping(max_rounds=1))[-3] == []
+    assert found_values(spark, texts, bootstrapping=Bootstrapping(max_iterations=1))[-3] == []
 
 
 def test_neither_a_context_of_mixed_kinds_nor_one_repeated_seed_earns_trust(spark):
