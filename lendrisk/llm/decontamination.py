@@ -41,12 +41,12 @@ class Matching:
     Items are indexed in pieces of at most ``piece_words``, and passages are twice as long. A piece is retrieved if a
     passage holds ``min_score`` of its BM25 weight. A word of the item is matched if it lies in three consecutive words
     that the document has too. The item has leaked if ``min_overlap`` of both its question and its answer are matched,
-    or of either if that makes ``lone_part_words`` words. Fewer than ``min_words`` matched words prove nothing unless
+    or of either and ``lone_part_words`` words in all. Fewer than ``min_words`` matched words prove nothing unless
     they are the whole item, and items below ``shortest_item`` words cannot be told from chance at all.
     """
 
     piece_words: int = 64
-    min_score: float = 0.4
+    min_score: float = 0.3
     min_overlap: float = 0.5
     min_words: int = 8
     lone_part_words: int = 13
@@ -55,10 +55,9 @@ class Matching:
 
     def convicts(self, question: np.ndarray, answer: np.ndarray) -> bool:
         """Judge by which words of the question and of the answer are matched."""
-        parts = [part for part in (question, answer) if len(part)]
-        present = [part for part in parts if part.mean() >= self.min_overlap]
-        enough = question.sum() + answer.sum() >= min(self.min_words, len(question) + len(answer))
-        return (enough and len(present) == len(parts)) or any(part.sum() >= self.lone_part_words for part in present)
+        present = [part.mean() >= self.min_overlap for part in (question, answer) if len(part)]
+        needed = min(self.min_words, len(question) + len(answer)) if all(present) else self.lone_part_words
+        return any(present) and question.sum() + answer.sum() >= needed
 
 
 def as_continuations(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:

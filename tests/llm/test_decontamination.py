@@ -53,6 +53,7 @@ def test_leaks_are_caught_at_any_offset_and_lookalikes_are_not(spark, monkeypatc
         (whole[3].upper().replace(" ", " — "), [3]),
         (edited(whole[4], 5, seed=1), [4]),
         (f"{whole[6]} {prose(500, 900)} {whole[5]} {whole[6]}", [5, 6]),
+        (" ".join(words_of(whole[10])[-22:]), [10]),
         (items[7][1], [7]),
         (items[8][2], []),
         (" ".join(sorted(words_of(whole[9]))), []),
