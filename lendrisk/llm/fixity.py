@@ -77,7 +77,7 @@ def merkle_levels(records: DataFrame, shape: TreeShape, scratch: Scratch) -> lis
 
     def level(children: DataFrame, child: Column, number: int) -> DataFrame:
         nodes = children.groupBy("replica", "archive", F.col("parent").alias("node")).agg(
-            F.array_distinct(F.sort_array(F.collect_list(child))).alias("records"), F.every("intact").alias("intact")
+            F.sort_array(F.collect_set(child)).alias("records"), F.every("intact").alias("intact")
         )
         entries = F.transform("records", lambda entry: F.concat_ws(":", entry["offset"], entry["hash"]))
         parent = F.expr(f"node div {shape.fan_out:d}") if number + 1 < shape.root_level else F.lit(0).cast("long")

@@ -39,8 +39,8 @@ _LIST_DISCOUNT = 4
 class Deduction:
     """Which classes belong to a template.
 
-    A class must have a tag, occur on ``min_pages`` different pages and on ``min_support`` of its host's, and be valid on
-    ``min_valid`` of those. One whose text averages over ``max_wording`` of a page's is an article that was copied.
+    A class must have a tag, occur on ``min_pages`` different pages and on ``min_support`` of its host's, and be valid
+    on ``min_valid`` of those. One whose text averages over ``max_wording`` of a page's is an article that was copied.
     """
 
     min_pages: int = 3

@@ -86,7 +86,9 @@ def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
             .groupBy("origin", "identity", "size")
             .agg(F.count("*").alias("n_rows"))
         )
-        sizes = scratch.save(units.groupBy("origin").agg(F.sum(words).alias("source_size"), F.count("*").alias("units")))
+        sizes = scratch.save(
+            units.groupBy("origin").agg(F.sum(words).alias("source_size"), F.count("*").alias("units"))
+        )
         sources = _with_targets(scratch.save(_with_weights(sizes, mixture.weights)), mixture)
         length = (F.col("units") * F.col("expected").cast("decimal(16, 12)")).cast("decimal(27, 12)")
         sources = scratch.save(

@@ -90,4 +90,5 @@ def test_an_empty_table(spark):
 
 def test_the_job_equals_comparing_all_pairs(spark, medium_tables):
     texts = dict(rows(jobs.read_table(spark, medium_tables, "documents"), "doc_id", "text"))
-    assert dict(rows(jobs.near_duplicates(spark, medium_tables), "doc_id", "component_id")) == duplicate_groups(texts, 4)
+    found = rows(jobs.near_duplicates(spark, medium_tables), "doc_id", "component_id")
+    assert dict(found) == duplicate_groups(texts, 4)

@@ -70,7 +70,8 @@ def test_neither_a_context_of_mixed_kinds_nor_one_repeated_seed_earns_trust(spar
 
 
 def test_callers_can_seed_kinds_of_their_own(spark):
-    seeds = small_frame(spark, [*(("patient", f"px-{n:05}") for n in range(8)), (None, None)], "kind string, value string")
+    known = [("patient", f"px-{n:05}") for n in range(8)]
+    seeds = small_frame(spark, [*known, (None, None)], "kind string, value string")
     found = found_values(spark, [f"admitted under chart PX-{n:05}" for n in range(10)], seeds=seeds)
     assert found[9] == [("likely_patient", "PX-00009")]
 
@@ -78,7 +79,8 @@ def test_callers_can_seed_kinds_of_their_own(spark):
 def test_redaction_covers_overlapping_spans(spark):
     docs = numbered(spark, ["é 10.0.0.1@example.org, 10.0.0.2.", "nothing", None])
     spanned = docs.join(find_personal_data(docs), "doc_id").orderBy("doc_id")
-    assert column(spanned.select(redact("text", "spans").alias("safe")), "safe") == ["é [EMAIL], [IP].", "nothing", None]
+    redacted = spanned.select(redact("text", "spans").alias("text"))
+    assert column(redacted, "text") == ["é [EMAIL], [IP].", "nothing", None]
 
 
 def test_odd_rows_and_an_empty_table(spark):

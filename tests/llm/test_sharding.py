@@ -69,7 +69,7 @@ def test_a_group_too_large_for_one_shard_is_split_and_the_others_are_not(spark):
 
 
 def test_each_shared_long_line_is_one_link_to_its_first_document(spark):
-    docs = numbered(spark, ["long one\nlong two\nab", "long two\nlong one\nlong one", "ab\nlong three", None, "long two"])
+    docs = numbered(spark, ["long one\nlong two\nab", "long two\nlong one\nlong one", "ab\nlong six", None, "long two"])
     assert sorted(rows(link_shared_passages(docs, min_bytes=5))) == [(1, 0), (1, 0), (4, 0)]
 
 
