@@ -33,7 +33,8 @@ WITH monthly AS (
 later AS (SELECT month_start, {_ATTRIBUTE_VALUES} FROM monthly),
 baseline AS (SELECT {_ATTRIBUTE_VALUES} FROM credit_train),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY attribute ORDER BY x) AS place, count(*) OVER (PARTITION BY attribute) AS n
+    SELECT *, row_number() OVER (PARTITION BY attribute ORDER BY x) AS place,
+        count(*) OVER (PARTITION BY attribute) AS n
     FROM baseline WHERE x IS NOT NULL
 ),
 edges AS (SELECT DISTINCT attribute, x AS edge FROM ranked, range(1, 10) AS tenths(k) WHERE place = (k * n + 9) // 10),

@@ -194,7 +194,7 @@ def test_updates_merged_in_parts_survive_touched_files_and_a_new_release(
     assert sorted(column(store.read(revisions.INVALID_UPDATES), "update_id")) == sorted(invalid)
 
 
-def test_scores_can_be_merged_in_parts_and_unknown_borrowers_stay_aside(spark, awkward_tables, records, store, tmp_path):
+def test_scores_merge_in_parts_and_unknown_borrowers_stay_aside(spark, awkward_tables, records, store, tmp_path):
     log = records["score_log"]
     for part in (log[700:], log[:700], log[600:800]):
         data_dir = samples.write_tables(tmp_path / "data", {"scored_book": records["scored_book"], "score_log": part})

@@ -70,7 +70,10 @@ def test_time_to_high_tier(spark, data_dir):
 
 
 def test_compare_logged_models(spark, data_dir):
-    expected = [("baseline", 4, 3.5 / 4, (1 + 2 / 3) / 2, 1, 0.5, 1, 4), ("main", 4, 0.5, (1 / 2 + 2 / 3) / 2, 0, 0, 1, 5)]
+    expected = [
+        ("baseline", 4, 3.5 / 4, (1 + 2 / 3) / 2, 1, 0.5, 1, 4),
+        ("main", 4, 2 / 4, (1 / 2 + 2 / 3) / 2, 0, 0, 1, 5),
+    ]
     assert_rows(sorted(rows(evaluation.compare_logged_models(spark, data_dir))), expected)
 
 
