@@ -22,7 +22,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
-_CANDIDATE = re.compile(r"[(+]?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?!\w))++|[\w@]++(?:[.+/-][\w@]++)*+")
+_HINT = re.compile(r"[0-9@]|[\[(]at[\])]| dot ")
+# A candidate is an address that is spelled out, a series of digit groups, or a single token.
+_CANDIDATE = re.compile(
+    r"""\w++(?:[.+-]\w++)*+ (?: \ ?[\[(]at[\])]\ ? [\w-]++ (?:(?:\.|\ ?[\[(]dot[\])]\ ?)[\w-]++)++
+                              | \ at\ [\w-]++ (?:\ dot\ [\w-]++)++ )
+      | [(+]?[0-9]++ (?:[ ()./-]{1,2}[0-9]++(?!\w))++
+      | [\w@]++ (?:[.+/-][\w@]++)*+""",
+    re.VERBOSE,
+)
 _MIN_CANDIDATE_LENGTH = 6
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARS, _CONTEXT_TOKENS = 60, 3
@@ -62,11 +70,11 @@ def format_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def mentions(text: str) -> list[Mention]:
-    """All format matches, labelled values and candidates: tokens or groups of digits with a digit or an @ in them."""
+    """All format matches, labelled values and candidates. All have a digit or an @, if only spelled out."""
     spans: list[tuple[str | None, int, int]] = []
-    # No span crosses a line, so only lines with a digit or an @ need a closer look.
+    # No span crosses a line, so only lines with such a hint need a closer look.
     position = 0
-    while hint := _DIGIT_OR_AT.search(text, position):
+    while hint := _HINT.search(text, position):
         start = text.rfind("\n", 0, hint.start()) + 1
         position = end if (end := text.find("\n", hint.end())) >= 0 else len(text)
         spans += [(kind, start + first, start + last) for kind, first, last in _spans_of_line(text[start:position])]
@@ -84,7 +92,7 @@ def _spans_of_line(line: str) -> Iterator[tuple[str | None, int, int]]:
     covered_to = list(accumulate((end for _, _, end in certain), max, initial=0))
     for token in _CANDIDATE.finditer(line):
         start, end = token.span()
-        if end - start >= _MIN_CANDIDATE_LENGTH and _DIGIT_OR_AT.search(line, start, end):
+        if end - start >= _MIN_CANDIDATE_LENGTH and _HINT.search(line, start, end):
             if covered_to[bisect_left(starts, end)] <= start:
                 yield None, start, end
 

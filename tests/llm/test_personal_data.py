@@ -46,6 +46,12 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - start < 20
 
 
+def test_candidates_are_numbers_codes_handles_and_spelled_out_addresses():
+    values = ["(020) 7946-0000", "AB-12/x9", "@some_one", "j.doe [at] example [dot] org", "jo at example dot org"]
+    found = mentions(", or at ".join(["plain words in 1999", *values]))
+    assert [(mention.kind, mention.value) for mention in found] == [(None, value) for value in values]
+
+
 def found_values(spark, texts, **options):
     spans = dict(rows(find_personal_data(numbered(spark, texts), **options)))
     return [[(span["kind"], text[span["start"] : span["end"]]) for span in spans[n]] for n, text in enumerate(texts)]
