@@ -42,7 +42,7 @@ from lendrisk.llm.words import text_slices
 from lendrisk.operators.joins import join_lookup
 
 # These size the units of work. They change how comparisons are spread over tasks and skip none.
-TILE_NODES = 1024
+TILE_NODES = 256
 SITE_SHINGLES = 250_000
 VISITORS_PER_LANE = 1000
 PAIRS_WORTH_NEW_PIVOTS = 10**9
