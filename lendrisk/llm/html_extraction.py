@@ -11,10 +11,12 @@ from lendrisk.llm.frames import host_of, scratch_space, stored
 from lendrisk.llm.html_outline import CONTAINERS, Block, Element, Outline, outline
 from lendrisk.llm.html_templates import Deduction, deduce_templates, prose_weights, slot_shares, with_templates
 
-# The article lies in the innermost container that holds this share of the slot text, or in an <article> with less.
-_MAIN_SHARE, _ARTICLE_SHARE = 0.6, 0.15
+# The article lies in the innermost container that holds this share of the slot text. Less will do for one that has
+# both the headline and the fullest slot, and still less for an <article>.
+_MAIN_SHARE, _HEADLINED_SHARE, _ARTICLE_SHARE = 0.6, 0.3, 0.15
 # Consecutive blocks that are this much link text form a menu.
 _MENU_LINK_SHARE, _MENU_BLOCKS = 0.8, 2
+_WIDGET_TAGS = ("div", "section")
 
 
 def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
@@ -53,15 +55,20 @@ def main_text(page: Outline, template: dict[int, float]) -> str:
     """The article of one page. ``template`` maps the tokens of the host's template to their slot shares."""
     weights = [0 if token in template else weight for token, weight in zip(page.tokens, prose_weights(page))]
     shares = slot_shares(page.tokens, page.kinds, weights) | template
-    main = _main_container(page, shares)
-    boxes = [element for element in page.elements if element.role == main.role]
     slots = [block for block in page.blocks if not (block.element.furniture or page.tokens[block.position] in template)]
+    boxes = _boxes_like(_main_container(page, shares, _fullest_slot(slots, shares)), page)
     start = _headline_before(boxes[0], slots)
     article = [block for block in slots if start <= block.position < boxes[-1].end]
     return "\n\n".join(block.text for block in _without_menus(_without_widgets(page, article, shares, template)))
 
 
-def _main_container(page: Outline, shares: dict[int, float]) -> Element:
+def _fullest_slot(blocks: list[Block], shares: dict[int, float]) -> list[int]:
+    """The positions of those blocks whose role has the greatest share."""
+    role = max((block.element.role for block in blocks), key=shares.get, default=None)
+    return [block.position for block in blocks if block.element.role == role]
+
+
+def _main_container(page: Outline, shares: dict[int, float], body: list[int]) -> Element:
     containers = [element for element in page.elements if element.tag in CONTAINERS and not element.furniture]
     articles = [
         element
@@ -72,11 +79,20 @@ def _main_container(page: Outline, shares: dict[int, float]) -> Element:
         return max(articles, key=lambda element: (element.holds_headline, shares[element.role]))
     main = containers[0]
     for element in containers:
-        if element.end < main.end and shares[element.role] >= _MAIN_SHARE:
+        # A single block under the headline may be a mere lead, with the body still to come.
+        headlined = element.holds_headline and len(body) > 1 and element.start < body[0] and body[-1] < element.end
+        if element.end < main.end and shares[element.role] >= (_HEADLINED_SHARE if headlined else _MAIN_SHARE):
             main = element
     return main
 
 
+def _boxes_like(main: Element, page: Outline) -> list[Element]:
+    """An article that comes in several boxes of one role also fills their namesakes that open in another way."""
+    if sum(element.role == main.role for element in page.elements) == 1:
+        return [main]
+    return [box for box in page.elements[1:] if (box.name, box.parent.role) == (main.name, main.parent.role)]
+
+
 def _headline_before(main: Element, slots: list[Block]) -> int:
     """Where the article begins: at its container, or at a headline that stands before it under the same parent."""
     if main.holds_headline or main.parent is None:
@@ -89,17 +105,17 @@ def _without_widgets(
     page: Outline, article: list[Block], shares: dict[int, float], template: dict[int, float]
 ) -> list[Block]:
     """Leave out the template's own boxes within the article: those with a fixed label and those after the body."""
-    body_role = max((block.element.role for block in article), key=shares.get, default=None)
-    body = [block.position for block in article if block.element.role == body_role]
+    body = _fullest_slot(article, shares)
+    body_share = max((shares[block.element.role] for block in article), default=0.0)
     labels = [block.position for block in page.blocks if page.tokens[block.position] in template]
 
     def holds_any(box: Element, positions: list[int]) -> bool:
         return bisect_left(positions, box.start) < bisect_left(positions, box.end)
 
     def is_widget(box: Element) -> bool:
-        if box.tag not in ("div", "section") or box.role not in template or box.holds_headline or holds_any(box, body):
+        if box.tag not in _WIDGET_TAGS or box.role not in template or box.holds_headline or holds_any(box, body):
             return False
-        return holds_any(box, labels) or (box.start > body[-1] and shares[box.role] < shares[body_role])
+        return holds_any(box, labels) or (box.start > body[-1] and shares[box.role] < body_share)
 
     widgets = set()
     for element in page.elements[1:] if body else ():

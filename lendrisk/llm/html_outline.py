@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import xxhash
@@ -45,13 +46,19 @@ _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?true|display
 
 @dataclass(slots=True)
 class Element:
-    """A block element. ``role`` hashes its path from the root; it spans the tokens from ``start`` to ``end``."""
+    """A block element, which spans the tokens from ``start`` to ``end``.
+
+    Its ``name`` is its tag with the words of its class and id, its ``opening`` the tag of the first element within it,
+    and its ``role`` a hash of its path from the root.
+    """
 
     tag: str
-    role: int
+    name: str
     parent: "Element | None"
     start: int
     end: int = 0
+    opening: str = ""
+    role: int = 0
     chars: int = 0
     furniture: bool = False
     in_article: bool = False
@@ -102,7 +109,7 @@ class _Builder:
         self.open_tags: dict[str, int] = dict.fromkeys(_BLOCKS, 0)
         self.pieces: list[str] = []
         self.link_chars, self.in_link = 0, False
-        self.current = Element("html", 0, None, 0)
+        self.current = Element("html", "html", None, 0)
         self._enter(self.current)
 
     def add_text(self, text: str) -> None:
@@ -134,18 +141,22 @@ class _Builder:
             # A class such as "has-sidebar", or a form, may wrap the article itself.
             wraps_page = element.tag in ("body", "main") or (element.holds_headline and 2 * element.chars > total)
             element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
+        _assign_roles(self.page.elements)
+        self.page.tokens = tokens = [0] * len(self.page.kinds)
+        for element in self.page.elements:
+            tokens[element.start], tokens[element.end] = element.role, element.role + CLOSE
+        for block in self.page.blocks:
+            tokens[block.position] = _hash(block.text, block.element.role + TEXT)
         return self.page
 
-    def _emit(self, kind: int, token: int) -> int:
+    def _emit(self, kind: int) -> int:
         self.page.kinds.append(kind)
-        self.page.tokens.append(token)
-        return len(self.page.tokens) - 1
+        return len(self.page.kinds) - 1
 
     def _end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                position = self._emit(TEXT, _hash(text, self.current.role + TEXT))
-                self.page.blocks.append(Block(text, self.link_chars, self.current, position))
+                self.page.blocks.append(Block(text, self.link_chars, self.current, self._emit(TEXT)))
                 self.current.chars += len(text)
             self.pieces, self.link_chars = [], 0
 
@@ -159,12 +170,13 @@ class _Builder:
             furniture = furniture or not _FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
             # These two often carry the page's own categories as classes.
             name = tag if tag in ("body", "article") else " ".join([tag, *words])
-        element = Element(tag, _hash(name, parent.role), parent, len(self.page.tokens))
+        parent.opening = parent.opening or tag
+        element = Element(tag, name, parent, len(self.page.kinds))
         element.furniture, element.in_article = furniture, parent.in_article or tag in ("article", "main")
         self._enter(element)
 
     def _enter(self, element: Element) -> None:
-        self._emit(OPEN, element.role)
+        self._emit(OPEN)
         self.page.elements.append(element)
         self.open_tags[element.tag] += 1
         self.current = element
@@ -176,7 +188,7 @@ class _Builder:
 
     def _close(self) -> None:
         element = self.current
-        element.end = self._emit(CLOSE, element.role + CLOSE)
+        element.end = self._emit(CLOSE)
         self.open_tags[element.tag] -= 1
         self.in_link = False
         if parent := element.parent:
@@ -186,5 +198,22 @@ class _Builder:
             self.current = parent
 
 
+def _assign_roles(elements: list[Element]) -> None:
+    """Hash the paths. Sibling boxes of one name, such as the bare cells of a layout, differ by how they open.
+
+    Boxes within an article or beside its headline are the author's, and keep one role however they open.
+    """
+    authored = {element.parent.start for element in elements if element.tag == "h1" and element.parent.tag != "body"}
+    openings: dict[tuple[int, str], set[str]] = defaultdict(set)
+    for element in elements[1:]:
+        if element.tag == "article" or element.parent.start in authored:
+            authored.add(element.start)
+        elif element.tag in ("div", "td"):
+            openings[element.parent.start, element.name].add(element.opening)
+    for element in elements[1:]:
+        ambiguous = len(openings.get((element.parent.start, element.name), ())) > 1
+        element.role = _hash(f"{element.name}>{element.opening}" if ambiguous else element.name, element.parent.role)
+
+
 def _hash(text: str, seed: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 2
