@@ -27,7 +27,7 @@ class TreeShape:
     root_level: int = 3
 
 
-def audit_replicas(archives: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
+def audit_replicas(archives: DataFrame, shape: TreeShape = TreeShape(), *, streamed: bool = False) -> DataFrame:
     """Compare the copies in ``archives`` (``replica``, ``archive``, ``content``) and say where each is wrong.
 
     A faultless copy gives one row with the ``finding`` ``intact``, any other one row per fault. All rows have
@@ -41,15 +41,18 @@ def audit_replicas(archives: DataFrame, shape: TreeShape = TreeShape()) -> DataF
     - ``unexpected``: a record that most replicas lack;
     - ``absent``: the replica lacks the whole archive.
 
-    Null content is an empty, corrupt file, and a null name is the empty name. Repeated rows count once. Other columns
-    are ignored, and an empty table gives an empty result. A task holds one file at a time; only hashes are shuffled.
+    Only hashes are shuffled. A task holds one file at a time or, if ``streamed``, reads it piece by piece from the
+    column ``location``, which suits files of a gigabyte and more. ``warc.read_replicas`` gives both columns.
+
+    A null content or location is an empty, corrupt file, and a null name is the empty name. Repeated rows count once.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     named = archives.select(
         *(F.coalesce(archives[name].cast("string"), F.lit("")).alias(name) for name in ("replica", "archive")),
-        archives["content"].cast("binary").alias("content"),
+        archives["location"] if streamed else archives["content"].cast("binary").alias("content"),
     )
     with scratch_space(archives.sparkSession) as scratch:
-        levels = merkle_levels(hash_records(named), shape, scratch)
+        levels = merkle_levels(hash_records(named, streamed=streamed), shape, scratch)
         names = levels[-1].select("replica").distinct().limit(_MAX_REPLICAS + 1)
         replicas = sorted(name for (name,) in names.collect())
         if len(replicas) > _MAX_REPLICAS:

@@ -2,15 +2,17 @@
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import batched
-from typing import NamedTuple
+from itertools import batched, chain
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ _RECORD_TYPES = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary(),
 _RECORDS_PER_BATCH = 10_000
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_HEADER_END = re.compile(_BLANK_LINE)
+_LONGEST_MARKER = len(b"WARC/1.1\r\n")
 _FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r\n]*)")
 _MAX_HEADER_BYTES = 2**20
-_INFLATE_BYTES = 2**13
+_CHUNK_BYTES = 2**13
+_BUFFER_BYTES = 2**23
 # Leaves and inner nodes of a Merkle tree are hashed under different prefixes, as in RFC 6962.
 _LEAF_PREFIX = b"\x00"
 
@@ -56,90 +61,128 @@ def resource_record(uri: str | None, body: bytes, date: str, *, compressed: bool
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """``replica``, ``archive`` (the file's name) and ``content`` of the WARC files in each replica's folder."""
+    """``replica``, ``archive`` (the file's name), ``location`` and ``content`` of the WARC files in each folder.
+
+    Spark opens a file only if ``content`` is asked for.
+    """
 
     def read(replica: str) -> DataFrame:
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folders[replica])
-        return files.select(F.lit(replica).alias("replica"), F.col("_metadata.file_name").alias("archive"), "content")
+        name, location = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+        return files.select(F.lit(replica), name, location, "content").toDF("replica", "archive", "location", "content")
 
     return reduce(DataFrame.union, map(read, folders))
 
 
-def hash_records(archives: DataFrame) -> DataFrame:
-    """One row of ``RECORDS`` per stretch of each archive. Contents are hashed where they are read, a file at a time."""
+def hash_records(archives: DataFrame, *, streamed: bool = False) -> DataFrame:
+    """One row of ``RECORDS`` per stretch of each archive. Contents are hashed where they are read, a file at a time.
+
+    With ``streamed``, tasks read from ``location`` through a small buffer rather than take ``content`` whole. Files
+    may then be of any size, but must lie where PyArrow can open them: a mounted disk, HDFS, S3, GCS or Azure.
+    """
+    source, open_file = ("location", _open_location) if streamed else ("content", io.BytesIO)
+
+    def records(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for replica, archive, value in zip(batch["replica"].to_pylist(), batch["archive"].to_pylist(), batch[source]):
+            with open_file(value.as_py()) if value.is_valid else io.BytesIO() as file:
+                yield from ((replica, archive, *record) for record in split_records(file))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (replica, archive, *record)
-            for batch in batches
-            for replica, archive, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2])
-            for record in split_records(content.as_py() or b"")
-        )
-        for some in batched(rows, _RECORDS_PER_BATCH):
+        for some in batched(chain.from_iterable(map(records, batches)), _RECORDS_PER_BATCH):
             columns = [pa.array(values, kind) for values, kind in zip(zip(*some), _RECORD_TYPES)]
             yield pa.record_batch(columns, names=["replica", "archive", *Record._fields])
 
-    return archives.select("replica", "archive", "content").mapInArrow(scan, RECORDS)
+    return archives.select("replica", "archive", source).mapInArrow(scan, RECORDS)
 
 
-def split_records(content: bytes) -> Iterator[Record]:
+def split_records(file: BinaryIO) -> Iterator[Record]:
     """Stretches that cover the file without gaps. An empty file is one empty stretch that is not intact."""
-    view = memoryview(content)
+    size = file.seek(0, io.SEEK_END)
 
     def stretch(start: int, end: int, fields: dict[bytes, bytes] | None) -> Record:
-        digest = hashlib.sha256(_LEAF_PREFIX)
-        digest.update(view[start:end])
+        digest = _digest("sha256", chain([_LEAF_PREFIX], _chunks(file, start, end)))
         uri = (fields or {}).get(b"warc-target-uri")
-        return Record(start, end - start, digest.digest(), fields is not None, uri and uri.decode(errors="replace"))
+        return Record(start, end - start, digest, fields is not None, uri.decode(errors="replace") if uri else None)
 
     covered = position = 0
-    while marker := _RECORD_START.search(content, position):
-        start = marker.start()
-        read = _read_plain if marker[0].startswith(b"WARC") else _read_member
-        if (found := read(content, start)) is None:
+    while (start := _find(file, _RECORD_START, position, size)) is not None:
+        read = _read_plain if _read(file, start, start + 4) == b"WARC" else _read_member
+        if (found := read(file, start, size)) is None:
             position = start + 1
             continue
         if covered < start:
             yield stretch(covered, start, None)
         yield stretch(start, *found)
         covered = position = found[0]
-    if covered < len(content) or not content:
-        yield stretch(covered, len(content), None)
+    if covered < size or not size:
+        yield stretch(covered, size, None)
+
+
+def _open_location(location: str) -> BinaryIO:
+    system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+
+
+def _read(file: BinaryIO, start: int, end: int) -> bytes:
+    file.seek(start)
+    return file.read(end - start)
+
+
+def _chunks(file: BinaryIO, start: int, end: int) -> Iterator[bytes]:
+    for position in range(start, end, _CHUNK_BYTES):
+        yield _read(file, position, min(position + _CHUNK_BYTES, end))
+
+
+def _find(file: BinaryIO, marker: re.Pattern[bytes], start: int, end: int) -> int | None:
+    """Where the first marker between two offsets begins. Chunks overlap, so that none hides on a boundary."""
+    for position in range(start, end, _CHUNK_BYTES):
+        if found := marker.search(_read(file, position, min(position + _CHUNK_BYTES + _LONGEST_MARKER, end))):
+            return position + found.start()
+    return None
+
+
+def _digest(algorithm: str, chunks: Iterator[bytes]) -> bytes:
+    digest = hashlib.new(algorithm)
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.digest()
 
 
-def _header(data: bytes, start: int) -> tuple[int, dict[bytes, bytes]] | None:
-    """Where the block begins and the named fields, if a header with a length begins at ``start``."""
-    end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    fields = {name.lower(): value.strip() for name, value in _FIELD.findall(data, start, end)}
+def _fields(header: bytes) -> dict[bytes, bytes] | None:
+    """The named fields, if this is the header of a record and states a length."""
+    fields = {name.lower(): value.strip() for name, value in _FIELD.findall(header)}
     has_length = re.fullmatch(rb"[0-9]{1,18}", fields.get(b"content-length", b""))
-    return (end + len(_BLANK_LINE), fields) if has_length and data.startswith(b"WARC/", start) else None
+    return fields if has_length and header.startswith(b"WARC/") else None
 
 
-def _read_plain(content: bytes, start: int) -> tuple[int, dict[bytes, bytes]] | None:
+def _read_plain(file: BinaryIO, start: int, size: int) -> tuple[int, dict[bytes, bytes]] | None:
     """The end and the fields of a plain record that is complete and matches its block digest, if it states one."""
-    if (header := _header(content, start)) is None:
+    header_end = _find(file, _HEADER_END, start, min(start + _MAX_HEADER_BYTES, size))
+    if header_end is None or (fields := _fields(_read(file, start, header_end))) is None:
         return None
-    block_start, fields = header
+    block_start = header_end + len(_BLANK_LINE)
     block_end = block_start + int(fields[b"content-length"])
-    if not content.startswith(_BLANK_LINE, block_end):
+    end = block_end + len(_BLANK_LINE)
+    if end > size or _read(file, block_end, end) != _BLANK_LINE:
         return None
     algorithm, _, stated = fields.get(b"warc-block-digest", b"").lower().rstrip(b"=").partition(b":")
     if algorithm in (b"md5", b"sha1", b"sha256"):
-        actual = hashlib.new(algorithm.decode(), memoryview(content)[block_start:block_end]).digest()
+        actual = _digest(algorithm.decode(), _chunks(file, block_start, block_end))
         if stated not in (actual.hex().encode(), base64.b32encode(actual).lower().rstrip(b"=")):
             return None
-    return block_end + len(_BLANK_LINE), fields
+    return end, fields
 
 
-def _read_member(content: bytes, start: int) -> tuple[int, dict[bytes, bytes]] | None:
+def _read_member(file: BinaryIO, start: int, size: int) -> tuple[int, dict[bytes, bytes]] | None:
     """The end and the fields of a gzip member that passes its CRC. Only the head of the record is kept."""
     inflater, head, position = zlib.decompressobj(wbits=31), b"", start
-    while not inflater.eof and position < len(content):
-        chunk = content[position : position + _INFLATE_BYTES]
+    for chunk in _chunks(file, start, size):
         position += len(chunk)
         try:
             head += inflater.decompress(chunk)[: _MAX_HEADER_BYTES - len(head)]
         except zlib.error:
             return None
-    header = _header(head, 0) if inflater.eof else None
-    return header and (position - len(inflater.unused_data), header[1])
+        if inflater.eof:
+            fields = _fields(head[: max(head.find(_BLANK_LINE), 0)])
+            return fields and (position - len(inflater.unused_data), fields)
+    return None

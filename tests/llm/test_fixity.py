@@ -2,6 +2,9 @@
 
 import gzip
 import hashlib
+import io
+import random
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -45,7 +48,7 @@ def test_records_round_trip_plain_and_compressed():
     assert gzip.decompress(b"".join(PACKED)) == b"".join(PLAIN)
     for compressed, records in ((True, PACKED), (False, PLAIN)):
         nested = resource_record(None, b"".join(PLAIN + PACKED) * 40, "2025-01-01T00:00:00Z", compressed=compressed)
-        found = list(split_records(b"".join([*records, nested])))
+        found = list(split_records(io.BytesIO(b"".join([*records, nested]))))
         assert [(one.length, one.intact) for one in found] == [(len(data), True) for data in (*records, nested)]
         assert (found[3].uri, found[-1].uri) == ("http://example.org/3", "about:blank")
 
@@ -54,12 +57,32 @@ def test_records_round_trip_plain_and_compressed():
 @given(st.sampled_from([PACKED[:4], PLAIN[:4]]), st.integers(0, 700), st.integers(0, 200), st.binary(max_size=9))
 def test_any_damage_leaves_the_file_covered_and_the_other_records_readable(records, start, cut, noise):
     content = replaced(records, 1, records[1][:start] + noise + records[1][start + cut :])
-    found = list(split_records(content))
+    found = list(split_records(io.BytesIO(content)))
     pieces = [content[one.offset : one.offset + one.length] for one in found]
     assert b"".join(pieces) == content
     assert {records[0], records[2], records[3]} <= {piece for piece, one in zip(pieces, found) if one.intact}
 
 
+@pytest.mark.parametrize("data", [PACKED[0], PLAIN[0]], ids=["compressed", "plain"])
+def test_a_record_is_found_wherever_it_begins_after_damage(data):
+    for gap in range(2**13 - 12, 2**13 + 12):
+        found = split_records(io.BytesIO(bytes(gap) + data))
+        assert [(one.offset, one.intact) for one in found] == [(0, False), (gap, True)]
+
+
+def test_memory_does_not_grow_with_the_file_its_records_or_its_damage(tmp_path):
+    body = random.Random(1).randbytes(2**24)
+    pieces = [resource_record(None, body, "2025-01-01T00:00:00Z", compressed=packed) for packed in (True, False)]
+    (tmp_path / "large.warc").write_bytes(b"".join([*pieces, bytes(2**24)]))
+    tracemalloc.start()
+    with (tmp_path / "large.warc").open("rb") as file:
+        found = [(one.length, one.intact) for one in split_records(file)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(len(pieces[0]), True), (len(pieces[1]), True), (2**24, False)]
+    assert peak < 2**22
+
+
 def test_roots_equal_a_plain_tree_and_the_descent_reaches_only_the_damaged_range(spark):
     level, width = {offset(PLAIN, n): hashlib.sha256(b"\0" + data).hexdigest() for n, data in enumerate(PLAIN)}, 1024
     for number in range(4):
@@ -105,12 +128,14 @@ def test_each_kind_of_fault_is_located_and_blamed_on_the_right_replica(spark):
     }
 
 
-def test_two_folders_of_files_repair_each_other(spark, tmp_path):
-    for replica, damaged in (("east", 2), ("west", 33)):
-        (tmp_path / replica).mkdir()
-        (tmp_path / replica / "crawl.warc.gz").write_bytes(replaced(PACKED, damaged, flipped(PACKED[damaged])))
-        (tmp_path / replica / "notes.txt").write_text("not an archive")
-    audit = audit_replicas(read_replicas(spark, {name: str(tmp_path / name) for name in ("east", "west")}))
+@pytest.mark.parametrize("streamed", [False, True])
+def test_two_folders_of_files_repair_each_other(spark, tmp_path, streamed):
+    folders = {"east": tmp_path / "east", "west": tmp_path / "100% west"}
+    for folder, damaged in zip(folders.values(), (2, 33)):
+        folder.mkdir()
+        (folder / "crawl.warc.gz").write_bytes(replaced(PACKED, damaged, flipped(PACKED[damaged])))
+        (folder / "notes.txt").write_text("not an archive")
+    audit = audit_replicas(read_replicas(spark, {name: str(path) for name, path in folders.items()}), streamed=streamed)
     assert sorted(rows(audit, "archive", "replica", "finding", "offset", "length", "repair_from")) == [
         ("crawl.warc.gz", "east", "corrupt", offset(PACKED, 2), len(PACKED[2]), "west"),
         ("crawl.warc.gz", "west", "corrupt", offset(PACKED, 33), len(PACKED[33]), "east"),
