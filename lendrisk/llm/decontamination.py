@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from lendrisk.llm.arrays import GOLDEN, as_lists, offsets_of
 from lendrisk.llm.bm25 import BM25, BlockMaxIndex
-from lendrisk.llm.frames import having_identity, identity, part_of, scratch_space, stored
+from lendrisk.llm.frames import Scratch, having_identity, identity, part_of, scratch_space, stored
 from lendrisk.llm.words import WORD_PATTERN, Words, per_text
 
-# Items are indexed in segments of about this many words. Each goes to all tasks and costs a pass over the corpus.
+# Items are indexed in segments of about this many words. One at a time goes to all tasks, for a pass over the corpus.
 SEGMENT_WORDS = 1_000_000
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -81,9 +81,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     repeated results, repeated items count once, equal items under different ids are all reported, and null ids pass
     through. Other columns are ignored. Without items all is clean, and without documents the result is empty.
     """
-    found = stored(
-        _leaks(docs, items, matching).groupBy("identity").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    )
+    with scratch_space(docs.sparkSession) as scratch:
+        per_document = _leaks(docs, items, matching, scratch).groupBy("identity")
+        found = stored(per_document.agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
     leaks = F.coalesce("leaks", F.array())
     return (
         docs.select(identity(docs).alias("identity"))
@@ -99,7 +99,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` finds clean."""
-    return having_identity(docs, stored(_leaks(docs, items, matching).select("identity").distinct()), keep=False)
+    with scratch_space(docs.sparkSession) as scratch:
+        contaminated = stored(_leaks(docs, items, matching, scratch).select("identity").distinct())
+    return having_identity(docs, contaminated, keep=False)
 
 
 def _normalized_words(texts: pa.Array) -> Words:
@@ -114,30 +116,32 @@ def _terms(text: str) -> Column:
     return per_text(text, compute, "array<bigint>")
 
 
-def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """``identity`` and ``leak`` for each row of ``docs`` and each item found in it."""
-    with scratch_space(docs.sparkSession) as scratch:
-        analysed = scratch.save(
-            items.select(F.col("item_id").cast("long"), _terms("question").alias("q"), _terms("answer").alias("a"))
-            .select("item_id", F.size("q").alias("question_words"), F.concat("q", "a").alias("terms"))
-            .distinct()
-            .withColumn("entry", F.monotonically_increasing_id())
-        ).where(F.size("terms") >= max(matching.shortest_item, _MATCH_WORDS))
-        n_pieces = F.ceil(F.size("terms") / matching.piece_words)
-        start, end = (F.floor((F.col("piece") + step) * F.size("terms") / n_pieces).cast("int") for step in (0, 1))
-        pieces = analysed.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))).select(
-            F.struct("entry", "piece").alias("unit"), F.slice("terms", start + 1, end - start).alias("terms")
-        )
-        postings = scratch.save(matching.bm25.postings(pieces, scratch).select("unit.*", "term", "weight"))
-        n_segments = math.ceil((analysed.agg(F.sum(F.size("terms"))).first()[0] or 1) / SEGMENT_WORDS)
+def _leaks(docs: DataFrame, items: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
+    """``identity`` and ``leak`` for each row of ``docs`` and each item found in it.
+
+    What a segment finds is saved before the next is built, so memory does not grow with the number of items.
+    """
+    analysed = scratch.save(
+        items.select(F.col("item_id").cast("long"), _terms("question").alias("q"), _terms("answer").alias("a"))
+        .select("item_id", F.size("q").alias("question_words"), F.concat("q", "a").alias("terms"))
+        .distinct()
+        .withColumn("entry", F.monotonically_increasing_id())
+    ).where(F.size("terms") >= max(matching.shortest_item, _MATCH_WORDS))
+    n_pieces = F.ceil(F.size("terms") / matching.piece_words)
+    start, end = (F.floor((F.col("piece") + step) * F.size("terms") / n_pieces).cast("int") for step in (0, 1))
+    pieces = analysed.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))).select(
+        F.struct("entry", "piece").alias("unit"), F.slice("terms", start + 1, end - start).alias("terms")
+    )
+    postings = scratch.save(matching.bm25.postings(pieces, scratch).select("unit.*", "term", "weight"))
+    n_segments = math.ceil((analysed.agg(F.sum(F.size("terms"))).first()[0] or 1) / SEGMENT_WORDS)
 
-        def search_segment(number: int) -> DataFrame:
-            own = part_of("entry", n_segments) == number
-            segment = _Segment(analysed.where(own).toArrow(), postings.where(own).toArrow(), matching)
-            leaks = per_text("text", segment.leaks, _LEAKS)
-            return docs.select(identity(docs).alias("identity"), F.explode(leaks).alias("leak"))
+    def search_segment(number: int) -> DataFrame:
+        own = part_of("entry", n_segments) == number
+        segment = _Segment(analysed.where(own).toArrow(), postings.where(own).toArrow(), matching)
+        leaks = per_text("text", segment.leaks, _LEAKS)
+        return scratch.save(docs.select(identity(docs).alias("identity"), F.explode(leaks).alias("leak")))
 
-        return reduce(DataFrame.union, map(search_segment, range(n_segments)))
+    return reduce(DataFrame.union, map(search_segment, range(n_segments)))
 
 
 class _Segment:
