@@ -11,7 +11,16 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendrisk.llm.arrays import GOLDEN, as_struct, begins_run, lists_as_matrix, matrix_as_lists, offsets_of, scramble
+from lendrisk.llm.arrays import (
+    GOLDEN,
+    as_lists,
+    as_struct,
+    begins_run,
+    lists_as_matrix,
+    matrix_as_lists,
+    offsets_of,
+    scramble,
+)
 from lendrisk.llm.words import Words, per_text
 
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -44,6 +53,15 @@ class MinHash:
         fields = "n_shingles: bigint, digest: binary, bands: array<bigint>, signature: array<bigint>"
         return per_text(text, self._sketch, f"struct<{fields}>")
 
+    def shingles(self, text: Column | str) -> Column:
+        """The whole set, as an array."""
+
+        def sets(texts: pa.Array) -> pa.Array:
+            shingles, offsets = self.shingle_sets(texts)
+            return as_lists(shingles.view(np.int64), offsets)
+
+        return per_text(text, sets, "array<bigint>")
+
     def estimate(self, left: Column | str, right: Column | str) -> Column:
         """The Jaccard similarity that two columns of signatures suggest."""
 

@@ -6,9 +6,11 @@ Every pair that shares a band is accounted for, yet the pairs of a bucket are ne
 2. Each node is compared with the *pivot*, the first node, of each of its buckets. The nodes that this connects form
    a *family*. However many near copies a text has, they are joined in linear work. While that keeps thinning out
    huge buckets, it is repeated with new pivots.
-3. Pairs within a family need no comparison. The other pairs of a bucket are screened by signature, in tiles of
+3. Where thousands of families still share a bucket, as those that quote one long passage do, they are regrouped by
+   their rarer shingles, which parts no similar pair, and meet the pivots of these smaller buckets.
+4. Pairs within a family need no comparison. The other pairs of a bucket are screened by signature, in tiles of
    bounded size.
-4. Nodes that resemble the same pivot live together at *sites* of bounded size. A node that passes the screening
+5. Nodes that resemble the same pivot live together at *sites* of bounded size. A node that passes the screening
    with another *visits* that one's site, where it is compared with all residents at once.
 
 So a comparison first counts signature bits, and only for a plausible pair are the texts fetched.
@@ -18,7 +20,8 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lendrisk.llm.arrays import offsets_of, portions, ranges, run_offsets, sorted_distinct
 from lendrisk.llm.components import component_roots
+from lendrisk.llm.crowded_buckets import regroup_by_rare_shingles
 from lendrisk.llm.frames import (
     Scratch,
     broadcast_if_small,
@@ -46,6 +50,8 @@ TILE_NODES = 256
 SITE_SHINGLES = 250_000
 VISITORS_PER_LANE = 1000
 PAIRS_WORTH_NEW_PIVOTS = 10**9
+# One bucket beyond the first limit has all beyond the second regrouped, since they hold much the same nodes.
+STRAYS_WORTH_REGROUPING, STRAYS_OF_A_CROWD = 4096, 64
 _PAIRS_AT_ONCE = 100_000
 
 
@@ -107,37 +113,74 @@ def _with_leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _links(docs: DataFrame, nodes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """Enough confirmed links (``node``, ``partner``) to connect all similar nodes that share a band."""
-    members = _behind_pivots(nodes.select("node", F.explode("bands").alias("bucket")), scratch)
+    members = _behind_pivots(nodes.select("node", F.explode("bands").alias("bucket")), F.min("node"), scratch)
     colliding = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     candidates = scratch.save(nodes.drop("bands").join(colliding, "node", "left_semi"))
     texts = scratch.save(_texts_of(candidates, docs))
-    pivots = candidates.selectExpr("node", "node AS family", "node AS site")
-
-    visits, links, pairs_before = [], [], math.inf
-    while True:
-        visits.append(scratch.save(_visits_to_pivots(members, candidates, minhash)))
-        links.append(_confirm(visits[-1], pivots, texts, minhash))
-        roots = component_roots(reduce(DataFrame.union, links), scratch)
-        links = [roots.toDF("node", "partner")]
-        settled = scratch.save(_settle(candidates, roots, reduce(DataFrame.union, visits)))
-        crowd = members.where("bucket_size > 2").select("bucket", "node").join(broadcast_if_small(settled), "node")
-        mixed = scratch.save(_mixed_buckets(crowd))
-        (pairs,) = mixed.selectExpr("zeroifnull(sum(double(strays) * total))").first()
-        if not PAIRS_WORTH_NEW_PIVOTS < pairs < 0.75 * pairs_before:
-            break
-        members = _behind_pivots(members.select("bucket", "node").join(mixed, "bucket", "left_semi"), scratch)
-        pairs_before = pairs
 
-    plausible = scratch.save(_visits_across_families(crowd.join(broadcast_if_small(mixed), "bucket"), minhash))
-    return links[0].union(_confirm(plausible, settled.select("node", "family", "site"), texts, minhash))
+    families = _Families(candidates, texts, minhash, scratch)
+    undecided = families.gather(members)
+    if undecided.most_strays > STRAYS_WORTH_REGROUPING:
+        undecided = min(undecided, families.gather(families.regroup(undecided)), key=attrgetter("pairs"))
+    plausible = scratch.save(_visits_across_families(undecided.members, minhash))
+    return reduce(DataFrame.union, [*families.links, _confirm(plausible, undecided.residents, texts, minhash)])
+
+
+class _Undecided(NamedTuple):
+    """The ``members`` of the buckets that hold several families, and the ``pairs`` that screening them would take."""
+
+    members: DataFrame
+    residents: DataFrame
+    pairs: float
+    most_strays: int
+
+
+class _Families:
+    """The ``links`` that comparisons with pivots have found among the candidates."""
+
+    def __init__(self, candidates: DataFrame, texts: DataFrame, minhash: MinHash, scratch: Scratch) -> None:
+        self.candidates, self.texts, self.minhash, self.scratch = candidates, texts, minhash, scratch
+        self.links: list[DataFrame] = []
+        self.visits: list[DataFrame] = []
+
+    def gather(self, members: DataFrame) -> _Undecided:
+        """Compare the members with their pivots, and with new ones for as long as that saves many pairs."""
+        undecided, pairs_before = self._meet_pivots(members), math.inf
+        while PAIRS_WORTH_NEW_PIVOTS < undecided.pairs < 0.75 * pairs_before:
+            pairs_before = undecided.pairs
+            undecided = self._meet_pivots(_behind_pivots(undecided.members, F.min("node"), self.scratch))
+        return undecided
+
+    def regroup(self, undecided: _Undecided) -> DataFrame:
+        """Replace the crowded buckets. The smallest set is now the pivot, as it adds least to a common passage."""
+        is_crowded = F.col("strays") > STRAYS_OF_A_CROWD
+        crowd = self.texts.join(undecided.members.where(is_crowded), "node", "left_semi")
+        sets = crowd.select("node", self.minhash.shingles("text").alias("shingles"))
+        regrouped = regroup_by_rare_shingles(sets, self.minhash.threshold_percent, self.scratch)
+        postings = self.scratch.save(regrouped.union(undecided.members.where(~is_crowded).select(*regrouped.columns)))
+        return _behind_pivots(postings, F.min(F.struct("n_shingles", "node"))["node"], self.scratch)
+
+    def _meet_pivots(self, members: DataFrame) -> _Undecided:
+        save = self.scratch.save
+        pivots = self.candidates.selectExpr("node", "node AS family", "node AS site")
+        self.visits.append(save(_visits_to_pivots(members, self.candidates, self.minhash)))
+        self.links.append(_confirm(self.visits[-1], pivots, self.texts, self.minhash))
+        roots = component_roots(reduce(DataFrame.union, self.links), self.scratch)
+        self.links = [roots.toDF("node", "partner")]
+        settled = save(_settle(self.candidates, roots, reduce(DataFrame.union, self.visits)))
+        crowd = members.where("bucket_size > 2").select("bucket", "node").join(broadcast_if_small(settled), "node")
+        mixed = save(_mixed_buckets(crowd))
+        work = mixed.selectExpr("zeroifnull(sum(double(strays) * total))", "zeroifnull(max(strays))").first()
+        residents = settled.select("node", "family", "site")
+        return _Undecided(crowd.join(broadcast_if_small(mixed), "bucket"), residents, *work)
 
 
-def _behind_pivots(postings: DataFrame, scratch: Scratch) -> DataFrame:
-    """``bucket``, ``pivot``, ``bucket_size`` and ``node``, for all nodes of a bucket but its pivot."""
-    buckets = postings.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("bucket_size"))
+def _behind_pivots(postings: DataFrame, pivot: Column, scratch: Scratch) -> DataFrame:
+    """``bucket``, ``pivot``, ``bucket_size`` and ``node``, for all nodes of a bucket but the one ``pivot`` picks."""
+    buckets = postings.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("bucket_size"))
     # Once saved, the buckets meet the postings in a plain join, whose hot keys adaptive execution splits.
     shared = broadcast_if_small(scratch.save(buckets.where("bucket_size > 1")))
-    return scratch.save(postings.join(shared, "bucket").where("node != pivot"))
+    return scratch.save(postings.select("bucket", "node").join(shared, "bucket").where("node != pivot"))
 
 
 def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:

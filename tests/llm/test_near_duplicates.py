@@ -1,11 +1,13 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from lendrisk.llm import frames, jobs, near_duplicates
 from lendrisk.llm.components import component_roots
+from lendrisk.llm.crowded_buckets import regroup_by_rare_shingles
 from lendrisk.llm.frames import scratch_space
 from lendrisk.llm.minhash import MinHash
 from lendrisk.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -72,6 +74,47 @@ def test_tiny_work_units_and_shuffled_joins_lose_no_link(spark, hard_texts, monk
     assert dict(found) == duplicate_groups(dict(enumerate(hard_texts)), 5)
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_regrouping_parts_no_similar_sets(spark, percent):
+    rng = random.Random(percent)
+    sets = [set(rng.sample(range(14), rng.randint(1, 12))) | set(range(100 * n, 100 * n + n % 3)) for n in range(700)]
+    table = small_frame(spark, enumerate(map(sorted, sets)), "node bigint, shingles array<bigint>")
+    buckets = defaultdict(set)
+    with scratch_space(spark) as scratch:
+        for bucket, node in rows(regroup_by_rare_shingles(table, percent, scratch), "bucket", "node"):
+            buckets[node].add(bucket)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, one), (b, other) in pairs if 100 * len(one & other) >= percent * len(one | other)]
+    assert len(similar) > 100
+    assert all(buckets[a] & buckets[b] for a, b in similar)
+
+
+def test_documents_that_share_only_a_long_passage_are_not_screened_in_pairs(spark, monkeypatch):
+    """The passage makes up 65 to 85 percent of each text, and every tenth text has a near copy."""
+    texts = [f"{span('passage', 0, 104)} {span(n, 0, 18 + n % 36)}" for n in range(600)]
+    texts += [edited(text, 2, n) for n, text in enumerate(texts[::10])]
+    screen, screened = near_duplicates._visits_across_families, []
+
+    def watched(members, minhash):
+        screened.extend(column(members, "bucket"))
+        return screen(members, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_visits_across_families", watched)
+    monkeypatch.setattr(near_duplicates, "STRAYS_WORTH_REGROUPING", 8)
+    monkeypatch.setattr(near_duplicates, "STRAYS_OF_A_CROWD", 8)
+    found = rows(find_near_duplicates(numbered(spark, texts)), "doc_id", "component_id")
+    assert dict(found) == duplicate_groups(dict(enumerate(texts)), 5)
+    assert sum(size**2 for size in Counter(screened).values()) < len(texts)
+
+
+def test_regrouped_crowds_lose_no_link(spark, hard_texts, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "STRAYS_WORTH_REGROUPING", 4)
+    monkeypatch.setattr(near_duplicates, "STRAYS_OF_A_CROWD", 4)
+    texts = [*hard_texts, *(f"{span('quote', 0, 80)} {span(n, 0, 20)}" for n in range(700))]
+    found = rows(find_near_duplicates(numbered(spark, texts)), "doc_id", "component_id")
+    assert dict(found) == duplicate_groups(dict(enumerate(texts)), 5)
+
+
 def test_odd_rows(spark):
     docs = corpus.odd_documents(spark)
     found = Counter(rows(find_near_duplicates(docs)))
