@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendrisk.functions.categories import ordinal, sort_order
-from lendrisk.functions.numbers import MICROS_PER_DAY, micros_between, share
+from lendrisk.functions.numbers import MICROS_PER_DAY, micros_between, share, utc_month
 from lendrisk.operators.ordering import sort_ranges, with_previous
 from lendrisk.operators.records import newest_per_key
 from lendrisk.operators.reports import in_report_order
@@ -33,6 +33,12 @@ def newest_scores(log: DataFrame, model: str = MAIN) -> DataFrame:
     return newest_per_key(model_scores(log, model), JOIN_KEY, CALL_ORDER)
 
 
+def monthly_scores(log: DataFrame, model: str = MAIN) -> DataFrame:
+    """Each borrower's newest score in each UTC month, named by its ``month_start``, in which they got one."""
+    dated = model_scores(log, model).withColumn("month_start", utc_month("scored_at"))
+    return newest_per_key(dated, [*JOIN_KEY, "month_start"], CALL_ORDER)
+
+
 def newest_scores_per_model(log: DataFrame) -> DataFrame:
     """Each borrower's newest score from each model. A failed call never replaces a score."""
     scores = log.where(F.isnotnull(SCORE)).select(*KEY, MODEL_NAME, *CALL_COLUMNS)

@@ -103,3 +103,34 @@ newest_calls AS (
     SELECT * FROM calls
     QUALIFY row_number() OVER (PARTITION BY source_flag, id ORDER BY scored_at DESC, score_id DESC) = 1
 )"""
+
+# Follows the clauses baseline (attribute, x) and later (month_start, attribute, x).
+POPULATION_STABILITY = """
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY attribute ORDER BY x) AS place,
+        count(*) OVER (PARTITION BY attribute) AS n
+    FROM baseline WHERE x IS NOT NULL
+),
+edges AS (SELECT DISTINCT attribute, x AS edge FROM ranked, range(1, 10) AS tenths(k) WHERE place = (k * n + 9) // 10),
+binned AS (
+    SELECT month_start, attribute,
+        if(x IS NULL, -1, (SELECT count(*) FROM edges WHERE edges.attribute = v.attribute AND edge < x)) AS bin
+    FROM (SELECT * FROM later UNION ALL SELECT NULL, * FROM baseline) AS v
+),
+counts AS (SELECT month_start, attribute, bin, count(*) AS n FROM binned GROUP BY ALL),
+bins AS (
+    SELECT month_start, attribute,
+        unnest(range(-1, 1 + (SELECT count(*) FROM edges WHERE edges.attribute = m.attribute))) AS bin
+    FROM (SELECT DISTINCT month_start, attribute FROM later) AS m
+),
+shares AS (
+    SELECT month_start, attribute, bin, coalesce(now.n, 0) AS n,
+        (coalesce(now.n, 0) + 0.5::DOUBLE) / sum(coalesce(now.n, 0) + 0.5::DOUBLE) OVER own AS a,
+        (coalesce(past.n, 0) + 0.5::DOUBLE) / sum(coalesce(past.n, 0) + 0.5::DOUBLE) OVER own AS e
+    FROM bins LEFT JOIN counts AS now USING (month_start, attribute, bin)
+    LEFT JOIN (SELECT attribute, bin, n FROM counts WHERE month_start IS NULL) AS past USING (attribute, bin)
+    WINDOW own AS (PARTITION BY month_start, attribute)
+)
+SELECT month_start, attribute, sum(n)::BIGINT AS borrower_count, sum(if(bin = -1, n, 0))::BIGINT AS null_count,
+    sum((a - e) * ln(a / e)) AS psi
+FROM shares GROUP BY ALL"""

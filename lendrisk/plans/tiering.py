@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from lendrisk.operators import default_rates, economics, score_history, tiers
+from lendrisk.operators.drift import population_stability
 from lendrisk.plans.inputs import book_cuts, tiered_book
 from lendrisk.runtime import in_parallel
 from lendrisk.schemas import KEY, SCORE
@@ -85,3 +86,13 @@ def tier_migration(spark: SparkSession, data_dir: str, policy: TierPolicy = Tier
 def outreach_triggers(spark: SparkSession, data_dir: str, policy: TierPolicy = TierPolicy()) -> DataFrame:
     """Find every scoring call that moved a borrower up a tier, which is when outreach should start."""
     return score_history.escalations(SCORE_LOG.read(spark, data_dir), book_cuts(spark, data_dir, policy))
+
+
+def monitor_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per UTC month how far the main model's scores have drifted from those that the tiers were cut on.
+
+    A borrower counts once a month, with their newest score of that month. Failed calls do not count.
+    """
+    monthly = score_history.monthly_scores(SCORE_LOG.read(spark, data_dir))
+    drift = population_stability(SCORED_BOOK.read(spark, data_dir), monthly, [SCORE], "month_start")
+    return drift.select("month_start", "borrower_count", "psi")

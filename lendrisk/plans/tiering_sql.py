@@ -1,6 +1,6 @@
 """The results of ``tiering``, restated in DuckDB SQL."""
 
-from lendrisk.plans.inputs_sql import BOOK, IS_LABELLED, MAIN_CALLS, tier
+from lendrisk.plans.inputs_sql import BOOK, IS_LABELLED, MAIN_CALLS, POPULATION_STABILITY, tier
 
 RISK_TIERS = f"{BOOK} SELECT source_flag, id, default_proba, risk_tier FROM book"
 
@@ -48,3 +48,13 @@ SELECT score_id, source_flag, id, scored_at, default_proba,
 FROM calls
 QUALIFY list_position(['Low', 'Medium', 'High'], risk_tier)
     > list_position(['Low', 'Medium', 'High'], coalesce(previous_tier, 'Low'))"""
+
+SCORE_DRIFT = f"""
+WITH later AS (
+    SELECT date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start, 'score' AS attribute,
+        default_proba AS x
+    FROM score_log WHERE model_name = 'main' AND default_proba IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source_flag, id, month_start ORDER BY scored_at DESC, score_id DESC) = 1
+),
+baseline AS (SELECT 'score' AS attribute, default_proba AS x FROM scored_book)
+SELECT month_start, borrower_count, psi FROM (WITH {POPULATION_STABILITY})"""
