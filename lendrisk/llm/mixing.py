@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.llm.frames import broadcast_if_small, identity, scratch_space, stored
+from lendrisk.llm.frames import Scratch, broadcast_if_small, identity, scratch_space, stored
+from lendrisk.llm.repeats import number_repeats
 from lendrisk.llm.words import WORD_PATTERN
 from lendrisk.operators.joins import join_lookup
 from lendrisk.operators.ordering import running_totals
@@ -43,31 +44,43 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     ``taken`` (words, repeats counted), ``source``, ``expected_copies`` and ``copies``.
 
     A null or empty text has size 0, a source without words gets no copies, and the null source is a source like any
-    other. Ties in size are ordered by a seeded hash, so reruns agree. Rows equal in id, text and source, a null id
-    included, are drawn together as one longer document. Other columns are ignored; an empty table gives no rows.
+    other. Ties in size are ordered by a seeded hash, so reruns agree. Repeated rows are each drawn on their own, and
+    ids, null ones too, pass through. Other columns are ignored, and an empty table gives no rows.
     """
-    return _repeat(_draw(docs, mixture), F.col("n_rows")).select(
-        "identity.doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("copies") * F.col("size")).alias("taken"),
-        F.when(~F.col("origin.missing"), F.col("origin.name")).alias("source"),
-        F.col("expected").cast("double").alias("expected_copies"),
-        "copies",
-    )
+    with scratch_space(docs.sparkSession) as scratch:
+        return stored(
+            _draw(docs, mixture, scratch).select(
+                "identity.doc_id",
+                "size",
+                "source_size",
+                "target",
+                (F.col("copies") * F.col("size")).alias("taken"),
+                F.when(~F.col("origin.missing"), F.col("origin.name")).alias("source"),
+                F.col("expected").cast("double").alias("expected_copies"),
+                "copies",
+            )
+        )
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of ``docs``, with all their columns unchanged, each as many times as ``plan_mix`` says."""
-    draws = broadcast_if_small(_draw(docs, mixture).where("copies > 0").select("identity", "origin", "copies"))
-    drawn = docs.join(draws, (identity(docs) == draws["identity"]) & (_origin(docs) == draws["origin"]))
-    rows = drawn.select(F.struct(docs["*"]).alias("document"), draws["copies"])
-    return _repeat(rows, F.col("copies")).select("document.*")
-
+    """The rows of ``docs``, with all their columns unchanged, each as many times as ``plan_mix`` says.
 
-def _repeat(df: DataFrame, times: Column) -> DataFrame:
-    return df.withColumn("repetition", F.explode(F.sequence(F.lit(1), times)))
+    Rows equal in id, text and source cannot be matched to their own draws, which differ by one copy at most. All of
+    them get the ``fewest`` copies, and as many as were ``favoured`` get one more.
+    """
+    with scratch_space(docs.sparkSession) as scratch:
+        draws = stored(
+            _draw(docs, mixture, scratch)
+            .groupBy(F.struct("origin", "identity").alias("key"))
+            .agg(F.count("*").alias("n_rows"), F.min("copies").alias("fewest"), F.sum("copies").alias("total"))
+            .where("total > 0")
+            .selectExpr("key", "n_rows", "fewest", "total - fewest * n_rows AS favoured")
+        )
+    key = F.struct(_origin(docs).alias("origin"), identity(docs).alias("identity"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    drawn = number_repeats(rows, "key", draws.where("favoured > 0")).join(broadcast_if_small(draws), "key")
+    copies = F.col("fewest") + (F.col("repeat") < F.col("favoured")).cast("int")
+    return drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).select("document.*")
 
 
 def _origin(df: DataFrame) -> Column:
@@ -76,33 +89,29 @@ def _origin(df: DataFrame) -> Column:
     return F.struct(source.isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name"))
 
 
-def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """One saved row per distinct document, with its number of rows and the copies of each."""
-    size = F.zeroifnull(F.regexp_count(docs["text"], F.lit(WORD_PATTERN))).cast("long")
-    words = F.col("size") * F.col("n_rows")
-    with scratch_space(docs.sparkSession) as scratch:
-        units = scratch.save(
-            docs.select(_origin(docs).alias("origin"), identity(docs).alias("identity"), size.alias("size"))
-            .groupBy("origin", "identity", "size")
-            .agg(F.count("*").alias("n_rows"))
-        )
-        sizes = scratch.save(
-            units.groupBy("origin").agg(F.sum(words).alias("source_size"), F.count("*").alias("units"))
-        )
-        sources = _with_targets(scratch.save(_with_weights(sizes, mixture.weights)), mixture)
-        length = (F.col("units") * F.col("expected").cast("decimal(16, 12)")).cast("decimal(27, 12)")
-        sources = scratch.save(
-            running_totals(sources, ["origin"], {"end": length}).withColumn("start", F.col("end") - length)
+def _draw(docs: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFrame:
+    """For each row of ``docs``, without its text: its source's figures and its ``copies``."""
+    units = scratch.save(
+        docs.select(
+            _origin(docs).alias("origin"),
+            identity(docs).alias("identity"),
+            F.zeroifnull(F.regexp_count(docs["text"], F.lit(WORD_PATTERN))).cast("long").alias("size"),
+            F.monotonically_increasing_id().alias("serial"),
         )
-        lined_up = join_lookup(units, sources, ["origin"], spread_by="identity").withColumns(
-            {"words": words, "tiebreak": F.xxhash64(F.lit(mixture.seed), "identity")}
-        )
-        summed = running_totals(lined_up, ["origin", "words", "tiebreak"], {"so_far": F.col("expected")})
-        offset = F.pmod(F.xxhash64(F.lit(mixture.seed), "origin"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
-        reached = (F.col("so_far") - F.col("start").cast("decimal(30, 12)")) + offset.cast(_EXACT)
-        copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("int")
-        kept = ("origin", "identity", "size", "n_rows", "source_size", "target", "expected")
-        return stored(summed.select(*kept, copies.alias("copies")))
+    )
+    sizes = scratch.save(units.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("units")))
+    sources = _with_targets(scratch.save(_with_weights(sizes, mixture.weights)), mixture)
+    length = (F.col("units") * F.col("expected").cast("decimal(16, 12)")).cast("decimal(27, 12)")
+    sources = scratch.save(
+        running_totals(sources, ["origin"], {"end": length}).withColumn("start", F.col("end") - length)
+    )
+    tiebreak = F.xxhash64(F.lit(mixture.seed), "identity")
+    lined_up = join_lookup(units, sources, ["origin"], spread_by="serial").withColumn("tiebreak", tiebreak)
+    # The serial number orders only equal rows, so it spreads them over tasks without changing the result.
+    summed = running_totals(lined_up, ["origin", "size", "tiebreak", "serial"], {"so_far": F.col("expected")})
+    offset = F.pmod(F.xxhash64(F.lit(mixture.seed), "origin"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
+    reached = (F.col("so_far") - F.col("start").cast("decimal(30, 12)")) + offset.cast(_EXACT)
+    return summed.withColumn("copies", (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("int"))
 
 
 def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:

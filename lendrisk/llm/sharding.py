@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendrisk.llm.frames import Scratch, broadcast_if_small, scratch_space, stored
+from lendrisk.llm.repeats import number_repeats
 from lendrisk.operators.joins import join_lookup
 from lendrisk.operators.ordering import running_totals
 
@@ -31,15 +32,21 @@ _LINKED, _LARGE, _SMALL = range(3)
 
 @dataclass(frozen=True)
 class Sharding:
-    """Shards end within ``tolerance`` of their mean size, give or take the largest document."""
+    """Shards end within ``tolerance`` of their mean size, give or take the largest document.
+
+    Up to ``max_together`` rows with the same id count as one document.
+    """
 
     shards: int
     tolerance: float = 0.02
     max_iterations: int = 10
+    max_together: int = 16
 
     def __post_init__(self) -> None:
         if not 1 <= self.shards <= _MAX_SHARDS:
             raise ValueError(f"the number of shards must lie between 1 and {_MAX_SHARDS}")
+        if self.max_together < 1:
+            raise ValueError("a document has at least one row")
 
 
 def size_in_shard(text: Column | str) -> Column:
@@ -63,11 +70,12 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding, *, drop
     ``links`` (``doc_id``, ``linked_id``) have no direction. One given twice weighs twice, and one with a null or an
     unknown end is ignored. Slots follow a hash, so a shard reads in shuffled order. Ties go by id; reruns agree.
 
-    Rows that share an id stay together, each in a slot of its own. A row without an id has no links. A null text
-    weighs as much as an empty one, and no text is cut, however long. Other columns are kept, but existing ``shard``
-    and ``slot`` columns are replaced. An empty table gives an empty result.
+    Rows that share an id stay together, each in a slot of its own. Beyond ``max_together`` they are dealt out in runs
+    of that length, of which the first keeps the links. A row without an id has no links. A null text weighs as much as
+    an empty one, and no text is cut, however long. Other columns are kept, but existing ``shard`` and ``slot`` columns
+    are replaced. An empty table gives an empty result.
 
-    Texts are shuffled once, or not at all with ``drop_text``, which leaves them out of the result.
+    Texts are shuffled once, and those that are dealt out twice. ``drop_text`` spares that and leaves them out.
     """
     node = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(F.lit("no id"), docs["text"]))
     rows = docs.select(
@@ -78,11 +86,11 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding, *, drop
     )
     with scratch_space(docs.sparkSession) as scratch:
         edges = scratch.save(_both_ways(links))
-        nodes = scratch.save(
-            rows.groupBy("node")
-            .agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
-            .join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left")
-        )
+        nodes = scratch.save(_nodes(rows, edges))
+        crowded = nodes.where(F.col("n_rows") > sharding.max_together)
+        if not crowded.isEmpty():
+            rows = _dealt_out(rows, crowded, sharding.max_together)
+            nodes = scratch.save(_nodes(rows, edges))
         places = stored(_with_first_slots(scratch.save(_place(nodes, edges, sharding, scratch)), sharding.shards))
     repeat = F.row_number().over(Window.partitionBy("node").orderBy("text_hash")) - 1
     placed = rows.join(broadcast_if_small(places), "node")
@@ -109,6 +117,18 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return ends.union(ends.select("neighbour", "node")).where("node != neighbour")
 
 
+def _nodes(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    weights = rows.groupBy("node").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+    return weights.join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left")
+
+
+def _dealt_out(rows: DataFrame, crowded: DataFrame, run_length: int) -> DataFrame:
+    """Give each run of a crowded node's rows, but for the first, a node of its own."""
+    run = F.expr(f"repeat div {run_length:d}")
+    node = F.when(run == 0, F.col("node")).otherwise(F.xxhash64("node", run))
+    return number_repeats(rows, "node", crowded).withColumn("node", node).drop("repeat")
+
+
 def _place(nodes: DataFrame, edges: DataFrame, sharding: Sharding, scratch: Scratch) -> DataFrame:
     """``node``, ``n_rows`` and the final ``shard`` of linked and loose nodes."""
     (mean_size,) = nodes.agg(F.zeroifnull(F.avg("size"))).first()

@@ -12,9 +12,8 @@ from lendrisk.runtime import small_frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = (
-    "identity node size shard slot copies origin document score statistics kept host counts leaks spans row part a.b"
-).split()
+CLASHING_NAMES = """identity node size shard slot copies origin document score statistics kept host counts leaks spans
+    row part key repeat serial a.b""".split()
 
 
 def words_of(text: str | None) -> list[str]:

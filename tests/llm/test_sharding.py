@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from lendrisk.llm import jobs
 from lendrisk.llm.sharding import Sharding, assign_shards, grant, link_equal_texts, link_shared_passages, write_shards
 from lendrisk.runtime import small_frame
-from tests.llm.corpus import documents, numbered, odd_documents
+from tests.llm.corpus import documents, numbered, odd_documents, with_clashing_columns
 from tests.support import rows
 
 LINKS = "doc_id bigint, linked_id bigint"
@@ -68,6 +68,15 @@ def test_a_group_too_large_for_one_shard_is_split_and_the_others_are_not(spark):
     assert len({row for row in placed if row[0] != "hot!"}) <= 300 * 1.15
 
 
+def test_ids_that_hold_a_third_of_the_rows_each_are_dealt_out_over_all_shards(spark):
+    table = [(n, f"{n:04}", "web") for n in range(900)] + [(7, "hot!", "web"), (None, "anon", None)] * 900
+    docs = with_clashing_columns(documents(spark, table))
+    placed = rows(assign_shards(docs, link_equal_texts(docs), Sharding(6)), "doc_id", "text", "source", "shard", "slot")
+    assert Counter(row[:3] for row in placed) == Counter(table)
+    assert_gapless([row[3:] for row in placed])
+    assert all(441 <= count <= 459 for count in Counter(row[3] for row in placed).values())
+
+
 def test_each_shared_long_line_is_one_link_to_its_first_document(spark):
     docs = numbered(spark, ["long one\nlong two\nab", "long two\nlong one\nlong one", "ab\nlong six", None, "long two"])
     assert sorted(rows(link_shared_passages(docs, min_bytes=5))) == [(1, 0), (1, 0), (4, 0)]
