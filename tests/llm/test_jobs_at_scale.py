@@ -1,12 +1,15 @@
 """The joins that take over once tables are too large to broadcast give the same results."""
 
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
 
 from lendrisk.llm import frames, jobs
+from lendrisk.llm.mixing import mix
 from lendrisk.operators.joins import join_lookup
 from lendrisk.runtime import in_parallel
+from tests.llm.corpus import documents
 from tests.support import assert_same_rows, rows, spark_settings
 
 JOBS = [
@@ -24,18 +27,30 @@ AS_IF_LARGE = {
 }
 
 
+@contextmanager
+def without_broadcasts(spark):
+    with pytest.MonkeyPatch.context() as patch, spark_settings(spark, AS_IF_LARGE):
+        patch.setattr(join_lookup, "__defaults__", (-1,))
+        patch.setattr(frames, "BROADCAST_ROWS", -1)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(spark, small_tables):
     def run_all():
         return in_parallel(spark, *(partial(lambda job: rows(job(spark, small_tables)), job) for job in JOBS))
 
     broadcast = run_all()
-    with pytest.MonkeyPatch.context() as patch, spark_settings(spark, AS_IF_LARGE):
-        patch.setattr(join_lookup, "__defaults__", (-1,))
-        patch.setattr(frames, "BROADCAST_ROWS", -1)
+    with without_broadcasts(spark):
         return dict(zip(JOBS, zip(broadcast, run_all())))
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_shuffled_and_salted_joins_change_nothing(results, job):
     assert_same_rows(*results[job])
+
+
+def test_repeated_rows_share_their_copies_without_broadcasts_too(spark):
+    distinct = [(None, "one two", None), (1, "three four", None)]
+    with without_broadcasts(spark):
+        assert_same_rows(rows(mix(documents(spark, distinct * 100), jobs.MIXTURE)), distinct * 150)
