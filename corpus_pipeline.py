@@ -13,6 +13,8 @@ from lendrisk.llm.frames import scratch_space, stored
 from lendrisk.llm.mixing import mix
 from lendrisk.llm.near_duplicates import drop_near_duplicates
 from lendrisk.llm.sharding import assign_shards, link_shared_passages
+from lendrisk.sources.filesystem import fingerprint
+from lendrisk.sources.store import Store
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``output_dir`` under the stage's name.
+
+    A run that was stopped carries on after its last complete stage. If an input file, a setting in ``jobs`` or the
+    release has changed since, all stages run again and write new versions beside the old ones.
+    """
+    inputs = fingerprint(spark, [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")])
+    store = Store.open(spark, output_dir).derived_from(inputs, jobs.MIN_QUALITY, jobs.MIXTURE, jobs.SHARDING)
+    docs = jobs.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = store.read(name) if store.is_done(name) else store.write(name, stage(spark, docs, sf_dir))
+    return docs
