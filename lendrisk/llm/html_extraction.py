@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lendrisk.llm.frames import host_of, scratch_space, stored
 from lendrisk.llm.html_outline import CONTAINERS, Block, Element, Outline, outline
-from lendrisk.llm.html_templates import Deduction, deduce_templates, prose_weights, slot_shares, with_templates
+from lendrisk.llm.html_templates import Deduction, deduce_layouts, prose_weights, slot_shares, with_templates
+from lendrisk.operators.joins import join_lookup
 
 # The article lies in the innermost container that holds this share of the slot text. Less will do for one that has
 # both the headline and the fullest slot, and still less for an <article>.
@@ -20,12 +21,13 @@ _WIDGET_TAGS = ("div", "section")
 
 
 def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
-    """For each row of ``pages`` (``page_id``, ``url``, ``html``): its ``text``, and whether its host ``has_template``.
+    """For each row of ``pages`` (``page_id``, ``url``, ``html``): its ``text``, and whether it ``has_template``.
 
     The template tells which wording is fixed and where articles go. Within that slot, whatever the markup calls an
     advert, a form, a comment or the like is left out too, since such slots vary just as articles do. Character
     references are decoded, white space within a block becomes one space, and blocks are joined by a blank line. Whole
-    pages are read, twice, and are shuffled only if the templates are too large to broadcast.
+    pages are read, twice, and are shuffled only if the templates, or the list of the pages in a host's rarer layouts,
+    are too large to broadcast.
 
     Null or empty html gives an empty text. A page without a host, or whose host has too few pages for a template, is
     judged by where its own text lies. Repeated pages each get their result but count once as evidence, and of equally
@@ -33,7 +35,9 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     with scratch_space(pages.sparkSession) as scratch:
-        templates = stored(deduce_templates(hosted, deduction, scratch))
+        templates, layouts = map(stored, deduce_layouts(hosted, deduction, scratch))
+    placed = join_lookup(hosted.withColumn("markup", F.xxhash64("html")), layouts, ["host", "markup"], spread_by="url")
+    placed = placed.withColumn("layout", F.coalesce("layout", "host"))
 
     @F.arrow_udf("string")
     def fill_of_main_slot(htmls: pa.Array, tokens: pa.Array, shares: pa.Array) -> pa.Array:
@@ -43,7 +47,7 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
         outlines = (outline(html.as_py() or "") for html in htmls)
         return pa.array(map(main_text, outlines, map(as_template, tokens, shares)), pa.string(), size=len(htmls))
 
-    return with_templates(hosted, templates, spread_by="url").select(
+    return with_templates(placed, templates, spread_by="url").select(
         "page_id",
         "url",
         fill_of_main_slot("html", "template.token", "template.share").alias("text"),

@@ -5,6 +5,9 @@ have equal vectors, which tokens of the data hardly ever do. Classes of such tok
 checked on every page: their tokens must come in one order, and two classes may nest but not cross. The valid classes
 are the template, and the text between their tokens fills its slots.
 
+A host may have any number of layouts. Pages with boxes too rare for its template are set apart in groups, and so on
+within each group. Every group gets a template of its own, which refines that of the pages around it.
+
 A vector is never built. It is represented by sums of hashes, which tasks add up in parts, so a host may be of any size.
 """
 
@@ -18,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendrisk.llm.frames import Scratch
-from lendrisk.llm.html_outline import CLOSE, CONTAINERS, OPEN, TEXT, Outline, outline
+from lendrisk.llm.html_outline import CLOSE, CONTAINERS, OPEN, TEXT, Element, Outline, outline
 from lendrisk.llm.words import per_text
 from lendrisk.operators.joins import BROADCAST_ROWS, join_lookup
 
 _TOKEN = pa.struct({"token": pa.int64(), "kind": pa.int8(), "n": pa.int32(), "prose": pa.int32()})
 _TOKENS = "array<struct<token: bigint, kind: tinyint, n: int, prose: int>>"
+_PAGE = pa.struct({"tokens": pa.list_(_TOKEN), "boxes": pa.list_(pa.int64()), "story": pa.int64()})
+_PARSED = f"struct<tokens: {_TOKENS}, boxes: array<bigint>, story: bigint>"
 _TALLY = pa.schema(
-    {"host": pa.string(), "token": pa.int64(), "anchor": pa.int64(), "pages": pa.int64(), "share": pa.int64()}
+    {"layout": pa.string(), "token": pa.int64(), "anchor": pa.int64(), "pages": pa.int64(), "share": pa.int64()}
 )
 # Shares are summed as whole millionths, which is exact in any order.
 _WHOLE = 1_000_000
@@ -39,7 +44,7 @@ _LIST_DISCOUNT = 4
 class Deduction:
     """Which classes belong to a template.
 
-    A class must have a tag, occur on ``min_pages`` different pages and on ``min_support`` of its host's, and be valid
+    A class must have a tag, occur on ``min_pages`` different pages and on ``min_support`` of its group's, and be valid
     on ``min_valid`` of those. One whose text averages over ``max_wording`` of a page's is an article that was copied.
     """
 
@@ -59,36 +64,41 @@ class Member(NamedTuple):
 
 
 def deduce_templates(pages: DataFrame, deduction: Deduction, scratch: Scratch) -> DataFrame:
-    """From ``host`` and ``html``: one row per host that has a template, with the list ``template`` of its tokens.
+    """From ``host`` and ``html``: one row per ``layout`` that has a template, with the list ``template`` of its tokens.
 
     Each has its class (``head``), its ``rank`` there, the ``anchor`` token of the enclosing class after which its own
     class is nested, and for a start tag the mean ``share`` of a page's slot text that lies within its element.
     """
-    tokenized = pages.where("host IS NOT NULL").select("host", per_text("html", _tokenize, _TOKENS).alias("tokens"))
-    distinct = scratch.save(tokenized.withColumn("page", F.xxhash64("tokens.token")).dropDuplicates(["host", "page"]))
-    members = scratch.save(_frequent_classes(distinct, deduction, scratch))
-    candidates = scratch.save(_per_host(members, "token", *Member._fields))
-    tallies = (
-        with_templates(distinct, candidates, spread_by="page")
-        .mapInArrow(_tally, "host string, token bigint, anchor bigint, pages bigint, share bigint")
-        .groupBy("host", "token", "anchor")
-        .agg(F.sum("pages").alias("pages"), F.sum("share").alias("share"))
-        .groupBy("host", "token")
-        .agg(
-            F.max(F.when(F.col("anchor") != BROKEN, F.struct("pages", "anchor")))["anchor"].alias("anchor"),
-            (F.sum(F.when(F.col("anchor") != BROKEN, F.col("pages"))) / F.sum("pages")).alias("valid"),
-            (F.sum("share") / F.sum("pages") / _WHOLE).alias("share"),
-        )
+    return deduce_layouts(pages, deduction, scratch)[0]
+
+
+def deduce_layouts(pages: DataFrame, deduction: Deduction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The templates, and by ``host`` and ``markup``, the hash of its html, the ``layout`` of each page set apart.
+
+    The layout of any other page is its host. That of a group is the path of the boxes that set it apart: ``host/7/3``.
+    """
+    parsed = per_text("html", _tokenize, _PARSED).alias("parsed")
+    tokenized = scratch.save(
+        pages.where("host IS NOT NULL")
+        .select("host", F.xxhash64("html").alias("markup"), parsed)
+        .select("host", "markup", F.xxhash64("parsed.tokens.token").alias("page"), "parsed.*")
     )
-    nested = members.join(tallies.where(F.col("valid") >= deduction.min_valid), ["host", "token"])
-    return _per_host(nested, "token", "head", "rank", "anchor", "share")
+    distinct = scratch.save(tokenized.dropDuplicates(["host", "page"])).withColumn("layout", F.col("host"))
+    apart = _set_apart(distinct.select("host", "page", "layout", "boxes", "story"), deduction, scratch)
+    if apart.isEmpty():
+        return _templates(distinct, deduction, scratch), distinct.select("host", "markup", "layout").limit(0)
+    evidence = distinct.unionByName(scratch.save(distinct.drop("layout").join(apart, ["host", "page"])))
+    innermost = scratch.save(apart.groupBy("host", "page").agg(F.max("layout").alias("layout")))
+    layouts = join_lookup(tokenized.select("host", "page", "markup").distinct(), innermost, ["host", "page"], "markup")
+    own = scratch.save(_templates(evidence, deduction, scratch))
+    return _inherited(evidence.select("layout").distinct(), own), layouts.drop("page").dropna()
 
 
 def with_templates(pages: DataFrame, templates: DataFrame, spread_by: str) -> DataFrame:
-    """Give each page its host's saved ``template``: by broadcast if all have few tokens, else by a salted join."""
+    """Give each page its layout's saved ``template``: by broadcast if all have few tokens, else by a salted join."""
     (n_tokens,) = templates.agg(F.zeroifnull(F.sum(F.size("template")))).first()
     limit = BROADCAST_ROWS if n_tokens <= BROADCAST_ROWS else 0
-    return join_lookup(pages, templates, ["host"], spread_by, broadcast_rows=limit)
+    return join_lookup(pages, templates, ["layout"], spread_by, broadcast_rows=limit)
 
 
 def prose_weights(page: Outline) -> list[int]:
@@ -149,25 +159,109 @@ def _yields_to(inner: Member, outer: Member, stack: list[tuple[Member, int]]) ->
 
 
 def _tokenize(pages: pa.Array) -> pa.Array:
-    """Each page's tokens in order. ``n`` is the token's count on the page at its first place, and 0 at the others."""
+    """Each page's tokens in order, its boxes and its story.
+
+    ``n`` is the token's count on the page at its first place, and 0 at the others.
+    """
     tokenized = []
     for page in (outline(html or "") for html in pages.to_pylist()):
-        counts = Counter(page.tokens)
+        counts, weights = Counter(page.tokens), prose_weights(page)
         firsts = [counts.pop(token, 0) for token in page.tokens]
-        tokenized.append(list(zip(page.tokens, page.kinds, firsts, prose_weights(page))))
-    return pa.array(tokenized, pa.list_(_TOKEN))
+        tokenized.append((list(zip(page.tokens, page.kinds, firsts, weights)), _boxes(page), _story(page, weights)))
+    return pa.array(tokenized, _PAGE)
+
+
+def _boxes(page: Outline) -> list[int]:
+    """The roles that tell layouts apart. Furniture does not, nor do the plain lists and quotes of an author."""
+
+    def is_box(element: Element) -> bool:
+        return element.tag in CONTAINERS or element.name != element.tag or element.parent.tag in ("html", "body")
+
+    return sorted({element.role for element in page.elements[1:] if is_box(element) and not element.furniture})
+
+
+def _story(page: Outline, weights: list[int]) -> int:
+    """A hash of the headlines and the weightiest block, which the copies of an article have in common."""
+    headlines = (page.tokens[block.position] for block in page.blocks if block.element.tag == "h1")
+    return hash((*headlines, max(zip(weights, page.tokens))[1]))
+
+
+def _set_apart(pages: DataFrame, deduction: Deduction, scratch: Scratch) -> DataFrame:
+    """``host``, ``page`` and ``layout`` for every group below its host that a page belongs to.
+
+    A page goes with the commonest of its boxes that are too rare for its group's template. Each new group has less than
+    ``min_support`` of the pages of the last, so the steps grow with the logarithm of a host's size.
+    """
+    apart, support = pages.select("host", "page", "layout").limit(0), F.col("support")
+    while True:
+        boxes = pages.select("layout", "page", F.explode("boxes").alias("box"))
+        sizes = scratch.save(pages.groupBy("layout").count())
+        recurring = boxes.groupBy("layout", "box").agg(F.count("*").alias("support"))
+        rare = scratch.save(
+            join_lookup(recurring.where(support >= deduction.min_pages), sizes, ["layout"], spread_by="box")
+            .where(support < min(deduction.min_support, 1) * F.col("count"))
+            .drop("count")
+        )
+        if rare.isEmpty():
+            return apart
+        chosen = (
+            join_lookup(boxes, rare, ["layout", "box"], spread_by="page")
+            .dropna()
+            .groupBy("layout", "page")
+            .agg(F.max(F.struct("support", "box"))["box"].alias("box"))
+        )
+        moved = scratch.save(
+            pages.join(chosen, ["layout", "page"]).withColumn("layout", F.concat_ws("/", "layout", "box")).drop("box")
+        )
+        stories = scratch.save(moved.groupBy("layout").agg(F.count_distinct("story").alias("stories")))
+        counted = join_lookup(moved, stories, ["layout"], spread_by="page")
+        pages = scratch.save(counted.where(F.col("stories") >= deduction.min_pages).drop("stories"))
+        apart = apart.union(pages.select(*apart.columns))
+
+
+def _templates(pages: DataFrame, deduction: Deduction, scratch: Scratch) -> DataFrame:
+    """The ``template`` that the pages of each ``layout`` give on their own."""
+    members = scratch.save(_frequent_classes(pages, deduction, scratch))
+    candidates = scratch.save(_per_layout(members, "token", *Member._fields))
+    tallies = (
+        with_templates(pages, candidates, spread_by="page")
+        .mapInArrow(_tally, "layout string, token bigint, anchor bigint, pages bigint, share bigint")
+        .groupBy("layout", "token", "anchor")
+        .agg(F.sum("pages").alias("pages"), F.sum("share").alias("share"))
+        .groupBy("layout", "token")
+        .agg(
+            F.max(F.when(F.col("anchor") != BROKEN, F.struct("pages", "anchor")))["anchor"].alias("anchor"),
+            (F.sum(F.when(F.col("anchor") != BROKEN, F.col("pages"))) / F.sum("pages")).alias("valid"),
+            (F.sum("share") / F.sum("pages") / _WHOLE).alias("share"),
+        )
+    )
+    nested = members.join(tallies.where(F.col("valid") >= deduction.min_valid), ["layout", "token"])
+    return _per_layout(nested, "token", "head", "rank", "anchor", "share")
+
+
+def _inherited(layouts: DataFrame, templates: DataFrame) -> DataFrame:
+    """Complete each layout's template from those of the groups around it. The innermost that has a token prevails."""
+    depth = F.explode(F.sequence(F.lit(1), F.size(F.split("layout", "/")))).alias("depth")
+    lineage = layouts.select(F.col("layout").alias("heir"), depth)
+    tokens = (
+        with_templates(lineage.withColumn("layout", F.expr("substring_index(heir, '/', depth)")), templates, "heir")
+        .select(F.col("heir").alias("layout"), "depth", F.explode("template").alias("entry"))
+        .groupBy("layout", "entry.token")
+        .agg(F.max_by("entry", "depth").alias("entry"))
+    )
+    return _per_layout(tokens.select("layout", "entry.*"), "token", "head", "rank", "anchor", "share")
 
 
 def _frequent_classes(pages: DataFrame, deduction: Deduction, scratch: Scratch) -> DataFrame:
-    """``host``, ``token`` and the fields of ``Member``. A host has at most a page's tokens over ``min_support``."""
+    """``layout``, ``token`` and the fields of ``Member``. A layout has at most a page's tokens over ``min_support``."""
     page_prose = F.aggregate("tokens.prose", F.lit(1).cast("long"), lambda total, prose: total + prose)
     entry = F.xxhash64("page", "n")
     vectors = (
-        pages.select("host", "page", page_prose.alias("page_prose"), "tokens")
-        .select("host", "page", "page_prose", F.posexplode("tokens").alias("position", "entry"))
-        .select("host", "page", "page_prose", "position", "entry.*")
+        pages.select("layout", "page", page_prose.alias("page_prose"), "tokens")
+        .select("layout", "page", "page_prose", F.posexplode("tokens").alias("position", "entry"))
+        .select("layout", "page", "page_prose", "position", "entry.*")
         .where("n > 0")
-        .groupBy("host", "token", "kind")
+        .groupBy("layout", "token", "kind")
         .agg(
             F.count("*").alias("support"),
             F.sum(F.shiftright(entry, 32)).alias("vector_sum"),
@@ -177,11 +271,11 @@ def _frequent_classes(pages: DataFrame, deduction: Deduction, scratch: Scratch)
         )
         .where(F.col("support") >= deduction.min_pages)
     )
-    hosts = scratch.save(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+    layouts = scratch.save(pages.groupBy("layout").agg(F.count("*").alias("layout_pages")))
     classes = (
-        join_lookup(vectors, hosts, ["host"], spread_by="token")
-        .where(F.col("support") >= deduction.min_support * F.col("host_pages"))
-        .groupBy("host", "support", "vector_sum", "vector_xor")
+        join_lookup(vectors, layouts, ["layout"], spread_by="token")
+        .where(F.col("support") >= deduction.min_support * F.col("layout_pages"))
+        .groupBy("layout", "support", "vector_sum", "vector_xor")
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "token")))["token"].alias("tokens"),
             F.some(F.col("kind") != TEXT).alias("has_tag"),
@@ -190,29 +284,29 @@ def _frequent_classes(pages: DataFrame, deduction: Deduction, scratch: Scratch)
         .where(F.col("has_tag") & (F.col("wording") <= deduction.max_wording * _WHOLE * F.col("support")))
     )
     head, size = F.col("tokens")[0].alias("head"), F.size("tokens").alias("size")
-    return classes.select("host", "support", head, size, F.posexplode("tokens").alias("rank", "token"))
+    return classes.select("layout", "support", head, size, F.posexplode("tokens").alias("rank", "token"))
 
 
-def _per_host(tokens: DataFrame, *fields: str) -> DataFrame:
-    return tokens.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("template"))
+def _per_layout(tokens: DataFrame, *fields: str) -> DataFrame:
+    return tokens.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("template"))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, host, candidate token and anchor: the number of pages and their summed slot shares."""
+    """Per batch, layout, candidate token and anchor: the number of pages and their summed slot shares."""
     for batch in batches:
         candidates: dict[str, dict[int, Member]] = {}
         tallies: dict[tuple[str, int, int], list[int]] = defaultdict(lambda: [0, 0])
-        for host, template, page in zip(batch["host"].to_pylist(), batch["template"], batch["tokens"]):
-            if host not in candidates:
-                candidates[host] = {entry.pop("token"): Member(**entry) for entry in template.as_py() or []}
-            members = candidates[host]
+        for layout, template, page in zip(batch["layout"].to_pylist(), batch["template"], batch["tokens"]):
+            if layout not in candidates:
+                candidates[layout] = {entry.pop("token"): Member(**entry) for entry in template.as_py() or []}
+            members = candidates[layout]
             tokens, kinds, _, prose = (values.to_numpy().tolist() for values in page.values.flatten())
             anchors = nest_classes(tokens, members)
             placed = {token: anchors[members[token].head] for token in members.keys() & tokens}
             in_slots = [weight if placed.get(token, BROKEN) == BROKEN else 0 for token, weight in zip(tokens, prose)]
             shares = slot_shares(tokens, kinds, in_slots)
             for token, anchor in placed.items():
-                tally = tallies[host, token, anchor]
+                tally = tallies[layout, token, anchor]
                 tally[0] += 1
                 tally[1] += round(shares.get(token, 0) * _WHOLE)
         if tallies:
