@@ -84,6 +84,13 @@ class BlockMaxIndex:
         """The number of each term's posting list, or -1."""
         return self.vocabulary.get_indexer(terms)
 
+    def score(self, unit: int, terms: np.ndarray) -> float:
+        """The score of one unit for a query of ``terms``, however low."""
+        lists = sorted_distinct(self.lists_of(terms))
+        wanted = lists[lists >= 0] << 32 | unit
+        postings = np.searchsorted(self.keys, wanted)
+        return float(self.weights[postings][self.keys[postings] == wanted].sum())
+
     def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Every (query, unit, score) whose score reaches the positive ``threshold``.
 

@@ -3,10 +3,14 @@
 The items are indexed with BM25. Every passage of every document is a query, and each item that scores above a
 threshold is verified by how much of its question and its answer stand in the document, in order, near the passage.
 Passages overlap so that any piece of an item lies whole within one. Case and punctuation are ignored.
+
+A leak may carry little of an item's weight, as an answer in common words does. So a second index holds the items' runs
+of three words, and retrieves each item of which a document has enough runs that it could be convicted.
 """
 
 import math
 import string
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.llm.arrays import GOLDEN, as_lists, offsets_of
+from lendrisk.llm.arrays import GOLDEN, as_lists, offsets_of, ranges
 from lendrisk.llm.bm25 import BM25, BlockMaxIndex
 from lendrisk.llm.frames import Scratch, having_identity, identity, part_of, scratch_space, stored
 from lendrisk.llm.words import WORD_PATTERN, Words, per_text
@@ -39,10 +43,12 @@ class Matching:
     """When an item counts as leaked.
 
     Items are indexed in pieces of at most ``piece_words``, and passages are twice as long. A piece is retrieved if a
-    passage holds ``min_score`` of its BM25 weight. A word of the item is matched if it lies in three consecutive words
-    that the document has too. The item has leaked if ``min_overlap`` of both its question and its answer are matched,
-    or of either and ``lone_part_words`` words in all. Fewer than ``min_words`` matched words prove nothing unless
-    they are the whole item, and items below ``shortest_item`` words cannot be told from chance at all.
+    passage holds ``min_score`` of its BM25 weight; leaks that score less are retrieved by their runs.
+
+    A word of the item is matched if it lies in three consecutive words that the document has too. The item has leaked
+    if ``min_overlap`` of both its question and its answer are matched, or of either and ``lone_part_words`` words in
+    all. Fewer than ``min_words`` matched words prove nothing unless they are the whole item, and items below
+    ``shortest_item`` words cannot be told from chance at all.
     """
 
     piece_words: int = 64
@@ -59,6 +65,12 @@ class Matching:
         needed = min(self.min_words, len(question) + len(answer)) if all(present) else self.lone_part_words
         return any(present) and question.sum() + answer.sum() >= needed
 
+    def fewest_words(self, question_words: int, answer_words: int) -> int:
+        """A lower bound on the matched words with which ``convicts`` accepts an item of these lengths."""
+        parts = [math.floor(self.min_overlap * words) for words in (question_words, answer_words) if words]
+        both = max(sum(parts), min(self.min_words, question_words + answer_words))
+        return max(min(both, max(min(parts), self.lone_part_words)), 1)
+
 
 def as_continuations(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
     """Read items that are one ``text`` as continuation tasks: the closing words are the answer to the rest."""
@@ -157,25 +169,65 @@ class _Segment:
         pieces, units = np.unique(item << 32 | postings["piece"].to_numpy(), return_inverse=True)
         self.item_of_unit = (pieces >> 32).tolist()
         self.index = BlockMaxIndex(postings["term"].to_numpy(), units, postings["weight"].to_numpy())
+        self.unit_offsets = np.searchsorted(pieces >> 32, np.arange(len(items) + 1))
+        self.run_index = self._index_runs()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words, stride = _normalized_words(texts), self.matching.piece_words
         terms = words.hashes.view(np.int64)
         best: dict[tuple[int, int], tuple] = {}
-        for start, unit, score in self.index.search(*self._queries(words), self.matching.min_score):
-            text, item = int(words.owner[start]), self.item_of_unit[unit]
-            wanted = self.terms[self.offsets[item] : self.offsets[item + 1]]
+
+        def verify(start: int, item: int, score: float | None = None) -> None:
+            text, wanted = int(words.owner[start]), self._terms_of(item)
             near = np.clip((start - len(wanted), start + 2 * stride + len(wanted)), *words.offsets[text : text + 2])
             matched = _matched_words(wanted, terms[near[0] : near[1]])
             parts = np.split(matched, [self.question_words[item]])
             if matched.any() and self.matching.convicts(*parts):
+                if score is None:
+                    passage = terms[start : min(start + 2 * stride, near[1])]
+                    score = max(self.index.score(unit, passage) for unit in range(*self.unit_offsets[item : item + 2]))
                 evidence = (matched.sum(), round(score, 6), *(part.mean() if len(part) else None for part in parts))
                 best[text, item] = max(evidence, best.get((text, item), evidence))
+
+        for start, unit, score in self.index.search(*self._queries(words), self.matching.min_score):
+            verify(start, self.item_of_unit[unit], score)
+        for start, item in self._retrieved_by_runs(words, convicted=set(best)):
+            verify(start, item)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (text, item), (_, *figures) in best.items():
             found[text].append((self.item_ids[item], *figures))
         return pa.array(found, pa.list_(_LEAK))
 
+    def _terms_of(self, item: int) -> np.ndarray:
+        return self.terms[self.offsets[item] : self.offsets[item + 1]]
+
+    def _index_runs(self) -> BlockMaxIndex:
+        """A run weighs the words that it can match, over the fewest that convict. So every leak scores above 1."""
+        lengths = np.diff(self.offsets)
+        fewest = np.array([self.matching.fewest_words(q, n - q) for q, n in zip(self.question_words, lengths)])
+        starts = ranges(self.offsets[:-1], self.offsets[1:] - _MATCH_WORDS + 1)
+        owners = np.repeat(np.arange(len(lengths)), lengths - _MATCH_WORDS + 1)
+        (runs, items), counts = np.unique(np.stack((_runs(self.terms)[starts], owners)), axis=1, return_counts=True)
+        # Half a word of slack keeps rounding from losing a leak of exactly the fewest words.
+        return BlockMaxIndex(runs, items, _MATCH_WORDS * counts / (fewest[items] - 0.5))
+
+    def _retrieved_by_runs(self, words: Words, convicted: Container[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """For the other items that a text's runs would convict if they stood together: each passage near one."""
+        stride, runs = self.matching.piece_words, _runs(words.hashes.view(np.int64))
+        lists = self.run_index.lists_of(runs)
+        known = np.flatnonzero((lists >= 0) & (words.remaining()[: len(runs)] >= _MATCH_WORDS))
+        for text, item, _ in self.run_index.search(words.owner[known], lists[known], 1.0):
+            if (text, item) in convicted:
+                continue
+            wanted, (first, end) = self._terms_of(item), words.offsets[text : text + 2]
+            own = known[slice(*np.searchsorted(known, (first, end)))]
+            matched = _covered(np.isin(_runs(wanted), runs[own]))
+            if self.matching.convicts(*np.split(matched, [self.question_words[item]])):
+                hits = own[np.isin(runs[own], _runs(wanted))]
+                starts = np.arange(first, max(end - stride, first + 1), stride)
+                before, through = np.searchsorted(hits, (starts - len(wanted), starts + 2 * stride + len(wanted)))
+                yield from ((start, item) for start in starts[before < through].tolist())
+
     def _queries(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pair each passage, named by its first word, with the posting lists of its words."""
         stride = self.matching.piece_words
@@ -194,11 +246,16 @@ class _Segment:
 
 def _matched_words(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
     """Whether each word of ``item`` lies in a run of words that ``passage`` has too."""
+    present = set(_runs(passage).tolist())
+    return _covered([run in present for run in _runs(item).tolist()])
+
+
+def _covered(shared_runs: np.ndarray | list[bool]) -> np.ndarray:
+    return np.convolve(shared_runs, np.ones(_MATCH_WORDS)) > 0
 
-    def runs(terms: np.ndarray) -> list[int]:
-        count = max(len(terms) - _MATCH_WORDS + 1, 0)
-        columns = (terms.view(np.uint64)[step : step + count] for step in range(_MATCH_WORDS))
-        return reduce(lambda so_far, column: so_far * GOLDEN + column, columns).tolist()
 
-    present = set(runs(passage))
-    return np.convolve([run in present for run in runs(item)], np.ones(_MATCH_WORDS)) > 0
+def _runs(terms: np.ndarray) -> np.ndarray:
+    """A hash of every three consecutive terms."""
+    count = max(len(terms) - _MATCH_WORDS + 1, 0)
+    columns = (terms.view(np.uint64)[step : step + count] for step in range(_MATCH_WORDS))
+    return reduce(lambda so_far, column: so_far * GOLDEN + column, columns).view(np.int64)

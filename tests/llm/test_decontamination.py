@@ -67,6 +67,17 @@ def test_leaks_are_caught_at_any_offset_and_lookalikes_are_not(spark, monkeypatc
     assert leaks[len(cases) - 5][0]["answer_overlap"] == 0
 
 
+def test_a_leaked_answer_is_caught_however_little_of_the_items_weight_it_has(spark):
+    words = [[f"w{n}x{place}" for place in range(60)] for n in range(20)]
+    items = small_frame(spark, ((n, " ".join(own[:45]), " ".join(own[45:])) for n, own in enumerate(words)), ITEMS)
+    cases = [(own[-13:], [(n, 13 / 60)]) for n, own in enumerate(words)] + [(words[0][-12:], [])]
+    cases += [([word for start in (0, 20, 45, 50, 55) for word in (*words[1][start : start + 3], "gap")], [(1, 0.25)])]
+    docs = numbered(spark, (" ".join([prose(n, 11 * n), *leak, prose(-n, 90)]) for n, (leak, _) in enumerate(cases)))
+    found = dict(rows(find_contamination(docs, items), "doc_id", "leaks"))
+    for n, (_, wanted) in enumerate(cases):
+        assert [(leak["item_id"], leak["bm25"]) for leak in found[n]] == [(i, round(score, 6)) for i, score in wanted]
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(words_of(prose(10, 250_000))[-20:])
     texts = [(1, None), (2, ""), (3, "the"), (None, prose(6, 80)), (4, ending), (4, ending), (5, ending)]
