@@ -6,6 +6,7 @@ no links, cut nothing wherever they lie, so they are placed last, to level the s
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendrisk.llm.arrays import as_lists, begins_run, offsets_of
 from lendrisk.llm.frames import Scratch, broadcast_if_small, scratch_space, stored
 from lendrisk.llm.repeats import number_repeats
+from lendrisk.llm.words import Words, per_text
 from lendrisk.operators.joins import join_lookup
 from lendrisk.operators.ordering import running_totals
 
@@ -55,13 +58,21 @@ def size_in_shard(text: Column | str) -> Column:
 
 def link_equal_texts(docs: DataFrame) -> DataFrame:
     """Links (``doc_id``, ``linked_id``) from each document to the first with the same non-null text."""
-    return _link_to_first(docs.select("doc_id", docs["text"].alias("shared")))
+    return _link_to_first(docs.select("doc_id", _digest(docs["text"])))
 
 
-def link_shared_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
-    """Links from each document to the first that has the same long line, one per such line."""
-    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("shared"))
-    return _link_to_first(lines.where(F.octet_length("shared") >= min_bytes))
+def link_shared_passages(docs: DataFrame, min_bytes: int = 200, min_words: int = 51) -> DataFrame:
+    """Links from each document to the first that has the same passage.
+
+    Every line of ``min_bytes`` gives one link. Runs of words are compared by winnowed fingerprints, wherever they begin
+    and however their lines break, and give one more link per pair. A shared run of ``min_words`` always has a shared
+    fingerprint, and one of over half as many words may have one.
+    """
+    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    long_lines = lines.where(F.octet_length("line") >= min_bytes).select("doc_id", _digest("line"))
+    fingerprints = per_text("text", partial(_winnowed, min_words=min_words), "array<bigint>")
+    runs = docs.select("doc_id", F.explode_outer(fingerprints).alias("digest"))
+    return _link_to_first(long_lines).union(_link_to_first(runs).distinct())
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding, *, drop_text: bool = False) -> DataFrame:
@@ -103,9 +114,26 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.md5(text)).alias("digest")
+
+
+def _winnowed(texts: pa.Array, min_words: int) -> pa.Array:
+    """Per text, the least hash of the windows in each run of ``min_words`` (Schleimer, Wilkerson and Aiken, 2003)."""
+    words, width = Words(texts), min_words // 2 + 1
+    hashes = words.windows(width).view(np.int64)
+    least = hashes.copy()
+    for step in range(1, min_words - width + 1):
+        np.minimum(least[:-step], hashes[step:], out=least[:-step])
+    whole = words.remaining() >= min_words
+    least, owner = least[whole], words.owner[whole]
+    new = begins_run(least) | begins_run(owner)
+    return as_lists(least[new], offsets_of(np.bincount(owner[new], minlength=len(texts))))
+
+
 def _link_to_first(holders: DataFrame) -> DataFrame:
-    """Join the documents that hold the same ``shared`` string by a star of links, rather than by all pairs."""
-    digests = stored(holders.select("doc_id", F.unhex(F.md5("shared")).alias("digest"))).dropna()
+    """Join the documents that hold the same ``digest`` by a star of links, rather than by all pairs."""
+    digests = stored(holders).dropna()
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("linked_id"), F.max("doc_id").alias("last_id"))
     firsts = stored(groups.where("linked_id < last_id").drop("last_id"))
     linked = join_lookup(digests, firsts, ["digest"], spread_by="doc_id")

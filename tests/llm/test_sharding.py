@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from lendrisk.llm import jobs
 from lendrisk.llm.sharding import Sharding, assign_shards, grant, link_equal_texts, link_shared_passages, write_shards
 from lendrisk.runtime import small_frame
-from tests.llm.corpus import documents, numbered, odd_documents, with_clashing_columns
+from tests.llm.corpus import documents, numbered, odd_documents, prose, with_clashing_columns, words_of
 from tests.support import rows
 
 LINKS = "doc_id bigint, linked_id bigint"
@@ -82,6 +82,16 @@ def test_each_shared_long_line_is_one_link_to_its_first_document(spark):
     assert sorted(rows(link_shared_passages(docs, min_bytes=5))) == [(1, 0), (1, 0), (4, 0)]
 
 
+def test_a_shared_run_of_words_is_a_link_wherever_it_begins_and_however_its_lines_break(spark):
+    def holder(n: int, separator: str) -> str:
+        return separator.join(words_of(f"{prose(1000 + n, n)} {prose(n % 40, 51)} {prose(2000 + n, n % 7)}"))
+
+    docs = numbered(spark, [holder(n, " \n\t"[n // 40]) for n in range(120)] + [None, "", prose(500, 300)])
+    links = set(rows(link_shared_passages(docs)))
+    to_first, among_later = {(n, n % 40) for n in range(40, 120)}, {(n, n - 40) for n in range(80, 120)}
+    assert links - among_later == to_first
+
+
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     docs = odd_documents(spark)
     sharded = assign_shards(docs, link_equal_texts(docs), Sharding(3))
