@@ -2,7 +2,8 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -35,6 +36,14 @@ _MIN_CANDIDATE_LENGTH = 6
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARS, _CONTEXT_TOKENS = 60, 3
 _KIND_OF_LABEL = {label: kind for kind, labels in LABELS.items() for label in labels}
+_LINE_HINT = re.compile(r"[0-9@:=]|[\[(]at[\])]| dot ")
+# A labelled value is all within its quotes, or else all up to the next space but for closing punctuation.
+_LABELLED = re.compile(
+    rf"""\b((?a:{"|".join(_KIND_OF_LABEL)})) ["']? [ \t]*+ [:=] [ \t]*+
+        (?: "([^"]++)" | '([^']++)' | (?!""|''|[:=>]++\s) ["']?+ (\S*[^\s.,;"')\]}}]) )""",
+    re.VERBOSE | re.IGNORECASE,
+)
+_WITHIN_WORD = re.compile(r"(?<=\w)\w")
 
 
 class Mention(NamedTuple):
@@ -70,31 +79,91 @@ def format_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def mentions(text: str) -> list[Mention]:
-    """All format matches, labelled values and candidates. All have a digit or an @, if only spelled out."""
+    """All format matches, labelled values and candidates. Candidates have a digit or an @, if only spelled out."""
     spans: list[tuple[str | None, int, int]] = []
-    # No span crosses a line, so only lines with such a hint need a closer look.
+    # No span crosses a line, so only lines with such a hint, a colon or an equals sign need a closer look.
     position = 0
-    while hint := _HINT.search(text, position):
+    while hint := _LINE_HINT.search(text, position):
         start = text.rfind("\n", 0, hint.start()) + 1
         position = end if (end := text.find("\n", hint.end())) >= 0 else len(text)
         spans += [(kind, start + first, start + last) for kind, first, last in _spans_of_line(text[start:position])]
     return [_in_context(text, *span) for span in spans]
 
 
+def finder_of_values(values: set[str]) -> Callable[[str], list[Mention]]:
+    """A search for lower-case ``values`` of any shape, as whole words, where ``mentions`` has nothing."""
+    lengths = defaultdict(set)
+    for value in values:
+        if first := _CONTEXT_TOKEN.match(value):
+            lengths[first[0]].add(len(value))
+
+    def find(text: str) -> list[Mention]:
+        spans = []
+        for token in _CONTEXT_TOKEN.finditer(text):
+            for length in lengths.get(token[0].lower(), ()):
+                start, end = token.start(), token.start() + length
+                if end <= len(text) and text[start:end].lower() in values and not _WITHIN_WORD.match(text, end):
+                    spans.append((start, end))
+        return _further_mentions(text, spans)
+
+    return find
+
+
+def finder_of_patterns(patterns: set[str]) -> Callable[[str], list[Mention]]:
+    """A search for the tokens of any shape that stand in one of ``patterns``, where ``mentions`` has nothing."""
+    by_longest_word = defaultdict(list)
+    for pattern in patterns:
+        words = sorted((word for word in pattern.split(" ") if word not in ("_", "#")), key=len) or ["_"]
+        by_longest_word[words[-1]].append(words)
+
+    def find(text: str) -> list[Mention]:
+        present = set(_CONTEXT_TOKEN.findall(text.lower()))
+        anchors = by_longest_word.keys() & present
+        possible = [words for anchor in anchors for words in by_longest_word[anchor] if present.issuperset(words)]
+        spans = []
+        for token in _CANDIDATE.finditer(text) if possible else ():
+            around = text[max(token.start() - _CONTEXT_CHARS, 0) : token.end() + _CONTEXT_CHARS].lower()
+            if any(words[0] in around and words[-1] in around for words in possible):
+                spans.append(token.span())
+        return [mention for mention in _further_mentions(text, spans) if not patterns.isdisjoint(mention.patterns)]
+
+    return find
+
+
+def _further_mentions(text: str, spans: list[tuple[int, int]]) -> list[Mention]:
+    taken = [mention[:3] for mention in mentions(text)] if spans else []
+    return [_in_context(text, None, *span) for span in _clear_of(taken, spans)]
+
+
+def _clear_of(taken: list[tuple[str | None, int, int]], spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    taken = sorted(taken, key=lambda span: span[1])
+    starts = [start for _, start, _ in taken]
+    covered_to = list(accumulate((end for _, _, end in taken), max, initial=0))
+    return [(start, end) for start, end in spans if covered_to[bisect_left(starts, end)] <= start]
+
+
 def _digits(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 
 
-def _spans_of_line(line: str) -> Iterator[tuple[str | None, int, int]]:
+def _labelled_spans(line: str) -> Iterator[tuple[str, int, int]]:
+    for labelled in _LABELLED.finditer(line):
+        start, end = labelled.span(labelled.lastindex)
+        # Digit groups and spelled-out addresses go on after a space.
+        for token in _CANDIDATE.finditer(line, start):
+            if token.start() >= end:
+                break
+            end = max(end, token.end())
+        yield _KIND_OF_LABEL[labelled[1].lower()], start, end
+
+
+def _spans_of_line(line: str) -> list[tuple[str | None, int, int]]:
     certain = sorted(format_spans(line), key=lambda span: span[1])
-    yield from certain
-    starts = [start for _, start, _ in certain]
-    covered_to = list(accumulate((end for _, _, end in certain), max, initial=0))
-    for token in _CANDIDATE.finditer(line):
-        start, end = token.span()
-        if end - start >= _MIN_CANDIDATE_LENGTH and _HINT.search(line, start, end):
-            if covered_to[bisect_left(starts, end)] <= start:
-                yield None, start, end
+    formatted = {span[1:] for span in certain}
+    certain += [span for span in _labelled_spans(line) if span[1:] not in formatted]
+    tokens = (token.span() for token in _CANDIDATE.finditer(line)) if _HINT.search(line) else ()
+    candidates = (span for span in tokens if span[1] - span[0] >= _MIN_CANDIDATE_LENGTH and _HINT.search(line, *span))
+    return certain + [(None, *span) for span in _clear_of(certain, candidates)]
 
 
 def _context_tokens(snippet: str) -> list[str]:

@@ -4,21 +4,29 @@ Identifiers that a rule vouches for are the seeds. The words around any identifi
 as ``call me at _``. Confidence then flows back and forth over the graph of patterns and distinct values: a pattern
 is as good as the values it surrounds, and an unknown value as good as its best pattern. So formats that no rule
 knows are found, and through them patterns that no seed occurs in.
+
+Plain words and short tokens are too many to be candidates everywhere. They are looked for where the caller has named
+them, and within the patterns that have earned trust.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendrisk.llm.frames import Scratch, broadcast_if_small, scratch_space, stored
-from lendrisk.llm.identifiers import FORMAT_KINDS, mentions
+from lendrisk.llm.frames import Scratch, broadcast_if_small, part_of, scratch_space, stored
+from lendrisk.llm.identifiers import FORMAT_KINDS, Mention, finder_of_patterns, finder_of_values, mentions
 from lendrisk.llm.words import per_text
 from lendrisk.operators.joins import join_lookup
 
 # Marks the kind of a span that was inferred from contexts.
 INFERRED = "likely_"
+# About so many seeds or patterns at a time go to all tasks, for a pass over the texts.
+CUES_PER_PASS = 250_000
 
 _MENTION = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string(), "patterns": pa.list_(pa.utf8())}
@@ -49,31 +57,34 @@ def find_personal_data(
 
     Spans count code points of the whole text, end exclusive. Those of ``FORMAT_KINDS`` come first, in that order, then
     the others by kind; within a kind they go by start. Inferred spans overlap no others, and their kind begins with
-    ``likely_``. ``seeds`` (``kind``, ``value``) may add identifiers that the caller knows. Texts are read once and
-    are not shuffled, and only hashes of the values are saved.
+    ``likely_``. ``seeds`` (``kind``, ``value``) may add identifiers that the caller knows, of any shape. Texts are
+    read once, again for the seeds and again for trusted patterns. They are not shuffled, and only hashes of the values
+    are saved.
 
     A null or empty text has no spans. Repeated rows get repeated results but add no evidence, and a tie between kinds
     goes to the later name. Ids are only passed through, other columns are ignored, and an empty table gives no rows.
     """
-
-    def with_hashed_value(mention: Column) -> Column:
-        return mention.withField("value", _fingerprint(mention["value"]))
-
-    found = F.transform(per_text("text", _scan, _MENTIONS), with_hashed_value)
-    scanned = stored(docs.select("doc_id", found.alias("mentions")).withColumn("row", F.monotonically_increasing_id()))
+    scanned = stored(_scanned(docs, mentions))
     all_mentions = scanned.select("row", F.inline("mentions"))
     certain = all_mentions.select("value", "kind")
-    if seeds is not None:
-        certain = certain.union(seeds.dropna(subset="value").select(_fingerprint(F.col("value")), "kind"))
 
     with scratch_space(docs.sparkSession) as scratch:
+        if seeds is not None:
+            given = seeds.dropna(subset=["kind", "value"])
+            certain = certain.union(given.select(_fingerprint(F.col("value")), "kind"))
+            all_mentions = all_mentions.union(_search(docs, given.select(F.lower("value")), finder_of_values, scratch))
         graph = scratch.save(all_mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
         known = score_values(graph, certain.dropna(), bootstrapping, scratch)
         span = F.struct(F.concat(F.lit(INFERRED), "kind").alias("kind"), "start", "end", "confidence")
+        in_order = Window.partitionBy("row").orderBy("start", *map(F.desc, ("end", "confidence", "kind")))
         inferred = stored(
             all_mentions.where("kind IS NULL")
             .select("row", "start", "end", "value")
             .join(broadcast_if_small(known), "value")
+            .unionByName(_words_in_patterns(docs, graph, known, bootstrapping, scratch))
+            .distinct()
+            .withColumn("covered_to", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(F.col("start") >= F.zeroifnull("covered_to"))
             .groupBy("row")
             .agg(F.collect_list(span).alias("inferred"))
         )
@@ -117,7 +128,7 @@ def score_values(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrappin
     """``value``, ``kind`` and ``confidence`` of the seeds and of all that the saved ``graph`` leads to from them."""
     certain = seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
     known = scratch.save(_most_confident(certain))
-    sizes = scratch.save(graph.groupBy("pattern").agg(F.count("*").alias("n_values")).where("n_values > 1"))
+    sizes = scratch.save(_pattern_sizes(graph))
     n_known = known.count()
     for _ in range(bootstrapping.max_iterations):
         trusted = scratch.save(trusted_patterns(graph, sizes, known, bootstrapping))
@@ -151,6 +162,38 @@ def trusted_patterns(graph: DataFrame, sizes: DataFrame, known: DataFrame, boots
     return scored.where(F.col("confidence") >= bootstrapping.min_confidence)
 
 
+def _pattern_sizes(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("pattern").agg(F.count("*").alias("n_values")).where("n_values > 1")
+
+
+def _words_in_patterns(
+    docs: DataFrame, graph: DataFrame, known: DataFrame, bootstrapping: Bootstrapping, scratch: Scratch
+) -> DataFrame:
+    """The plain words and short tokens in patterns that stay trusted when these count among their values too.
+
+    No such token is an address, a card or a whole phone number, so the patterns of ``FORMAT_KINDS`` claim none.
+    """
+    trusted = trusted_patterns(graph, _pattern_sizes(graph), known, bootstrapping)
+    cues = scratch.save(trusted.where(~F.col("kind").isin(*FORMAT_KINDS)).select("pattern"))
+    found = _search(docs, cues, finder_of_patterns, scratch)
+    words = found.select("row", "start", "end", "value", F.explode("patterns").alias("pattern"))
+    edges = graph.union(words.select("pattern", "value")).join(broadcast_if_small(cues), "pattern", "left_semi")
+    widened = scratch.save(edges.distinct())
+    upheld = trusted_patterns(widened, _pattern_sizes(widened), known, bootstrapping)
+    claiming = scratch.save(upheld.where(~F.col("kind").isin(*FORMAT_KINDS)))
+    return join_lookup(words, claiming, ["pattern"], spread_by="row").dropna().drop("pattern")
+
+
+def _search(docs: DataFrame, cues: DataFrame, finder: Callable, scratch: Scratch) -> DataFrame:
+    """``row`` and the fields of each mention that ``finder`` gives for the strings in the one column of ``cues``."""
+    n_passes = math.ceil(cues.count() / CUES_PER_PASS)
+    found = _scanned(docs, mentions).limit(0)
+    for number in range(n_passes):
+        own = cues.toDF("cue").where(part_of("cue", n_passes) == number).toArrow()["cue"]
+        found = found.union(scratch.save(_scanned(docs, finder(set(own.to_pylist())))))
+    return found.select("row", F.inline("mentions"))
+
+
 def _most_confident(claims: DataFrame) -> DataFrame:
     best = claims.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
     return best.select("value", "best.kind", "best.confidence")
@@ -160,5 +203,15 @@ def _fingerprint(value: Column) -> Column:
     return F.xxhash64(F.lower(value))
 
 
-def _scan(texts: pa.Array) -> pa.Array:
-    return pa.array([mentions(text or "") for text in texts.to_pylist()], pa.list_(_MENTION))
+def _scanned(docs: DataFrame, find: Callable[[str], list[Mention]]) -> DataFrame:
+    """``doc_id``, the ``mentions`` with their values hashed, and a key ``row`` that is the same in every pass."""
+
+    def with_hashed_value(mention: Column) -> Column:
+        return mention.withField("value", _fingerprint(mention["value"]))
+
+    found = F.transform(per_text("text", partial(_scan, find), _MENTIONS), with_hashed_value)
+    return docs.select("doc_id", found.alias("mentions"), F.xxhash64("doc_id", "text").alias("row"))
+
+
+def _scan(find: Callable[[str], list[Mention]], texts: pa.Array) -> pa.Array:
+    return pa.array([find(text or "") for text in texts.to_pylist()], pa.list_(_MENTION))

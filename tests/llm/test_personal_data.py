@@ -52,6 +52,18 @@ def test_candidates_are_numbers_codes_handles_and_spelled_out_addresses():
     assert [(mention.kind, mention.value) for mention in found] == [(None, value) for value in values]
 
 
+def test_a_label_vouches_for_a_value_of_any_shape():
+    cases = {
+        "password: correcthorse": [("credential", "correcthorse")],
+        "My Account: 48213.": [("account", "48213")],
+        '{"secret": "open sesame", "passwd":"a!b"}': [("credential", "open sesame"), ("credential", "a!b")],
+        "token=x#y$z, ssn: 000 00 0000": [("credential", "x#y$z"), ("account", "000 00 0000")],
+        "account: jo@example.org": [("email", "jo@example.org")],
+        'password = "", token == other, betoken: this, account:\nThe end': [],
+    }
+    assert {text: [(found.kind, found.value) for found in mentions(text)] for text in cases} == cases
+
+
 def found_values(spark, texts, **options):
     spans = dict(rows(find_personal_data(numbered(spark, texts), **options)))
     return [[(span["kind"], text[span["start"] : span["end"]]) for span in spans[n]] for n, text in enumerate(texts)]
@@ -82,6 +94,15 @@ def test_callers_can_seed_kinds_of_their_own(spark):
     assert found[9] == [("likely_patient", "PX-00009")]
 
 
+def test_names_of_letters_are_found_as_seeds_and_through_patterns_that_mostly_hold_names(spark):
+    names = [f"zed{letter}" for letter in "abcdefghij"] + ["Jo Exampleton"]
+    seeds = small_frame(spark, (("user", name) for name in names), "kind string, value string")
+    texts = [f"logged in as {name}" for name in [*names, "quux"]] + ["ask ZEDA, not zedax"]
+    texts += [f"as {prose(n, 1)}" for n in range(60)]
+    found = found_values(spark, texts, seeds=seeds)
+    assert found == [[("likely_user", name)] for name in [*names, "quux", "ZEDA"]] + [[]] * 60
+
+
 def test_redaction_covers_overlapping_spans(spark):
     docs = numbered(spark, ["é 10.0.0.1@example.org, 10.0.0.2.", "nothing", None])
     spanned = docs.join(find_personal_data(docs), "doc_id").orderBy("doc_id")
