@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendrisk.llm.frames import scratch_space, stored
+from lendrisk.llm.frames import Scratch, scratch_space, stored
 from lendrisk.operators.joins import join_lookup
 from lendrisk.operators.ordering import running_totals
 
@@ -44,7 +44,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", chat: ChatForma
     The result has ``conv_id``, ``perspective``, ``part``, ``n_participants``, ``n_turns``, ``text``, ``loss_spans``
     and ``loss_chars``. A span covers an assistant turn's text and end marker, in code points, end exclusive. Turns of
     ``system`` keep their role and give no perspective. A dialogue longer than ``part_chars`` is cut between turns into
-    ascending parts, and each is rendered for those who speak in it. No turn is cut, however long.
+    ascending parts, for which a turn counts as 256 characters at least. Each part begins with the system turns that
+    open the dialogue, and is rendered for those who speak in it. No turn is cut, however long.
 
     A null text is empty, a null or blank speaker is ``unknown``, and white space within a name becomes ``_``. Turns
     without a number come last, and ties go by speaker and a hash of the text. Rows equal in all four columns are one
@@ -103,7 +104,10 @@ def _loss_spans(turns: Column) -> Column:
 
 
 def _with_parts(messages: DataFrame, part_chars: int) -> DataFrame:
-    """Add the ``part`` in which each message begins. Long dialogues are measured over many tasks, without texts."""
+    """Add the ``part`` in which each message begins, and repeat the opening system turns in the later parts.
+
+    Long dialogues are measured over many tasks, without texts.
+    """
     with scratch_space(messages.sparkSession) as scratch:
         chars = F.greatest(F.length("text"), F.lit(_MIN_TURN_CHARS)).alias("chars")
         lengths = scratch.save(messages.select("dialogue", "place", chars).distinct())
@@ -116,5 +120,20 @@ def _with_parts(messages: DataFrame, part_chars: int) -> DataFrame:
         within = join_lookup(lengths, ends, ["dialogue"], spread_by="place").where("total IS NOT NULL")
         measured = running_totals(within, ["dialogue", "place"], {"turn_end": F.col("chars")})
         part = F.expr(f"(turn_end - chars - (dialogue_end - total)) div {part_chars:d} AS part")
-        parts = stored(measured.select("dialogue", "place", part))
+        own_parts = scratch.save(measured.select("dialogue", "place", part))
+        parts = stored(own_parts.unionByName(_repeated_openings(own_parts, scratch)))
     return messages.join(parts, ["dialogue", "place"], "left").withColumn("part", F.zeroifnull("part"))
+
+
+def _repeated_openings(parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each later ``part`` of a dialogue with the ``place`` of every system turn that its first part begins with."""
+    is_system = F.col("place.speaker") == SYSTEM
+    first_parts = parts.where("part = 0").groupBy("dialogue")
+    beginnings = first_parts.agg(
+        F.collect_list(F.when(is_system, F.col("place"))).alias("instructions"),
+        F.min(F.when(~is_system, F.col("place"))).alias("first_spoken"),
+    )
+    opening = F.filter("instructions", lambda place: F.isnull("first_spoken") | (place < F.col("first_spoken")))
+    openings = scratch.save(beginnings.select("dialogue", F.explode(opening).alias("place")))
+    later = parts.where("part > 0").select("dialogue", "part").distinct()
+    return join_lookup(later, openings, ["dialogue"], spread_by="part").where("place IS NOT NULL")

@@ -54,6 +54,19 @@ def test_endless_dialogues_are_cut_into_bounded_parts_that_lose_no_turn(spark):
         assert said == [f"{n:0500}</s>" for n in range(1, 100, 2)]
 
 
+def test_every_part_begins_with_the_opening_system_turns(spark):
+    instructions = {0: "Be kind", 1: "Be brief", 5: "Time is short"}
+    turns = [(None, n, "system" if n in instructions else "ab"[n % 2], instructions.get(n, str(n))) for n in range(30)]
+    turns += [(2, n, "c", str(n)) for n in range(30)]
+    examples = render(spark, turns, ChatFormat("<s>", "</s>", part_chars=2560))
+    assert len(examples) == 9
+    for (conv_id, _, part), example in examples.items():
+        assert example["text"].startswith("<s>system\nBe kind</s>\n<s>system\nBe brief</s>\n") == (conv_id is None)
+        assert example["text"].count("<s>system") == (0 if conv_id else 2 if part else 3)
+    said = Counter(text for example in examples.values() for text in trained(example))
+    assert said == Counter(f"{text}</s>" for _, _, role, text in turns if role != "system")
+
+
 def test_the_job_trains_on_every_turn_once_without_python(spark, medium_tables):
     examples = jobs.chat_perspectives(spark, medium_tables)
     assert not runs_python(examples)
