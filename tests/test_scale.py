@@ -70,6 +70,25 @@ def test_the_stored_table_is_pruned_by_source(spark, small_tables, plan):
     assert re.search(r"PartitionFilters: .*= train", plan(borrowers.where(in_train())))
 
 
+@pytest.fixture
+def cached_plans(spark, plan, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    persist = frame.persist
+
+    def recorded(df):
+        plans.append(plan(df))
+        return persist(df)
+
+    monkeypatch.setattr(frame, "persist", recorded)
+    return plans
+
+
+def test_preparation_does_not_finish_its_tally_in_one_task(spark, awkward_tables, cached_plans):
+    preparation.prepare_borrowers(spark, awkward_tables)
+    (tally,) = cached_plans
+    assert "HashAggregate" in tally and "Coalesce" not in tally
+
+
 def test_a_line_is_split_once_however_it_is_filtered(spark, small_tables, plan):
     good = intake.good_lines(intake.judge_lines(INTAKE_LINES.read(spark, small_tables)))
     assert plan(good).count("split(") == len(["headers", "other lines"])
