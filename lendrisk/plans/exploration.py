@@ -12,10 +12,10 @@ from lendrisk.functions.borrower import OUTCOME_NAMES, in_train, is_labelled
 from lendrisk.operators import cleaning, correlation, default_rates, profiling
 from lendrisk.operators.density import kernel_density
 from lendrisk.operators.groups import Groups
-from lendrisk.operators.tallies import tally
+from lendrisk.operators.tallies import shared_tally
 from lendrisk.plans.inputs import prepared_borrowers
 from lendrisk.plans.preparation import RATE_REPORTS, build_borrowers, typed_raw
-from lendrisk.runtime import once, persisted
+from lendrisk.runtime import once
 from lendrisk.schemas import (
     AGE,
     DEBT_RATIO,
@@ -80,7 +80,7 @@ def explore_borrowers(
     }
     if has_raw_files(spark, data_dir):
         reports["missingness"] = lambda: cleaning.missing_values(typed_raw(stage, data_dir), borrowers)
-    with persisted(tally(borrowers).coalesce(1)) as counts:
+    with shared_tally(borrowers) as counts:
         reports |= {name: partial(report, counts) for name, report in from_counts.items()}
         return stage.write_reports(reports)["signal_separation"]
 

@@ -89,6 +89,12 @@ def test_preparation_does_not_finish_its_tally_in_one_task(spark, awkward_tables
     assert "HashAggregate" in tally and "Coalesce" not in tally
 
 
+def test_exploration_does_not_finish_its_tally_in_one_task(spark, awkward_tables, cached_plans):
+    exploration.explore_borrowers(spark, awkward_tables)
+    (tally,) = cached_plans
+    assert "HashAggregate" in tally and "Coalesce" not in tally
+
+
 def test_a_line_is_split_once_however_it_is_filtered(spark, small_tables, plan):
     good = intake.good_lines(intake.judge_lines(INTAKE_LINES.read(spark, small_tables)))
     assert plan(good).count("split(") == len(["headers", "other lines"])
