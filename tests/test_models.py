@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from lendrisk.operators.cleaning import add_features
 from lendrisk.operators.records import KeyViolation
 from lendrisk.plans import dashboard, deliveries, deliveries_sql, modelling, modelling_sql, preparation_sql, tiering
 from lendrisk.plans.full_run import run_all_stages
+from lendrisk.plans.preparation import CLEANED_STAGE
 from lendrisk.runtime import small_frame
 from lendrisk.schemas import LABEL, MODEL_FEATURES, SCORE, TIER
 from lendrisk.settings import Assumptions, Training
@@ -197,6 +199,24 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, awkward_tables, tmp_path,
     assert (versions["models/main"], versions[SCORED_BORROWERS], versions["extracts/collections_funnel"]) == (1, 1, 2)
 
 
+def test_training_does_not_wait_for_the_csv_copy_of_the_borrowers(spark, awkward_tables, tmp_path, monkeypatch):
+    training_began, train, write_csv = Event(), modelling.Experiment.train, Store.write_csv
+
+    def announced(experiment, name):
+        training_began.set()
+        return train(experiment, name)
+
+    def held_back(store, name, df):
+        assert training_began.wait(timeout=120)
+        return write_csv(store, name, df)
+
+    monkeypatch.setattr(modelling.Experiment, "train", announced)
+    monkeypatch.setattr(Store, "write_csv", held_back)
+    summary = run_all_stages(spark, awkward_tables, tmp_path, training=FEW_TREES)
+    copied = Store.open(spark, tmp_path).read_csv(CLEANED_STAGE, schemas.BORROWERS)
+    assert sum(column(summary, "borrower_count")) == copied.count() == 188
+
+
 def test_a_bad_key_stops_the_run_before_training(spark, tmp_path):
     data_dir = samples.write_tables(tmp_path / "data", {"credit_train": [borrower(1)] * 2, "credit_test": []})
     with pytest.raises(KeyViolation):
