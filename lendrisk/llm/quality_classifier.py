@@ -22,6 +22,8 @@ _ROWS_PER_PRODUCT = 2048
 _CALIBRATION_CELLS = 1000
 # A statistic that hardly varies among the examples must not make every other text an outlier.
 _SMALLEST_SCALE = 0.05
+# A share scatters more the larger it is. Its square root scatters about evenly, so one bandwidth suits all its values.
+_SHARES = tuple(place for place, name in enumerate(STATISTICS) if name.endswith("_share"))
 
 
 @dataclass(frozen=True)
@@ -37,22 +39,28 @@ class Kernel:
 
 @dataclass(frozen=True)
 class FourierMap:
-    """Maps statistics to features whose inner products approximate the kernel, followed by a constant 1."""
+    """Maps statistics to features whose inner products approximate the kernel, followed by a constant 1.
+
+    The statistics at the places in ``rooted`` enter as their square roots, to which centre and scale then refer.
+    """
 
     centre: np.ndarray
     frequencies: np.ndarray
+    rooted: tuple[int, ...] = ()
 
     @classmethod
-    def draw(cls, centre: np.ndarray, scale: np.ndarray, kernel: Kernel) -> "FourierMap":
+    def draw(cls, centre: np.ndarray, scale: np.ndarray, kernel: Kernel, rooted: tuple[int, ...] = ()) -> "FourierMap":
         directions = np.random.default_rng(kernel.seed).standard_normal((len(centre), kernel.features // 2))
-        return cls(centre, directions / (kernel.bandwidth * scale[:, None]))
+        return cls(centre, directions / (kernel.bandwidth * scale[:, None]), rooted)
 
     @property
     def width(self) -> int:
         return 2 * self.frequencies.shape[1] + 1
 
     def __call__(self, statistics: pa.ListArray) -> np.ndarray:
-        angles = (lists_as_matrix(statistics, len(self.centre)) - self.centre) @ self.frequencies
+        values = lists_as_matrix(statistics, len(self.centre)).copy()
+        values[:, self.rooted] = np.sqrt(values[:, self.rooted])
+        angles = (values - self.centre) @ self.frequencies
         norm = np.sqrt(angles.shape[1])
         return np.hstack((np.cos(angles) / norm, np.sin(angles) / norm, np.ones((len(angles), 1))))
 
@@ -99,7 +107,7 @@ def fit(described: DataFrame, labels: DataFrame, kernel: Kernel = Kernel()) -> Q
         # Folds follow the statistics, so that copies of a text cannot vouch for each other.
         fold = part_of("statistics", kernel.folds).alias("fold")
         examples = scratch.save(described.join(known, "doc_id").select("statistics", "label", fold))
-        features = FourierMap.draw(*_centre_and_scale(examples), kernel)
+        features = FourierMap.draw(*_centre_and_scale(examples), kernel, _SHARES)
         per_fold = _normal_equations(examples, features, kernel.folds)
         total = per_fold.sum(axis=0)
         without_fold = np.column_stack([_solve(total - own, kernel.ridge) for own in per_fold])
@@ -114,6 +122,7 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float)
 
 def _centre_and_scale(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     values = [F.col("statistics")[place] for place in range(len(STATISTICS))]
+    values = [F.sqrt(value) if place in _SHARES else value for place, value in enumerate(values)]
     moments = (F.array(*(F.zeroifnull(moment(value)) for value in values)) for moment in (F.avg, F.stddev_pop))
     centre, scale = examples.agg(*moments).first()
     return np.array(centre), np.maximum(scale, _SMALLEST_SCALE)

@@ -20,6 +20,16 @@ def test_feature_products_approximate_the_gaussian_kernel():
     assert np.abs(features[:, :-1] @ features[:, :-1].T - kernel).max() < 0.03
 
 
+def test_shares_are_as_far_apart_as_their_square_roots(spark):
+    points = np.zeros((3, len(STATISTICS)))
+    points[:, STATISTICS.index("symbol_share")] = [0, 0.04, 0.16]
+    described = small_frame(spark, enumerate(points.tolist()), "doc_id bigint, statistics array<double>")
+    model = fit(described, small_frame(spark, enumerate([1, 0, 0]), LABELS))
+    none, some, many = model.features(matrix_as_lists(points))
+    assert none @ some == pytest.approx(some @ many) and none @ many < none @ some
+    assert model.features.centre.max() == pytest.approx(0.2)
+
+
 def test_falling_cells_are_pooled():
     knots, rates = isotonic_curve([(2, 0.2, 0), (1, 0.3, 1), (3, 1.5, 1), (4, 3.6, 4)])
     assert (knots.tolist(), rates.tolist()) == ([0.1, 0.45, 0.9], [0, 0.5, 1])
