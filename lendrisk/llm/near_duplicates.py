@@ -103,27 +103,37 @@ def _with_leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id())
         )
         roots = component_roots(_links(docs, nodes, minhash, scratch), scratch)
-        rooted = nodes.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        groups = rooted.groupBy("root").agg(F.min("identity").alias("leader"), F.sum("n_rows").alias("n_rows"))
-        grouped = join_summary(rooted.select("root", "digest"), groups, "root", "digest", max_rows=nodes.count())
-        led = scratch.save(grouped.where("n_rows > 1").select("digest", "leader"))
+        led = scratch.save(_leaders(nodes, roots, scratch))
         rows = join_lookup(sketches.select("identity", "n_shingles", "digest"), led, ["digest"], spread_by="identity")
         return stored(rows.select("identity", "n_shingles", F.coalesce("leader", "identity").alias("leader")))
 
 
+def _leaders(nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """``digest`` and ``leader`` of the nodes that have a link or a copy. Most have neither, and are not shuffled."""
+    linked = scratch.save(roots.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct())
+    grouped = scratch.save(
+        nodes.join(broadcast_if_small(linked), "node", "left")
+        .where("root IS NOT NULL OR n_rows > 1")
+        .select("digest", "identity", F.coalesce("root", "node").alias("root"))
+    )
+    leaders = scratch.save(grouped.groupBy("root").agg(F.min("identity").alias("leader")))
+    return join_lookup(grouped, leaders, ["root"], spread_by="digest").select("digest", "leader")
+
+
 def _links(docs: DataFrame, nodes: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """Enough confirmed links (``node``, ``partner``) to connect all similar nodes that share a band."""
     members = _behind_pivots(nodes.select("node", F.explode("bands").alias("bucket")), F.min("node"), scratch)
-    colliding = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    candidates = scratch.save(nodes.drop("bands").join(colliding, "node", "left_semi"))
-    texts = scratch.save(_texts_of(candidates, docs))
+    colliding = scratch.save(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
+    candidates = scratch.save(nodes.drop("bands").join(broadcast_if_small(colliding), "node", "left_semi"))
+    texts = _texts_of(candidates, docs, scratch)
 
     families = _Families(candidates, texts, minhash, scratch)
     undecided = families.gather(members)
     if undecided.most_strays > STRAYS_WORTH_REGROUPING:
         undecided = min(undecided, families.gather(families.regroup(undecided)), key=attrgetter("pairs"))
     plausible = scratch.save(_visits_across_families(undecided.members, minhash))
-    return reduce(DataFrame.union, [*families.links, _confirm(plausible, undecided.residents, texts, minhash)])
+    across_families = _confirm(plausible, undecided.residents, texts, minhash, scratch)
+    return reduce(DataFrame.union, [*families.links, across_families])
 
 
 class _Undecided(NamedTuple):
@@ -164,7 +174,7 @@ class _Families:
         save = self.scratch.save
         pivots = self.candidates.selectExpr("node", "node AS family", "node AS site")
         self.visits.append(save(_visits_to_pivots(members, self.candidates, self.minhash)))
-        self.links.append(_confirm(self.visits[-1], pivots, self.texts, self.minhash))
+        self.links.append(_confirm(self.visits[-1], pivots, self.texts, self.minhash, self.scratch))
         roots = component_roots(reduce(DataFrame.union, self.links), self.scratch)
         self.links = [roots.toDF("node", "partner")]
         settled = save(_settle(self.candidates, roots, reduce(DataFrame.union, self.visits)))
@@ -183,10 +193,13 @@ def _behind_pivots(postings: DataFrame, pivot: Column, scratch: Scratch) -> Data
     return scratch.save(postings.select("bucket", "node").join(shared, "bucket").where("node != pivot"))
 
 
-def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+def _texts_of(candidates: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """One ``text`` per ``node``. Only a node of several rows can be found twice, so only those texts are shuffled."""
     texts = docs.select(identity(docs).alias("identity"), "text")
-    wanted = broadcast_if_small(candidates.select("identity", "node"))
-    return texts.join(wanted, "identity").select("node", "text").dropDuplicates(["node"])
+    wanted = broadcast_if_small(candidates.select("identity", "node", "n_rows"))
+    found = scratch.save(texts.join(wanted, "identity").select("node", "n_rows", "text"))
+    copied = scratch.save(found.where("n_rows > 1").select("node", "text").dropDuplicates(["node"]))
+    return found.where("n_rows = 1").select("node", "text").union(copied)
 
 
 def _visits_to_pivots(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -291,7 +304,9 @@ def _screen_tiles(tiles: pa.RecordBatch, minhash: MinHash) -> Iterator[pa.Record
         yield pa.record_batch({"node": node[visitors], "family": family[visitors], "site": sites[visits & 0xFFFFFFFF]})
 
 
-def _confirm(visits: DataFrame, residents: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirm(
+    visits: DataFrame, residents: DataFrame, texts: DataFrame, minhash: MinHash, scratch: Scratch
+) -> DataFrame:
     """Link the families of visitors and residents of a ``site`` whose full sets are similar enough.
 
     A much visited site is copied to several lanes that share the visitors.
@@ -299,13 +314,13 @@ def _confirm(visits: DataFrame, residents: DataFrame, texts: DataFrame, minhash:
     lanes = visits.groupBy("site").agg(F.ceil(F.count("*") / VISITORS_PER_LANE).alias("lanes"))
     everyone = visits.withColumn("visiting", F.lit(True)).unionByName(residents.withColumn("visiting", F.lit(False)))
     own_lane, all_lanes = F.array(part_of("node", F.col("lanes"))), F.sequence(F.lit(0), F.col("lanes") - 1)
-    meetings = (
+    seats = scratch.save(
         join_summary(everyone, lanes, "site", "node", max_rows=visits.count())
         .where("lanes IS NOT NULL")
         .withColumn("lane", F.explode(F.when(F.col("visiting"), own_lane).otherwise(all_lanes)))
-        .join(texts, "node")
-        .select("site", "lane", "visiting", "family", "text")
+        .select("node", "site", "lane", "visiting", "family")
     )
+    meetings = texts.join(broadcast_if_small(seats), "node").select("site", "lane", "visiting", "family", "text")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:

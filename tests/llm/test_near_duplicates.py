@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -115,6 +116,33 @@ def test_regrouped_crowds_lose_no_link(spark, hard_texts, monkeypatch):
     assert dict(found) == duplicate_groups(dict(enumerate(texts)), 5)
 
 
+def test_only_copies_and_compared_texts_are_shuffled_and_only_duplicates_get_a_leader(spark, monkeypatch, capsys):
+    """Among unrelated texts are a row that comes thrice, a reused id, missing ids and a missing text."""
+    one, other, third = (prose(seed, 200) for seed in (1, 2, 3))
+    texts = [(5, one)] * 3 + [(4, f"{one} end"), (None, f"{one} fin"), (7, other), (5, f"{other} end")]
+    texts += [(None, third), (8, third), (9, None), *((n, prose(n, 50)) for n in range(100, 140))]
+    save, shuffled_by, leaders = frames.Scratch.save, Counter(), []
+
+    def watched(scratch, df):
+        df.explain("formatted")
+        text_shuffle = r"Exchange\nInput .*\btext#.*\nArguments: hashpartitioning\((\w+)"
+        if "MapInArrow" in (plan := capsys.readouterr().out):
+            shuffled_by.update(re.findall(text_shuffle, plan))
+        saved = save(scratch, df)
+        if df.columns == ["root", "leader"]:
+            leaders.extend(column(saved, "leader.doc_id"))
+        return saved
+
+    monkeypatch.setattr(frames.Scratch, "save", watched)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        docs = small_frame(spark, texts, "doc_id bigint, text string")
+        found = rows(find_near_duplicates(docs), "doc_id", "component_id")
+    grouped = [(5, 4)] * 3 + [(4, 4), (None, 4), (7, 5), (5, 5), (None, 8), (8, 8)]
+    assert Counter(found) == Counter(grouped + [(n, n) for n in (9, *range(100, 140))])
+    assert shuffled_by.keys() == {"site"}
+    assert sorted(leaders) == [4, 5, 8]
+
+
 def test_odd_rows(spark):
     docs = corpus.odd_documents(spark)
     found = Counter(rows(find_near_duplicates(docs)))
