personal_data: rule out text by substring before running expressions

Symptom: Finding personal data took 221 CPU seconds a GB, 186 of them in Python.
Evidence: Both passes ran a regular expression over every character, one to find lines with a hint (33 task seconds at 0.51 GB) and one to split each text into tokens for the trusted patterns (74).
Fix: Find hinted lines by substring search, skip texts that lack a pattern's punctuation or longest word, and tokenize only the distinct pieces that are not plain words. The spans are the same.
Effect: at 0.6 GB of input CPU 545 -> 428 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2884 -> 1717 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 12.54 -> 12.54 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 417 -> 359 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -36,7 +36,7 @@ _MIN_CANDIDATE_LENGTH = 6
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARS, _CONTEXT_TOKENS = 60, 3
 _KIND_OF_LABEL = {label: kind for kind, labels in LABELS.items() for label in labels}
-_LINE_HINT = re.compile(r"[0-9@:=]|[\[(]at[\])]| dot ")
+_LINE_HINTS = (*"0123456789@:=", "[at]", "[at)", "(at]", "(at)", " dot ")
 # A labelled value is all within its quotes, or else all up to the next space but for closing punctuation.
 _LABELLED = re.compile(
     rf"""\b((?a:{"|".join(_KIND_OF_LABEL)})) ["']? [ \t]*+ [:=] [ \t]*+
@@ -44,6 +44,8 @@ _LABELLED = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 _WITHIN_WORD = re.compile(r"(?<=\w)\w")
+# With more words than this, searching a text for each costs about as much as splitting it into tokens.
+_MAX_WORDS_TO_SEARCH = 32
 
 
 class Mention(NamedTuple):
@@ -82,11 +84,8 @@ def mentions(text: str) -> list[Mention]:
     """All format matches, labelled values and candidates. Candidates have a digit or an @, if only spelled out."""
     spans: list[tuple[str | None, int, int]] = []
     # No span crosses a line, so only lines with such a hint, a colon or an equals sign need a closer look.
-    position = 0
-    while hint := _LINE_HINT.search(text, position):
-        start = text.rfind("\n", 0, hint.start()) + 1
-        position = end if (end := text.find("\n", hint.end())) >= 0 else len(text)
-        spans += [(kind, start + first, start + last) for kind, first, last in _spans_of_line(text[start:position])]
+    for start, end in _hinted_lines(text):
+        spans += [(kind, start + first, start + last) for kind, first, last in _spans_of_line(text[start:end])]
     return [_in_context(text, *span) for span in spans]
 
 
@@ -111,13 +110,24 @@ def finder_of_values(values: set[str]) -> Callable[[str], list[Mention]]:
 
 def finder_of_patterns(patterns: set[str]) -> Callable[[str], list[Mention]]:
     """A search for the tokens of any shape that stand in one of ``patterns``, where ``mentions`` has nothing."""
-    by_longest_word = defaultdict(list)
+    by_longest_word, anchors_by_marks = defaultdict(list), defaultdict(set)
     for pattern in patterns:
         words = sorted((word for word in pattern.split(" ") if word not in ("_", "#")), key=len) or ["_"]
         by_longest_word[words[-1]].append(words)
+        anchors_by_marks[frozenset(word for word in words if len(word) == 1 and not word.isalnum())].add(words[-1])
+    all_marks = set().union(*anchors_by_marks)
+
+    def may_hold_a_pattern(lowered: str) -> bool:
+        """A pattern needs its punctuation and its longest word, which a substring search rules out cheaply."""
+        held = {mark for mark in all_marks if mark in lowered}
+        groups = [anchors for marks, anchors in anchors_by_marks.items() if marks <= held]
+        too_many = sum(map(len, groups)) > _MAX_WORDS_TO_SEARCH
+        return too_many or any(anchor in lowered for anchors in groups for anchor in anchors)
 
     def find(text: str) -> list[Mention]:
-        present = set(_CONTEXT_TOKEN.findall(text.lower()))
+        if not may_hold_a_pattern(lowered := text.lower()):
+            return []
+        present = _distinct_tokens(lowered)
         anchors = by_longest_word.keys() & present
         possible = [words for anchor in anchors for words in by_longest_word[anchor] if present.issuperset(words)]
         spans = []
@@ -130,6 +140,24 @@ def finder_of_patterns(patterns: set[str]) -> Callable[[str], list[Mention]]:
     return find
 
 
+def _hinted_lines(text: str) -> list[tuple[int, int]]:
+    """Where the lines with a hint start and end. Substring searches are much faster here than one expression."""
+    lines = set()
+    for hint in _LINE_HINTS:
+        end = 0
+        while (place := text.find(hint, end)) >= 0:
+            end = newline if (newline := text.find("\n", place)) >= 0 else len(text)
+            lines.add((text.rfind("\n", 0, place) + 1, end))
+    return sorted(lines)
+
+
+def _distinct_tokens(text: str) -> set[str]:
+    """The words and marks of a text. Most pieces between spaces are one word already, and need no expression."""
+    pieces = set(text.split())
+    words = set(filter(str.isalnum, pieces))
+    return words.union(_CONTEXT_TOKEN.findall(" ".join(pieces - words)))
+
+
 def _further_mentions(text: str, spans: list[tuple[int, int]]) -> list[Mention]:
     taken = [mention[:3] for mention in mentions(text)] if spans else []
     return [_in_context(text, None, *span) for span in _clear_of(taken, spans)]

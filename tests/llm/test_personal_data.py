@@ -3,12 +3,13 @@
 import hashlib
 import re
 import time
+from unittest.mock import Mock
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendrisk.llm import jobs
-from lendrisk.llm.identifiers import FORMAT_KINDS, mentions
+from lendrisk.llm import identifiers, jobs
+from lendrisk.llm.identifiers import FORMAT_KINDS, finder_of_patterns, mentions
 from lendrisk.llm.personal_data import Bootstrapping, find_personal_data, redact
 from lendrisk.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, with_clashing_columns
@@ -64,6 +65,30 @@ def test_a_label_vouches_for_a_value_of_any_shape():
     assert {text: [(found.kind, found.value) for found in mentions(text)] for text in cases} == cases
 
 
+def test_texts_that_cannot_hold_a_pattern_are_not_split_into_tokens(monkeypatch):
+    tokenizer = Mock(wraps=identifiers._CONTEXT_TOKEN)
+    monkeypatch.setattr(identifiers, "_CONTEXT_TOKEN", tokenizer)
+    find = finder_of_patterns({"login : _", "= _ the", "signed by _"})
+    assert [find(text) for text in ("", " \n", prose(1, 500), "the login page", "note: this")] == [[]] * 5
+    tokenizer.findall.assert_not_called()
+
+
+def test_a_pattern_is_found_among_few_patterns_or_many():
+    texts = ["é LOGIN:quux", "x = quux the end", "Signed\nby 'quux'", "", "relogin: quux"]
+    for n_others in (0, 500):
+        others = {f"{word}zz _" for word in re.findall(r"\w+", prose(2, n_others))}
+        find = finder_of_patterns({"login : _", "= _ the", "signed by _", *others})
+        assert [[mention.value for mention in find(text)] for text in texts] == [["quux"]] * 3 + [[], []]
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*PIECES, *"[]):=\r\x1c\xa0", "at", " dot "]) | st.text(max_size=2)).map("".join))
+def test_hinted_lines_and_tokens_equal_those_of_the_plain_patterns(text):
+    hinted = [line.span() for line in re.finditer(".+", text) if re.search(r"[0-9@:=]|[\[(]at[\])]| dot ", line[0])]
+    assert identifiers._hinted_lines(text) == hinted
+    assert identifiers._distinct_tokens(text) == set(re.findall(r"\w+|[^\w\s]", text))
+
+
 def found_values(spark, texts, **options):
     spans = dict(rows(find_personal_data(numbered(spark, texts), **options)))
     return [[(span["kind"], text[span["start"] : span["end"]]) for span in spans[n]] for n, text in enumerate(texts)]
