@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendrisk import schemas
-from lendrisk.operators import intake
+from lendrisk.operators import intake, profiling
 from lendrisk.operators.records import KeyViolation
+from lendrisk.operators.tallies import tally
 from lendrisk.operators.tiers import TierCuts
 from lendrisk.plans import (
     cleaning,
@@ -29,6 +30,7 @@ from lendrisk.plans import (
     tiering,
     tiering_sql,
 )
+from lendrisk.runtime import small_frame
 from lendrisk.settings import TIERS, UTILIZATION_BINS, Assumptions, CleaningRules
 from lendrisk.sources.csv_files import read_raw_borrowers
 from lendrisk.sources.store import Store
@@ -85,6 +87,18 @@ def test_preparation_and_exploration_deliver_their_reports_from_one_stage(spark,
         assert_matches_sql(store.read(f"reports/{name}"), sql, awkward_tables)
 
 
+@pytest.mark.parametrize("copies", [0, 2], ids=["no rows", "repeated rows with gaps"])
+def test_shared_scans_give_the_same_summary_and_medians(spark, copies):
+    features = [("train", 0, 0.1, 0.0), ("train", 0, 0.4, 2.5), ("train", 1, None, 1.0), ("train", None, 0.7, None)]
+    features += [("train", 2, 0.9, 3.0), ("test", 0, 5.0, None), ("other", 1, 2.0, 4.0), (None, None, None, None)]
+    ddl = f"source_flag string, {schemas.LABEL} int, {schemas.PAYMENT_RATIO} double, {schemas.PRIOR_DELINQUENCY} double"
+    borrowers = small_frame(spark, features * copies, ddl).selectExpr("*", "40D AS age", f"'' AS {schemas.BUCKET}")
+    found = profiling.feature_quantiles(borrowers)
+    assert profiling.medians_by_label(borrowers, found=found) == profiling.medians_by_label(borrowers)
+    from_tally = profiling.feature_summary(tally(borrowers), found)
+    assert_same_rows(rows(from_tally), rows(profiling.feature_summary(borrowers)))
+
+
 def test_the_borrower_files_may_be_csv(spark, awkward_tables, records, store, tmp_path):
     layouts = {
         "credit_train": (schemas.RAW.names, "NA"),

@@ -95,6 +95,25 @@ def test_exploration_does_not_finish_its_tally_in_one_task(spark, awkward_tables
     assert "HashAggregate" in tally and "Coalesce" not in tally
 
 
+def test_preparation_reports_share_one_quantile_search_and_the_tally(spark, awkward_tables, plan, monkeypatch):
+    search, write, searched, plans = quantiles.OrderStatistics, Store.write, [], {}
+
+    def counted(df, columns, by):
+        searched.append(columns)
+        return search(df, columns, by)
+
+    def recorded(store, name, df, **options):
+        if name == "reports/feature_summary":
+            plans[name] = plan(df)
+        return write(store, name, df, **options)
+
+    monkeypatch.setattr(quantiles, "OrderStatistics", counted)
+    monkeypatch.setattr(Store, "write", recorded)
+    preparation.prepare_borrowers(spark, awkward_tables)
+    assert sum("payment_to_income_ratio" in columns for columns in searched) == 1
+    assert "InMemoryTableScan" in plans["reports/feature_summary"]
+
+
 def test_a_line_is_split_once_however_it_is_filtered(spark, small_tables, plan):
     good = intake.good_lines(intake.judge_lines(INTAKE_LINES.read(spark, small_tables)))
     assert plan(good).count("split(") == len(["headers", "other lines"])
